@@ -1,0 +1,40 @@
+"""Helpers for writing expressions as Spark SQL text."""
+
+import re
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_NEEDS_ESCAPE = re.compile(r"['\\$\s\x00-\x1f]")
+
+
+def named(**expressions: str) -> list[Column]:
+    """One column per keyword, for `select` and `agg`."""
+    return [F.expr(f"{sql} AS {name}") for name, sql in expressions.items()]
+
+
+def assigned(**expressions: str) -> dict[str, Column]:
+    """One column per keyword, for `withColumns`."""
+    return {name: F.expr(sql) for name, sql in expressions.items()}
+
+
+def literal(text: str) -> str:
+    """The text as a string literal."""
+    return "'" + _NEEDS_ESCAPE.sub(lambda found: f"\\u{ord(found[0]):04x}", text) + "'"
+
+
+def double(number: float) -> str:
+    """The number as a double literal; a bare `4.0` would be a decimal."""
+    return f"{float(number)!r}D"
+
+
+def matches(text: str, pattern: str) -> str:
+    """Whether the whole text matches a Java regular expression."""
+    return rf"({text} RLIKE r'\A(?:{pattern})\z')"
+
+
+def one_of(text: str, values: Iterable[str]) -> str:
+    """Whether the text is among the values, of which there may be none."""
+    listed = ", ".join(map(literal, values))
+    return f"({text} IN ({listed}))" if listed else "false"

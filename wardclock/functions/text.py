@@ -2,57 +2,55 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from wardclock.functions.sql import literal, matches
 
 # The characters with the Unicode property White_Space.
-WHITE_SPACE = (
-    "\t\n\v\f\r \u0085  "
-    "           "
-    "    　"
+WHITE_SPACE = "".join(
+    map(chr, (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
 )
 
-_WORD_BREAK = r"([^\p{L} ])"
 
-
-def or_empty(text: Column | str) -> Column:
+def or_empty(text: str) -> str:
     """The text, with null as ''."""
-    return F.coalesce(text, F.lit(""))
+    return f"coalesce({text}, '')"
 
 
-def strip(text: Column | str) -> Column:
+def strip(text: str) -> str:
     """The text without white space at either end; null counts as ''."""
-    text = or_empty(text)
-    last = F.substring(text, -1, 1)
-    # Trimming by a character list is slow, and text that starts and ends in visible ASCII needs none.
-    tidy = (F.least(text, last) >= "!") & (F.greatest(text, last) < "\x7f")
-    return F.when(tidy, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+    return f"btrim({or_empty(text)}, {literal(WHITE_SPACE)})"
 
 
-def is_blank(text: Column | str) -> Column:
+def is_blank(text: str) -> str:
     """Whether the text is null, empty or all white space."""
-    return ~or_empty(text).rlike(r"(?U)\S")
+    return matches(or_empty(text), r"(?U)\s*+")
 
 
-def normalise_name(name: Column | str) -> Column:
+def normalise_name(name: str) -> str:
     """The form in which names are compared: stripped, lower case, one blank between words."""
-    return F.lower(F.trim(F.regexp_replace(or_empty(name), r"(?U)\s+", " ")))
+    name = or_empty(name)
+    # Most names are visible ASCII with single blanks, which is far cheaper to test than to rewrite.
+    tidy = f"{matches(name, '[ -~]*+')} AND NOT contains({name}, '  ')"
+    return rf"lower(trim(if({tidy}, {name}, regexp_replace({name}, r'(?U)\s+', ' '))))"
 
 
-def title_case(text: Column) -> Column:
+def title_case(text: str) -> str:
     """Lower-case every letter that follows a letter, and upper-case the others.
 
-    `initcap` starts a word only after a blank. So a blank is put behind every other
-    non-letter for the call, and taken out again afterwards.
+    `initcap` starts a word only after a blank. So a marked blank is put behind every other
+    non-letter for the call, and taken out again afterwards. The first two cases are shortcuts.
     """
-    spaced = F.regexp_replace(text, _WORD_BREAK, "$1 ")
-    unspaced = F.regexp_replace(F.initcap(spaced), _WORD_BREAK + " ", "$1")
-    return F.when(text.rlike(r"^[A-Za-z ]*+\z"), F.initcap(text)).otherwise(unspaced)
+    marked_blank = "\x01 "
+    spaced = rf"regexp_replace({text}, r'[^\p{{L}} ]', {literal('$0' + marked_blank)})"
+    return f"""CASE
+        WHEN {matches(text, "[A-Z][a-z]*+(?:[ -][A-Z][a-z]*+)*+")} THEN {text}
+        WHEN {matches(text, "[A-Za-z ]*+")} THEN initcap({text})
+        ELSE replace(initcap({spaced}), {literal(marked_blank)})
+    END"""
 
 
-def display_name(key: Column, fixes: Iterable[tuple[str, str]]) -> Column:
+def display_name(key: str, fixes: Iterable[tuple[str, str]]) -> str:
     """The name that reports show for a hospital key: title case, then the given replacements."""
     name = title_case(key)
     for found, wanted in fixes:
-        name = F.replace(name, F.lit(found), F.lit(wanted))
+        name = f"replace({name}, {literal(found)}, {literal(wanted)})"
     return name

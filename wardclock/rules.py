@@ -1,6 +1,9 @@
 """The business rules that a team may want to set differently, with their usual values."""
 
-from dataclasses import dataclass
+import sys
+from dataclasses import dataclass, replace
+
+ANY_FINITE = (-sys.float_info.max, sys.float_info.max)
 
 
 @dataclass(frozen=True)
@@ -22,8 +25,17 @@ class Rules:
 
     @property
     def valid_ranges(self) -> dict[str, tuple[float, float]]:
-        """The range of each numeric field that has one."""
-        return {"avg_hours": self.hours_range, "pct_within_target": self.percent_range}
+        """The range of each numeric field."""
+        return {
+            "avg_hours": self.hours_range,
+            "patient_volume": ANY_FINITE,
+            "pct_within_target": self.percent_range,
+            "target_hours": ANY_FINITE,
+        }
+
+    def without_ranges(self) -> "Rules":
+        """The same rules, except that impossible hours and percents keep their values."""
+        return replace(self, hours_range=ANY_FINITE, percent_range=ANY_FINITE)
 
 
 DEFAULT_RULES = Rules()

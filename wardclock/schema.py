@@ -43,8 +43,10 @@ HOURS_MEASURES = tuple(name for name, (_, field) in MART_MEASURES.items() if fie
 NUMBER_COLUMNS = ("avg_hours", "patient_volume", "pct_within_target", "target_hours")
 HOSPITAL_MONTH = ("hospital_key", "reporting_period")
 NATURAL_KEY = (*HOSPITAL_MONTH, "indicator_code")
+MART_KEY = ("hospital_key", "oh_region", "peer_group", "period_date")
 
-_WHO_AND_WHEN = {
+# Layouts map column names to SQL types, in column order.
+WHO_AND_WHEN = {
     "hospital_key": "string",
     "hospital_name": "string",
     "oh_region": "string",
@@ -52,17 +54,22 @@ _WHO_AND_WHEN = {
     "reporting_period": "string",
     "period_date": "date",
 }
-
-# Layouts map column names to SQL types, in column order.
 RAW = dict.fromkeys(RAW_COLUMNS, "string")
 FEED = {"submission_id": "bigint", "submitted_at": "timestamp_ntz", **RAW}
 DUMP_LINES = {"line_id": "bigint", "line_text": "string"}
 DELIVERED_FILES = {"file_name": "string", "file_text": "string"}
 ALIASES = {"alias_key": "string", "canonical_key": "string"}
 LABELS = {"indicator_code": "string", "indicator_label": "string"}
-STAGING = {**_WHO_AND_WHEN, **LABELS, **dict.fromkeys(NUMBER_COLUMNS, "double")}
+STAGING = {**WHO_AND_WHEN, **LABELS, **dict.fromkeys(NUMBER_COLUMNS, "double")}
 FACT = {**STAGING, "over_target_flag": "int"}
-MART = {**_WHO_AND_WHEN, **dict.fromkeys(MART_MEASURES, "double")}
+MART = {**WHO_AND_WHEN, **dict.fromkeys(MART_MEASURES, "double")}
+
+# The names under which the main tables and the exports are published.
+STAGING_TABLE = "stg_ed_wait_times"
+FACT_TABLE = "fact_ed_wait"
+MART_TABLE = "mart_hospital_month"
+FACT_EXPORT = "fact_csv"
+MART_EXPORT = "mart_csv"
 
 
 def ddl(layout: dict[str, str]) -> str:
