@@ -29,7 +29,7 @@ def spread(rows: DataFrame) -> DataFrame:
     size = input_bytes(rows)
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _WORTH_A_TASK)
     splits = size // _SMALLEST_FILE_SPLIT + 1
-    return rows.repartition(tasks, F.expr("hash(*)")) if tasks >= 2 * splits else rows
+    return rows.repartition(tasks, *rows.columns) if tasks >= 2 * splits else rows
 
 
 def computed_once(rows: DataFrame, column: str) -> DataFrame:
