@@ -1,5 +1 @@
-"""Expressions for text, numbers, periods and KPIs, made of Spark's built-in functions only.
-
-They take and return Spark SQL text, so they fit `selectExpr`, `where`, `F.expr` and `spark.sql`
-alike. A long expression then reaches the JVM in one call, not in a dozen calls per operator.
-"""
+"""Column expressions for text, numbers, periods and KPIs, made of Spark's built-in functions only."""

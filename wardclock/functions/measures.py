@@ -3,62 +3,95 @@
 Reports sum the mart to their finest grain with `totals`. Subtotals and the 'All regions' choice
 come from adding those few rows up again, so the mart itself is never expanded or read twice.
 
-Two KPIs have two definitions in use, which differ wherever values are missing. Their names say which.
+Two KPIs have several definitions in use, which differ wherever values are missing. Their names say which.
 """
 
-from wardclock.functions.sql import double
+from functools import cache
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from wardclock.functions.columns import ColumnOrName, as_column
+from wardclock.functions.numbers import or_zero
 from wardclock.rules import DEFAULT_RULES, Rules
 
 
-def weight_of_known(value: str, weight: str) -> str:
+def weighted_sum(value: ColumnOrName, weight: ColumnOrName) -> Column:
+    """Aggregate: value times weight, over the rows that have both."""
+    return F.sum(as_column(value) * as_column(weight))
+
+
+def weight_of_known(value: ColumnOrName, weight: ColumnOrName) -> Column:
     """Aggregate: the weight of the rows that have a value."""
-    return f"sum(if({value} IS NOT NULL, {weight}, NULL))"
+    return F.sum(F.when(F.isnotnull(value), as_column(weight)))
 
 
-def weighted_mean(value: str, weight: str) -> str:
-    """Aggregate: the weighted mean over rows that have both; null if their weights sum to 0."""
-    return f"try_divide(sum({value} * {weight}), {weight_of_known(value, weight)})"
+def weighted_mean(value: ColumnOrName, weight: ColumnOrName) -> Column:
+    """Aggregate: the weighted mean over the rows that have both; null if their weights sum to 0."""
+    return F.try_divide(weighted_sum(value, weight), weight_of_known(value, weight))
 
 
-def totals(rules: Rules = DEFAULT_RULES) -> dict[str, str]:
-    """Aggregates over mart rows, by name. Spark prunes those that a report does not use."""
+@cache
+def totals(rules: Rules = DEFAULT_RULES) -> dict[str, Column]:
+    """The aggregates over mart rows that the functions below read. Spark prunes those that go unused."""
     return {
-        "hospital_rows": "count(*)",
-        "patient_hours": "sum(avg_wait_physician_hrs * volume_physician_assess)",
-        "patients": "sum(volume_physician_assess)",
+        "hospital_rows": F.count("*"),
+        "patient_hours": weighted_sum("avg_wait_physician_hrs", "volume_physician_assess"),
+        "patients": F.sum("volume_physician_assess"),
         "patients_with_wait": weight_of_known("avg_wait_physician_hrs", "volume_physician_assess"),
-        "stays_known": "count(avg_los_low_urgency_hrs)",
-        "stays_over": f"count_if(avg_los_low_urgency_hrs > {double(rules.low_urgency_target_hrs)})",
-        "percent_sum": "sum(pct_within_target_low)",
-        "percents_known": "count(pct_within_target_low)",
-        "admitted_hours": "sum(avg_los_admitted_hrs)",
-        "admitted_known": "count(avg_los_admitted_hrs)",
+        "stays_known": F.count("avg_los_low_urgency_hrs"),
+        "stays_over": F.count_if(F.col("avg_los_low_urgency_hrs") > rules.low_urgency_target_hrs),
+        "percent_sum": F.sum("pct_within_target_low"),
+        "percents_known": F.count("pct_within_target_low"),
+        "admitted_hours": F.sum("avg_los_admitted_hrs"),
+        "admitted_known": F.count("avg_los_admitted_hrs"),
     }
 
 
-ADDED_UP = {name: f"sum({name})" for name in totals()}
+def weighted_wait_complete_cases() -> Column:
+    """The wait on the dashboard's card, which leaves out the rows without a wait."""
+    return F.try_divide("patient_hours", "patients_with_wait")
+
+
+def weighted_wait_all_volume() -> Column:
+    """The wait in the BI report, which keeps the patients of rows without a wait in the divisor."""
+    return F.try_divide("patient_hours", "patients")
+
+
+def weighted_wait_trend_line() -> Column:
+    """The wait on the trend line: as in the BI report, but 0 for a month with patients and no waits."""
+    return F.try_divide(or_zero("patient_hours"), "patients")
+
+
+def over_target_share_null_as_under() -> Column:
+    """The dashboard's share of low-urgency stays over target, which counts an unknown stay as on target."""
+    return F.try_divide("stays_over", "hospital_rows")
+
+
+def over_target_share_known() -> Column:
+    """The BI report's share of low-urgency stays over target, which leaves unknown stays out."""
+    return F.try_divide("stays_over", "stays_known")
+
+
+def mean_pct_within_target() -> Column:
+    """The plain mean of the known low-urgency percents."""
+    return F.try_divide("percent_sum", "percents_known")
 
-# The dashboard's card leaves out rows without a wait. The BI report keeps their patients in the
-# divisor, and so does the trend line, which also draws 0 for a month with patients but no waits.
-WEIGHTED_WAIT_COMPLETE_CASES = "try_divide(patient_hours, patients_with_wait)"
-WEIGHTED_WAIT_ALL_VOLUME = "try_divide(patient_hours, patients)"
-WEIGHTED_WAIT_TREND_LINE = "try_divide(coalesce(patient_hours, 0D), patients)"
 
-# The dashboard counts an unknown low-urgency stay as on target. The BI report leaves it out.
-OVER_TARGET_SHARE_NULL_AS_UNDER = "try_divide(stays_over, hospital_rows)"
-OVER_TARGET_SHARE_KNOWN = "try_divide(stays_over, stays_known)"
+def mean_admitted_stay() -> Column:
+    """The plain mean of the known stays of admitted patients."""
+    return F.try_divide("admitted_hours", "admitted_known")
 
-MEAN_PCT_WITHIN_TARGET = "try_divide(percent_sum, percents_known)"
 
-# BI tools do arithmetic on a blank as if it were 0, so a blank stay pulls their mean down.
-MEAN_ADMITTED_STAY = "try_divide(admitted_hours, admitted_known)"
-MEAN_ADMITTED_STAY_BLANK_ZERO = "try_divide(coalesce(admitted_hours, 0D), hospital_rows)"
+def mean_admitted_stay_blank_zero() -> Column:
+    """The same mean as BI tools work it out: they count a blank stay as 0 hours."""
+    return F.try_divide(or_zero("admitted_hours"), "hospital_rows")
 
 
-def card_text(number: str, decimals: int, unit: str) -> str:
+def card_text(number: ColumnOrName, decimals: int, unit: str) -> Column:
     """The number as a card shows it, or a dash for null.
 
     Rounding to nine decimals first keeps the noise of a floating-point sum from deciding a tie.
     """
-    digits = f"format_string('%.{decimals}f', bround(round({number}, 9), {decimals}))"
-    return f"if({number} IS NULL, '—', concat({digits}, '{unit}'))"
+    rounded = F.bround(F.round(number, 9), decimals)
+    return F.when(F.isnull(number), "—").otherwise(F.concat(F.format_string(f"%.{decimals}f", rounded), F.lit(unit)))

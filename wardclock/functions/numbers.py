@@ -1,35 +1,47 @@
 """Reading numbers from text without letting NaN, infinity or an error through."""
 
-from wardclock.functions.sql import double, matches
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-_DECIMAL = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
+from wardclock.functions.columns import ColumnOrName, as_column
+from wardclock.functions.text import matches, replace
 
+_PLAIN = r"\d++\.?\d*"
+_PADDED_DECIMAL = r"\A(?U:\s*+)([+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+)(?U:\s*+)\z"
 
-def without_percent_signs(text: str) -> str:
+
+def without_percent_signs(text: ColumnOrName) -> Column:
     """The text with every '%' removed."""
-    return f"replace({text}, '%')"
+    return replace(text, "%", "")
 
 
-def parse_decimal(text: str) -> str:
-    """Stripped text as a double, or null unless it is an ASCII decimal with optional sign and exponent.
+def parse_decimal(text: ColumnOrName) -> Column:
+    """The text as a double, or null unless it is an ASCII decimal with optional sign, exponent and padding.
 
     A bare cast would also take '1d', 'nan' and '0x1p3'. Adding zero turns -0.0 into 0.0.
-    An overflow such as '1e400' gives infinity, which lies in no range of `keep_within`.
+    An overflow such as '1e400' gives infinity, which lies in no range of `parse_within`.
     """
-    return f"if({matches(text, _DECIMAL)}, CAST({text} AS double) + 0D, NULL)"
+    text = as_column(text)
+    digits = F.when(matches(text, _PLAIN), text).otherwise(F.regexp_extract(text, _PADDED_DECIMAL, 1))
+    return digits.try_cast("double") + 0.0
+
+
+def parse_within(text: ColumnOrName, bounds: tuple[float, float]) -> Column:
+    """The number of `parse_decimal` if it lies between the bounds, both included, else null."""
+    number = parse_decimal(text)
+    return F.when(number.between(*bounds), number)
 
 
-def is_within(number: str, bounds: tuple[float, float]) -> str:
-    """Whether the number lies between the bounds, both included; null for null."""
-    low, high = bounds
-    return f"({number} >= {double(low)} AND {number} <= {double(high)})"
+def or_zero(number: ColumnOrName) -> Column:
+    """The number, with null as 0."""
+    return F.coalesce(number, F.lit(0))
 
 
-def keep_within(number: str, bounds: tuple[float, float]) -> str:
-    """The number if it lies between the bounds, else null."""
-    return f"if({is_within(number, bounds)}, {number}, NULL)"
+def clamp(number: ColumnOrName, low: float, high: float) -> Column:
+    """The number, or the bound that it lies beyond."""
+    return F.least(F.greatest(number, F.lit(low)), F.lit(high))
 
 
-def percent(part: str, whole: str) -> str:
+def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """The part as a percent of the whole; null if the whole is 0."""
-    return f"try_divide(100D * {part}, {whole})"
+    return F.try_divide(100.0 * as_column(part), whole)

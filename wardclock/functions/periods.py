@@ -1,8 +1,17 @@
 """Reporting periods: reading the many ways in which they are written, and month arithmetic."""
 
-from wardclock.functions.sql import matches
+from datetime import date
 
-FIRST_YEAR, LAST_YEAR = 1678, 2262
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from wardclock.functions.columns import ColumnOrName, as_column
+from wardclock.functions.text import matches
+
+# The years that BI tools with nanosecond timestamps can hold.
+FIRST_DAY, LAST_DAY = date(1678, 1, 1), date(2262, 12, 31)
+
+_ISO_ORDER = r"\d{4}(?:-\d\d?|-\d\d-\d\d(?: (?:[01]\d|2[0-3]):[0-5]\d)?)?"
 
 # The rarer ways to write a period: the shape of the text, and the date pattern that reads it.
 # The first shape that fits decides, so a slashed date is day-first only if it can't be month-first.
@@ -19,40 +28,45 @@ _RARE_FORMATS = (
 )
 
 
-def parse_period(text: str) -> str:
+def parse_period(text: ColumnOrName) -> Column:
     """Stripped text as a date, or null. A missing day or month is 1, and a given day is kept."""
-    # Nearly all rows have one of these shapes. They are put in ISO order and cast, which is cheapest.
-    iso_forms = (
-        (r"\d{4}(?:-\d\d?|-\d\d-\d\d(?: (?:[01]\d|2[0-3]):[0-5]\d)?)?", text),
-        (r"\d{6}", f"concat(substr({text}, 1, 4), '-', substr({text}, 5))"),
-        (r"\d\d?[/-]\d{4}", f"concat(substr({text}, -4), '-', substr({text}, 1, length({text}) - 5))"),
+    text = as_column(text)
+
+    def first_of(year: Column, month: Column) -> Column:
+        return F.concat(year, F.lit("-"), month).try_cast("date")
+
+    # Nearly all rows have one of these three shapes. A cast reads them faster than a date pattern does.
+    day = (
+        F.when(matches(text, _ISO_ORDER), text.try_cast("date"))
+        .when(matches(text, r"\d{6}"), first_of(F.substring(text, 1, 4), F.substring(text, 5, 2)))
+        .when(matches(text, r"\d\d?[/-]\d{4}"), first_of(F.substring(text, -4, 4), F.left(text, F.length(text) - 5)))
     )
-    readings = [(shape, f"try_cast({iso} AS date)") for shape, iso in iso_forms]
-    readings += [(shape, f"try_to_date({text}, '{pattern}')") for shape, pattern in _RARE_FORMATS]
-    cases = " ".join(f"WHEN {matches(text, shape)} THEN {date}" for shape, date in readings)
-    return f"CASE {cases} END"
+    for shape, pattern in _RARE_FORMATS:
+        day = day.when(matches(text, shape), F.try_to_date(text, pattern))
+    return day
 
 
-def keep_plausible(date: str) -> str:
+def keep_plausible(day: ColumnOrName) -> Column:
     """The date if its year is an accepted one, else null; this rules out placeholders such as '000101'."""
-    return f"if({date} >= DATE'{FIRST_YEAR}-01-01' AND {date} <= DATE'{LAST_YEAR}-12-31', {date}, NULL)"
+    day = as_column(day)
+    return F.when(day.between(FIRST_DAY.isoformat(), LAST_DAY.isoformat()), day)
 
 
-def month_code(date: str) -> str:
+def month_code(day: ColumnOrName) -> Column:
     """The date's month as yyyyMM."""
-    return f"lpad(CAST(year({date}) * 100 + month({date}) AS string), 6, '0')"
+    return F.lpad((F.year(day) * 100 + F.month(day)).cast("string"), 6, "0")
 
 
-def month_label(date: str) -> str:
+def month_label(day: ColumnOrName) -> Column:
     """The date's month as reports show it, like 'Jul 2024'."""
-    return f"date_format({date}, 'MMM yyyy')"
+    return F.date_format(day, "MMM yyyy")
 
 
-def month_start(date: str) -> str:
+def month_start(day: ColumnOrName) -> Column:
     """The first day of the date's month."""
-    return f"trunc({date}, 'month')"
+    return F.trunc(day, "month")
 
 
-def month_number(date: str) -> str:
+def month_number(day: ColumnOrName) -> Column:
     """An integer that rises by one with each calendar month, for range windows and gap tests."""
-    return f"(year({date}) * 12 + month({date}))"
+    return F.year(day) * 12 + F.month(day)

@@ -1,56 +1,81 @@
-"""Text clean-up that follows Unicode, where Spark's own `trim` and `initcap` only know the blank."""
+"""Text clean-up that follows Unicode, where Spark's own `trim` and `initcap` only know the blank.
+
+Most values are clean already. So each function first makes a cheap test, and rewrites only the rest.
+"""
 
 from collections.abc import Iterable
 
-from wardclock.functions.sql import literal, matches
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from wardclock.functions.columns import ColumnOrName, as_column
 
 # The characters with the Unicode property White_Space.
-WHITE_SPACE = "".join(
-    map(chr, (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
 
+_MARKED_BLANK = "\x01 "
+
+
+def matches(text: ColumnOrName, pattern: str) -> Column:
+    """Whether the whole text matches a Java regular expression."""
+    return F.rlike(text, F.lit(rf"\A(?:{pattern})\z"))
+
 
-def or_empty(text: str) -> str:
+def replace(text: ColumnOrName, found: str, wanted: str) -> Column:
+    """The text with every occurrence of one fixed string replaced by another."""
+    return F.replace(text, F.lit(found), F.lit(wanted))
+
+
+def or_empty(text: ColumnOrName) -> Column:
     """The text, with null as ''."""
-    return f"coalesce({text}, '')"
+    return F.coalesce(text, F.lit(""))
 
 
-def strip(text: str) -> str:
+def strip(text: ColumnOrName) -> Column:
     """The text without white space at either end; null counts as ''."""
-    return f"btrim({or_empty(text)}, {literal(WHITE_SPACE)})"
+    text = as_column(text)
+    has_visible_ends = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(has_visible_ends, text).otherwise(F.btrim(or_empty(text), F.lit(WHITE_SPACE)))
 
 
-def is_blank(text: str) -> str:
+def is_blank(text: ColumnOrName) -> Column:
     """Whether the text is null, empty or all white space."""
     return matches(or_empty(text), r"(?U)\s*+")
 
 
-def normalise_name(name: str) -> str:
+def is_plain_ascii(text: ColumnOrName) -> Column:
+    """Whether the text holds only visible ASCII characters and blanks, and so no other white space."""
+    return matches(text, "[ -~]*")
+
+
+def normalise_name(name: ColumnOrName) -> Column:
     """The form in which names are compared: stripped, lower case, one blank between words."""
     name = or_empty(name)
-    # Most names are visible ASCII with single blanks, which is far cheaper to test than to rewrite.
-    tidy = f"{matches(name, '[ -~]*+')} AND NOT contains({name}, '  ')"
-    return rf"lower(trim(if({tidy}, {name}, regexp_replace({name}, r'(?U)\s+', ' '))))"
+    single_spaced = F.when(is_plain_ascii(name) & ~name.contains("  "), name)
+    return F.lower(F.trim(single_spaced.otherwise(F.regexp_replace(name, r"(?U)\s+", " "))))
 
 
-def title_case(text: str) -> str:
+def title_case(text: ColumnOrName) -> Column:
     """Lower-case every letter that follows a letter, and upper-case the others.
 
     `initcap` starts a word only after a blank. So a marked blank is put behind every other
-    non-letter for the call, and taken out again afterwards. The first two cases are shortcuts.
+    non-letter for the call, and taken out again afterwards.
     """
-    marked_blank = "\x01 "
-    spaced = rf"regexp_replace({text}, r'[^\p{{L}} ]', {literal('$0' + marked_blank)})"
-    return f"""CASE
-        WHEN {matches(text, "[A-Z][a-z]*+(?:[ -][A-Z][a-z]*+)*+")} THEN {text}
-        WHEN {matches(text, "[A-Za-z ]*+")} THEN initcap({text})
-        ELSE replace(initcap({spaced}), {literal(marked_blank)})
-    END"""
+    text = as_column(text)
+    spaced = F.regexp_replace(text, r"[^\p{L} ]", "$0" + _MARKED_BLANK)
+    return (
+        F.when(matches(text, r"\p{Lu}\p{Ll}*(?:[ -]\p{Lu}\p{Ll}*)*+"), text)
+        .when(matches(text, "[A-Za-z ]*"), F.initcap(text))
+        .otherwise(replace(F.initcap(spaced), _MARKED_BLANK, ""))
+    )
 
 
-def display_name(key: str, fixes: Iterable[tuple[str, str]]) -> str:
+def display_name(key: ColumnOrName, fixes: Iterable[tuple[str, str]]) -> Column:
     """The name that reports show for a hospital key: title case, then the given replacements."""
     name = title_case(key)
     for found, wanted in fixes:
-        name = f"replace({name}, {literal(found)}, {literal(wanted)})"
+        name = replace(name, found, wanted)
     return name

@@ -1,18 +1,20 @@
-"""Keeping stored tables current without a full rebuild. Only the months that a change touches are rewritten."""
+"""Keeping stored tables current without a full rebuild. Only the rows that a change touches are shuffled."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardclock import schema
 from wardclock.functions import periods
-from wardclock.functions.sql import named, one_of
+from wardclock.functions.columns import named
+from wardclock.functions.numbers import or_zero
 from wardclock.plans import staging, star
 from wardclock.rules import DEFAULT_RULES, Rules
 from wardclock.schema import FACT_TABLE, HOSPITAL_MONTH, MART_MEASURES, MART_TABLE, NATURAL_KEY
-from wardclock.sources.scratch import materialize
+from wardclock.sources.scratch import held, materialize
 from wardclock.sources.warehouse import MONTH, Update, Warehouse
 
 FOLDED_MART = "published_hospital_month"
@@ -20,67 +22,63 @@ FOLDED_MART = "published_hospital_month"
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
+class Changes(NamedTuple):
+    """Rows to be merged, which are cheap to read more than once, and the months that they touch."""
+
+    rows: DataFrame
+    months: Collection[str]
+
+
 @contextmanager
-def held_with_months(changes: DataFrame) -> Iterator[set[str]]:
-    """Keep the changes cached for the length of the block, which is given the months that they touch."""
-    changes.persist()
-    try:
-        yield set(changes.selectExpr(f"collect_set({MONTH})").first()[0])
-    finally:
-        changes.unpersist()
+def held_changes(rows: DataFrame) -> Iterator[Changes]:
+    """The rows as `Changes`, kept in the scratch folder for the length of the block."""
+    with held(rows, months=F.collect_set(MONTH)) as (stored, seen):
+        yield Changes(stored, set(seen["months"]))
 
 
-def upsert(
-    update: Update, table: str, changes: DataFrame, months: set[str], key: Sequence[str], combine: Combine
-) -> None:
-    """Merge changes, one row per key and all within `months`, into a monthly table.
+def merge(update: Update, table: str, changes: Changes, key: Sequence[str], combine: Combine) -> None:
+    """Merge changes into a monthly table.
 
-    `combine(stored, changes)` is given only the stored rows of changed keys, and returns the new rows
-    of all changed keys. The other rows of those months are copied without being aggregated again.
+    `combine(stored, changes)` is given only the stored rows of the changed keys, and returns the new
+    rows of all changed keys.
     """
-    if not update.has(table):
-        update.replace_monthly(table, changes)
-    elif months:
-        stored, changed_keys = update.read(table, months), changes.selectExpr(*key)
-        merged = combine(stored.join(changed_keys, list(key), "left_semi"), changes)
-        untouched = stored.join(changed_keys, list(key), "left_anti")
-        update.replace_months(table, untouched.unionByName(merged).selectExpr(*stored.columns), months)
+    keys = changes.rows.select(*key)
+    update.upsert(table, combine(update.read(table, changes.months, keys), changes.rows), keys)
 
 
-def upsert_fact(update: Update, fact_rows: DataFrame, months: set[str], **aggregates: str) -> None:
+def keep_winners(**aggregates: Column) -> Combine:
     """Let fact rows compete with the stored ones. Without `aggregates`, doing so twice changes nothing.
 
     Keywords say how to combine any columns beyond those of the fact table.
     """
-    whole_row = f"min_by(struct({', '.join(schema.FACT)}), {star.PRECEDENCE})"
+    outcome = named(winner=F.min_by(F.struct(*schema.FACT), star.precedence()), **aggregates)
 
-    def keep_winners(stored: DataFrame, challengers: DataFrame) -> DataFrame:
-        contests = stored.unionByName(challengers).groupBy(*NATURAL_KEY)
-        return contests.agg(*named(winner=whole_row, **aggregates)).selectExpr("winner.*", *aggregates)
+    def combine(stored: DataFrame, challengers: DataFrame) -> DataFrame:
+        return stored.unionByName(challengers).groupBy(*NATURAL_KEY).agg(*outcome).selectExpr("winner.*", *aggregates)
 
-    upsert(update, FACT_TABLE, fact_rows, months, NATURAL_KEY, keep_winners)
+    return combine
 
 
 def merge_feed_into_fact(
     warehouse: Warehouse, feed: DataFrame, aliases: DataFrame, labels: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> None:
-    """Merge late and corrected submissions into the stored fact, one batch per month of sending.
+    """Merge late and corrected submissions into the stored fact table, one batch per month of sending.
 
     Each batch is published by itself. After a stop the whole feed can be merged again.
     """
-    sent = feed.selectExpr(*schema.RAW_COLUMNS, f"{periods.month_number('submitted_at')} AS batch")
+    sent = feed.withColumn("batch", periods.month_number("submitted_at"))
     best = star.best_submissions(staging.submissions(sent, aliases, rules), per=["batch"])
-    challengers = materialize(star.fact(best, labels, rules).sortWithinPartitions("batch"))
+    challengers, combine = materialize(star.fact(best, labels, rules).sortWithinPartitions("batch")), keep_winners()
     for batch, months in sorted(challengers.groupBy("batch").agg(F.collect_set(MONTH)).collect()):
+        changes = Changes(challengers.where(F.col("batch") == batch).drop("batch"), set(months))
         with warehouse.update() as update:
-            upsert_fact(update, challengers.where(f"batch = {batch}").drop("batch"), set(months))
+            merge(update, FACT_TABLE, changes, NATURAL_KEY, combine)
 
 
 def fold_mart(mart: DataFrame) -> DataFrame:
     """One row per hospital and month, with the largest value of each measure where the month was split."""
-    return mart.groupBy("hospital_key", *named(reporting_period=periods.month_code("period_date"))).agg(
-        *named(**{measure: f"max({measure})" for measure in MART_MEASURES})
-    )
+    hospital_months = mart.groupBy("hospital_key", periods.month_code("period_date").alias(MONTH))
+    return hospital_months.agg(*(F.max(measure).alias(measure) for measure in MART_MEASURES))
 
 
 def correct_folded_mart(
@@ -90,16 +88,11 @@ def correct_folded_mart(
 
     A submission replaces its indicator's measures, nulls included, unless it counts fewer patients.
     """
-    known = staging.submissions(feed, aliases, rules).where(one_of("indicator_code", schema.INDICATORS))
-    corrections = (
-        star.best_submissions(known)
-        .groupBy(*HOSPITAL_MONTH)
-        .agg(*named(**star.pivoted_measures(), codes="collect_set(indicator_code)"))
-    )
-    with warehouse.update() as update, held_with_months(corrections) as months:
-        if not update.has(FOLDED_MART):
-            raise FileNotFoundError(f"There is no {FOLDED_MART} to correct in {warehouse.root}")
-        upsert(update, FOLDED_MART, corrections, months, HOSPITAL_MONTH, _apply_corrections)
+    known = staging.submissions(staging.only_indicators(feed, *schema.INDICATORS), aliases, rules)
+    sent = (F.bool_or(F.col("indicator_code") == code).alias(code) for code in schema.INDICATORS)
+    corrections = star.best_submissions(known).groupBy(*HOSPITAL_MONTH).agg(*star.pivoted_measures(), *sent)
+    with warehouse.update() as update, held_changes(corrections) as changes:
+        merge(update, FOLDED_MART, changes, HOSPITAL_MONTH, _apply_corrections)
 
 
 def rebuild_open_months(
@@ -110,34 +103,31 @@ def rebuild_open_months(
     All stored months except the latest `open_months` are closed, and their files are not touched.
     """
     with warehouse.update() as update:
-        stored = update.current_months(MART_TABLE)
-        last_closed = max(stored[: max(len(stored) - open_months, 0)], default="")
-        rows = staging.dated(staging.submissions(raw, aliases, rules))
-        still_open = rows.where(f"{periods.month_code('period_date')} > '{last_closed}'")
-        reopened = [month for month in stored if month > last_closed]
-        update.replace_months(MART_TABLE, star.mart(star.best_submissions(still_open), rules), reopened)
-        return [month for month in update.current_months(MART_TABLE) if month > last_closed]
+        stored = update.months(MART_TABLE)
+        closed = stored[: max(len(stored) - open_months, 0)]
+        rows = staging.submissions(staging.only_months_after(raw, closed[-1]) if closed else raw, aliases, rules)
+        update.replace_months(MART_TABLE, star.mart(star.best_submissions(rows), rules), stored[len(closed) :])
+        return update.months(MART_TABLE)[len(closed) :]
 
 
 def with_change_type(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of `after`, each marked as inserted, updated or unchanged. Null equals null."""
-    values = f"struct({', '.join(column for column in after.columns if column not in key)})"
-    return after.join(before.selectExpr(*key, f"{values} AS earlier"), list(key), "left").selectExpr(
-        *after.columns,
-        f"""CASE
-            WHEN earlier IS NULL THEN 'inserted' WHEN earlier = {values} THEN 'unchanged' ELSE 'updated'
-        END AS change_type""",
-    )
+    values, earlier = F.struct(*after.drop(*key).columns), F.col("earlier")
+    change_type = F.when(earlier.isNull(), "inserted").when(earlier == values, "unchanged").otherwise("updated")
+    compared = after.join(before.select(*key, values.alias("earlier")), list(key), "left")
+    return compared.withColumn("change_type", change_type).selectExpr(*after.columns, "change_type")
 
 
 def _apply_corrections(stored: DataFrame, corrections: DataFrame) -> DataFrame:
-    volume_of = {code: measure for measure, (code, field) in MART_MEASURES.items() if field == "patient_volume"}
-
-    def corrected(measure: str, code: str) -> str:
-        no_fewer = f"coalesce({volume_of[code]}, 0D) >= coalesce(stored.{volume_of[code]}, 0D)"
-        return f"if(stored IS NULL OR array_contains(codes, '{code}') AND {no_fewer}, {measure}, stored.{measure})"
-
-    packed = stored.selectExpr(*HOSPITAL_MONTH, f"struct({', '.join(MART_MEASURES)}) AS stored")
-    return corrections.join(packed, list(HOSPITAL_MONTH), "left").select(
-        *HOSPITAL_MONTH, *named(**{measure: corrected(measure, code) for measure, (code, _) in MART_MEASURES.items()})
-    )
+    is_new = F.isnull("stored")
+    overwrites = {
+        code: is_new | F.col(code) & (or_zero(measure) >= or_zero(f"stored.{measure}"))
+        for measure, (code, field) in MART_MEASURES.items()
+        if field == "patient_volume"
+    }
+    corrected = {
+        measure: F.when(overwrites[code], F.col(measure)).otherwise(F.col(f"stored.{measure}"))
+        for measure, (code, _) in MART_MEASURES.items()
+    }
+    packed = stored.select(*HOSPITAL_MONTH, F.struct(*MART_MEASURES).alias("stored"))
+    return corrections.join(packed, list(HOSPITAL_MONTH), "left").select(*HOSPITAL_MONTH, *named(**corrected))

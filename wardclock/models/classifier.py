@@ -1,28 +1,33 @@
-"""Logistic regression on features given as SQL, for models that answer a yes-or-no question."""
+"""Logistic regression on a few bounded features, for models that answer a yes-or-no question."""
 
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardclock.functions.sql import double
+_STEPS_PER_UNIT = 50
 
 
-def with_probability(rows: DataFrame, training: DataFrame, features: Sequence[str], outcome: str) -> DataFrame:
+def with_probability(rows: DataFrame, training: DataFrame, features: Sequence[Column], outcome: Column) -> DataFrame:
     """Add the `probability` of `outcome`, as learnt from training rows in which both answers occur.
 
-    The fitted weights are applied as one expression, so scoring needs neither vectors nor the model.
+    Rows with nearly equal features become one weighted example, so the solver's many passes don't
+    read the data. The weights are then applied as one expression, which needs neither vectors nor the model.
     """
-    numbers = [f"double({feature})" for feature in features]
-    vector = array_to_vector(F.expr(f"array({', '.join(numbers)})"))
-    examples = training.select(vector.alias("features"), F.expr(f"double({outcome}) AS label"))
-    model = LogisticRegression(regParam=1e-4, maxIter=30, tol=1e-4).fit(examples)
-    terms = [f"{double(weight)} * {number}" for weight, number in zip(model.coefficients.toArray(), numbers)]
-    return rows.selectExpr("*", f"{logistic(' + '.join([double(model.intercept), *terms]))} AS probability")
-
-
-def logistic(log_odds: str) -> str:
+    numbers = [feature.cast("double") for feature in features]
+    rounded = F.array(*(F.rint(number * _STEPS_PER_UNIT) / _STEPS_PER_UNIT for number in numbers))
+    examples = (
+        training.groupBy(rounded.alias("features"), outcome.cast("double").alias("label"))
+        .count()
+        .withColumn("features", array_to_vector(F.col("features")))
+    )
+    model = LogisticRegression(weightCol="count", regParam=1e-4, maxIter=30, tol=1e-4).fit(examples)
+    terms = (number * weight for number, weight in zip(numbers, model.coefficients.toArray().tolist()))
+    return rows.withColumn("probability", logistic(sum(terms, F.lit(model.intercept))))
+
+
+def logistic(log_odds: Column) -> Column:
     """Log odds as a probability."""
-    return f"1 / (1 + exp(-({log_odds})))"
+    return 1 / (1 + F.exp(-log_odds))

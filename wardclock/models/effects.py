@@ -4,14 +4,17 @@ Both are solved exactly, without iterating over the data. Spark sums the normal
 depends on the months, regions and peer groups but not on the hospitals, and NumPy solves those.
 """
 
-from collections.abc import Iterator
+import json
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from wardclock.functions.columns import named, sums
+from wardclock.functions.measures import weighted_sum
 from wardclock.functions.periods import month_code
-from wardclock.functions.sql import assigned, double, literal, named
 from wardclock.plans.monthly import monthly_waits
 from wardclock.sources.scratch import materialize
 
@@ -26,26 +29,25 @@ def hospital_month_effects(mart: DataFrame) -> DataFrame:
     hospital's effect is its summed residual divided by its months plus one. Putting that in leaves
     one equation per month.
     """
-    waits = monthly_waits(mart).where("wait_hrs > 0")
+    report = F.struct(*named(month=month_code("month_start"), log_wait=F.log("wait_hrs")))
+    # A hospital's list has at most one entry per calendar month.
     hospitals = materialize(
-        waits.groupBy("hospital_key").agg(
-            *named(reports=f"collect_list(struct({month_code('month_start')} AS month, ln(wait_hrs) AS log_wait))")
-        )
+        monthly_waits(mart).where("wait_hrs > 0").groupBy("hospital_key").agg(F.collect_list(report).alias("reports"))
     )
     months = _terms(hospitals, "reports.month")
-    indexes = _looked_up("reports.month", months, range(len(months)))
-    observations, effects = _solve_months(hospitals.select(*named(at=indexes, y="reports.log_wait")), len(months))
-
-    residuals = f"zip_with(reports.log_wait, {_looked_up('reports.month', months, effects)}, (y, effect) -> y - effect)"
-    per_hospital = hospitals.selectExpr(
-        "'hospital' AS kind",
-        "hospital_key AS member",
-        "bigint(size(reports)) AS observations",
-        f"exp({_array_sum(residuals)} / (size(reports) + 1)) AS factor",
-    )
-    per_month = pa.table({"member": pa.array(months, pa.string()), "observations": observations, "effect": effects})
-    return per_hospital.union(
-        mart.sparkSession.createDataFrame(per_month).selectExpr("'month'", "member", "bigint(observations)", "exp(effect)")
+    index_of = _constant_map(months, range(len(months)))
+    indexed = hospitals.select(F.transform("reports.month", lambda month: index_of[month]).alias("at"), "reports.log_wait")
+    effect_of = _constant_map(months, _solve_months(indexed, len(months)))
+
+    reports, observations = hospitals.select("hospital_key", F.inline("reports")), F.count("*")
+    residual = F.col("log_wait") - effect_of[F.col("month")]
+
+    def factors(kind: str, member: str, effect: Column) -> DataFrame:
+        members = reports.groupBy(member).agg(*named(observations=observations, factor=F.exp(effect)))
+        return members.select(*named(kind=F.lit(kind), member=member), "observations", "factor")
+
+    return factors("hospital", "hospital_key", F.sum(residual) / (observations + 1)).union(
+        factors("month", "month", effect_of[F.col("month")])
     )
 
 
@@ -58,70 +60,63 @@ def wait_factors(mart: DataFrame) -> DataFrame:
     combination = ("month_of_year", "oh_region", "peer_group")
     cells = materialize(
         mart.where("avg_wait_physician_hrs > 0 AND oh_region IS NOT NULL AND peer_group IS NOT NULL")
-        .groupBy(*named(month_of_year="month(period_date)"), "oh_region", "peer_group")
-        .agg(*named(hospital_rows="count(*)", log_wait="avg(ln(avg_wait_physician_hrs))"))
-        .withColumns(assigned(terms="array('month ' || month_of_year, 'region ' || oh_region, 'peer ' || peer_group)"))
+        .withColumn("month_of_year", F.month("period_date"))
+        .groupBy(*combination)
+        .agg(*named(hospital_rows=F.count("*"), log_wait=F.avg(F.log("avg_wait_physician_hrs"))))
+        .withColumn("terms", F.array(*(F.concat_ws(" ", F.lit(name), name) for name in combination)))
     )
     terms = _terms(cells, "terms")
-    place = {term: index for index, term in enumerate(terms)}
-    products = (
-        cells.selectExpr("*", "explode(terms) AS term")
-        .selectExpr("*", "explode(terms) AS other")
-        .groupBy("term", "other")
-        .agg(*named(weight="sum(hospital_rows)", moment="sum(hospital_rows * log_wait)"))
-    )
-    gram, moments = np.zeros((2, len(terms), len(terms)))
-    for term, other, weight, moment in products.collect():
-        gram[place[term], place[other]], moments[place[term], place[other]] = weight, moment
-    # The factors are only fixed up to constants that cancel out, so any solution will do.
-    effects = np.linalg.lstsq(gram, moments.diagonal())[0]
-
-    return cells.selectExpr(
-        *combination,
-        "hospital_rows",
-        "exp(log_wait) AS observed_hrs",
-        f"exp({_array_sum(_looked_up('terms', terms, effects))}) AS expected_hrs",
-    )
+    effect_of = _constant_map(terms, _solve_terms(cells, terms))
+    fitted = F.aggregate("terms", F.lit(0.0), lambda total, term: total + effect_of[term])
+    return cells.select(*combination, "hospital_rows", *named(observed_hrs=F.exp("log_wait"), expected_hrs=F.exp(fitted)))
 
 
-def _solve_months(hospitals: DataFrame, months: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each month's number of waits and its effect, from rows of month indexes and log waits."""
+def _solve_months(hospitals: DataFrame, months: int) -> np.ndarray:
+    """Each month's effect, from one row of month indexes and log waits per hospital."""
 
     def partial_equations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # One row per month: its coefficients, its right-hand side and its number of waits.
-        sums = np.zeros((months, months + 2))
+        # One row per month: its coefficients, then its right-hand side.
+        equations = np.zeros((months, months + 1))
         for batch in batches:
             indexes, log_waits = batch.columns
             at = indexes.value_parent_indices().to_numpy(), indexes.flatten().to_numpy().astype(int)
             present, values = np.zeros((2, batch.num_rows, months))
             present[at], values[at] = 1, log_waits.flatten().to_numpy()
             shrunk = present / (present.sum(axis=1, keepdims=True) + 1)
-            counts = present.sum(axis=0)
-            right_side = values.sum(axis=0) - shrunk.T @ values.sum(axis=1)
-            sums += np.column_stack([np.diag(counts) - shrunk.T @ present, right_side, counts])
-        cells = np.flatnonzero(sums)
-        yield pa.record_batch({"cell": cells, "value": sums.flat[cells]})
+            equations[:, :-1] += np.diag(present.sum(axis=0)) - shrunk.T @ present
+            equations[:, -1] += values.sum(axis=0) - shrunk.T @ values.sum(axis=1)
+        cells = np.flatnonzero(equations)
+        yield pa.record_batch({"cell": cells, "value": equations.flat[cells]})
 
-    equations = np.zeros((months, months + 2))
     summed = hospitals.mapInArrow(partial_equations, "cell bigint, value double").groupBy("cell").sum("value")
+    equations = np.zeros((months, months + 1))
     for cell, value in summed.collect():
         equations.flat[cell] = value
-    return equations[:, -1], np.linalg.solve(equations[:, :-2], equations[:, -2])
+    return np.linalg.solve(equations[:, :-1], equations[:, -1])
+
+
+def _solve_terms(cells: DataFrame, terms: list[str]) -> np.ndarray:
+    """Each term's effect. Effects are only fixed up to constants that cancel out, so any solution will do."""
+    place = {term: index for index, term in enumerate(terms)}
+    products = (
+        cells.withColumn("term", F.explode("terms"))
+        .withColumn("other", F.explode("terms"))
+        .groupBy("term", "other")
+        .agg(*sums("hospital_rows"), weighted_sum("log_wait", "hospital_rows"))
+    )
+    gram, moments = np.zeros((2, len(terms), len(terms)))
+    for term, other, weight, moment in products.collect():
+        gram[place[term], place[other]], moments[place[term], place[other]] = weight, moment
+    return np.linalg.lstsq(gram, moments.diagonal())[0]
 
 
 def _terms(rows: DataFrame, array: str) -> list[str]:
     """The distinct texts in an array column, in order."""
-    found = rows.selectExpr(f"explode({array}) AS term").distinct().orderBy("term").take(_MAX_TERMS + 1)
+    found = rows.select(F.explode(array).alias("term")).distinct().orderBy("term").take(_MAX_TERMS + 1)
     if len(found) > _MAX_TERMS:
         raise ValueError(f"More than {_MAX_TERMS} months, regions or peer groups: clean the mart before fitting it.")
     return [row.term for row in found]
 
 
-def _looked_up(array: str, terms: list[str], values) -> str:
-    """An array of terms as the array of their values."""
-    table = ", ".join(f"{literal(term)}, {double(value)}" for term, value in zip(terms, values))
-    return f"transform({array}, term -> CAST(map({table}) AS map<string, double>)[term])"
-
-
-def _array_sum(array: str) -> str:
-    return f"aggregate({array}, 0D, (total, value) -> total + value)"
+def _constant_map(terms: list[str], values: Iterable[float]) -> Column:
+    return F.from_json(F.lit(json.dumps(dict(zip(terms, map(float, values))))), "map<string, double>")

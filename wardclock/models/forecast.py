@@ -4,13 +4,17 @@ On the log scale, a wait is the hospital's current level plus a seasonal term th
 The level is an exponentially weighted mean of past months with season and spikes taken out.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
+from wardclock.functions.columns import named
 from wardclock.functions.measures import weighted_mean
-from wardclock.functions.sql import assigned, double, named
-from wardclock.models.history import log_hours, with_season, with_test_start, without_spikes
+from wardclock.functions.numbers import clamp
+from wardclock.functions.periods import month_number
+from wardclock.models.history import first_test_month, learn_season, log_hours, without_spikes
 from wardclock.plans.monthly import monthly_waits
 from wardclock.rules import DEFAULT_RULES, Rules
+from wardclock.sources.scratch import materialize
 
 _HALF_LIFE_MONTHS = 4
 _MIN_MONTHS = 12
@@ -18,7 +22,7 @@ _MIN_MONTHS = 12
 
 def forecast_waits(mart: DataFrame, horizon: int = 6, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The forecast for the months after the mart's latest, for hospitals with a year of monthly waits."""
-    return _forecast(with_test_start(monthly_waits(mart), mart, 0), horizon, rules)
+    return _forecast(mart, first_test_month(mart, 0), horizon, rules)
 
 
 def backtest_waits(mart: DataFrame, horizon: int = 6, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -26,41 +30,29 @@ def backtest_waits(mart: DataFrame, horizon: int = 6, rules: Rules = DEFAULT_RUL
 
     `baseline_hrs`, the hospital's plain mean, is the figure to beat.
     """
-    waits = with_test_start(monthly_waits(mart), mart, horizon)
-    actual = waits.where("month_start >= test_start").selectExpr("hospital_key", "month_start", "wait_hrs AS actual_hrs")
+    start = first_test_month(mart, horizon)
+    actual = monthly_waits(mart.where(F.col("period_date") >= start))
     return (
-        _forecast(waits.where("month_start < test_start"), horizon, rules)
+        _forecast(mart.where(F.col("period_date") < start), start, horizon, rules)
         .join(actual, ["hospital_key", "month_start"], "left")
-        .selectExpr("hospital_key", "month_start", "actual_hrs", "baseline_hrs", "forecast_hrs")
+        .selectExpr("hospital_key", "month_start", "wait_hrs AS actual_hrs", "baseline_hrs", "forecast_hrs")
     )
 
 
-def _forecast(past: DataFrame, horizon: int, rules: Rules) -> DataFrame:
-    hospital = "OVER (PARTITION BY hospital_key)"
-    deviations = past.withColumns(
-        assigned(
-            usual=f"median({log_hours('wait_hrs')}) {hospital}",
-            age=f"months_between(max(month_start) {hospital}, month_start)",
-        )
-    ).withColumns(assigned(deviation=without_spikes(f"{log_hours('wait_hrs')} - usual")))
-    levels = (
-        with_season(deviations, deviations)
-        .groupBy("hospital_key", "test_start")
-        .agg(
-            *named(
-                months="count(*)",
-                baseline_hrs="avg(wait_hrs)",
-                level=weighted_mean("(usual + deviation - season)", f"pow(0.5, age / {_HALF_LIFE_MONTHS})"),
-            )
-        )
-        .where(f"months >= {_MIN_MONTHS}")
+def _forecast(past: DataFrame, start: Column, horizon: int, rules: Rules) -> DataFrame:
+    hospital, log_wait, month = Window.partitionBy("hospital_key"), log_hours("wait_hrs"), month_number("month_start")
+    series = materialize(
+        monthly_waits(past)
+        .withColumns({"usual": F.median(log_wait).over(hospital), "age": F.max(month).over(hospital) - month})
+        .withColumn("deviation", without_spikes(log_wait - F.col("usual")))
     )
-    ahead = levels.selectExpr("*", f"explode(sequence(0, {horizon - 1:d})) AS step").withColumns(
-        assigned(month_start="add_months(test_start, step)")
-    )
-    return with_season(ahead, deviations).selectExpr(
-        "hospital_key",
-        "month_start",
-        "baseline_hrs",
-        f"least(exp(level + season), {double(rules.hours_range[1])}) AS forecast_hrs",
+    season = learn_season(series)
+    level = weighted_mean(F.col("usual") + F.col("deviation") - season, F.pow(0.5, F.col("age") / _HALF_LIFE_MONTHS))
+    return (
+        series.groupBy("hospital_key")
+        .agg(*named(months=F.count("*"), baseline_hrs=F.avg("wait_hrs"), level=level))
+        .where(F.col("months") >= _MIN_MONTHS)
+        .withColumn("month_start", F.explode(F.array(*(F.add_months(start, step) for step in range(horizon)))))
+        .withColumn("forecast_hrs", clamp(F.exp(F.col("level") + season), *rules.hours_range))
+        .select("hospital_key", "month_start", "baseline_hrs", "forecast_hrs")
     )

@@ -1,33 +1,33 @@
 """What the predictive models share: the split into past and test months, and the seasonal pattern."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardclock.functions.sql import assigned, double, named
-from wardclock.plans.monthly import latest_month
+from wardclock.functions.numbers import clamp
 
 # On the log scale. Anything further out is a one-off spike, and says little about the next month.
 _SPIKE = 0.5
+_THREE_MINUTES = 0.05
 
 
-def with_test_start(rows: DataFrame, mart: DataFrame, test_months: int) -> DataFrame:
-    """Add `test_start`, the first day of the mart's last `test_months` calendar months."""
-    return rows.withColumn("test_start", F.add_months(latest_month(mart), 1 - test_months))
+def first_test_month(mart: DataFrame, test_months: int) -> Column:
+    """The first day of the mart's last `test_months` calendar months, as a constant that scans can skip by."""
+    (day,) = mart.select(F.add_months(F.trunc(F.max("period_date"), "month"), 1 - test_months)).first()
+    return F.lit(day).cast("date")
 
 
-def log_hours(hours: str) -> str:
+def log_hours(hours: str) -> Column:
     """The logarithm of a number of hours, where less than three minutes counts as three."""
-    return f"ln(greatest({hours}, 0.05D))"
+    return F.log(F.greatest(hours, F.lit(_THREE_MINUTES)))
 
 
-def without_spikes(log_ratio: str) -> str:
+def without_spikes(log_ratio: Column) -> Column:
     """A logarithmic ratio, held within the range of ordinary months."""
-    return f"least(greatest({log_ratio}, {double(-_SPIKE)}), {double(_SPIKE)})"
+    return clamp(log_ratio, -_SPIKE, _SPIKE)
 
 
-def with_season(rows: DataFrame, deviations: DataFrame) -> DataFrame:
-    """Add `season`: the mean `deviation` in the same month of the year, or 0 if that month was never seen."""
-    month_of_year = assigned(month_of_year="month(month_start)")
-    twelve_months = deviations.withColumns(month_of_year).groupBy("month_of_year").agg(*named(season="avg(deviation)"))
-    seasonal = rows.withColumns(month_of_year).join(F.broadcast(twelve_months), "month_of_year", "left")
-    return seasonal.selectExpr(*rows.columns, "coalesce(season, 0D) AS season")
+def learn_season(deviations: DataFrame) -> Column:
+    """For a row's `month_start`, the mean `deviation` in the same month of the year, or 0 if that was never seen."""
+    month_of_year = F.month("month_start")
+    means = dict(deviations.groupBy(month_of_year).avg("deviation").collect())
+    return F.element_at(F.lit([means.get(month, 0.0) for month in range(1, 13)]), month_of_year)

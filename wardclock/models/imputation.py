@@ -2,39 +2,43 @@
 
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wardclock.functions.sql import assigned, named
-from wardclock.models.history import with_test_start
+from wardclock.functions.columns import named
+from wardclock.functions.numbers import clamp
+from wardclock.models.history import first_test_month
+from wardclock.rules import DEFAULT_RULES, Rules
 from wardclock.schema import MART_KEY
-from wardclock.sources.scratch import materialize_counting
+from wardclock.sources.scratch import materialize_observing
 
 _HOURS, _PERCENT = "avg_los_low_urgency_hrs", "pct_within_target_low"
 _BANDS_PER_HOUR = 20
+_UNTRAINED_PERCENT = 50.0
 
 
-def impute_within_target(mart: DataFrame, test_months: int = 6) -> DataFrame:
+def impute_within_target(mart: DataFrame, test_months: int = 6, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """A `predicted_pct` for rows that lack the percent, and for the last months' rows that have it, as a test.
 
     The model only assumes that the percent never rises with the hours. It is fitted to the means of
     three-minute bands of hours before the test months, so its size does not grow with the mart.
     """
-    rows = with_test_start(mart.where(f"{_HOURS} IS NOT NULL"), mart, test_months)
-    is_training = f"{_PERCENT} IS NOT NULL AND period_date < test_start"
-    bands, counts = materialize_counting(
+    rows = mart.where(F.isnotnull(_HOURS))
+    is_training = F.isnotnull(_PERCENT) & (F.col("period_date") < first_test_month(mart, test_months))
+    bands, seen = materialize_observing(
         rows.where(is_training)
-        .groupBy(*named(band=f"floor({_HOURS} * {_BANDS_PER_HOUR})"))
-        .agg(*named(**{_HOURS: f"avg({_HOURS})"}, label=f"avg({_PERCENT})", weight="count(*)")),
-        bands="true",
+        .groupBy(F.floor(F.col(_HOURS) * _BANDS_PER_HOUR).alias("band"))
+        .agg(F.avg(_HOURS).alias(_HOURS), *named(label=F.avg(_PERCENT), weight=F.count("*"))),
+        bands=F.count("*"),
     )
-    wanted = rows.where(f"NOT ({is_training})")
-    if counts["bands"]:
-        predicted = IsotonicRegression(isotonic=False, featuresCol=_HOURS, weightCol="weight").fit(bands).transform(wanted)
+    wanted = rows.where(~is_training)
+    if seen["bands"]:
+        model = IsotonicRegression(isotonic=False, featuresCol=_HOURS, weightCol="weight").fit(bands)
+        predicted = model.transform(wanted)
     else:
-        predicted = wanted.withColumns(assigned(prediction="50D"))
-    return predicted.selectExpr(
+        predicted = wanted.withColumn("prediction", F.lit(_UNTRAINED_PERCENT))
+    return predicted.select(
         *MART_KEY,
-        f"if({_PERCENT} IS NULL, 'imputed', 'test') AS role",
+        F.when(F.isnull(_PERCENT), "imputed").otherwise("test").alias("role"),
         _HOURS,
-        f"{_PERCENT} AS actual_pct",
-        "least(greatest(prediction, 0D), 100D) AS predicted_pct",
+        *named(actual_pct=_PERCENT, predicted_pct=clamp("prediction", *rules.percent_range)),
     )

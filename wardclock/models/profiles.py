@@ -2,12 +2,11 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardclock.functions.sql import double, named
 from wardclock.schema import HOURS_MEASURES
-from wardclock.sources.scratch import materialize
+from wardclock.sources.scratch import materialize_observing
 
 FEATURES = (*HOURS_MEASURES, "volume_physician_assess")
 
@@ -20,24 +19,20 @@ def cluster_hospitals(mart: DataFrame, clusters: int = 5, seed: int = 1) -> Data
 
     Features are standardised first. Hospitals that never reported one of them are left out.
     """
-    moments = Observation()
-    means = mart.groupBy("hospital_key").agg(*named(**{name: f"avg({name})" for name in FEATURES})).dropna()
-    spreads = {name: f"array(avg({name}), stddev_pop({name}))" for name in FEATURES}
-    profiles = materialize(means.observe(moments, *named(hospitals="count(*)", **spreads)))
-    found = moments.get
-    if not found["hospitals"]:
+    means = mart.groupBy("hospital_key").agg(*(F.avg(name).alias(name) for name in FEATURES)).dropna()
+    moments = {name: F.array(F.avg(name), F.stddev_pop(name)) for name in FEATURES}
+    profiles, seen = materialize_observing(means, hospitals=F.count("*"), **moments)
+    if not seen["hospitals"]:
         return profiles.selectExpr("hospital_key", "0 AS cluster", "0D AS sq_distance")
 
-    standardised = ", ".join(_z_score(name, *found[name]) for name in FEATURES)
-    points = profiles.selectExpr("hospital_key", f"array({standardised}) AS point")
-    points = points.withColumn("features", array_to_vector("point"))
+    points = profiles.withColumns({name: _z_score(name, *seen[name]) for name in FEATURES})
+    points = points.withColumn("features", array_to_vector(F.array(*FEATURES)))
     members = KMeans(k=clusters, seed=seed, maxIter=40, tol=0.01, predictionCol="cluster").fit(points).transform(points)
 
-    axes = range(len(FEATURES))
-    centres = members.groupBy("cluster").agg(*named(**{f"centre_{axis}": f"avg(point[{axis}])" for axis in axes}))
-    distance = " + ".join(f"pow(point[{axis}] - centre_{axis}, 2)" for axis in axes)
-    return members.join(F.broadcast(centres), "cluster").selectExpr("hospital_key", "cluster", f"{distance} AS sq_distance")
+    centres = members.groupBy("cluster").agg(*(F.avg(name).alias(f"centre_{name}") for name in FEATURES))
+    distance = sum((F.col(name) - F.col(f"centre_{name}")) ** 2 for name in FEATURES)
+    return members.join(F.broadcast(centres), "cluster").select("hospital_key", "cluster", distance.alias("sq_distance"))
 
 
-def _z_score(feature: str, mean: float, deviation: float) -> str:
-    return f"({feature} - {double(mean)}) / {double(deviation)}" if deviation > _NOISE * abs(mean) else "0D"
+def _z_score(feature: str, mean: float, deviation: float) -> Column:
+    return (F.col(feature) - mean) / deviation if deviation > _NOISE * abs(mean) else F.lit(0.0)

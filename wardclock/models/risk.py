@@ -1,16 +1,18 @@
 """Predicting, one month ahead, whether a hospital will miss the low-urgency target."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from wardclock.functions.sql import assigned, double
 from wardclock.models.classifier import logistic, with_probability
-from wardclock.models.history import log_hours, with_season, with_test_start, without_spikes
-from wardclock.plans.monthly import BY_HOSPITAL_IN_TIME, monthly_stays
+from wardclock.models.history import first_test_month, learn_season, log_hours, without_spikes
+from wardclock.plans.monthly import hospital_in_time, monthly_stays
 from wardclock.rules import DEFAULT_RULES, Rules
-from wardclock.sources.scratch import materialize_counting
+from wardclock.sources.scratch import materialize_observing
 
 # Stands in for the model while the past shows only one outcome: 10 % above target is about 3 to 1.
-_UNTRAINED_RISK = logistic("12 * (last_quarter + season)")
+_UNTRAINED_SLOPE = 12
 
 
 def over_target_risk(mart: DataFrame, test_months: int = 6, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -19,29 +21,27 @@ def over_target_risk(mart: DataFrame, test_months: int = 6, rules: Rules = DEFAU
     The inputs are the season, and how far from the target the hospital lay in its last three and last
     twelve reports before that month. The season and the weights are learnt before the test months.
     """
-    target = double(rules.low_urgency_target_hrs)
-    log_stay = log_hours("stay_hrs")
-    stays = with_test_start(monthly_stays(mart), mart, test_months).selectExpr("*", "month_start < test_start AS past")
-    deviations = stays.where("past").selectExpr(
-        "month_start", without_spikes(f"{log_stay} - avg({log_stay}) OVER (PARTITION BY hospital_key)") + " AS deviation"
-    )
+    stays, log_stay, target = monthly_stays(mart), log_hours("stay_hrs"), rules.low_urgency_target_hrs
+    is_past, is_over = F.col("month_start") < first_test_month(mart, test_months), F.col("stay_hrs") > target
+    deviation = without_spikes(log_stay - F.avg(log_stay).over(Window.partitionBy("hospital_key")))
+    season = learn_season(stays.where(is_past).withColumn("deviation", deviation))
 
-    def excess_in_last(reports: int) -> str:
-        excess = without_spikes(f"{log_stay} - season - ln({target})")
-        return f"avg({excess}) OVER ({BY_HOSPITAL_IN_TIME} ROWS BETWEEN {reports} PRECEDING AND 1 PRECEDING)"
+    def excess_in_last(reports: int) -> Column:
+        return F.avg("excess").over(hospital_in_time().rowsBetween(-reports, -1))
 
-    examples, seen = materialize_counting(
-        with_season(stays, deviations)
-        .withColumns(
-            assigned(over_target=f"int(stay_hrs > {target})", last_quarter=excess_in_last(3), last_year=excess_in_last(12))
-        )
+    examples, seen = materialize_observing(
+        stays.withColumns({"season": season, "excess": without_spikes(log_stay - season - math.log(target))})
+        .withColumns({"last_quarter": excess_in_last(3), "last_year": excess_in_last(12)})
         .where("last_quarter IS NOT NULL"),
-        missed="past AND over_target = 1",
-        met="past AND over_target = 0",
+        missed=F.count_if(is_past & is_over),
+        met=F.count_if(is_past & ~is_over),
     )
-    tested = examples.where("NOT past")
-    if seen["missed"] and seen["met"]:
-        scored = with_probability(tested, examples.where("past"), ["last_quarter", "last_year", "season"], "over_target")
+    tested = examples.where(~is_past)
+    if all(seen.values()):
+        features = [F.col(name) for name in ("last_quarter", "last_year", "season")]
+        scored = with_probability(tested, examples.where(is_past), features, is_over)
     else:
-        scored = tested.withColumns(assigned(probability=_UNTRAINED_RISK))
-    return scored.selectExpr("hospital_key", "month_start", "over_target", "probability AS risk")
+        scored = tested.withColumn("probability", logistic(_UNTRAINED_SLOPE * (F.col("last_quarter") + season)))
+    return scored.select(
+        "hospital_key", "month_start", is_over.cast("int").alias("over_target"), F.col("probability").alias("risk")
+    )

@@ -1,8 +1,9 @@
 """Exact tools for the people who keep the alias list."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wardclock.functions.sql import named
+from wardclock.functions.columns import named
 from wardclock.functions.text import normalise_name
 from wardclock.operators.edit_join import within_edits
 from wardclock.operators.graph import connected_components, follow_pointers
@@ -22,18 +23,14 @@ def resolve_chains(aliases: DataFrame) -> DataFrame:
 
 
 def all_spellings(raw: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Every listed or reported `spelling` once: whether it is `listed`, its `row_count`, and any `canonical_key`."""
-    reported = (
-        raw.groupBy("hospital_name")
-        .count()
-        .selectExpr(f"{normalise_name('hospital_name')} AS spelling", "string(NULL) AS canonical_key", "count")
-        .selectExpr("*", "false AS listed")
-    )
-    listed = aliases.selectExpr("stack(2, alias_key, canonical_key, canonical_key, NULL)", "0L", "true")
+    """Every listed or reported `spelling` once: whether it is `listed`, and the `row_count` that reports it."""
+    reported = raw.groupBy("hospital_name").count().select(normalise_name("hospital_name"), F.lit(False), "count")
+    listed = aliases.select(F.explode(F.array("alias_key", "canonical_key")), F.lit(True), F.lit(0))
     return (
         reported.union(listed)
+        .toDF("spelling", "listed", "row_count")
         .groupBy("spelling")
-        .agg(*named(listed="any(listed)", row_count="sum(count)", canonical_key="max(canonical_key)"))
+        .agg(*named(listed=F.bool_or("listed"), row_count=F.sum("row_count")))
         .where("listed OR spelling != ''")
     )
 
@@ -43,8 +40,8 @@ def nearest_listed(spellings: DataFrame, max_edits: int = 2) -> DataFrame:
     unlisted, listed = (spellings.where(side).select("spelling") for side in ("NOT listed", "listed"))
     return (
         within_edits(unlisted, listed, max_edits)
-        .groupBy(*named(unlisted_name="probe"))
-        .agg(*named(nearest_name="min_by(known, struct(edits, known))", edits="min(edits)"))
+        .groupBy(F.col("probe").alias("unlisted_name"))
+        .agg(*named(nearest_name=F.min_by("known", F.struct("edits", "known")), edits=F.min("edits")))
     )
 
 
@@ -57,7 +54,8 @@ def suggest_aliases(raw: DataFrame, aliases: DataFrame, max_edits: int = 2) -> D
         spellings.where("NOT listed")
         .selectExpr("spelling AS unlisted_name", "row_count")
         .join(suggestions, "unlisted_name", "left")
-        .selectExpr("* EXCEPT (canonical_key)", "coalesce(canonical_key, nearest_name) AS suggested_key")
+        .withColumn("suggested_key", F.coalesce("canonical_key", "nearest_name"))
+        .drop("canonical_key")
     )
 
 
@@ -68,8 +66,8 @@ def cluster_spellings(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     """
     spellings = materialize(all_spellings(raw, aliases).select("spelling", "listed"))
     typos = within_edits(spellings.where("NOT listed").select("spelling"), spellings.select("spelling"), max_edits=1)
-    links = aliases.selectExpr("alias_key AS node", "canonical_key AS neighbour").union(typos.select("probe", "known"))
-    members = connected_components(links).toDF("spelling", "cluster_key")
+    links = aliases.select("alias_key", "canonical_key").union(typos.select("probe", "known"))
+    members = connected_components(links.toDF("node", "neighbour")).toDF("spelling", "cluster_key")
     sized = lookup(members, members.groupBy("cluster_key").count(), "cluster_key")
     return spellings.join(sized, "spelling", "left").selectExpr(
         "spelling", "listed", "coalesce(cluster_key, spelling) AS cluster_key", "coalesce(count, 1) AS cluster_size"

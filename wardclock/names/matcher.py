@@ -5,62 +5,42 @@ one region and peer group. A clue counts only if it singles out one hospital. So
 candidates than clues, and words such as 'general' produce no pairs at all.
 
 How far each kind of clue can be trusted is learnt in a trial. Some aliases and some whole hospitals are
-hidden from the list and looked up as if they were new, together with the names that are plain typos.
-Part of the trial is kept out of training, and measures the model's precision and recall.
+hidden from the list and looked up as if they were new. Part of the trial is kept out of training, and
+measures the model's precision and recall.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from wardclock.functions.sql import assigned, double, named
+from wardclock.functions.columns import named, sums
 from wardclock.functions.text import normalise_name, strip
 from wardclock.models.classifier import with_probability
-from wardclock.names.aliases import all_spellings, nearest_listed, resolve_chains
+from wardclock.names.aliases import all_spellings, resolve_chains
 from wardclock.operators.lookup import lookup
-from wardclock.schema import FIELD_WIDTHS, RAW_COLUMNS
-from wardclock.sources.scratch import materialize, materialize_counting
+from wardclock.schema import FIELD_WIDTHS
+from wardclock.sources.scratch import materialize, materialize_observing
 
 # Percents of the aliases and of the hospitals that the trial hides, and of the hospitals kept out of training.
 _HIDDEN_ALIASES, _HIDDEN_HOSPITALS, _HELD_OUT = 40, 10, 25
 
-_CLUE_COUNTS = {
-    f"{kind}_{scope}": f"count_if(owner.kind = '{kind}' AND {in_scope})"
-    for kind in ("word", "pair", "initials")
-    for scope, in_scope in (("anywhere", "scope = ''"), ("nearby", "scope != ''"))
-}
-_FEATURES = (*(f"ln(1 + {count})" for count in _CLUE_COUNTS), "ln(1 + edits)", "setting IS NULL")
-
-# Stands in for the model while the list is too short to show both right and wrong candidates.
-_UNTRAINED_PROBABILITY = "1 - pow(0.4, pair_anywhere + initials_nearby) * pow(0.7, word_nearby)"
+_CLUE_KINDS = [f"{form}_{scope}" for form in ("word", "pair", "initials") for scope in ("anywhere", "nearby")]
 
 
 def match_names(raw: DataFrame, aliases: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Every unlisted name in the raw rows, with its likeliest hospital and that one's `probability`.
+    """Every unlisted name in the raw rows, with its likeliest hospital and that `candidate`'s `probability`.
 
     `suggested_key` is filled from `threshold` up. Below it, the name is probably a hospital that the
     list lacks, or no hospital at all. `trial_precision` and `trial_recall` are the same on every row.
     """
     names = materialize(_names(raw, aliases))
-    candidates, seen = materialize_counting(
-        _candidates(names), right="training AND is_right", wrong="training AND NOT is_right"
-    )
-    if seen["right"] and seen["wrong"]:
-        scored = with_probability(candidates, candidates.where("training"), _FEATURES, "is_right")
-    else:
-        scored = candidates.withColumns(assigned(probability=_UNTRAINED_PROBABILITY))
     likeliest = materialize(
-        scored.groupBy("spelling", "in_trial")
-        .agg(*named(candidate="max_by(candidate, struct(probability, candidate))", probability="max(probability)"))
-        .withColumns(assigned(suggested_key=f"if(probability >= {double(threshold)}, candidate, NULL)"))
-    )
-
-    trial = names.where("held_out AND asked_in_trial").join(likeliest.where("in_trial"), "spelling", "left")
-    right = "count_if(suggested_key = hospital)"
-    accuracy = trial.selectExpr(
-        f"""struct(
-            try_divide({right}, count(suggested_key)) AS trial_precision,
-            try_divide({right}, count_if(NOT hospital_hidden)) AS trial_recall
-        )"""
+        _scored(_candidates(names))
+        .groupBy("spelling", "in_trial")
+        .agg(F.max(F.struct("probability", "candidate")).alias("best"))
+        .select("spelling", "in_trial", "best.*")
+        .withColumn("suggested_key", F.when(F.col("probability") >= threshold, F.col("candidate")))
     )
+    accuracy = _accuracy(names.where("held_out AND asked_in_trial").join(likeliest.where("in_trial"), "spelling", "left"))
     return (
         names.where("NOT listed")
         .join(likeliest.where("NOT in_trial"), "spelling", "left")
@@ -70,86 +50,97 @@ def match_names(raw: DataFrame, aliases: DataFrame, threshold: float = 0.5) -> D
 
 
 def _names(raw: DataFrame, aliases: DataFrame) -> DataFrame:
-    """All spellings with their usual `setting`, their `hospital` where it is known, and their part in the trial."""
-    spellings = materialize(all_spellings(raw, aliases).join(_usual_settings(raw), "spelling", "left"))
-    typos = nearest_listed(spellings).withColumnRenamed("unlisted_name", "spelling")
-    anchored = spellings.join(typos, "spelling", "left").selectExpr(
-        "*", "if(listed, spelling, nearest_name) AS alias_key"
-    )
+    """All spellings with their usual `setting`, the `hospital` of the listed ones, and their part in the trial."""
 
-    def drawn(percent: int, text: str, seed: int) -> str:
-        return f"pmod(xxhash64({text}, {seed}), 100) < {percent}"
+    def drawn(percent: int, column: str, seed: int) -> Column:
+        return F.pmod(F.xxhash64(column, F.lit(seed)), 100) < percent
 
+    spelling, hospital = F.col("spelling"), F.col("hospital")
+    spellings = all_spellings(raw, aliases).join(_usual_settings(raw), "spelling", "left")
+    chains = resolve_chains(aliases).withColumnRenamed("alias_key", "spelling")
+    hidden_alias = (spelling != hospital) & drawn(_HIDDEN_ALIASES, "spelling", 3)
     # Entries that run in a circle name no hospital, and take no part.
     return (
-        lookup(anchored, resolve_chains(aliases), "alias_key")
-        .selectExpr("spelling", "listed", "row_count", "setting", "if(status IS NULL, alias_key, final_key) AS hospital")
-        .withColumns(
-            assigned(hospital_hidden=drawn(_HIDDEN_HOSPITALS, "hospital", 1), held_out=drawn(_HELD_OUT, "hospital", 2))
-        )
-        .withColumns(
-            assigned(
-                asked_in_trial=f"""hospital IS NOT NULL AND (
-                    NOT listed OR hospital_hidden OR spelling != hospital AND {drawn(_HIDDEN_ALIASES, "spelling", 3)}
-                )"""
-            )
-        )
+        lookup(spellings, chains, "spelling")
+        .withColumn("hospital", F.when(F.col("listed") & F.isnull("status"), spelling).otherwise(F.col("final_key")))
+        .withColumn("hospital_hidden", drawn(_HIDDEN_HOSPITALS, "hospital", 1))
+        .withColumn("held_out", drawn(_HELD_OUT, "hospital", 2))
+        .withColumn("asked_in_trial", hospital.isNotNull() & (F.col("hospital_hidden") | hidden_alias))
+        .drop("final_key", "hops", "status")
     )
 
 
 def _usual_settings(raw: DataFrame) -> DataFrame:
     """The region and peer group that each spelling is most often reported with, as wide as the dump holds them."""
-    widths = dict(zip(RAW_COLUMNS, FIELD_WIDTHS))
-    fields = ", ".join(f"rpad(lower({strip(name)}), {widths[name]})" for name in ("oh_region", "peer_group"))
+    fields = ("oh_region", "peer_group")
+    setting = F.concat(*(F.rpad(F.lower(strip(name)), FIELD_WIDTHS[name], " ") for name in fields))
     return (
-        raw.groupBy("hospital_name", "oh_region", "peer_group")
+        raw.groupBy("hospital_name", *fields)
         .count()
-        .groupBy(*named(spelling=normalise_name("hospital_name"), setting=f"concat({fields})"))
-        .agg(*named(count="sum(count)"))
+        .groupBy(*named(spelling=normalise_name("hospital_name"), setting=setting))
+        .agg(*sums("count"))
         .groupBy("spelling")
-        .agg(*named(setting="max_by(setting, struct(count, setting))"))
+        .agg(F.max_by("setting", F.struct("count", "setting")).alias("setting"))
     )
 
 
 def _candidates(names: DataFrame) -> DataFrame:
-    """The hospitals that each name's clues point to, in the trial and for real, with the model's features."""
-    known = names.where("listed AND hospital IS NOT NULL")
-    offered = _in_trial(known, False).union(_in_trial(known.where("NOT asked_in_trial"), True))
-    asking = _in_trial(names.where("NOT listed"), False).union(_in_trial(names.where("asked_in_trial"), True))
+    """The hospitals that each name's clues point to, with the number of clues of each kind.
+
+    Unlisted names ask the whole list. Names `in_trial` ask what is left of it without them.
+    """
+    trials = F.when(F.col("asked_in_trial"), F.lit([False])).otherwise(F.lit([False, True]))
+    offered = names.where("hospital IS NOT NULL").withColumn("in_trial", F.explode(trials))
     owners = materialize(
         _clues(offered)
         .groupBy("clue")
-        .agg(*named(owner="min(struct(hospital, spelling != hospital, kind, spelling))", last="max(hospital)"))
-        .where("owner.hospital = last")
-        .selectExpr("clue", "struct(owner.hospital, owner.kind, owner.spelling) AS owner")
+        .agg(*named(candidate=F.min("hospital"), last=F.max("hospital"), kind=F.max("kind")))
+        .where("candidate = last")
+        .drop("last")
     )
-    # Edits beyond the difference in length, so that cutting a name off or adding to it costs nothing.
-    edits = "levenshtein(spelling, owner.spelling) - abs(length(spelling) - length(owner.spelling))"
+    asking = names.where("NOT listed OR asked_in_trial").withColumn("in_trial", F.col("listed"))
+    asked = _clues(asking).where(~F.col("kind").startswith("initials")).drop("kind")
     return (
-        lookup(_clues(asking).where("kind != 'initials'"), owners, "clue", "inner")
-        .groupBy("spelling", "in_trial", "setting", "hospital", "held_out", "owner")
-        .agg(*named(**_CLUE_COUNTS))
-        .groupBy("spelling", "in_trial", "setting", "hospital", "held_out", *named(candidate="owner.hospital"))
-        .agg(*named(**{count: f"sum({count})" for count in _CLUE_COUNTS}, edits=f"min({edits})"))
+        lookup(asked, owners, "clue", "inner")
+        .groupBy("spelling", "in_trial", "setting", "hospital", "held_out", "candidate")
+        .agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in _CLUE_KINDS))
         .selectExpr("*", "candidate = hospital AS is_right", "in_trial AND NOT held_out AS training")
     )
 
 
-def _in_trial(names: DataFrame, in_trial: bool) -> DataFrame:
-    return names.selectExpr("*", f"{in_trial} AS in_trial")
-
-
 def _clues(names: DataFrame) -> DataFrame:
-    """One row per name and clue. A clue is the hash of a text, its scope, and whether it belongs to the trial."""
-    texts = r"""map(
-        'word', words,
-        'pair', filter(transform(words, (word, at) -> word || ' ' || get(words, at + 1)), pair -> pair IS NOT NULL),
-        'initials', array(array_join(regexp_extract_all(spelling, r'(?:^| )(\p{L})'), ''))
-    )"""
+    """One row per name and clue, with its `kind`. A `clue` is the hash of a text, its scope and `in_trial`."""
+    words = F.col("words")
+    forms = {
+        "word": words,
+        "pair": F.array_compact(F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1)))),
+        "initials": F.array(F.array_join(F.regexp_extract_all("spelling", F.lit(r"(?:^| )(\p{L})")), "")),
+    }
     return (
-        names.withColumns(assigned(words=r"regexp_extract_all(spelling, r'[\p{L}\p{M}\p{N}]+', 0)"))
-        .selectExpr(*names.columns, f"explode({texts}) AS (kind, texts)")
-        .selectExpr(*names.columns, "kind", "explode(array_distinct(texts)) AS text")
-        .selectExpr("*", "explode(if(setting IS NULL, array(''), array('', setting))) AS scope")
-        .selectExpr("*", "xxhash64(text, scope, in_trial) AS clue")
+        names.withColumn("words", F.regexp_extract_all("spelling", F.lit(r"([\p{L}\p{M}\p{N}]+)")))
+        .unpivot(names.columns, named(**forms), "form", "texts")
+        .withColumn("text", F.explode(F.array_distinct("texts")))
+        .selectExpr("*", "stack(2, 'anywhere', '', 'nearby', setting) AS (reach, scope)")
+        .where("scope IS NOT NULL")
+        .withColumns({"kind": F.concat_ws("_", "form", "reach"), "clue": F.xxhash64("text", "scope", "in_trial")})
+    )
+
+
+def _scored(candidates: DataFrame) -> DataFrame:
+    training, is_right = F.col("training"), F.col("is_right")
+    candidates, seen = materialize_observing(
+        candidates, right=F.count_if(training & is_right), wrong=F.count_if(training & ~is_right)
     )
+    if not all(seen.values()):
+        # The list is too short to show both right and wrong candidates. Each strong clue then cuts the doubt.
+        doubt = F.pow(0.4, F.col("pair_anywhere") + F.col("initials_nearby")) * F.pow(0.7, "word_nearby")
+        return candidates.withColumn("probability", 1 - doubt)
+    features = [*map(F.log1p, _CLUE_KINDS), F.isnull("setting")]
+    return with_probability(candidates, candidates.where(training), features, is_right)
+
+
+def _accuracy(answered: DataFrame) -> DataFrame:
+    right = F.count_if(F.col("suggested_key") == F.col("hospital"))
+    precision = F.try_divide(right, F.count("suggested_key"))
+    recall = F.try_divide(right, F.count_if(~F.col("hospital_hidden")))
+    return answered.select(F.struct(*named(trial_precision=precision, trial_recall=recall)))

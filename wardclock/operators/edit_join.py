@@ -11,10 +11,11 @@ k edits, and the remainders are cut again until every bucket is small.
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wardclock.functions.sql import named
+from wardclock.functions.columns import named
 from wardclock.operators.lookup import lookup
-from wardclock.sources.scratch import materialize, materialize_counting
+from wardclock.sources.scratch import materialize, materialize_observing
 
 
 def within_edits(probes: DataFrame, known: DataFrame, max_edits: int, bucket_pairs: int = 10_000) -> DataFrame:
@@ -24,59 +25,60 @@ def within_edits(probes: DataFrame, known: DataFrame, max_edits: int, bucket_pai
     code point. A bucket with more than `bucket_pairs` pairs is cut further; the result is the same.
     """
     # `size` is the length of the known text's remainder, which a probe has to guess.
-    sizes = f"explode(sequence(greatest(length(text) - {max_edits}, 0), length(text) + {max_edits})) AS size"
+    length = F.length("text")
+    guesses = F.explode(F.sequence(F.greatest(length - max_edits, F.lit(0)), length + max_edits))
     members = (
         probes.toDF("text")
-        .selectExpr("text", "true AS is_probe", sizes)
-        .union(known.toDF("text").selectExpr("text", "false", "length(text)"))
+        .withColumns({"is_probe": F.lit(True), "size": guesses})
+        .union(known.toDF("text").withColumns({"is_probe": F.lit(False), "size": length}))
         .selectExpr("*", "text AS remainder", "0L AS bucket")
     )
     in_small_buckets = []
     while True:
         members = materialize(_cut(members, max_edits))
-        crowded, counts = materialize_counting(_crowded(members, max_edits, bucket_pairs), to_cut="two_sided")
+        crowded, seen = materialize_observing(_crowded(members, max_edits, bucket_pairs), to_cut=F.count_if("to_cut"))
         in_small_buckets.append(lookup(members, crowded, "bucket", "left_anti"))
-        if not counts["to_cut"]:
+        if not seen["to_cut"]:
             return _verified_pairs(reduce(DataFrame.unionByName, in_small_buckets), max_edits)
-        members = lookup(members, crowded.where("two_sided"), "bucket", "left_semi")
+        members = lookup(members, crowded.where("to_cut"), "bucket", "left_semi")
 
 
 def _cut(members: DataFrame, max_edits: int) -> DataFrame:
-    """Move each text to one finer bucket per piece; a probe tries each place that edits allow."""
-    pieces = max_edits + 1
-    located = members.selectExpr("*", f"explode(sequence(0, {max_edits})) AS piece").selectExpr(
-        "*",
-        f"int(size * piece DIV {pieces}) AS start",
-        f"int(size * (piece + 1) DIV {pieces} - size * piece DIV {pieces}) AS width",
-        "length(remainder) - size AS surplus",
-    )
-    # Some intact piece has at most `piece` edits before it and at most the other edits after it.
-    shifted = located.selectExpr("*", "explode(if(is_probe, sequence(-piece, piece), array(0))) AS shift").where(
-        f"abs(surplus - shift) <= {max_edits} - piece"
-        " AND start + shift >= 0 AND start + shift + width <= length(remainder)"
-    )
-    return shifted.selectExpr(
-        "text",
-        "is_probe",
-        "size - width AS size",
-        "overlay(remainder, '', start + shift + 1, width) AS remainder",
-        "xxhash64(bucket, size, piece, substr(remainder, start + shift + 1, width)) AS bucket",
+    """Move each text to one finer bucket per piece; a probe tries each place that the edits allow."""
+    size, piece, shift, remainder = map(F.col, ("size", "piece", "shift", "remainder"))
+    start, end = ((size * boundary / (max_edits + 1)).cast("int") for boundary in (piece, piece + 1))
+    width, place = end - start, start + shift + 1
+    # Some intact piece has at most `piece` edits before it, and at most the other edits after it.
+    shifts = F.when(F.col("is_probe"), F.sequence(-piece, piece)).otherwise(F.array(F.lit(0)))
+    edits_after = F.abs(F.length(remainder) - size - shift)
+    return (
+        members.withColumn("piece", F.explode(F.sequence(F.lit(0), F.lit(max_edits))))
+        .withColumn("shift", F.explode(shifts))
+        .where((edits_after <= max_edits - piece) & (place >= 1) & (end + shift <= F.length(remainder)))
+        .select(
+            "text",
+            "is_probe",
+            (size - width).alias("size"),
+            F.overlay(remainder, F.lit(""), place, width).alias("remainder"),
+            F.xxhash64("bucket", size, piece, F.substr(remainder, place, width)).alias("bucket"),
+        )
     )
 
 
 def _crowded(members: DataFrame, max_edits: int, bucket_pairs: int) -> DataFrame:
-    """The buckets that must not be paired up: `two_sided` ones are cut again, the others hold no pair.
+    """The buckets that must not be paired up: those `to_cut` again, and large ones that hold only one side.
 
     Known texts that differ in no more than `max_edits` places can't be told apart by cutting.
     The alphabet bounds their number, so their bucket is final.
     """
+    is_probe, one = F.col("is_probe"), F.lit(1.0)
     return (
         members.groupBy("bucket")
-        .agg(*named(probes="count_if(is_probe)", known="count_if(NOT is_probe)", size="max(size)"))
-        .where(f"1D * greatest(probes, 1) * greatest(known, 1) > {bucket_pairs}")
-        .selectExpr("bucket", "size", "probes > 0 AND known > 0 AS two_sided")
-        .where(f"size > {max_edits} OR NOT two_sided")
-        .drop("size")
+        .agg(*named(probes=F.count_if(is_probe), known=F.count_if(~is_probe), can_cut=F.max("size") > max_edits))
+        .where(F.greatest("probes", one) * F.greatest("known", one) > bucket_pairs)
+        .selectExpr("bucket", "can_cut", "probes > 0 AND known > 0 AS to_cut")
+        .where("can_cut OR NOT to_cut")
+        .drop("can_cut")
     )
 
 
@@ -85,7 +87,7 @@ def _verified_pairs(members: DataFrame, max_edits: int) -> DataFrame:
     known = members.where("NOT is_probe").selectExpr("bucket", "text AS known")
     return (
         probes.join(known, "bucket")
-        .selectExpr("probe", "known", f"levenshtein(probe, known, {max_edits}) AS edits")
+        .select("probe", "known", F.levenshtein("probe", "known", max_edits).alias("edits"))
         .where("edits > 0")
         .distinct()
     )

@@ -4,10 +4,10 @@ Every pass is written to the shared scratch folder, which keeps plans short and
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wardclock.functions.sql import named
 from wardclock.operators.lookup import lookup
-from wardclock.sources.scratch import materialize, materialize_counting
+from wardclock.sources.scratch import materialize, materialize_observing
 
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     `ended`, which is false on the way into a circle. Each pass doubles the stride of the open walks.
     The open walk nearest to an end always finishes, so a pass that finishes none leaves only circles.
     """
-    walks = pointers.selectExpr("node", "target", "CAST(node != target AS bigint) AS hops", "node = target AS ended")
+    walks = pointers.selectExpr("node", "target", "bigint(node != target) AS hops", "node = target AS ended")
     finished, walking = walks.where("ended"), walks.where("NOT ended")
     while True:
         onward = finished.union(walking).selectExpr("node AS target", "struct(target, hops, ended) AS onward")
@@ -27,8 +27,8 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
             "hops + coalesce(onward.hops, 0) AS hops",
             "coalesce(onward.ended, true) AS ended",
         )
-        advanced, counts = materialize_counting(advanced, ended="ended", walking="NOT ended")
-        if not (counts["ended"] and counts["walking"]):
+        advanced, seen = materialize_observing(advanced, walks=F.count("*"), ended=F.count_if("ended"))
+        if seen["ended"] in (0, seen["walks"]):
             return finished.union(advanced)
         finished, walking = finished.union(advanced.where("ended")), advanced.where("NOT ended")
 
@@ -40,26 +40,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     MapReduce and Beyond" (2014), until every component is a star. The edge list never grows, and a
     hub's neighbours are only ever aggregated, never gathered.
     """
+    node, lowest = F.col("node"), F.min("neighbour")
+    is_centre_or_tip = (node < lowest) | (lowest == F.max("neighbour"))
+    findings = (F.least(node, lowest).alias("component"), is_centre_or_tip.alias("in_star"))
+
     edges = materialize(edges.where("node != neighbour").select("node", "neighbour"))
     while True:
         both_ways = edges.union(edges.select("neighbour", "node"))
-        surroundings = both_ways.groupBy("node").agg(
-            *named(
-                component="least(node, min(neighbour))",
-                in_star="node < min(neighbour) OR min(neighbour) = max(neighbour)",
-            )
-        )
-        surroundings, counts = materialize_counting(surroundings, loose="NOT in_star")
-        lowest = surroundings.drop("in_star")
-        if not counts["loose"]:
-            return lowest
-        upward = lookup(both_ways.where("neighbour > node"), lowest, "node")
-        edges = materialize(_small_star(upward.selectExpr("neighbour AS node", "component AS neighbour")))
+        nodes, seen = materialize_observing(both_ways.groupBy(node).agg(*findings), loose=F.count_if(~F.col("in_star")))
+        nodes = nodes.drop("in_star")
+        if not seen["loose"]:
+            return nodes
+        large_star = lookup(both_ways.where("neighbour > node"), nodes, "node").select("neighbour", "component")
+        edges = materialize(_small_star(large_star.toDF("node", "neighbour")))
 
 
 def _small_star(downward: DataFrame) -> DataFrame:
     """Tie each node and its lower neighbours to the lowest of them."""
-    lowest = downward.groupBy("node").agg(*named(lowest="min(neighbour)"))
+    lowest = downward.groupBy("node").agg(F.min("neighbour").alias("lowest"))
     return (
         lookup(downward, lowest, "node")
         .selectExpr("if(neighbour = lowest, node, neighbour) AS node", "lowest AS neighbour")

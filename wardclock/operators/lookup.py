@@ -2,36 +2,38 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardclock.operators.tuning import fits_broadcast
 
-_HOT_KEYS = 1000
+_MAX_HOT_KEYS = 1000
 _SAMPLED_SHARE = 0.01
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", broadcast_bytes: int | None = None
+) -> DataFrame:
     """Join `rows` to a `table` with one row per key; `how` is left, inner, left_semi or left_anti.
 
-    A table of checked size is broadcast. A larger one is shuffled, and the most frequent keys of
-    `rows` are salted: their rows go to many tasks, each of which gets a copy of the table's row.
-    The sample that finds those keys affects only the balance, never the result.
+    A table of at most `broadcast_bytes`, by default the session's threshold, is broadcast. A larger
+    one is shuffled, and the most frequent keys of `rows` are salted: their rows go to many tasks,
+    each of which gets a copy of the table's row.
     """
     key = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(table):
+    if fits_broadcast(table, broadcast_bytes):
         return rows.join(F.broadcast(table), key, how)
 
-    is_hot = _hot_key_test(rows, key)
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(_is_hot(rows, key, min(tasks, _MAX_HOT_KEYS)), tasks).otherwise(1)
     # The input partition as salt also parts exact copies, and stays the same when a task is retried.
-    salted = rows.selectExpr("*", f"if({is_hot}, spark_partition_id() % {salts}, 0) AS _salt")
-    copied = table.selectExpr("*", f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) AS _salt")
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [*key, "_salt"], how).drop("_salt")
 
 
-def _hot_key_test(rows: DataFrame, key: list[str]) -> str:
-    key_hash = f"xxhash64({', '.join(key)})"
-    sampled = rows.sample(_SAMPLED_SHARE, seed=0).groupBy(F.expr(key_hash)).count()
-    hottest = sampled.where("count > 1").orderBy(F.desc("count")).take(_HOT_KEYS)
-    return f"{key_hash} IN ({', '.join(f'{value}L' for value, _ in hottest)})" if hottest else "false"
+def _is_hot(rows: DataFrame, key: list[str], keys: int) -> Column:
+    """Whether a key is among the most frequent of a sample. This affects the balance, never the result."""
+    key_hash = F.xxhash64(*key)
+    repeated = rows.sample(_SAMPLED_SHARE, seed=0).groupBy(key_hash).count().where("count > 1")
+    return key_hash.isin([value for value, _ in repeated.orderBy(F.desc("count")).take(keys)])

@@ -1,83 +1,62 @@
 """Positions and running totals in groups too large for one task.
 
 A plain window sends a whole group to one task, and a month or a peer group is a fixed share of
-the table. Here the sorted rows are cut into slices of even size. Windows run within a slice, and
-a small table of per-slice sums supplies what came before it.
+the table. Here the sorted rows are cut into slices of even size, and windows run within a slice.
+Each slice starts with one extra row per group, which carries forward the sum of the slices before it.
 """
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardclock.functions.numbers import or_zero
 from wardclock.sources.scratch import materialize
 
 
-class Descending(NamedTuple):
-    """Marks a sort key, given as SQL, as descending."""
+def ascending(*names: str) -> list[Column]:
+    """Sort keys for the columns, with nulls last."""
+    return [F.asc_nulls_last(name) for name in names]
 
-    key: str
 
-
-Order = Sequence[str | Descending]
-
-
-def sort_columns(order: Order) -> list[Column]:
-    """The order as arguments for `orderBy`. Nulls come last in both directions."""
-    return [
-        F.expr(term.key).desc_nulls_last() if isinstance(term, Descending) else F.expr(term).asc_nulls_last()
-        for term in order
-    ]
-
-
-def sort_clause(order: Order) -> str:
-    """The order as the text after ORDER BY. Nulls come last in both directions."""
-    return ", ".join(f"{term.key} DESC" if isinstance(term, Descending) else f"{term} NULLS LAST" for term in order)
-
-
-def with_positions(rows: DataFrame, order: Order, **groupings: Sequence[str]) -> DataFrame:
+def with_positions(rows: DataFrame, order: Sequence[Column], **groupings: Sequence[str]) -> DataFrame:
     """Add one column per keyword: the row's place, from 1, in its group of the keyword's columns.
 
-    `order` must leave no ties within a group.
+    `order` must leave no ties within a group. Nested groupings, the widest first, share one sort.
     """
-    first, *others = groupings.values()
-    shared = [column for column in first if all(column in groups for groups in others)]
-    ranked = sliced = _sliced(rows, [*shared, *order])
-    for name, groups in groupings.items():
-        ranked = _accumulate(ranked, sliced, groups, order, "1", name).drop("group_total")
-    return ranked.drop("_slice")
+    return with_running_totals(rows, order, F.lit(1), **groupings).drop(*(f"{name}_total" for name in groupings))
 
 
-def with_running_total(rows: DataFrame, groups: Sequence[str], order: Order, weight: str) -> DataFrame:
-    """Add `running_total`, the group's weight up to and including the row, and `group_total`.
+def with_running_totals(
+    rows: DataFrame, order: Sequence[Column], weight: Column, **groupings: Sequence[str]
+) -> DataFrame:
+    """Add two columns per keyword: its group's weight up to and including the row, and as `<keyword>_total` all of it.
 
     `order` must leave no ties within a group.
     """
-    sliced = _sliced(rows, [*groups, *order])
-    return _accumulate(sliced, sliced, groups, order, weight, "running_total").drop("_slice")
-
-
-def _sliced(rows: DataFrame, order: Order) -> DataFrame:
+    widest, *others = groupings.values()
+    shared = [column for column in widest if all(column in groups for groups in others)]
     # Range bounds come from a sample, so the slices are stored: every reader must see the same ones.
-    return materialize(rows.repartitionByRange(*sort_columns(order)).selectExpr("*", "spark_partition_id() AS _slice"))
+    sliced = materialize(rows.repartitionByRange(*shared, *order).withColumn("_slice", F.spark_partition_id()))
+
+    entries = sliced.withColumns({"_is_row": F.lit(True), **dict.fromkeys(groupings, weight)})
+    for name, groups in groupings.items():
+        entries = entries.unionByName(_carried_forward(sliced, groups, weight, name), allowMissingColumns=True)
+    for name, groups in groupings.items():
+        in_order = Window.partitionBy("_slice", *groups).orderBy(F.asc_nulls_first("_is_row"), *order)
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        entries = entries.withColumns({column: F.sum(column).over(so_far) for column in (name, f"{name}_total")})
+    return entries.where("_is_row").drop("_is_row", "_slice")
 
 
-def _accumulate(
-    rows: DataFrame, sliced: DataFrame, groups: Sequence[str], order: Order, weight: str, name: str
-) -> DataFrame:
-    # One struct as the key lets null groups match, and lets the join and the window share a shuffle.
-    part = f"struct({', '.join(['_slice', *groups])}) AS _part"
-    group = f"PARTITION BY {', '.join(groups)}" if groups else ""
-    sums = sliced.groupBy("_slice", *groups).agg(F.expr(f"sum({weight}) AS _sum"))
-    offsets = sums.selectExpr(
-        part,
-        f"sum(_sum) OVER ({group} ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS _before",
-        f"sum(_sum) OVER ({group}) AS group_total",
-    )
-    in_slice = f"sum({weight}) OVER (PARTITION BY _part ORDER BY {sort_clause(order)} ROWS UNBOUNDED PRECEDING)"
+def _carried_forward(sliced: DataFrame, groups: Sequence[str], weight: Column, name: str) -> DataFrame:
+    """Per slice and group, the weight in earlier slices and in all. This window sees one row per slice."""
+    slices = Window.partitionBy(*groups).orderBy("_slice")
+    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
+    every = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        rows.selectExpr("*", part)
-        .join(offsets, "_part")
-        .selectExpr("* EXCEPT (_part, _before)", f"coalesce(_before, 0) + {in_slice} AS {name}")
+        sliced.groupBy("_slice", *groups)
+        .agg(F.sum(weight).alias("_weight"))
+        .withColumns({name: or_zero(F.sum("_weight").over(earlier)), f"{name}_total": F.sum("_weight").over(every)})
+        .drop("_weight")
     )

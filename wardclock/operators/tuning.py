@@ -16,22 +16,24 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(inputs.apply(index).computeStats().sizeInBytes()) for index in range(inputs.size()))
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table that is no larger than its inputs is under the session's broadcast threshold."""
-    return input_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+def fits_broadcast(table: DataFrame, max_bytes: int | None = None) -> bool:
+    """Whether a table that is no larger than its inputs is within `max_bytes`, by default the session's threshold."""
+    if max_bytes is None:
+        max_bytes = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return input_bytes(table) <= max_bytes
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Share out an input that Spark would not split by itself, ahead of costly per-row work.
+def spread(rows: DataFrame, *by: str) -> DataFrame:
+    """Share out an input that is too small for Spark to split, ahead of costly per-row work.
 
     A few megabytes of Parquet hold hundreds of thousands of rows. Larger inputs are not shuffled.
     """
     size = input_bytes(rows)
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _WORTH_A_TASK)
-    splits = size // _SMALLEST_FILE_SPLIT + 1
-    return rows.repartition(tasks, *rows.columns) if tasks >= 2 * splits else rows
+    if not 2 * _WORTH_A_TASK <= size <= 2 * _SMALLEST_FILE_SPLIT:
+        return rows
+    return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, size // _WORTH_A_TASK), *by)
 
 
 def computed_once(rows: DataFrame, column: str) -> DataFrame:
-    """Keep filters on a costly column from being pushed below it, where it would be computed again."""
-    return rows.withColumn(column, F.expr(f"explode(array({column}))"))
+    """Keep the optimizer from copying a costly column's expression into the filters and lambdas that use it."""
+    return rows.withColumn(column, F.explode(F.array(column)))

@@ -1,14 +1,15 @@
 """Work lists for data stewards: repeats, holes, split months, changed attributes and samples to check."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardclock.functions import periods
-from wardclock.functions.sql import assigned, double, named
+from wardclock.functions.columns import named
+from wardclock.functions.numbers import or_zero
 from wardclock.operators.lookup import lookup
-from wardclock.plans.staging import dated
-from wardclock.plans.star import PRECEDENCE
-from wardclock.schema import MART_KEY, NATURAL_KEY
+from wardclock.plans import star
+from wardclock.plans.staging import dated, with_label
+from wardclock.schema import HOSPITAL_MONTH, MART_KEY, NATURAL_KEY
 
 
 def duplicate_submissions(rows: DataFrame) -> DataFrame:
@@ -16,21 +17,22 @@ def duplicate_submissions(rows: DataFrame) -> DataFrame:
     versions = (
         dated(rows)
         .groupBy(*NATURAL_KEY, "avg_hours", "patient_volume", "pct_within_target")
-        .agg(*named(copies="count(*)", best=f"min({PRECEDENCE})"))
+        .agg(*named(copies=F.count("*"), best=F.min(star.precedence())))
     )
-    return (
-        versions.groupBy(*NATURAL_KEY)
-        .agg(
-            *named(
-                submissions="sum(copies)",
-                versions="count(*)",
-                min_avg_hours="min(avg_hours)",
-                max_avg_hours="max(avg_hours)",
-                kept_volume="min(best).patient_volume",
-                kept_avg_hours="min(best).avg_hours",
-            )
+    contests = versions.groupBy(*NATURAL_KEY).agg(
+        *named(
+            submissions=F.sum("copies"),
+            versions=F.count("*"),
+            min_avg_hours=F.min("avg_hours"),
+            max_avg_hours=F.max("avg_hours"),
+            best=F.min("best"),
         )
-        .where("submissions > 1")
+    )
+    kept = star.winning_values()
+    return (
+        contests.where("submissions > 1")
+        .withColumns({"kept_volume": kept["patient_volume"], "kept_avg_hours": kept["avg_hours"]})
+        .drop("best")
     )
 
 
@@ -39,9 +41,9 @@ def heavy_resubmitters(rows: DataFrame, min_share: float = 0.0005) -> DataFrame:
 
     Counts are exact: they are combined before the shuffle, and the total reuses that shuffle.
     """
-    counts = dated(rows).groupBy(*NATURAL_KEY).agg(*named(submissions="count(*)"))
-    total = counts.selectExpr("sum(submissions)").scalar()
-    return counts.withColumn("total_rows", total).where(f"submissions >= {double(min_share)} * total_rows")
+    counts = dated(rows).groupBy(*NATURAL_KEY).agg(F.count("*").alias("submissions"))
+    with_total = counts.withColumn("total_rows", counts.select(F.sum("submissions")).scalar())
+    return with_total.where(F.col("submissions") >= min_share * F.col("total_rows"))
 
 
 def missing_submissions(rows: DataFrame, labels: DataFrame) -> DataFrame:
@@ -49,37 +51,48 @@ def missing_submissions(rows: DataFrame, labels: DataFrame) -> DataFrame:
 
     Only the holes are generated, from each reported month and the distance to the next one.
     """
-    listed = lookup(dated(rows), labels, "indicator_code", "left_semi")
-    next_report = "lead(month) OVER (PARTITION BY hospital_key ORDER BY month)"
+    reports = (
+        with_label(dated(rows), labels, "inner")
+        .groupBy("hospital_key", periods.month_start("period_date").alias("month"))
+        .agg(F.collect_set("indicator_code").alias("reported"))
+    )
+    month = periods.month_number("month")
+    silent_months = or_zero(F.lead(month).over(Window.partitionBy("hospital_key").orderBy("month")) - month - 1)
+    is_silent = F.col("months_on") > 0
+    missing = F.when(is_silent, F.col("expected")).otherwise(F.array_except("expected", "reported"))
     return (
-        listed.groupBy("hospital_key", *named(month=periods.month_start("period_date")))
-        .agg(*named(reported="collect_set(indicator_code)"))
-        .withColumns(assigned(silent_months=f"coalesce(int(months_between({next_report}, month)) - 1, 0)"))
-        .withColumn("expected", labels.selectExpr("collect_set(indicator_code)").scalar())
-        .withColumns(assigned(months_on="explode(sequence(0, silent_months))"))
-        .selectExpr(
+        reports.withColumn("silent_months", silent_months)
+        .withColumn("expected", labels.select(F.collect_set("indicator_code")).scalar())
+        .withColumn("months_on", F.explode(F.sequence(F.lit(0), "silent_months")))
+        .select(
             "hospital_key",
-            f"{periods.month_code('add_months(month, months_on)')} AS reporting_period",
-            "explode(if(months_on > 0, expected, array_except(expected, reported))) AS indicator_code",
-            "months_on > 0 AS whole_month",
+            periods.month_code(F.add_months("month", "months_on")).alias("reporting_period"),
+            F.explode(missing).alias("indicator_code"),
+            is_silent.alias("whole_month"),
         )
     )
 
 
 def split_hospital_months(mart: DataFrame) -> DataFrame:
-    """Hospital-months that take several mart rows, and so count twice on dashboards, with the cause."""
+    """Hospital-months that take several mart rows, and so count twice on dashboards, with the cause.
+
+    They are rare, so they are found by a plain count first, and only their values are told apart.
+    """
+    rows = mart.withColumn("reporting_period", periods.month_code("period_date"))
+    split = rows.groupBy(*HOSPITAL_MONTH).count().where("count > 1")
+    # In a struct, null counts as a value of its own.
     return (
-        mart.groupBy("hospital_key", *named(reporting_period=periods.month_code("period_date")))
+        lookup(rows, split, HOSPITAL_MONTH, "left_semi")
+        .groupBy(*HOSPITAL_MONTH)
         .agg(
             *named(
-                mart_rows="count(*)",
-                regions="count(DISTINCT oh_region) + max(int(oh_region IS NULL))",
-                peer_groups="count(DISTINCT peer_group) + max(int(peer_group IS NULL))",
-                dates="bigint(bit_count(bit_or(shiftleft(1L, day(period_date)))))",
-                rows_with_wait="count(avg_wait_physician_hrs)",
+                mart_rows=F.count("*"),
+                regions=F.count_distinct(F.struct("oh_region")),
+                peer_groups=F.count_distinct(F.struct("peer_group")),
+                dates=F.count_distinct("period_date"),
+                rows_with_wait=F.count("avg_wait_physician_hrs"),
             )
         )
-        .where("mart_rows > 1")
     )
 
 
@@ -90,25 +103,26 @@ def attribute_history(best: DataFrame) -> DataFrame:
     """
     monthly = (
         best.where("oh_region != '' AND peer_group != ''")
-        .groupBy("hospital_key", *named(month=periods.month_start("period_date")), "oh_region", "peer_group")
+        .groupBy("hospital_key", periods.month_start("period_date").alias("month"), "oh_region", "peer_group")
         .count()
         .groupBy("hospital_key", "month")
-        .agg(*named(pair="min(struct(-count, struct(oh_region, peer_group) AS pair)).pair"))
+        .agg(F.expr("min(struct(-count, struct(oh_region, peer_group) AS pair)).pair").alias("pair"))
     )
-    in_time = "OVER (PARTITION BY hospital_key ORDER BY month)"
+    hospital = Window.partitionBy("hospital_key")
+    in_time = hospital.orderBy("month")
     changes = monthly.withColumns(
-        assigned(
-            previous=f"lag(pair) {in_time}",
-            place=f"row_number() {in_time}",
-            months="count(*) OVER (PARTITION BY hospital_key)",
-        )
+        {
+            "previous": F.lag("pair").over(in_time),
+            "place": F.row_number().over(in_time),
+            "months": F.count("*").over(hospital),
+        }
     ).where("pair IS DISTINCT FROM previous")
-    return changes.selectExpr(
+    next_place = F.coalesce(F.lead("place").over(in_time), F.col("months") + 1)
+    return changes.select(
         "hospital_key",
-        "month AS valid_from",
-        f"lead(month) {in_time} AS valid_to",
+        *named(valid_from="month", valid_to=F.lead("month").over(in_time)),
         "pair.*",
-        f"int(coalesce(lead(place) {in_time}, months + 1) - place) AS months_reported",
+        (next_place - F.col("place")).cast("int").alias("months_reported"),
     )
 
 
@@ -118,14 +132,13 @@ def audit_sample(mart: DataFrame, per_stratum: int = 20, seed: int = 42) -> Data
     Rows are drawn by a seeded hash of their key, so the sample does not depend on the input order.
     Every task forwards only its own best `per_stratum` rows of a stratum.
     """
-    key = ", ".join(MART_KEY)
-    rows = mart.selectExpr("*", "struct(oh_region, year(period_date) AS report_year) AS stratum")
-    draw = f"row_number() OVER (PARTITION BY stratum ORDER BY xxhash64({seed:d}L, {key}), {key})"
-    drawn = rows.withColumn("draw", F.expr(draw)).where(f"draw <= {per_stratum:d}")
-    return drawn.join(rows.groupBy("stratum").count(), "stratum").selectExpr(
+    rows = mart.withColumn("stratum", F.struct("oh_region", F.year("period_date").alias("report_year")))
+    at_random = Window.partitionBy("stratum").orderBy(F.xxhash64(F.lit(seed), *MART_KEY), *MART_KEY)
+    drawn = rows.withColumn("draw", F.row_number().over(at_random)).where(F.col("draw") <= per_stratum)
+    size = F.col("count")
+    return drawn.join(rows.groupBy("stratum").count(), "stratum").select(
         *MART_KEY,
         "stratum.report_year",
         "avg_wait_physician_hrs",
-        "count AS stratum_rows",
-        f"count / least(count, {per_stratum:d}) AS weight",
+        *named(stratum_rows=size, weight=size / F.least(size, F.lit(per_stratum))),
     )

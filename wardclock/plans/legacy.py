@@ -5,13 +5,14 @@ checked, and a missing value sorts below every number.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardclock.functions import numbers
-from wardclock.functions.sql import assigned, named
+from wardclock.functions.columns import named
 from wardclock.operators.lookup import lookup
 from wardclock.plans import staging, star
 from wardclock.rules import ANY_FINITE, DEFAULT_RULES, Rules
-from wardclock.schema import NATURAL_KEY, NUMBER_COLUMNS, RAW_COLUMNS
+from wardclock.schema import NATURAL_KEY, NUMBER_COLUMNS
 from wardclock.sources.fixed_width import cut_lines
 from wardclock.sources.scratch import materialize
 
@@ -20,55 +21,54 @@ RAW_KEY = ("hospital_name", "reporting_period", "indicator_code")
 
 def typed_records(lines: DataFrame) -> DataFrame:
     """The dump's lines as `line_id`, five texts and four numbers."""
-    return (
-        cut_lines(lines)
-        .withColumns(assigned(**{name: numbers.parse_decimal(name) for name in NUMBER_COLUMNS}))
-        .withColumns(assigned(**{name: numbers.keep_within(name, ANY_FINITE) for name in NUMBER_COLUMNS}))
-    )
+    return cut_lines(lines).withColumns({name: numbers.parse_within(name, ANY_FINITE) for name in NUMBER_COLUMNS})
 
 
 def highest_volume(records: DataFrame) -> DataFrame:
     """The record with the highest volume for each raw key; of equals, the first in the dump."""
-    others = [name for name in records.columns if name not in RAW_KEY]
-    first = f"min_by(struct({', '.join(others)}), struct(patient_volume IS NULL, -patient_volume, line_id))"
-    kept = records.groupBy(*RAW_KEY).agg(*named(kept=first))
-    return kept.selectExpr(*(name if name in RAW_KEY else f"kept.{name}" for name in records.columns))
+    values = F.struct(*(name for name in records.columns if name not in RAW_KEY))
+    order = F.struct(F.isnull("patient_volume"), -F.col("patient_volume"), "line_id")
+    kept = records.groupBy(*RAW_KEY).agg(F.min_by(values, order).alias("kept"))
+    return kept.selectExpr(*RAW_KEY, "kept.*").selectExpr(*records.columns)
 
 
 def flagged(records: DataFrame) -> DataFrame:
     """Add `over_target_flag` by the old rule, under which any hours exceed a missing target."""
-    over = "avg_hours IS NOT NULL AND (target_hours IS NULL OR avg_hours > target_hours)"
-    return records.selectExpr("*", f"int({over}) AS over_target_flag")
+    hours, target = F.col("avg_hours"), F.col("target_hours")
+    is_over = hours.isNotNull() & (target.isNull() | (hours > target))
+    return records.withColumn("over_target_flag", is_over.cast("int"))
 
 
 def migration_diff(lines: DataFrame, aliases: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The fact rows for which the old job, on the same dump, keeps duplicates or flags differently."""
-    old_rows = flagged(highest_volume(typed_records(lines))).selectExpr(
-        *(f"string({name}) AS {name}" for name in RAW_COLUMNS), "over_target_flag"
-    )
+    deciding = typed_records(lines).drop("oh_region", "peer_group", "pct_within_target")
+    old_rows = flagged(highest_volume(deciding)).select(*RAW_KEY, "over_target_flag")
     old = (
-        staging.dated(staging.submissions(old_rows, aliases, rules))
+        staging.submissions(old_rows, aliases, rules)
         .groupBy(*NATURAL_KEY)
-        .agg(*named(legacy_rows="count(*)", legacy_flagged="sum(over_target_flag)"))
+        .agg(*named(legacy_rows=F.count("*"), legacy_flagged=F.sum("over_target_flag")))
     )
-    new = star.best_submissions(staging.submissions(cut_lines(lines), aliases, rules)).selectExpr(
-        *NATURAL_KEY, f"{star.OVER_TARGET_FLAG} AS new_flag"
+    new = star.best_submissions(staging.submissions(cut_lines(lines), aliases, rules))
+    return old.join(new.select(*NATURAL_KEY, star.over_target_flag().alias("new_flag")), list(NATURAL_KEY)).where(
+        "legacy_rows > 1 OR legacy_flagged != new_flag"
     )
-    return old.join(new, list(NATURAL_KEY)).where("legacy_rows > 1 OR legacy_flagged != new_flag")
 
 
-def reconcile_sources(csv_rows: DataFrame, dump_rows: DataFrame) -> DataFrame:
-    """The keys on which the facts of two sets of submissions disagree, for the hospitals in the dump."""
-    values = "struct(avg_hours, patient_volume AS volume, pct_within_target AS pct)"
-    dump = materialize(star.best_submissions(dump_rows).selectExpr(*NATURAL_KEY, f"{values} AS dump"))
-    covered = lookup(csv_rows, dump.select("hospital_key").distinct(), "hospital_key", "left_semi")
-    csv = star.best_submissions(covered).selectExpr(*NATURAL_KEY, f"{values} AS csv")
+def reconcile_sources(export: DataFrame, lines: DataFrame, aliases: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The keys on which the facts of the CSV export and of the dump disagree, for the hospitals in the dump."""
+    compared = {"avg_hours": "avg_hours", "volume": "patient_volume", "pct": "pct_within_target"}
+
+    def facts(rows: DataFrame, side: str) -> DataFrame:
+        return star.best_submissions(rows).select(*NATURAL_KEY, F.struct(*named(**compared)).alias(side))
+
+    dump = materialize(facts(staging.submissions(cut_lines(lines), aliases, rules), "dump"))
+    hospitals = dump.select("hospital_key").distinct()
+    covered = lookup(staging.with_hospital_key(export, aliases), hospitals, "hospital_key", "left_semi")
+    finding = F.when(F.isnull("dump"), "only_csv").when(F.isnull("csv"), "only_dump").otherwise("differs")
+    side_by_side = {f"{side}_{name}": f"{side}.{name}" for name in compared for side in ("csv", "dump")}
     return (
-        csv.join(dump, list(NATURAL_KEY), "full")
+        facts(staging.parse_fields(covered, rules), "csv")
+        .join(dump, list(NATURAL_KEY), "full")
         .where("csv IS DISTINCT FROM dump")
-        .selectExpr(
-            *NATURAL_KEY,
-            "CASE WHEN dump IS NULL THEN 'only_csv' WHEN csv IS NULL THEN 'only_dump' ELSE 'differs' END AS finding",
-            *(f"{side}.{name} AS {side}_{name}" for name in ("avg_hours", "volume", "pct") for side in ("csv", "dump")),
-        )
+        .select(*NATURAL_KEY, *named(finding=finding, **side_by_side))
     )

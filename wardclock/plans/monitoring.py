@@ -1,98 +1,115 @@
 """What is watched as submissions come in: the running wait, their quality, complete months and alerts.
 
-These are plain transformations of cleaned feed rows, so they serve a micro-batch and an archive alike.
+These are plain transformations of feed rows, so they serve a micro-batch and an archive alike.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardclock.functions import measures
-from wardclock.functions.numbers import percent
-from wardclock.functions.sql import assigned, named, one_of
+from wardclock.functions.columns import named, sums
+from wardclock.functions.numbers import or_zero, percent
 from wardclock.operators.lookup import lookup
 from wardclock.operators.tuning import computed_once
+from wardclock.plans import staging
 from wardclock.plans.quality import with_null_status
-from wardclock.plans.staging import HAS_HOSPITAL, dated
 from wardclock.rules import DEFAULT_RULES, Rules
 from wardclock.schema import HOSPITAL_MONTH, INDICATORS, PHYSICIAN_WAIT
 
 # The column that holds each indicator's earliest time of sending.
 ARRIVALS = {code: f"first_{code.lower()}_at" for code in INDICATORS}
 
-_USABLE = f"{HAS_HOSPITAL} AND period_date IS NOT NULL"
-_QUALITY_CONDITIONS = {
-    "submissions": "true",
-    "no_hospital": f"NOT {HAS_HOSPITAL}",
-    "bad_period": f"{HAS_HOSPITAL} AND period_date IS NULL",
-    "usable": _USABLE,
-    "no_hours": f"{_USABLE} AND avg_hours IS NULL",
-}
+
+def physician_waits(feed: DataFrame, aliases: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The cleaned submissions that report a wait to a physician for a hospital and a date."""
+    return staging.dated(staging.submissions(staging.only_indicators(feed, PHYSICIAN_WAIT), aliases, rules))
 
 
 def wait_by_region_and_month(best_waits: DataFrame) -> DataFrame:
     """The volume-weighted wait of winning physician-wait submissions."""
     return best_waits.groupBy("oh_region", "reporting_period").agg(
         *named(
-            hospitals="count(*)",
-            total_volume=f"coalesce({measures.weight_of_known('avg_hours', 'patient_volume')}, 0D)",
+            hospitals=F.count("*"),
+            total_volume=or_zero(measures.weight_of_known("avg_hours", "patient_volume")),
             avg_wait_hrs=measures.weighted_mean("avg_hours", "patient_volume"),
         )
     )
 
 
-def quality_counts(cleaned: DataFrame) -> DataFrame:
-    """What each submission adds to the counts of the `day` on which it was sent."""
-    counts = {name: f"bigint({condition})" for name, condition in _QUALITY_CONDITIONS.items()}
-    return cleaned.select(*named(day="date(submitted_at)", **counts))
+def quality_counts(feed: DataFrame, aliases: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """What each raw submission adds to the counts of the `day` on which it was sent."""
+    has_hospital, has_date = F.col("has_hospital"), F.isnotnull("period_date")
+    counted_if = {
+        "submissions": F.lit(True),
+        "no_hospital": ~has_hospital,
+        "bad_period": has_hospital & ~has_date,
+        "usable": has_hospital & has_date,
+        "no_hours": has_hospital & has_date & F.isnull("avg_hours"),
+    }
+    counts = {name: condition.cast("bigint") for name, condition in counted_if.items()}
+    cleaned = staging.parse_fields(staging.with_hospital_flag(feed, aliases), rules)
+    return cleaned.select(*named(day=F.col("submitted_at").cast("date"), **counts))
 
 
 def add_up_days(counts: DataFrame) -> DataFrame:
     """The quality counts with one row per day."""
-    return counts.groupBy("day").agg(*named(**{name: f"sum({name})" for name in _QUALITY_CONDITIONS}))
+    return counts.groupBy("day").agg(*sums(*counts.drop("day").columns))
 
 
 def quality_windows(daily: DataFrame, days: int = 7, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Daily counts as windows of `days` days that start at every midnight, held to the null threshold."""
-    starts = f"explode(transform(sequence(0, {days - 1:d}), back -> date_sub(day, back)))"
-    windows = add_up_days(daily.withColumns(assigned(day=starts))).selectExpr(
-        "day AS window_start",
+    starts = F.explode(F.array(*(F.date_sub("day", back) for back in range(days))))
+    windows = add_up_days(daily.withColumn("day", starts)).select(
+        F.col("day").alias("window_start"),
         "submissions",
         "no_hospital",
         "bad_period",
-        f"{percent('no_hours', 'usable')} AS null_avg_pct",
+        percent("no_hours", "usable").alias("null_avg_pct"),
     )
     return with_null_status(windows, rules)
 
 
-def first_arrivals(rows: DataFrame) -> DataFrame:
-    """When each of the four indicators of a hospital-month was first sent."""
-    earliest = {column: f"min(if(indicator_code = '{code}', submitted_at, NULL))" for code, column in ARRIVALS.items()}
-    return dated(rows.where(one_of("indicator_code", INDICATORS))).groupBy(*HOSPITAL_MONTH).agg(*named(**earliest))
+def arrivals(feed: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Each submission of a known indicator as its hospital-month, with its time in that indicator's column."""
+    rows = staging.dated(staging.submissions(staging.only_indicators(feed, *INDICATORS), aliases))
+    code, sent = F.col("indicator_code"), F.col("submitted_at")
+    return rows.select(*HOSPITAL_MONTH, *(F.when(code == known, sent).alias(name) for known, name in ARRIVALS.items()))
+
 
+def month_completion(arrived: DataFrame) -> DataFrame:
+    """Per hospital-month: when each indicator first came, when the last of them did, and how long after the month.
 
-def with_completion(arrivals: DataFrame) -> DataFrame:
-    """Add how many indicators are in, when the last of the four came, and how long after the month's end."""
-    times = ", ".join(ARRIVALS.values())
-    indicators = " + ".join(f"int({column} IS NOT NULL)" for column in ARRIVALS.values())
-    month_end = "last_day(to_date(reporting_period, 'yyyyMM'))"
+    The result is itself a table of `arrivals`, so it can be put together with later ones.
+    """
+    times = list(ARRIVALS.values())
+    indicators = sum(F.isnotnull(time).cast("int") for time in times)
+    completed_at = F.when(indicators == len(times), F.greatest(*times))
+    month_end = F.last_day(F.to_date("reporting_period", "yyyyMM"))
     return (
-        arrivals.withColumns(assigned(indicators=indicators, first_submitted_at=f"least({times})"))
-        .withColumns(assigned(completed_at=f"if(indicators = {len(ARRIVALS)}, greatest({times}), NULL)"))
-        .withColumns(assigned(days_after_month=f"datediff(date(completed_at), {month_end})"))
+        arrived.groupBy(*HOSPITAL_MONTH)
+        .agg(*(F.min(time).alias(time) for time in times))
+        .withColumns(
+            {
+                "indicators": indicators,
+                "first_submitted_at": F.least(*times),
+                "completed_at": completed_at,
+                "days_after_month": F.datediff(completed_at.cast("date"), month_end),
+            }
+        )
     )
 
 
 def record_waits(mart: DataFrame) -> DataFrame:
     """The longest physician wait that each hospital has published, as `record_hrs`."""
-    return mart.groupBy("hospital_key").agg(*named(record_hrs="max(avg_wait_physician_hrs)"))
+    return mart.groupBy("hospital_key").agg(F.max("avg_wait_physician_hrs").alias("record_hrs"))
 
 
-def wait_alerts(rows: DataFrame, records: DataFrame) -> DataFrame:
-    """The physician waits, one row per submission, that exceed both their target and the hospital's record."""
-    waits = dated(rows.where(f"indicator_code = '{PHYSICIAN_WAIT}'"))
+def wait_alerts(waits: DataFrame, records: DataFrame) -> DataFrame:
+    """The `physician_waits`, one row per submission, that exceed both their target and the hospital's record."""
     over_target = computed_once(waits, "avg_hours").where("avg_hours > target_hours")
     return (
         lookup(over_target, records, "hospital_key", "inner")
         .where("avg_hours > record_hrs")
-        .selectExpr("submission_id", "submitted_at", *HOSPITAL_MONTH, "avg_hours", "target_hours", "record_hrs")
+        .select("submission_id", "submitted_at", *HOSPITAL_MONTH, "avg_hours", "target_hours", "record_hrs")
         .distinct()
     )

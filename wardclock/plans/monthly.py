@@ -6,20 +6,18 @@ however many rows it holds in the mart, and that is what makes windows over a ho
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
 from wardclock.functions import periods
-from wardclock.functions.sql import named
-
-BY_HOSPITAL_IN_TIME = f"PARTITION BY hospital_key ORDER BY {periods.month_number('month_start')}"
 
 
 def monthly_peak(mart: DataFrame, measure: str, name: str, per: Sequence[str] = ()) -> DataFrame:
     """The largest value of a measure, as `name`, for each hospital and `month_start` that has one."""
     return (
-        mart.where(f"{measure} IS NOT NULL")
-        .groupBy("hospital_key", *per, *named(month_start=periods.month_start("period_date")))
-        .agg(*named(**{name: f"max({measure})"}))
+        mart.where(F.isnotnull(measure))
+        .groupBy("hospital_key", *per, periods.month_start("period_date").alias("month_start"))
+        .agg(F.max(measure).alias(name))
     )
 
 
@@ -33,6 +31,11 @@ def monthly_stays(mart: DataFrame) -> DataFrame:
     return monthly_peak(mart, "avg_los_low_urgency_hrs", "stay_hrs")
 
 
+def hospital_in_time() -> WindowSpec:
+    """A hospital's series in order. A range frame on it counts calendar months, and a row frame reports."""
+    return Window.partitionBy("hospital_key").orderBy(periods.month_number("month_start"))
+
+
 def latest_month(mart: DataFrame) -> Column:
     """The first day of the mart's latest month, as a scalar subquery."""
-    return mart.selectExpr(periods.month_start("max(period_date)")).scalar()
+    return mart.select(periods.month_start(F.max("period_date"))).scalar()

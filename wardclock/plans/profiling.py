@@ -3,92 +3,75 @@
 Values are counted first, so each is cleaned once however many rows carry it.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wardclock.functions import numbers, periods, text
-from wardclock.functions.sql import assigned
+from wardclock.functions import numbers, text
+from wardclock.functions.columns import named
 from wardclock.operators.lookup import lookup
-from wardclock.plans.staging import with_display_name, with_label
+from wardclock.plans.staging import parse_fields, with_display_name, with_label
 from wardclock.rules import ANY_FINITE, DEFAULT_RULES, Rules
 from wardclock.schema import NUMBER_COLUMNS
 
 
 def name_resolution(raw: DataFrame, aliases: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each spelling with its key, its display name and its `resolution`: alias, blank, canonical or unlisted."""
-    spellings = _value_counts(raw, ["hospital_name"]).withColumns(assigned(alias_key=text.normalise_name("raw_text")))
+    spellings = _value_counts(raw, "hospital_name").withColumn("alias_key", text.normalise_name("raw_text"))
     canonical = aliases.selectExpr("canonical_key AS alias_key", "true AS is_canonical").distinct()
-    resolved = lookup(lookup(spellings, aliases, "alias_key"), canonical, "alias_key").withColumns(
-        assigned(
-            hospital_key="coalesce(canonical_key, alias_key)",
-            resolution="""CASE
-                WHEN canonical_key IS NOT NULL THEN 'alias'
-                WHEN alias_key = '' THEN 'blank'
-                WHEN is_canonical THEN 'canonical'
-                ELSE 'unlisted'
-            END""",
-        )
+    resolution = (
+        F.when(F.isnotnull("canonical_key"), "alias")
+        .when(F.col("alias_key") == "", "blank")
+        .when(F.col("is_canonical"), "canonical")
+        .otherwise("unlisted")
+    )
+    resolved = lookup(lookup(spellings, aliases, "alias_key"), canonical, "alias_key").select(
+        *named(raw_name="raw_text", hospital_key=F.coalesce("canonical_key", "alias_key"), resolution=resolution),
+        "row_count",
     )
-    return with_display_name(resolved, rules).selectExpr(
-        "raw_text AS raw_name", "hospital_key", "hospital_name", "resolution", "row_count"
+    return with_display_name(resolved, rules).select(
+        "raw_name", "hospital_key", "hospital_name", "resolution", "row_count"
     )
 
 
 def category_cleanup(raw: DataFrame, labels: DataFrame) -> DataFrame:
     """Each raw region, peer group and indicator code with its standard form, and codes with their label."""
-    stripped = text.strip("raw_text")
-    cleaned = _value_counts(raw, ["oh_region", "peer_group", "indicator_code"]).selectExpr(
-        "*",
-        f"""CASE field_name
-            WHEN 'oh_region' THEN {text.title_case(stripped)}
-            WHEN 'indicator_code' THEN upper({stripped})
-            ELSE {stripped}
-        END AS clean_text""",
+    values = _cleaned_values(raw, "oh_region", "peer_group", "indicator_code")
+    code = F.when(F.col("field_name") == "indicator_code", F.col("cleaned"))
+    return with_label(values.withColumn("indicator_code", code), labels).selectExpr(
+        "field_name", "raw_text", "cleaned AS clean_text", "indicator_label", "row_count"
     )
-    coded = cleaned.selectExpr("*", "if(field_name = 'indicator_code', clean_text, NULL) AS indicator_code")
-    return with_label(coded, labels).select("field_name", "raw_text", "clean_text", "indicator_label", "row_count")
 
 
 def period_parsing(raw: DataFrame) -> DataFrame:
     """Each raw period with its date and month code; an unreadable one keeps its stripped text."""
-    return (
-        _value_counts(raw, ["reporting_period"])
-        .withColumns(assigned(stripped=text.strip("raw_text")))
-        .withColumns(assigned(period_date=periods.parse_period("stripped")))
-        .withColumns(assigned(period_date=periods.keep_plausible("period_date")))
-        .withColumns(assigned(reporting_period=f"coalesce({periods.month_code('period_date')}, stripped)"))
-        .select("raw_text", "period_date", "reporting_period", "row_count")
-    )
+    return _cleaned_values(raw, "reporting_period").select("raw_text", "period_date", "reporting_period", "row_count")
 
 
 def number_parsing(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each raw number with its `outcome`: blank, unreadable, out_of_range or ok."""
-    digits = f"if(field_name = 'pct_within_target', {numbers.without_percent_signs('raw_text')}, raw_text)"
-    possible = " OR ".join(
-        f"field_name = '{field}' AND {numbers.is_within('number', bounds)}"
-        for field, bounds in rules.valid_ranges.items()
+    is_percent = F.col("field_name") == "pct_within_target"
+    digits = F.when(is_percent, numbers.without_percent_signs("raw_text")).otherwise(F.col("raw_text"))
+    outcome = (
+        F.when(F.isnotnull("cleaned"), "ok")
+        .when(text.is_blank(digits), "blank")
+        .when(numbers.parse_decimal(digits).between(*ANY_FINITE), "out_of_range")
+        .otherwise("unreadable")
     )
-    outcome = f"""CASE
-        WHEN stripped = '' THEN 'blank'
-        WHEN {possible} THEN 'ok'
-        WHEN {numbers.is_within("number", ANY_FINITE)} THEN 'out_of_range'
-        ELSE 'unreadable'
-    END"""
-    return (
-        _value_counts(raw, NUMBER_COLUMNS)
-        .withColumns(assigned(stripped=text.strip(digits)))
-        .withColumns(assigned(number=numbers.parse_decimal("stripped")))
-        .withColumns(assigned(outcome=outcome, parsed_value=f"if({possible}, number, NULL)"))
-        .select("field_name", "raw_text", "outcome", "parsed_value", "row_count")
+    return _cleaned_values(raw, *NUMBER_COLUMNS, rules=rules).select(
+        "field_name", "raw_text", *named(outcome=outcome, parsed_value="cleaned"), "row_count"
     )
 
 
-def _value_counts(raw: DataFrame, fields: Sequence[str]) -> DataFrame:
-    pairs = ", ".join(f"'{field}', {text.or_empty(field)}" for field in fields)
+def _cleaned_values(raw: DataFrame, *fields: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The value counts with each value `cleaned` by the very steps that staging applies to its field."""
+    as_fields = _value_counts(raw, *fields).withColumns(dict.fromkeys(fields, F.col("raw_text")))
+    own_field = F.coalesce(*(F.when(F.col("field_name") == field, F.col(field)) for field in fields))
+    return parse_fields(as_fields, rules).withColumn("cleaned", own_field)
+
+
+def _value_counts(raw: DataFrame, *fields: str) -> DataFrame:
     return (
-        raw.selectExpr(f"stack({len(fields)}, {pairs}) AS (field_name, raw_text)")
-        .groupBy("field_name", "raw_text")
-        .count()
-        .withColumnRenamed("count", "row_count")
+        raw.unpivot([], list(fields), "field_name", "raw_text")
+        .groupBy("field_name", text.or_empty("raw_text").alias("raw_text"))
+        .agg(F.count("*").alias("row_count"))
     )

@@ -1,55 +1,56 @@
 """Pass/fail data-quality checks: on a whole refresh, per month, per hospital, and before any repair."""
 
 from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from wardclock import schema
-from wardclock.functions.numbers import is_within, percent
-from wardclock.functions.sql import double, named
+from wardclock.functions.columns import named, sums
+from wardclock.functions.numbers import or_zero, percent
 from wardclock.functions.text import or_empty
 from wardclock.plans import staging, star
 from wardclock.rules import DEFAULT_RULES, Rules
 
+PASS, FAIL = "PASS", "FAIL"
 OVERALL = "OVERALL"
 
 
-def status(passes: str) -> str:
-    """PASS if the condition holds; FAIL if it doesn't or is unknown."""
-    return f"if({passes}, 'PASS', 'FAIL')"
-
-
-def few_enough_nulls(null_pct: str, rules: Rules) -> str:
-    """Whether a percent of rows without hours is within the threshold."""
-    return f"{null_pct} <= {double(rules.max_null_hours_pct)}"
-
-
-def run_checks(staged: DataFrame, fact: DataFrame, mart: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def run_checks(staged_rows: int, fact: DataFrame, mart: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The eight checks of a refresh and the overall verdict: check_name, status and detail.
 
     Nothing is taken on trust from how the tables were built. Each is read once.
     """
-    sizes = (staged.selectExpr("count(*) AS staged_rows"), mart.selectExpr("count(*) AS mart_rows"))
-    stacked = reduce(lambda upper, lower: upper.unionByName(lower, True), sizes, _findings(fact, rules))
-    findings = stacked.agg(*named(**{name: f"max({name})" for name in stacked.columns}))
+    fact_rows, mart_rows, null_pct = F.col("row_count"), F.col("mart_rows"), F.col("null_pct")
+    staged = F.lit(staged_rows)
+
+    def says(label: str, number: Column) -> Column:
+        return F.concat(F.lit(f"{label}="), number.cast("string"))
+
+    def none_allowed(finding: str, label: str) -> tuple[Column, Column]:
+        return F.col(finding) == 0, says(label, F.col(finding))
 
     hours, percents = "{:g} and {:g}".format(*rules.hours_range), "{:g}-{:g}".format(*rules.percent_range)
     checks = {
-        "row_count_fact": (f"row_count >= {rules.min_fact_rows}", f"'{schema.FACT_TABLE} rows=', row_count"),
-        "row_count_mart": (f"mart_rows >= {rules.min_mart_rows}", f"'{schema.MART_TABLE} rows=', mart_rows"),
-        "null_avg_hours_threshold": (few_enough_nulls("null_pct", rules), "'null avg_hours pct=', round(null_pct, 2)"),
-        "avg_hours_in_range": ("bad_hours = 0", f"'out_of_range rows (not between {hours})=', bad_hours"),
-        "no_duplicate_keys": ("repeated_keys = 0", "'duplicate natural keys=', repeated_keys"),
-        "pct_within_target_range": ("bad_percents = 0", f"'pct_within_target outside {percents}=', bad_percents"),
-        "period_date_coverage": ("undated = 0", "'null period_date rows=', undated"),
+        "row_count_fact": (fact_rows >= rules.min_fact_rows, says(f"{schema.FACT_TABLE} rows", fact_rows)),
+        "row_count_mart": (mart_rows >= rules.min_mart_rows, says(f"{schema.MART_TABLE} rows", mart_rows)),
+        "null_avg_hours_threshold": (
+            null_pct <= rules.max_null_hours_pct,
+            says("null avg_hours pct", F.round(null_pct, 2)),
+        ),
+        "avg_hours_in_range": none_allowed("bad_hours", f"out_of_range rows (not between {hours})"),
+        "no_duplicate_keys": none_allowed("repeated_keys", "duplicate natural keys"),
+        "pct_within_target_range": none_allowed("bad_percents", f"pct_within_target outside {percents}"),
+        "period_date_coverage": none_allowed("undated", "null period_date rows"),
         "staging_to_fact_dedupe": (
-            "staged_rows >= row_count AND row_count > 0",
-            "'stg=', staged_rows, ' fact=', row_count, ' removed=', staged_rows - row_count",
+            fact_rows.between(1, staged),
+            F.format_string("stg=%s fact=%s removed=%s", staged, fact_rows, staged - fact_rows),
         ),
     }
-    checks[OVERALL] = (" AND ".join(passes for passes, _ in checks.values()), "string(NULL)")
-    lines = ", ".join(f"'{name}', {status(passes)}, concat({detail})" for name, (passes, detail) in checks.items())
-    return findings.selectExpr(f"stack({len(checks)}, {lines}) AS (check_name, status, detail)")
+    checks[OVERALL] = (reduce(and_, (passes for passes, _ in checks.values())), F.lit(None).cast("string"))
+    findings = _findings(fact, rules).withColumn("mart_rows", mart.select(F.count("*")).scalar())
+    return _one_row_per_check(findings, checks, "detail")
 
 
 def checks_before_repair(raw: DataFrame, aliases: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -57,33 +58,36 @@ def checks_before_repair(raw: DataFrame, aliases: DataFrame, rules: Rules = DEFA
 
     The fact table passes most checks by construction; this shows how much repair that took.
     """
-    findings = _findings(staging.submissions(raw, aliases, rules.without_ranges()), rules)
+
+    def at_most(finding: str, limit: float) -> tuple[Column, Column]:
+        return F.col(finding) <= limit, F.col(finding)
+
     checks = {
-        "row_count": ("row_count", f"row_count >= {rules.min_fact_rows}"),
-        "null_avg_hours_threshold": ("null_pct", few_enough_nulls("null_pct", rules)),
-        "avg_hours_in_range": ("bad_hours", "bad_hours = 0"),
-        "pct_within_target_range": ("bad_percents", "bad_percents = 0"),
-        "period_date_coverage": ("undated", "undated = 0"),
-        "no_duplicate_keys": ("repeated_keys", "repeated_keys = 0"),
+        "row_count": (F.col("row_count") >= rules.min_fact_rows, F.col("row_count")),
+        "null_avg_hours_threshold": at_most("null_pct", rules.max_null_hours_pct),
+        "avg_hours_in_range": at_most("bad_hours", 0),
+        "pct_within_target_range": at_most("bad_percents", 0),
+        "period_date_coverage": at_most("undated", 0),
+        "no_duplicate_keys": at_most("repeated_keys", 0),
     }
-    lines = ", ".join(f"'{name}', {status(passes)}, double({found})" for name, (found, passes) in checks.items())
-    return findings.selectExpr(f"stack({len(checks)}, {lines}) AS (check_name, status, observed)")
+    unrepaired = staging.submissions(raw, aliases, rules.without_ranges())
+    return _one_row_per_check(_findings(unrepaired, rules), checks, "observed")
 
 
 def checks_by_month(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Row accounting and the null threshold per month, since good months hide a bad one in the total."""
-    mart_rows = (
-        star.best_submissions(rows, staged="count(*)")
-        .groupBy("reporting_period", *schema.MART_KEY)
-        .agg(*named(staged="sum(staged)", kept="count(*)", no_hours="count_if(avg_hours IS NULL)"))
-    )
-    months = mart_rows.groupBy("reporting_period").agg(
-        *named(
-            staged_rows="sum(staged)",
-            fact_rows="sum(kept)",
-            mart_rows="count(*)",
-            removed_rows="sum(staged) - sum(kept)",
-            null_avg_pct=percent("sum(no_hours)", "sum(kept)"),
+    staged, kept = F.sum("staged"), F.sum("kept")
+    months = (
+        _outcomes(rows, "reporting_period", *schema.MART_KEY)
+        .groupBy("reporting_period")
+        .agg(
+            *named(
+                staged_rows=staged,
+                fact_rows=kept,
+                mart_rows=F.count("*"),
+                removed_rows=staged - kept,
+                null_avg_pct=percent(F.sum("no_hours"), kept),
+            )
         )
     )
     return with_null_status(months, rules)
@@ -91,56 +95,68 @@ def checks_by_month(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def hospital_scorecard(raw: DataFrame, aliases: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How well each hospital reports: its spellings and regions, wasted rows and missing hours."""
-    rows = staging.submissions(raw.selectExpr("*", f"{or_empty('hospital_name')} AS raw_name"), aliases, rules)
+    spelled = raw.withColumn("raw_name", or_empty("hospital_name"))
     variety = (
-        rows.groupBy("hospital_key", "raw_name", "oh_region")
-        .count()
+        staging.counted_submissions(spelled, aliases, "raw_name", "oh_region")
         .groupBy("hospital_key")
         .agg(
             *named(
-                staged_rows="sum(count)",
-                spellings="count(DISTINCT raw_name)",
-                regions="count(DISTINCT nullif(oh_region, ''))",
+                staged_rows=F.sum("count"),
+                spellings=F.count_distinct("raw_name"),
+                regions=F.count_distinct(F.nullif("oh_region", F.lit(""))),
             )
         )
     )
-    outcome = (
-        star.best_submissions(rows, competing="count(*)")
-        .groupBy("hospital_key")
-        .agg(*named(dated_rows="sum(competing)", fact_rows="count(*)", no_hours="count_if(avg_hours IS NULL)"))
-    )
-    scores = (
-        variety.join(outcome, "hospital_key", "left")
-        .fillna(0)
-        .selectExpr(
-            *variety.columns,
-            "staged_rows - dated_rows AS undated_rows",
-            "fact_rows",
-            "dated_rows - fact_rows AS superseded_rows",
-            f"{percent('no_hours', 'fact_rows')} AS null_avg_pct",
-        )
+    outcomes = _outcomes(staging.submissions(raw, aliases, rules), "hospital_key")
+    dated, kept = or_zero("staged"), or_zero("kept")
+    scores = variety.join(outcomes, "hospital_key", "left").select(
+        *variety.columns,
+        *named(
+            undated_rows=F.col("staged_rows") - dated,
+            fact_rows=kept,
+            superseded_rows=dated - kept,
+            null_avg_pct=percent("no_hours", kept),
+        ),
     )
     return with_null_status(scores, rules)
 
 
 def with_null_status(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add `status`: whether `null_avg_pct` is known and within the threshold."""
-    return rows.selectExpr("*", f"{status(few_enough_nulls('null_avg_pct', rules))} AS status")
+    return rows.withColumn("status", _status(F.col("null_avg_pct") <= rules.max_null_hours_pct))
+
+
+def _status(passes: Column) -> Column:
+    return F.when(passes, PASS).otherwise(FAIL)
+
+
+def _one_row_per_check(findings: DataFrame, checks: dict[str, tuple[Column, Column]], shown_as: str) -> DataFrame:
+    lines = (
+        F.struct(*named(check_name=F.lit(name), status=_status(passes), **{shown_as: shown}))
+        for name, (passes, shown) in checks.items()
+    )
+    return findings.select(F.inline(F.array(*lines)))
+
+
+def _outcomes(rows: DataFrame, *by: str) -> DataFrame:
+    """How many dated rows were `staged`, how many of them are `kept`, and how many of those have `no_hours`."""
+    best = star.best_submissions(rows, staged=F.count("*"))
+    return best.groupBy(*by).agg(*sums("staged"), *named(kept=F.count("*"), no_hours=F.count_if(F.isnull("avg_hours"))))
 
 
 def _findings(rows: DataFrame, rules: Rules) -> DataFrame:
     """One row with all that the checks need. Counting per key first finds repeats on the same pass."""
     counters = {
-        "row_count": "count(*)",
-        "no_hours": "count_if(avg_hours IS NULL)",
-        "bad_hours": f"count_if(NOT {is_within('avg_hours', rules.hours_range)})",
-        "bad_percents": f"count_if(NOT {is_within('pct_within_target', rules.percent_range)})",
-        "undated": "count_if(period_date IS NULL)",
+        "row_count": F.count("*"),
+        "no_hours": F.count_if(F.isnull("avg_hours")),
+        "bad_hours": F.count_if(~F.col("avg_hours").between(*rules.hours_range)),
+        "bad_percents": F.count_if(~F.col("pct_within_target").between(*rules.percent_range)),
+        "undated": F.count_if(F.isnull("period_date")),
     }
-    sums = {name: f"coalesce(sum({name}), 0)" for name in counters}
+    added_up = {name: or_zero(F.sum(name)) for name in counters}
     return (
         rows.groupBy(*schema.NATURAL_KEY)
         .agg(*named(**counters))
-        .agg(*named(**sums, repeated_keys="count_if(row_count > 1)"))
-        .selectExpr("*", f"{percent('no_hours', 'row_count')} AS null_pct")
+        .agg(*named(**added_up, repeated_keys=F.count_if(F.col("row_count") > 1)))
+        .withColumn("null_pct", percent("no_hours", "row_count"))
     )

@@ -1,16 +1,21 @@
 """Cleaning raw submissions: canonical hospitals, tidy text, parsed periods and numbers."""
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from wardclock import schema
 from wardclock.functions import numbers, periods, text
-from wardclock.functions.sql import assigned
 from wardclock.operators.lookup import lookup
 from wardclock.operators.tuning import computed_once
 from wardclock.rules import DEFAULT_RULES, Rules
 
 HAS_HOSPITAL = "hospital_key != ''"
 
+# The labels are a short code list that does not grow with the data.
+_MAX_LABEL_BYTES = 1 << 20
+
 
 def clean(raw: DataFrame, aliases: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every raw row with its fields cleaned, even a row without a hospital. Other columns pass through.
@@ -18,65 +23,121 @@ def clean(raw: DataFrame, aliases: DataFrame, rules: Rules = DEFAULT_RULES) -> D
     `hospital_name` gives way to `hospital_key`, and `period_date` is added. Display names and labels
     follow from the keys, so they are added last, when the rows are fewest.
     """
-    return with_hospital_key(_parse_fields(raw, rules), aliases)
+    return parse_fields(with_hospital_key(raw, aliases), rules)
 
 
 def submissions(raw: DataFrame, aliases: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The cleaned rows that name a hospital."""
-    return clean(raw, aliases, rules).where(HAS_HOSPITAL)
+    return parse_fields(with_hospital_key(raw, aliases).where(HAS_HOSPITAL), rules)
 
 
-def dated(rows: DataFrame) -> DataFrame:
-    """The rows whose period could be read."""
-    return computed_once(rows, "period_date").where("period_date IS NOT NULL")
+def counted_submissions(raw: DataFrame, aliases: DataFrame, *fields: str) -> DataFrame:
+    """Only the hospital and a few fields of the submissions. Equal raw rows are cleaned once, and have a `count`."""
+    return submissions(raw.groupBy("hospital_name", *fields).count(), aliases)
 
 
-def staging_rows(rows: DataFrame, labels: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Submissions in the twelve staging columns, after any other columns that they carry."""
-    carried = [column for column in rows.columns if column not in schema.STAGING]
-    return with_label(with_display_name(rows, rules), labels).selectExpr(*carried, *schema.STAGING)
+def submitted_values(raw: DataFrame, aliases: DataFrame, *fields: str) -> DataFrame:
+    """The values that a few fields have in the submissions, cleaned once for each way of writing them."""
+    return parse_fields(with_hospital_flag(raw, aliases).where("has_hospital").select(*fields).distinct())
 
 
 def with_hospital_key(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     """Replace the raw `hospital_name` by `hospital_key`: normalised, and passed once through the aliases."""
-    spelled = rows.selectExpr("* EXCEPT (hospital_name)", f"{text.normalise_name('hospital_name')} AS alias_key")
+    spelled = rows.withColumn("alias_key", _alias_key()).drop("hospital_name")
     return lookup(spelled, aliases, "alias_key").selectExpr(
         "coalesce(canonical_key, alias_key) AS hospital_key", "* EXCEPT (alias_key, canonical_key)"
     )
 
 
+def with_hospital_flag(raw: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Add `has_hospital` to untouched raw rows. Only an alias to or from the empty name makes this a join."""
+    if aliases.where("alias_key = '' OR canonical_key = ''").isEmpty():
+        return raw.withColumn("has_hospital", ~text.is_blank("hospital_name"))
+    keyed = with_hospital_key(raw.selectExpr("hospital_name", "struct(*) AS received"), aliases)
+    return keyed.select("received.*", F.expr(HAS_HOSPITAL).alias("has_hospital"))
+
+
+def parse_fields(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Clean whichever of the eight raw fields after the name the rows have."""
+    present = set(rows.columns)
+    if "reporting_period" in present:
+        present.add("period_date")
+    for step in _parsing_steps(rules):
+        rows = rows.withColumns({name: column for name, column in step.items() if name in present})
+    return rows
+
+
+def only_indicators(raw: DataFrame, *codes: str) -> DataFrame:
+    """The raw rows of some indicators, picked out before the rest is cleaned or joined."""
+    return raw.where(F.upper(text.strip("indicator_code")).isin(*codes))
+
+
+def only_months_after(raw: DataFrame, month: str) -> DataFrame:
+    """The raw rows whose period lies after a month, given as yyyyMM, picked out in the same way."""
+    month_end = F.last_day(F.to_date(F.lit(month), "yyyyMM"))
+    rows = computed_once(raw.withColumn("_period", text.strip("reporting_period")), "_period")
+    return rows.where(periods.parse_period("_period") > month_end).drop("_period")
+
+
+def dated(rows: DataFrame) -> DataFrame:
+    """The cleaned rows whose period could be read."""
+    return computed_once(rows, "period_date").where("period_date IS NOT NULL")
+
+
+def staging_rows(rows: DataFrame, labels: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Cleaned rows in the twelve staging columns, after any other columns that they carry."""
+    carried = [column for column in rows.columns if column not in schema.STAGING]
+    return with_label(with_display_name(rows, rules), labels).selectExpr(*carried, *schema.STAGING)
+
+
 def with_display_name(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Add `hospital_name`, the display form of `hospital_key`."""
-    return rows.withColumns(assigned(hospital_name=text.display_name("hospital_key", rules.display_fixes)))
+    """Add `hospital_name`, the display form of `hospital_key`, unless the cleaned rows carry it already."""
+    if "hospital_name" in rows.columns:
+        return rows
+    return rows.withColumn("hospital_name", _display_name(rules))
 
 
-def with_label(rows: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add `indicator_label`, which is null for an unknown code."""
-    return lookup(rows, labels, "indicator_code")
+def with_label(rows: DataFrame, labels: DataFrame, how: str = "left") -> DataFrame:
+    """Add `indicator_label`. An unknown code gets null, or is dropped if `how` is 'inner'."""
+    return lookup(rows, labels, "indicator_code", how, broadcast_bytes=_MAX_LABEL_BYTES)
 
 
 def rejected_rows(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     """The untouched raw rows that can never reach the fact table, each with its `reason`."""
+    deciding = raw.selectExpr("hospital_name", "reporting_period", "struct(*) AS untouched")
     return (
-        computed_once(clean(raw.selectExpr("*", "struct(*) AS received"), aliases), "period_date")
-        .where(f"NOT {HAS_HOSPITAL} OR period_date IS NULL")
-        .selectExpr("received.*", f"if({HAS_HOSPITAL}, 'bad_period', 'no_hospital') AS reason")
+        computed_once(parse_fields(with_hospital_flag(deciding, aliases)), "period_date")
+        .where("NOT has_hospital OR period_date IS NULL")
+        .selectExpr("untouched.*", "if(has_hospital, 'bad_period', 'no_hospital') AS reason")
     )
 
 
-def _parse_fields(raw: DataFrame, rules: Rules) -> DataFrame:
-    # Each step uses the columns of the one before several times, so each is a projection of its own.
-    stripped = {name: text.strip(name) for name in schema.RAW_COLUMNS if name != "hospital_name"}
-    stripped["pct_within_target"] = text.strip(numbers.without_percent_signs("pct_within_target"))
-    typed = {
-        "oh_region": text.title_case("oh_region"),
-        "indicator_code": "upper(indicator_code)",
-        **{name: numbers.parse_decimal(name) for name in schema.NUMBER_COLUMNS},
-    }
-    possible = {name: numbers.keep_within(name, bounds) for name, bounds in rules.valid_ranges.items()}
-    return (
-        raw.withColumns(assigned(**stripped))
-        .withColumns(assigned(**typed, period_date=periods.parse_period("reporting_period")))
-        .withColumns(assigned(**possible, period_date=periods.keep_plausible("period_date")))
-        .withColumns(assigned(reporting_period=f"coalesce({periods.month_code('period_date')}, reporting_period)"))
-    )
+@cache
+def _alias_key() -> Column:
+    return text.normalise_name("hospital_name")
+
+
+@cache
+def _display_name(rules: Rules) -> Column:
+    return text.display_name("hospital_key", rules.display_fixes)
+
+
+@cache
+def _parsing_steps(rules: Rules) -> list[dict[str, Column]]:
+    # Each step uses the columns of the one before many times, so each is a projection of its own.
+    # Range checks stay with their parsers: Spark compiles a repeated expression into a separate method,
+    # which keeps the main one under the size up to which the JVM compiles code at all.
+    texts = ("oh_region", "peer_group", "reporting_period", "indicator_code")
+    return [
+        {
+            **{name: text.strip(name) for name in texts},
+            "pct_within_target": numbers.without_percent_signs("pct_within_target"),
+        },
+        {
+            "oh_region": text.title_case("oh_region"),
+            "indicator_code": F.upper("indicator_code"),
+            "period_date": periods.keep_plausible(periods.parse_period("reporting_period")),
+            **{name: numbers.parse_within(name, bounds) for name, bounds in rules.valid_ranges.items()},
+        },
+        {"reporting_period": F.coalesce(periods.month_code("period_date"), "reporting_period")},
+    ]

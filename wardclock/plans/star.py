@@ -1,58 +1,88 @@
 """The star schema and the wide monthly mart, built from cleaned submissions or from stored staging."""
 
+import math
 from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from wardclock import schema
 from wardclock.functions import periods
-from wardclock.functions.sql import literal, named
+from wardclock.functions.columns import named, sums
+from wardclock.functions.numbers import or_zero
 from wardclock.plans.staging import dated, with_display_name, with_label
 from wardclock.rules import DEFAULT_RULES, Rules
 
-# Of several submissions for one key, the one with the smallest of these structs counts: highest volume,
-# then highest hours, then the lowest of the other values, unknown ones last. The struct holds all that a
-# submission says, so the winner is a plain `min`, and a flood of resubmissions shrinks before the shuffle.
-PRECEDENCE = """struct(
-    -coalesce(patient_volume, 0D) AS fewer_patients, avg_hours IS NULL AS no_hours, -avg_hours AS fewer_hours,
-    oh_region, peer_group, period_date,
-    pct_within_target IS NULL AS no_percent, pct_within_target,
-    target_hours IS NULL AS no_target, target_hours,
-    patient_volume IS NULL AS no_volume, patient_volume, avg_hours
-)"""
-_SUBMITTED_VALUES = ("oh_region", "peer_group", "period_date", *schema.NUMBER_COLUMNS)
 
-OVER_TARGET_FLAG = "if(avg_hours > target_hours, 1, 0)"
+@cache
+def precedence() -> Column:
+    """Of several submissions for one key, the one with the smallest of these structs counts.
+
+    That is the highest volume, then the highest hours, then the lowest of the other values. An unknown
+    number is held as infinity, so that it comes last. The struct holds all that a submission says.
+    So the winner is a plain `min`, and a flood of resubmissions shrinks to one row before the shuffle.
+    """
+    last = F.lit(math.inf)
+    return F.struct(
+        *named(
+            fewer_patients=-or_zero("patient_volume"),
+            fewer_hours=F.coalesce(-F.col("avg_hours"), last),
+            oh_region="oh_region",
+            peer_group="peer_group",
+            period_date="period_date",
+            pct_within_target=F.coalesce("pct_within_target", last),
+            target_hours=F.coalesce("target_hours", last),
+            patient_volume=F.coalesce("patient_volume", last),
+        )
+    )
+
+
+@cache
+def winning_values(best: str = "best") -> dict[str, Column]:
+    """What the submission behind a `precedence` struct in the column `best` said."""
+
+    def known(field: str) -> Column:
+        return F.nullif(f"{best}.{field}", F.lit(math.inf))
+
+    return {
+        **{name: F.col(f"{best}.{name}") for name in ("oh_region", "peer_group", "period_date")},
+        "avg_hours": -known("fewer_hours"),
+        **{name: known(name) for name in ("patient_volume", "pct_within_target", "target_hours")},
+    }
 
 
-def best_submissions(rows: DataFrame, per: Sequence[str] = (), **aggregates: str) -> DataFrame:
-    """The winning dated submission of each hospital, month and indicator, and of any columns in `per`.
+def best_per_key(rows: DataFrame, per: Sequence[str] = (), **aggregates: Column) -> DataFrame:
+    """The winner of each hospital, period and indicator, and of any columns in `per`, even if it has no date.
 
     Keywords add aggregates over all the submissions that competed.
     """
-    key = (*schema.NATURAL_KEY, *per)
-    return (
-        dated(rows)
-        .groupBy(*key)
-        .agg(*named(best=f"min({PRECEDENCE})", **aggregates))
-        .selectExpr(*key, *(f"best.{name}" for name in _SUBMITTED_VALUES), *aggregates)
-    )
+    contests = rows.groupBy(*schema.NATURAL_KEY, *per).agg(*named(best=F.min(precedence()), **aggregates))
+    return contests.withColumns(winning_values()).drop("best")
+
+
+def best_submissions(rows: DataFrame, per: Sequence[str] = (), **aggregates: Column) -> DataFrame:
+    """The winners of `best_per_key` that have a date, and so belong in the fact table."""
+    return best_per_key(rows, per, **aggregates).where("period_date IS NOT NULL")
+
+
+def over_target_flag() -> Column:
+    """1 if the hours are above the row's own target; 0 if not, or if either is unknown."""
+    return F.when(F.col("avg_hours") > F.col("target_hours"), 1).otherwise(0)
 
 
 def fact(best: DataFrame, labels: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Winning submissions in the thirteen fact columns, before any other columns that they carry."""
     carried = [column for column in best.columns if column not in schema.FACT]
-    return with_label(with_display_name(best, rules), labels).selectExpr(
-        *schema.STAGING, f"{OVER_TARGET_FLAG} AS over_target_flag", *carried
-    )
+    described = with_label(with_display_name(best, rules), labels)
+    return described.withColumn("over_target_flag", over_target_flag()).selectExpr(*schema.FACT, *carried)
 
 
-def pivoted_measures() -> dict[str, str]:
+@cache
+def pivoted_measures() -> list[Column]:
     """Aggregates that spread a group's indicator rows over the eleven mart measures."""
-    return {
-        name: f"max(if(indicator_code = {literal(code)}, {field}, NULL))"
-        for name, (code, field) in schema.MART_MEASURES.items()
-    }
+    is_code = {code: F.col("indicator_code") == code for code in schema.INDICATORS}
+    return [F.max(F.when(is_code[code], F.col(field))).alias(name) for name, (code, field) in schema.MART_MEASURES.items()]
 
 
 def mart(best: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -60,35 +90,39 @@ def mart(best: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
     A month whose indicators disagree on region, peer group or day takes several rows.
     """
-    wide = best.groupBy(*schema.MART_KEY, "reporting_period").agg(*named(**pivoted_measures()))
+    wide = best.groupBy(*schema.MART_KEY, "reporting_period").agg(*pivoted_measures())
     return with_display_name(wide, rules).selectExpr(*schema.MART)
 
 
-def dim_hospital(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def dim_hospital(counted: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per hospital, with the region and peer group that it reports together most often.
 
-    A pair with a blank is chosen only if there is no other; ties go to the lowest pair.
+    Each input row stands for `count` submissions. A pair with a blank is chosen only if there is no
+    other, and ties go to the lowest pair.
     """
-    usual = "min(struct(oh_region = '' OR peer_group = '', -count, oh_region, peer_group))"
-    pairs = rows.groupBy("hospital_key", "oh_region", "peer_group").count()
-    hospitals = pairs.groupBy("hospital_key").agg(*named(usual=usual))
-    return with_display_name(hospitals, rules).selectExpr(
+    preference = F.expr("struct(oh_region = '' OR peer_group = '', -count, oh_region, peer_group)")
+    pairs = counted.groupBy("hospital_key", "oh_region", "peer_group").agg(*sums("count"))
+    hospitals = pairs.groupBy("hospital_key").agg(F.min(preference).alias("usual"))
+    return with_display_name(hospitals, rules).select(
         "hospital_key", "hospital_name", "usual.oh_region", "usual.peer_group"
     )
 
 
 def dim_period(rows: DataFrame) -> DataFrame:
     """One row per date that occurs. The day is kept, so a month can have several rows."""
-    return dated(rows.select("period_date").distinct()).selectExpr(
-        f"{periods.month_code('period_date')} AS reporting_period",
-        "period_date",
-        "year(period_date) AS report_year",
-        "month(period_date) AS report_month",
-        "date_format(period_date, 'yyyy-MM') AS year_month",
+    day = F.col("period_date")
+    return dated(rows.select(day).distinct()).select(
+        *named(
+            reporting_period=periods.month_code(day),
+            period_date=day,
+            report_year=F.year(day),
+            report_month=F.month(day),
+            year_month=F.date_format(day, "yyyy-MM"),
+        )
     )
 
 
 def dim_indicator(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per code and target that it was reported with; blank and unknown codes stay."""
     pairs = rows.select("indicator_code", "target_hours").distinct()
-    return with_label(pairs, labels).select("indicator_code", "indicator_label", "target_hours")
+    return with_label(pairs, labels).select(*schema.LABELS, "target_hours")

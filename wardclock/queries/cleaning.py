@@ -41,5 +41,5 @@ def rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the raw rows that can never reach the fact table, each with its reason."""
     tables = Tables(spark, folder)
     with Warehouse.temporary(spark).update() as update:
-        intake.quarantine(update, tables.export_to_clean, tables.aliases)
+        intake.quarantine(update, tables.export, tables.aliases)
         return update.read(intake.QUARANTINE)

@@ -96,4 +96,4 @@ def over_target_rollup(spark: SparkSession, folder: str) -> DataFrame:
 def drill_through(spark: SparkSession, folder: str) -> DataFrame:
     """All fact rows behind each month's twelve longest waits to a physician."""
     tables = Tables(spark, folder)
-    return bi.drill_through(staging.submissions(tables.export_to_clean, tables.aliases), tables.labels)
+    return bi.drill_through(tables.export_to_clean, tables.aliases, tables.labels)

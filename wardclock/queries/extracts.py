@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardclock.jobs import intake
 from wardclock.jobs.legacy import run_legacy_extract
-from wardclock.plans import legacy, staging
+from wardclock.plans import legacy
 from wardclock.schema import RAW_COLUMNS
 from wardclock.sources import csv_files, deliveries, fixed_width
 from wardclock.sources.scratch import scratch_path
@@ -54,7 +54,4 @@ def legacy_migration_diff(spark: SparkSession, folder: str) -> DataFrame:
 def source_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Compare the facts from the CSV export with those from the dump, for the hospitals in the dump."""
     tables = Tables(spark, folder)
-    return legacy.reconcile_sources(
-        staging.submissions(tables.export_to_clean, tables.aliases),
-        staging.submissions(fixed_width.cut_lines(tables.dump_lines), tables.aliases),
-    )
+    return legacy.reconcile_sources(tables.export_to_clean, tables.dump_lines, tables.aliases)

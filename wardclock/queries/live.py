@@ -1,8 +1,8 @@
 """The live tables as they stand after the whole archive has been streamed in, with a restart midway."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wardclock.functions.sql import assigned
 from wardclock.plans.monitoring import ARRIVALS
 from wardclock.schema import FACT_TABLE, MART_TABLE, STAGING_TABLE
 from wardclock.sources.tables import Tables
@@ -14,49 +14,49 @@ from wardclock.streaming.replay import replay_feed, replay_files
 def stream_staging(spark: SparkSession, folder: str) -> DataFrame:
     """Clean submissions as they arrive, and append each to the staging table exactly once."""
     tables, live = _set_up(spark, folder)
-    replay_feed(tables.feed, lambda stream: live.staging(stream, tables.labels))
+    replay_feed(tables.feed_to_clean, lambda stream: live.staging(stream, tables.labels))
     return live.warehouse.read(STAGING_TABLE)
 
 
 def stream_fact_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Keep a live fact table that always holds the best submission so far."""
     tables, live = _set_up(spark, folder)
-    replay_feed(tables.feed, lambda stream: live.fact(stream, tables.labels))
+    replay_feed(tables.feed_to_clean, lambda stream: live.fact(stream, tables.labels))
     return live.warehouse.read(FACT_TABLE)
 
 
 def stream_mart_upkeep(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the wide mart current as single submissions and their corrections arrive."""
     tables, live = _set_up(spark, folder)
-    replay_feed(tables.feed, live.mart)
+    replay_feed(tables.feed_to_clean, live.mart)
     return live.warehouse.read(MART_TABLE)
 
 
 def stream_wait_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the volume-weighted wait per region and month live, taking back superseded submissions."""
     tables, live = _set_up(spark, folder)
-    replay_feed(tables.feed, live.wait_trend)
+    replay_feed(tables.feed_to_clean, live.wait_trend)
     return live.warehouse.read(feed.WAIT_TREND)
 
 
 def stream_quality_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Monitor the quality of incoming submissions over a sliding week."""
     tables, live = _set_up(spark, folder)
-    replay_feed(tables.feed, live.quality_windows)
+    replay_feed(tables.feed_to_clean, live.quality_windows)
     return live.warehouse.read(feed.QUALITY_WINDOWS)
 
 
 def stream_month_completion(spark: SparkSession, folder: str) -> DataFrame:
     """Track when all four indicators of a hospital-month have come in, and how long after the month's end."""
     tables, live = _set_up(spark, folder)
-    replay_feed(tables.feed, live.month_completion)
+    replay_feed(tables.feed_to_clean, live.month_completion)
     return live.warehouse.read(feed.MONTH_COMPLETION).drop(*ARRIVALS.values())
 
 
 def stream_wait_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Raise an alert when an incoming wait is over target and worse than all that the hospital has published."""
     tables, live = _set_up(spark, folder)
-    replay_feed(tables.feed, lambda stream: live.wait_alerts(stream, tables.published_mart))
+    replay_feed(tables.feed_to_clean, lambda stream: live.wait_alerts(stream, tables.published_mart))
     return live.warehouse.read(feed.WAIT_ALERTS)
 
 
@@ -67,7 +67,7 @@ def stream_export_files(spark: SparkSession, folder: str) -> DataFrame:
         tables.delivered_files,
         lambda inbox: drop_folder.load_dropped_files(warehouse, inbox, tables.aliases, tables.labels),
     )
-    return drop_folder.load_log(warehouse.current()).withColumns(assigned(file_name="url_decode(file_name)"))
+    return warehouse.read(drop_folder.LOAD_LOG).withColumn("file_name", F.url_decode("file_name"))
 
 
 def _set_up(spark: SparkSession, folder: str) -> tuple[Tables, feed.LiveTables]:

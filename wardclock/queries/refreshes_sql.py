@@ -34,17 +34,6 @@ REFRESH_FROM_FIXED_WIDTH = f"WITH {DUMP_FIELDS}, {model('dump')}, {_CHECKS} {_MA
 
 REFRESH_FROM_EXPORT_FILES = f"WITH {FILE_RECORDS}, {model('records')}, {_CHECKS} {_MART_WITH_VERDICT}"
 
-REFRESH_RESTART = f"""
-    WITH {EXPORT_MODEL}
-    SELECT 'raw' AS output_name, count(*) AS row_count FROM ed_export
-    UNION ALL SELECT 'stg_ed_wait_times', count(*) FROM staged
-    UNION ALL SELECT 'dim_hospital', count(DISTINCT hospital_key) FROM staged
-    UNION ALL SELECT 'dim_period', count(DISTINCT period_date) FROM staged
-    UNION ALL SELECT 'dim_indicator', count(DISTINCT (indicator_code, target_hours)) FROM staged
-    UNION ALL SELECT unnest(['fact_ed_wait', 'fact_csv']), count(*) FROM fact
-    UNION ALL SELECT unnest(['mart_hospital_month', 'mart_csv']), count(*) FROM mart
-"""
-
 QUALITY_GATE = f"""
     WITH {EXPORT_MODEL}, {_CHECKS}
     SELECT check_name, if(passed, 'PASS', 'FAIL') AS status, detail FROM checks

@@ -1,9 +1,9 @@
 """The dimensions, the fact table and the mart, with their exports and their incremental upkeep."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardclock import schema
-from wardclock.functions.sql import one_of
 from wardclock.jobs import exports, incremental
 from wardclock.plans import staging, star
 from wardclock.sources.tables import Tables
@@ -12,30 +12,33 @@ from wardclock.sources.warehouse import Warehouse
 
 def dim_hospital(spark: SparkSession, folder: str) -> DataFrame:
     """Store the hospital dimension: one row per canonical hospital."""
-    return Warehouse.temporary(spark).replace("dim_hospital", star.dim_hospital(_submissions(Tables(spark, folder))))
+    tables = Tables(spark, folder)
+    counted = staging.counted_submissions(tables.export, tables.aliases, "oh_region", "peer_group")
+    return Warehouse.temporary(spark).replace(schema.DIM_HOSPITAL, star.dim_hospital(counted))
 
 
 def dim_period(spark: SparkSession, folder: str) -> DataFrame:
     """Store the period dimension: one row per date that occurs."""
-    return Warehouse.temporary(spark).replace("dim_period", star.dim_period(_submissions(Tables(spark, folder))))
+    tables = Tables(spark, folder)
+    periods = staging.submitted_values(tables.export, tables.aliases, "reporting_period")
+    return Warehouse.temporary(spark).replace(schema.DIM_PERIOD, star.dim_period(periods))
 
 
 def dim_indicator(spark: SparkSession, folder: str) -> DataFrame:
     """Store the indicator dimension: every code with its label and each target it was reported with."""
     tables = Tables(spark, folder)
-    return Warehouse.temporary(spark).replace("dim_indicator", star.dim_indicator(_submissions(tables), tables.labels))
+    pairs = staging.submitted_values(tables.export, tables.aliases, "indicator_code", "target_hours")
+    return Warehouse.temporary(spark).replace(schema.DIM_INDICATOR, star.dim_indicator(pairs, tables.labels))
 
 
 def fact_table(spark: SparkSession, folder: str) -> DataFrame:
     """Store the best submission per hospital, month and indicator, flagged if it is over target."""
-    with Warehouse.temporary(spark).update() as update:
-        return update.replace_monthly(schema.FACT_TABLE, _fact(Tables(spark, folder)))
+    return Warehouse.temporary(spark).replace(schema.FACT_TABLE, _fact(Tables(spark, folder)), monthly=True)
 
 
 def mart_table(spark: SparkSession, folder: str) -> DataFrame:
     """Store the wide hospital-by-month mart that dashboards read."""
-    with Warehouse.temporary(spark).update() as update:
-        return update.replace_monthly(schema.MART_TABLE, _mart(Tables(spark, folder)))
+    return Warehouse.temporary(spark).replace(schema.MART_TABLE, _mart(Tables(spark, folder)), monthly=True)
 
 
 def fact_csv_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,18 +54,16 @@ def mart_csv_export(spark: SparkSession, folder: str) -> DataFrame:
 def fact_merge_resubmissions(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the feed into the export's stored fact table, batch by batch, and show what that changed."""
     tables, warehouse = Tables(spark, folder), Warehouse.temporary(spark)
-    with warehouse.update() as update:
-        start = update.replace_monthly(schema.FACT_TABLE, _fact(tables))
-    incremental.merge_feed_into_fact(warehouse, tables.feed, tables.aliases, tables.labels)
+    start = warehouse.replace(schema.FACT_TABLE, _fact(tables), monthly=True)
+    incremental.merge_feed_into_fact(warehouse, tables.feed_to_clean, tables.aliases, tables.labels)
     return incremental.with_change_type(start, warehouse.read(schema.FACT_TABLE), schema.NATURAL_KEY)
 
 
 def published_mart_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Bring the published mart up to date from the feed, and show what that changed."""
     tables, warehouse = Tables(spark, folder), Warehouse.temporary(spark)
-    with warehouse.update() as update:
-        start = update.replace_monthly(incremental.FOLDED_MART, incremental.fold_mart(tables.published_mart))
-    incremental.correct_folded_mart(warehouse, tables.feed, tables.aliases)
+    start = warehouse.replace(incremental.FOLDED_MART, incremental.fold_mart(tables.published_mart), monthly=True)
+    incremental.correct_folded_mart(warehouse, tables.feed_to_clean, tables.aliases)
     return incremental.with_change_type(start, warehouse.read(incremental.FOLDED_MART), schema.HOSPITAL_MONTH)
 
 
@@ -71,21 +72,21 @@ def mart_month_backfill(spark: SparkSession, folder: str) -> DataFrame:
     tables, warehouse = Tables(spark, folder), Warehouse.temporary(spark, partition_above=0)
     with warehouse.update() as update:
         update.replace_months(schema.MART_TABLE, _mart(tables), ())
-    raw = tables.export_to_clean.union(tables.feed.selectExpr(*schema.RAW_COLUMNS))
+    raw = tables.export_to_clean.union(tables.feed_to_clean.select(*schema.RAW_COLUMNS))
     rebuilt = incremental.rebuild_open_months(warehouse, raw, tables.aliases)
-    return warehouse.read(schema.MART_TABLE).selectExpr("*", f"{one_of('reporting_period', rebuilt)} AS rebuilt")
+    return warehouse.read(schema.MART_TABLE).withColumn("rebuilt", F.col("reporting_period").isin(rebuilt))
 
 
-def _submissions(tables: Tables) -> DataFrame:
-    return staging.submissions(tables.export_to_clean, tables.aliases)
+def _best(tables: Tables) -> DataFrame:
+    return star.best_submissions(staging.submissions(tables.export_to_clean, tables.aliases))
 
 
 def _fact(tables: Tables) -> DataFrame:
-    return star.fact(star.best_submissions(_submissions(tables)), tables.labels)
+    return star.fact(_best(tables), tables.labels)
 
 
 def _mart(tables: Tables) -> DataFrame:
-    return star.mart(star.best_submissions(_submissions(tables)))
+    return star.mart(_best(tables))
 
 
 def _export_and_load(name: str, rows: DataFrame) -> DataFrame:

@@ -2,17 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardclock import schema
 from wardclock.functions import measures
-from wardclock.functions.sql import assigned, double, named
-from wardclock.operators.lookup import lookup
-from wardclock.operators.ranking import Descending, with_positions
-from wardclock.plans import star
+from wardclock.functions.columns import named, sums
+from wardclock.operators.ranking import with_positions
+from wardclock.plans import monitoring, staging, star
 from wardclock.reports.selection import select, totals
 from wardclock.rules import DEFAULT_RULES, Rules
+from wardclock.sources.scratch import materialize
 
 
 def measures_by(mart: DataFrame, by: Sequence[str] = (), rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -23,24 +23,24 @@ def measures_by(mart: DataFrame, by: Sequence[str] = (), rules: Rules = DEFAULT_
 def measure_cube(mart: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The BI measures for every subset of region, peer group and year; the `by_` flags say which."""
     axes = {"by_region": "oh_region", "by_peer": "peer_group", "by_year": "report_year"}
-    flags = {flag: f"grouping({axis}) = 0" for flag, axis in axes.items()}
-    cells = totals(mart.withColumns(assigned(report_year="year(period_date)")), *axes.values(), rules=rules)
+    flags = {flag: F.grouping(axis) == 0 for flag, axis in axes.items()}
     return (
-        cells.cube(*axes.values())
-        .agg(*named(**flags, **measures.ADDED_UP))
+        totals(mart.withColumn("report_year", F.year("period_date")), *axes.values(), rules=rules)
+        .cube(*axes.values())
+        .agg(*named(**flags), *sums(*measures.totals(rules)))
         .select(*axes, *axes.values(), "hospital_rows", *named(**_measures(rules)))
     )
 
 
 def wait_by_hospital(mart: DataFrame) -> DataFrame:
     """The bar chart: each hospital's volume-weighted wait over all months, with its place, longest first."""
-    bars = measures_by(mart, ["hospital_name"]).select("hospital_name", "avg_wait_hrs")
-    return with_positions(bars, [Descending("round(avg_wait_hrs, 9)"), "hospital_name"], position=[])
+    longest_first = [F.desc_nulls_last(F.round("avg_wait_hrs", 9)), F.asc("hospital_name")]
+    return with_positions(_waits(mart, "hospital_name"), longest_first, position=[])
 
 
 def wait_trend_by_region(mart: DataFrame) -> DataFrame:
     """The line chart: the volume-weighted wait over time, one line per region."""
-    return measures_by(mart, ["period_date", "oh_region"]).select("period_date", "oh_region", "avg_wait_hrs")
+    return _waits(mart, "period_date", "oh_region")
 
 
 def admitted_stay_matrix(mart: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -50,7 +50,7 @@ def admitted_stay_matrix(mart: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
         "hospital_name",
         "period_date",
         *named(
-            avg_los_admitted_hrs=measures.MEAN_ADMITTED_STAY,
+            avg_los_admitted_hrs=measures.mean_admitted_stay(),
             vs_target_hrs=defined["admitted_vs_target_hrs"],
             vs_target_blank_zero_hrs=defined["admitted_vs_target_blank_zero_hrs"],
         ),
@@ -63,10 +63,10 @@ def definition_gaps(mart: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         "oh_region",
         "period_date",
         *named(
-            wait_complete_cases=measures.WEIGHTED_WAIT_COMPLETE_CASES,
-            wait_all_volume=measures.WEIGHTED_WAIT_ALL_VOLUME,
-            share_null_as_under=measures.OVER_TARGET_SHARE_NULL_AS_UNDER,
-            share_known=measures.OVER_TARGET_SHARE_KNOWN,
+            wait_complete_cases=measures.weighted_wait_complete_cases(),
+            wait_all_volume=measures.weighted_wait_all_volume(),
+            share_null_as_under=measures.over_target_share_null_as_under(),
+            share_known=measures.over_target_share_known(),
         ),
     )
 
@@ -75,48 +75,53 @@ def over_target_rollup(best: DataFrame, labels: DataFrame) -> DataFrame:
     """How often each known indicator misses its target, by year and region, with subtotals."""
     levels = ("indicator_code", "report_year", "oh_region")
     counters = {
-        "fact_rows": "count(*)",
-        "judged_rows": "count(avg_hours, target_hours)",
-        "over_target_rows": f"sum({star.OVER_TARGET_FLAG})",
+        "fact_rows": F.count("*"),
+        "judged_rows": F.count_if(F.isnotnull("avg_hours") & F.isnotnull("target_hours")),
+        "over_target_rows": F.sum(star.over_target_flag()),
     }
     subtotals = (
-        best.withColumns(assigned(report_year="year(period_date)"))
+        best.withColumn("report_year", F.year("period_date"))
         .groupBy(*levels)
         .agg(*named(**counters))
         .groupingSets([levels[:1], levels[:2], levels], *levels)
-        .agg(*named(**{name: f"sum({name})" for name in counters}))
+        .agg(*sums(*counters))
     )
-    return lookup(subtotals, labels, "indicator_code", "inner").selectExpr(
-        *schema.LABELS, *levels[1:], *counters, "try_divide(over_target_rows, judged_rows) AS share_over_target"
+    share = F.try_divide("over_target_rows", "judged_rows")
+    return staging.with_label(subtotals, labels, "inner").select(
+        *schema.LABELS, *levels[1:], *counters, share.alias("share_over_target")
     )
 
 
-def drill_through(rows: DataFrame, labels: DataFrame, per_month: int = 12, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """All fact rows behind each month's longest physician waits, from cleaned submissions.
+def drill_through(
+    raw: DataFrame, aliases: DataFrame, labels: DataFrame, per_month: int = 12, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """All fact rows behind each month's longest physician waits.
 
-    The chosen hospital-months number at most `per_month` for each month of the accepted years, so they
-    are broadcast, and only their submissions are shuffled for the other indicators.
+    The chosen hospital-months number at most `per_month` for each month of the accepted years. So they
+    are broadcast, and for the other indicators only their submissions are cleaned and shuffled.
     """
-    waits = star.best_submissions(rows.where(f"indicator_code = '{schema.PHYSICIAN_WAIT}'"))
-    longest = (
-        waits.where("avg_hours IS NOT NULL")
-        .selectExpr(
-            *schema.HOSPITAL_MONTH,
-            "row_number() OVER (PARTITION BY reporting_period ORDER BY avg_hours DESC, hospital_key) AS wait_rank",
-        )
-        .where(f"wait_rank <= {per_month:d}")
+    longest_first = Window.partitionBy("reporting_period").orderBy(F.desc("avg_hours"), "hospital_key")
+    longest = materialize(
+        star.best_submissions(monitoring.physician_waits(raw, aliases, rules))
+        .where("avg_hours IS NOT NULL")
+        .select(*schema.HOSPITAL_MONTH, F.row_number().over(longest_first).alias("wait_rank"))
+        .where(F.col("wait_rank") <= per_month)
     )
-    behind = rows.join(F.broadcast(longest), list(schema.HOSPITAL_MONTH))
+    hospitals = staging.with_hospital_key(raw, aliases).join(F.broadcast(longest), "hospital_key", "left_semi")
+    behind = staging.dated(staging.parse_fields(hospitals, rules)).join(F.broadcast(longest), list(schema.HOSPITAL_MONTH))
     best = star.best_submissions(behind, per=["wait_rank"])
     return star.fact(best, labels, rules).selectExpr("wait_rank", *schema.FACT)
 
 
-def _measures(rules: Rules) -> dict[str, str]:
-    target = double(rules.admitted_target_hrs)
+def _waits(mart: DataFrame, *by: str) -> DataFrame:
+    return totals(mart, *by).select(*by, measures.weighted_wait_all_volume().alias("avg_wait_hrs"))
+
+
+def _measures(rules: Rules) -> dict[str, Column]:
     return {
-        "avg_wait_hrs": measures.WEIGHTED_WAIT_ALL_VOLUME,
-        "share_over_4h": measures.OVER_TARGET_SHARE_KNOWN,
-        "pct_within_target": measures.MEAN_PCT_WITHIN_TARGET,
-        "admitted_vs_target_hrs": f"{measures.MEAN_ADMITTED_STAY} - {target}",
-        "admitted_vs_target_blank_zero_hrs": f"{measures.MEAN_ADMITTED_STAY_BLANK_ZERO} - {target}",
+        "avg_wait_hrs": measures.weighted_wait_all_volume(),
+        "share_over_4h": measures.over_target_share_known(),
+        "pct_within_target": measures.mean_pct_within_target(),
+        "admitted_vs_target_hrs": measures.mean_admitted_stay() - rules.admitted_target_hrs,
+        "admitted_vs_target_blank_zero_hrs": measures.mean_admitted_stay_blank_zero() - rules.admitted_target_hrs,
     }

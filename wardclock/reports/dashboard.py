@@ -2,12 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from wardclock.functions import measures
+from wardclock.functions.columns import named
+from wardclock.functions.numbers import or_zero
 from wardclock.functions.periods import month_label
-from wardclock.functions.sql import assigned, named
-from wardclock.operators.ranking import Descending, with_positions
+from wardclock.operators.ranking import ascending, with_positions
 from wardclock.reports.selection import ALL_REGIONS, TIE_BREAK, select, totals_per_choice
 from wardclock.rules import DEFAULT_RULES, Rules
 
@@ -19,9 +21,9 @@ def kpis(mart: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         "period_date",
         "hospital_rows",
         *named(
-            avg_wait_hrs=measures.WEIGHTED_WAIT_COMPLETE_CASES,
-            pct_within_target=measures.MEAN_PCT_WITHIN_TARGET,
-            share_over_4h=measures.OVER_TARGET_SHARE_NULL_AS_UNDER,
+            avg_wait_hrs=measures.weighted_wait_complete_cases(),
+            pct_within_target=measures.mean_pct_within_target(),
+            share_over_4h=measures.over_target_share_null_as_under(),
         ),
     )
 
@@ -35,32 +37,29 @@ def kpi_text(mart: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
             month_label=month_label("period_date"),
             wait_text=measures.card_text("avg_wait_hrs", 1, " hrs"),
             within_text=measures.card_text("pct_within_target", 0, "%"),
-            over_text=measures.card_text("100 * share_over_4h", 0, "%"),
+            over_text=measures.card_text(100 * F.col("share_over_4h"), 0, "%"),
         ),
     )
 
 
 def wait_trend(mart: DataFrame) -> DataFrame:
     """The trend line of the wait to a physician, for each region choice."""
-    return totals_per_choice(mart).select(
-        "region",
-        "period_date",
-        *named(total_volume="coalesce(patients, 0D)", avg_wait_hrs=measures.WEIGHTED_WAIT_TREND_LINE),
-    )
+    line = named(total_volume=or_zero("patients"), avg_wait_hrs=measures.weighted_wait_trend_line())
+    return totals_per_choice(mart).select("region", "period_date", *line)
 
 
 def hospital_ranking(mart: DataFrame) -> DataFrame:
     """The hospital bars of every date, shortest wait first, with their place overall and in their region."""
-    bars = mart.where("avg_wait_physician_hrs IS NOT NULL").selectExpr(
+    bars = mart.where("avg_wait_physician_hrs IS NOT NULL").select(
         "period_date", "hospital_key", "hospital_name", "oh_region", "peer_group", "avg_wait_physician_hrs"
     )
     ranked = with_positions(
         bars,
-        ["avg_wait_physician_hrs", *TIE_BREAK],
+        ascending("avg_wait_physician_hrs", *TIE_BREAK),
         position_overall=["period_date"],
         position_in_region=["period_date", "oh_region"],
     )
-    return ranked.withColumns(assigned(position_in_region="if(oh_region != '', position_in_region, NULL)"))
+    return ranked.withColumn("position_in_region", F.when(F.col("oh_region") != "", F.col("position_in_region")))
 
 
 def detail_table(mart: DataFrame, region: str = ALL_REGIONS, period_date: date | None = None) -> DataFrame:
@@ -72,25 +71,27 @@ def detail_table(mart: DataFrame, region: str = ALL_REGIONS, period_date: date |
         "volume": "volume_physician_assess",
     }
     rows = select(mart, region, period_date).select(*TIE_BREAK, *named(**shown))
-    return with_positions(rows, [Descending("wait_hrs"), *TIE_BREAK], position=[]).selectExpr(
-        "position", "hospital_name AS hospital", "oh_region AS region", *shown
-    )
+    ranked = with_positions(rows, [F.desc_nulls_last("wait_hrs"), *ascending(*TIE_BREAK)], position=[])
+    return ranked.selectExpr("position", "hospital_name AS hospital", "oh_region AS region", *shown)
 
 
 def slicers(mart: DataFrame) -> DataFrame:
     """The entries of the region and month selectors, in order, with their defaults."""
-    everywhere = mart.sparkSession.range(1).selectExpr("'region' AS slicer", "'' AS region", "date(NULL) AS period_date")
+    # 'All regions' stands as the empty region, which sorts first.
+    everywhere = mart.sparkSession.range(1).selectExpr("'region'", "''", "NULL")
     choices = (
-        mart.selectExpr("stack(2, 'region', oh_region, NULL, 'month', NULL, period_date) AS (slicer, region, period_date)")
+        mart.selectExpr("stack(2, 'region', oh_region, NULL, 'month', NULL, period_date)")
+        .toDF("slicer", "region", "period_date")
         .where("region != '' OR period_date IS NOT NULL")
         .union(everywhere)
         .distinct()
     )
-    in_order = "OVER (PARTITION BY slicer ORDER BY region, period_date)"
-    return choices.selectExpr(
+    in_order = Window.partitionBy("slicer").orderBy("region", "period_date")
+    is_latest = F.lead("period_date").over(in_order).isNull()
+    return choices.select(
         "slicer",
-        f"row_number() {in_order} AS position",
-        f"coalesce({month_label('period_date')}, nullif(region, ''), '{ALL_REGIONS}') AS label",
+        F.row_number().over(in_order).alias("position"),
+        F.coalesce(month_label("period_date"), F.nullif("region", F.lit("")), F.lit(ALL_REGIONS)).alias("label"),
         "period_date",
-        f"if(slicer = 'region', region = '', lead(period_date) {in_order} IS NULL) AS is_default",
+        F.coalesce(F.col("region") == "", is_latest).alias("is_default"),
     )

@@ -4,48 +4,56 @@ The exact ones reduce each group to one row per distinct wait, and total those i
 The estimates use Spark's mergeable sketches.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from wardclock.functions import periods
-from wardclock.functions.sql import named
+from wardclock.functions.columns import named, sums
 from wardclock.functions.text import or_empty
 from wardclock.operators.lookup import lookup
-from wardclock.operators.ranking import with_running_total
+from wardclock.operators.ranking import with_running_totals
 from wardclock.plans import staging
 from wardclock.plans.monthly import monthly_waits
-from wardclock.reports.trends import WEIGHABLE
+from wardclock.reports.trends import weighable_in_regions
 from wardclock.schema import HOURS_MEASURES
+from wardclock.sources.scratch import materialize
+
+_PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
 def peer_benchmark(mart: DataFrame) -> DataFrame:
     """Each hospital's monthly wait against its peer group: the peers' median and its rank among them."""
     peer_month = ["peer_group", "month_start"]
     waits = monthly_waits(mart.where("peer_group != ''"), per=["peer_group"])
-    ladder = with_running_total(waits.groupBy(*peer_month, "wait_hrs").count(), peer_month, ["wait_hrs"], "count")
-    lower, upper = (_first_wait(f"2 * running_total {beyond} group_total") for beyond in (">=", ">"))
-    medians = ladder.groupBy(*peer_month).agg(*named(peer_median_hrs=f"({lower} + {upper}) / 2"))
-    rungs = ladder.selectExpr(*peer_month, "wait_hrs", "group_total AS peers", "running_total - count AS shorter")
-    return lookup(lookup(waits, rungs, [*peer_month, "wait_hrs"]), medians, peer_month).selectExpr(
-        *waits.columns, "peers", "peer_median_hrs", "shorter + 1 AS peer_rank", "shorter / peers AS share_shorter"
+    ladder = materialize(_ladder(waits, peer_month, F.count("*")))
+
+    reached, peers, shorter = F.col("reached"), F.col("reached_total"), F.col("reached") - F.col("weight")
+    median = (_first_wait(2 * reached >= peers) + _first_wait(2 * reached > peers)) / 2
+    medians = ladder.groupBy(*peer_month).agg(median.alias("peer_median_hrs"))
+    rungs = lookup(ladder, medians, peer_month)
+    return lookup(waits, rungs, [*peer_month, "wait_hrs"]).select(
+        *waits.columns,
+        peers.alias("peers"),
+        "peer_median_hrs",
+        *named(peer_rank=shorter + 1, share_shorter=shorter / peers),
     )
 
 
 def volume_weighted_quantiles(mart: DataFrame) -> DataFrame:
     """The exact waits that half and nine tenths of a region's patients stayed at or under, per month."""
     region_month = ["oh_region", "month_start"]
-    histogram = (
-        mart.where(f"{WEIGHABLE} AND oh_region IS NOT NULL")
-        .groupBy("oh_region", *named(month_start=periods.month_start("period_date"), wait_hrs="avg_wait_physician_hrs"))
-        .agg(*named(patients="sum(volume_physician_assess)"))
+    waits = weighable_in_regions(mart).withColumns(
+        {"month_start": periods.month_start("period_date"), "wait_hrs": F.col("avg_wait_physician_hrs")}
     )
+    reached, patients = F.col("reached"), F.col("reached_total")
     return (
-        with_running_total(histogram, region_month, ["wait_hrs"], "patients")
+        _ladder(waits, region_month, F.sum("volume_physician_assess"))
         .groupBy(*region_month)
         .agg(
             *named(
-                total_volume="max(group_total)",
-                p50_wait_hrs=_first_wait("2 * running_total >= group_total"),
-                p90_wait_hrs=_first_wait("10 * running_total >= 9 * group_total"),
+                total_volume=F.max(patients),
+                p50_wait_hrs=_first_wait(2 * reached >= patients),
+                p90_wait_hrs=_first_wait(10 * reached >= 9 * patients),
             )
         )
     )
@@ -53,19 +61,12 @@ def volume_weighted_quantiles(mart: DataFrame) -> DataFrame:
 
 def approx_hours_percentiles(mart: DataFrame, accuracy: int = 1000) -> DataFrame:
     """The median and the tail of each hours measure per year, off by about 1 / `accuracy` in rank."""
-    sketches = {
-        measure: f"""struct(
-            count({measure}) AS value_count, percentile_approx({measure}, array(0.5, 0.9, 0.99), {accuracy:d}) AS at
-        )"""
-        for measure in HOURS_MEASURES
-    }
+    estimates = F.percentile_approx("hours", list(_PERCENTILES.values()), accuracy)
     return (
-        mart.groupBy(*named(report_year="year(period_date)"))
-        .agg(*named(**sketches))
-        .unpivot("report_year", list(HOURS_MEASURES), "measure", "sketch")
-        .selectExpr("measure", "report_year", "sketch.*")
-        .where("value_count > 0")
-        .selectExpr("* EXCEPT (at)", "at[0] AS p50", "at[1] AS p90", "at[2] AS p99")
+        mart.unpivot("period_date", list(HOURS_MEASURES), "measure", "hours")
+        .where("hours IS NOT NULL")
+        .groupBy("measure", F.year("period_date").alias("report_year"))
+        .agg(*named(value_count=F.count("*"), **{name: estimates[at] for at, name in enumerate(_PERCENTILES)}))
     )
 
 
@@ -75,23 +76,27 @@ def approx_distinct_hospitals(raw: DataFrame, aliases: DataFrame, precision: int
     Rows enter one HyperLogLog sketch per month, with 2 ** `precision` registers (14 errs by under 1 %).
     Years and the total are unions of those sketches.
     """
-    spelled = raw.selectExpr("*", f"xxhash64({or_empty('hospital_name')}) AS spelling")
-    months = (
+    spelled = raw.withColumn("spelling", F.xxhash64(or_empty("hospital_name")))
+    counted = {"hospitals": F.xxhash64("hospital_key"), "spellings": F.col("spelling")}
+    sketches = {name: F.hll_sketch_agg(value, precision) for name, value in counted.items()}
+    estimates = {name: F.hll_sketch_estimate(F.hll_union_agg(name)) for name in counted}
+    spans = "stack(3, 'month', reporting_period, 'year', left(reporting_period, 4), 'all', 'all') AS (level, span)"
+    return (
         staging.dated(staging.submissions(spelled, aliases))
         .groupBy("reporting_period")
-        .agg(
-            *named(
-                staged_rows="count(*)",
-                hospitals=f"hll_sketch_agg(xxhash64(hospital_key), {precision:d})",
-                spellings=f"hll_sketch_agg(spelling, {precision:d})",
-            )
-        )
+        .agg(*named(staged_rows=F.count("*"), **sketches))
+        .selectExpr("*", spans)
+        .groupBy("level", "span")
+        .agg(*sums("staged_rows"), *named(**estimates))
     )
-    spans = "stack(3, 'month', reporting_period, 'year', left(reporting_period, 4), 'all', 'all') AS (level, span)"
-    estimates = {name: f"hll_sketch_estimate(hll_union_agg({name}))" for name in ("hospitals", "spellings")}
-    return months.selectExpr("*", spans).groupBy("level", "span").agg(*named(staged_rows="sum(staged_rows)", **estimates))
 
 
-def _first_wait(reached: str) -> str:
-    """Aggregate: the shortest wait at which a running total has got far enough."""
-    return f"min(wait_hrs) FILTER (WHERE {reached})"
+def _ladder(waits: DataFrame, groups: list[str], weight: Column) -> DataFrame:
+    """One row per group and distinct wait, with its `weight`, the weight `reached` with it, and `reached_total`."""
+    histogram = waits.groupBy(*groups, "wait_hrs").agg(weight.alias("weight"))
+    return with_running_totals(histogram, [F.asc("wait_hrs")], F.col("weight"), reached=groups)
+
+
+def _first_wait(far_enough: Column) -> Column:
+    """Aggregate over a ladder: the shortest wait at which the running total has got far enough."""
+    return F.min(F.when(far_enough, F.col("wait_hrs")))

@@ -1,11 +1,12 @@
 """The data of the static one-page preview, which shows the latest period."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from wardclock.functions import measures
+from wardclock.functions.columns import named
 from wardclock.functions.periods import month_label
-from wardclock.functions.sql import named
-from wardclock.operators.ranking import Descending, sort_clause, sort_columns
+from wardclock.operators.ranking import ascending
 from wardclock.reports.selection import TIE_BREAK, select, totals
 from wardclock.rules import DEFAULT_RULES, Rules
 
@@ -16,9 +17,9 @@ def cards(mart: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         "period_date",
         *named(
             period_label=month_label("period_date"),
-            avg_wait_hrs=measures.WEIGHTED_WAIT_TREND_LINE,
-            share_within_target=f"{measures.MEAN_PCT_WITHIN_TARGET} / 100",
-            share_over_4h=measures.OVER_TARGET_SHARE_NULL_AS_UNDER,
+            avg_wait_hrs=measures.weighted_wait_trend_line(),
+            share_within_target=measures.mean_pct_within_target() / 100,
+            share_over_4h=measures.over_target_share_null_as_under(),
             hospitals="hospital_rows",
         ),
     )
@@ -26,20 +27,16 @@ def cards(mart: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def wait_trend(mart: DataFrame) -> DataFrame:
     """The trend line of the wait to a physician over all hospitals and periods."""
-    return totals(mart, "period_date").select("period_date", *named(avg_wait_hrs=measures.WEIGHTED_WAIT_TREND_LINE))
+    return totals(mart, "period_date").select("period_date", measures.weighted_wait_trend_line().alias("avg_wait_hrs"))
 
 
 def longest_waits(mart: DataFrame, bars: int = 12) -> DataFrame:
     """The longest waits, numbered from the bottom of the chart: the highest `position` is the longest."""
-    longest_first = [Descending("avg_wait_physician_hrs"), *TIE_BREAK]
-    kept = select(mart).where("avg_wait_physician_hrs IS NOT NULL").orderBy(*sort_columns(longest_first)).limit(bars)
-    from_here_on = f"ORDER BY {sort_clause(longest_first)} ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING"
-    return kept.selectExpr(
-        f"int(count(*) OVER (PARTITION BY period_date {from_here_on})) AS position",
-        "hospital_name",
-        "period_date",
-        "avg_wait_physician_hrs",
-    )
+    longest_first = [F.desc("avg_wait_physician_hrs"), *ascending(*TIE_BREAK)]
+    kept = select(mart).where("avg_wait_physician_hrs IS NOT NULL").orderBy(*longest_first).limit(bars)
+    chart = Window.partitionBy("period_date").orderBy(*longest_first)
+    position = F.count("*").over(chart.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    return kept.select(position.cast("int").alias("position"), "hospital_name", "period_date", "avg_wait_physician_hrs")
 
 
 def region_breakdown(mart: DataFrame) -> DataFrame:
@@ -48,9 +45,7 @@ def region_breakdown(mart: DataFrame) -> DataFrame:
         select(mart)
         .where("oh_region != ''")
         .groupBy("period_date", "oh_region")
-        .agg(*named(mean_wait_hrs="avg(avg_wait_physician_hrs)", mean_pct_within="avg(pct_within_target_low)"))
-    )
-    shortest_first = sort_clause(["round(mean_wait_hrs, 9)", "oh_region"])
-    return regions.selectExpr(
-        "* EXCEPT (period_date)", f"row_number() OVER (PARTITION BY period_date ORDER BY {shortest_first}) AS position"
+        .agg(*named(mean_wait_hrs=F.avg("avg_wait_physician_hrs"), mean_pct_within=F.avg("pct_within_target_low")))
     )
+    chart = Window.partitionBy("period_date").orderBy(F.asc_nulls_last(F.round("mean_wait_hrs", 9)), "oh_region")
+    return regions.withColumn("position", F.row_number().over(chart)).drop("period_date")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardclock.functions import measures
-from wardclock.functions.sql import named
+from wardclock.functions.columns import ColumnOrName, named, sums
 from wardclock.rules import DEFAULT_RULES, Rules
 
 ALL_REGIONS = "All regions"
@@ -17,22 +17,23 @@ TIE_BREAK = ("hospital_name", "hospital_key", "oh_region", "peer_group")
 
 def select(mart: DataFrame, region: str = ALL_REGIONS, period_date: date | None = None) -> DataFrame:
     """The mart rows of a region choice on one exact date, by default the latest in the whole mart."""
-    day = mart.selectExpr("max(period_date)").scalar() if period_date is None else F.lit(period_date)
+    day = mart.select(F.max("period_date")).scalar() if period_date is None else F.lit(period_date)
     rows = mart.where(F.col("period_date") == day)
     return rows if region == ALL_REGIONS else rows.where(F.col("oh_region") == region)
 
 
-def totals(mart: DataFrame, *by: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def totals(mart: DataFrame, *by: ColumnOrName, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The totals that all KPIs are ratios of, in any filter context."""
     return mart.groupBy(*by).agg(*named(**measures.totals(rules)))
 
 
 def totals_per_choice(mart: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The totals for each `region` choice and date. Rows without a region count only for all regions."""
-    choices = f"if(oh_region NOT IN ('', '{ALL_REGIONS}'), array('{ALL_REGIONS}', oh_region), array('{ALL_REGIONS}'))"
+    region, everywhere = F.col("oh_region"), F.lit(ALL_REGIONS)
+    choices = F.when(~region.isin("", ALL_REGIONS), F.array(everywhere, region)).otherwise(F.array(everywhere))
     return (
-        totals(mart, "oh_region", "period_date", rules=rules)
-        .selectExpr("*", f"explode({choices}) AS region")
+        totals(mart, region, "period_date", rules=rules)
+        .withColumn("region", F.explode(choices))
         .groupBy("region", "period_date")
-        .agg(*named(**measures.ADDED_UP))
+        .agg(*sums(*measures.totals(rules)))
     )

@@ -1,105 +1,112 @@
 """How waits move over time, for single hospitals, for regions, and as later submissions restate them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from wardclock.functions import measures, periods
-from wardclock.functions.sql import assigned, double, named
-from wardclock.plans import staging, star
-from wardclock.plans.monthly import BY_HOSPITAL_IN_TIME, latest_month, monthly_stays, monthly_waits
+from wardclock.functions.columns import ColumnOrName, named, sums
+from wardclock.functions.numbers import or_zero
+from wardclock.plans import monitoring, star
+from wardclock.plans.monthly import hospital_in_time, latest_month, monthly_stays, monthly_waits
+from wardclock.reports.selection import totals
 from wardclock.rules import DEFAULT_RULES, Rules
-from wardclock.schema import PHYSICIAN_WAIT, RAW_COLUMNS
+from wardclock.schema import HOSPITAL_MONTH, RAW_COLUMNS
 
-WEIGHABLE = "avg_wait_physician_hrs IS NOT NULL AND volume_physician_assess > 0"
-_PATIENT_HOURS = "avg_wait_physician_hrs * volume_physician_assess"
+_WEIGHABLE = "avg_wait_physician_hrs IS NOT NULL AND volume_physician_assess > 0"
 
 # Scales a median absolute deviation to the standard deviation of normal data.
 _MAD_TO_SIGMA = 0.6745
 
 
+def weighable_in_regions(mart: DataFrame) -> DataFrame:
+    """The mart rows that have a region, a wait, and a positive volume to weight it with."""
+    return mart.where(_WEIGHABLE).where("oh_region IS NOT NULL")
+
+
 def over_target_streaks(mart: DataFrame, min_months: int = 3, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The runs of consecutive calendar months in which a hospital missed the low-urgency target."""
-    run = f"{periods.month_number('month_start')} - row_number() OVER ({BY_HOSPITAL_IN_TIME})"
+    over = monthly_stays(mart.where(F.col("avg_los_low_urgency_hrs") > rules.low_urgency_target_hrs))
+    # The month's number and its place in the series rise together until a month is skipped.
+    run = periods.month_number("month_start") - F.row_number().over(hospital_in_time())
     return (
-        monthly_stays(mart.where(f"avg_los_low_urgency_hrs > {double(rules.low_urgency_target_hrs)}"))
-        .withColumns(assigned(run=run))
+        over.withColumn("run", run)
         .groupBy("hospital_key", "run")
         .agg(
             *named(
-                first_month="min(month_start)",
-                last_month="max(month_start)",
-                months="int(count(*))",
-                peak_hrs="max(stay_hrs)",
+                first_month=F.min("month_start"),
+                last_month=F.max("month_start"),
+                months=F.count("*").cast("int"),
+                peak_hrs=F.max("stay_hrs"),
             )
         )
-        .where(f"months >= {min_months:d}")
-        .withColumn("latest", latest_month(mart))
-        .selectExpr("* EXCEPT (run, latest)", "last_month = latest AS ongoing")
+        .where(F.col("months") >= min_months)
+        .withColumn("ongoing", F.col("last_month") == latest_month(mart))
+        .drop("run")
     )
 
 
 def year_over_year(mart: DataFrame) -> DataFrame:
     """Each monthly wait against exactly the month before and the same month a year earlier."""
 
-    def months_back(months: int) -> str:
-        return f"max(wait_hrs) OVER ({BY_HOSPITAL_IN_TIME} RANGE BETWEEN {months} PRECEDING AND {months} PRECEDING)"
+    def months_back(months: int) -> Column:
+        return F.max("wait_hrs").over(hospital_in_time().rangeBetween(-months, -months))
 
     return (
         monthly_waits(mart)
-        .withColumns(assigned(prev_month_hrs=months_back(1), prev_year_hrs=months_back(12)))
-        .selectExpr(
-            "*", "try_divide(wait_hrs, prev_month_hrs) AS month_ratio", "try_divide(wait_hrs, prev_year_hrs) AS year_ratio"
-        )
+        .withColumns({"prev_month_hrs": months_back(1), "prev_year_hrs": months_back(12)})
+        .withColumn("month_ratio", F.try_divide("wait_hrs", "prev_month_hrs"))
+        .withColumn("year_ratio", F.try_divide("wait_hrs", "prev_year_hrs"))
     )
 
 
 def rolling_wait(mart: DataFrame, months: int = 12) -> DataFrame:
     """Each hospital's volume-weighted wait over the trailing calendar months; gaps don't extend the window."""
-    trailing = f"OVER ({BY_HOSPITAL_IN_TIME} RANGE {months - 1:d} PRECEDING)"
-    monthly = mart.groupBy("hospital_key", *named(month_start=periods.month_start("period_date"))).agg(
-        *named(
-            patients=f"sum(volume_physician_assess) FILTER (WHERE {WEIGHABLE})",
-            patient_hours=f"sum({_PATIENT_HOURS}) FILTER (WHERE {WEIGHABLE})",
+    weight = F.when(F.expr(_WEIGHABLE), F.col("volume_physician_assess"))
+    trailing = hospital_in_time().rangeBetween(1 - months, Window.currentRow)
+    return (
+        mart.groupBy("hospital_key", periods.month_start("period_date").alias("month_start"))
+        .agg(*named(patients=F.sum(weight), patient_hours=measures.weighted_sum("avg_wait_physician_hrs", weight)))
+        .withColumns(
+            {
+                "months_used": F.count("patients").over(trailing).cast("int"),
+                "total_volume": or_zero(F.sum("patients").over(trailing)),
+                "patient_hours": F.sum("patient_hours").over(trailing),
+            }
         )
+        .withColumn("rolling_wait_hrs", F.try_divide("patient_hours", "total_volume"))
+        .drop("patients", "patient_hours")
     )
-    return monthly.selectExpr(
-        "hospital_key",
-        "month_start",
-        f"int(count(patients) {trailing}) AS months_used",
-        f"coalesce(sum(patients) {trailing}, 0D) AS total_volume",
-        f"sum(patient_hours) {trailing} AS patient_hours",
-    ).selectExpr("* EXCEPT (patient_hours)", "try_divide(patient_hours, total_volume) AS rolling_wait_hrs")
 
 
 def wait_outliers(mart: DataFrame, threshold: float = 3.5, min_months: int = 12) -> DataFrame:
     """Monthly waits far from the hospital's own median, scored by its median absolute deviation."""
-    hospital = "OVER (PARTITION BY hospital_key)"
+    hospital, deviation = Window.partitionBy("hospital_key"), F.col("wait_hrs") - F.col("median_hrs")
     return (
         monthly_waits(mart)
-        .withColumns(assigned(months=f"count(*) {hospital}", median_hrs=f"median(wait_hrs) {hospital}"))
-        .where(f"months >= {min_months:d}")
-        .withColumns(assigned(mad_hrs=f"median(abs(wait_hrs - median_hrs)) {hospital}"))
-        .withColumns(assigned(score=f"try_divide({double(_MAD_TO_SIGMA)} * (wait_hrs - median_hrs), mad_hrs)"))
-        .where(f"abs(score) > {double(threshold)}")
+        .withColumns({"months": F.count("*").over(hospital), "median_hrs": F.median("wait_hrs").over(hospital)})
+        .where(F.col("months") >= min_months)
+        .withColumn("mad_hrs", F.median(F.abs(deviation)).over(hospital))
+        .withColumn("score", F.try_divide(_MAD_TO_SIGMA * deviation, "mad_hrs"))
+        .where(F.abs("score") > threshold)
         .drop("months")
     )
 
 
 def seasonal_index(mart: DataFrame) -> DataFrame:
     """Wait and volume in each month of the year, relative to the region's usual level."""
-    region = "OVER (PARTITION BY oh_region)"
-    months = (
-        mart.where(f"{WEIGHABLE} AND oh_region IS NOT NULL")
-        .groupBy("oh_region", *named(month_of_year="month(period_date)"))
-        .agg(*named(**measures.totals()))
-    )
-    return months.select(
+    region = Window.partitionBy("oh_region")
+
+    def index_of(amount: str, per: str) -> Column:
+        return F.try_divide(F.try_divide(amount, per), F.sum(amount).over(region) / F.sum(per).over(region))
+
+    return totals(weighable_in_regions(mart), "oh_region", F.month("period_date").alias("month_of_year")).select(
         "oh_region",
         "month_of_year",
         "hospital_rows",
         *named(
-            avg_wait_hrs="patient_hours / patients",
-            wait_index=f"try_divide(patient_hours / patients, sum(patient_hours) {region} / sum(patients) {region})",
-            volume_index=f"(patients / hospital_rows) / (sum(patients) {region} / sum(hospital_rows) {region})",
+            avg_wait_hrs=measures.weighted_wait_all_volume(),
+            wait_index=index_of("patient_hours", per="patients"),
+            volume_index=index_of("patients", per="hospital_rows"),
         ),
     )
 
@@ -110,39 +117,32 @@ def change_decomposition(mart: DataFrame) -> DataFrame:
     A hospital's change is weighted by the mean of its two shares of the volume. The divisors of those
     shares are the same for the whole region, so they are applied after the sum and need no join.
     """
+    hospital, wait = ("oh_region", "hospital_key"), measures.weighted_wait_all_volume()
 
-    def last_year(value: str, within: str) -> str:
-        return f"max({value}) OVER (PARTITION BY {within} ORDER BY report_year RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"
+    def last_year(value: ColumnOrName, *within: str) -> Column:
+        return F.max(value).over(Window.partitionBy(*within).orderBy("report_year").rangeBetween(-1, -1))
 
-    hospitals = (
-        mart.where(f"{WEIGHABLE} AND oh_region IS NOT NULL")
-        .groupBy("oh_region", "hospital_key", *named(report_year="year(period_date)"))
-        .agg(*named(patients="sum(volume_physician_assess)", patient_hours=f"sum({_PATIENT_HOURS})"))
-        .withColumns(
-            assigned(
-                change=f"patient_hours / patients - {last_year('patient_hours / patients', 'oh_region, hospital_key')}",
-                patients_before=last_year("patients", "oh_region, hospital_key"),
-            )
+    regions = (
+        totals(weighable_in_regions(mart), *hospital, F.year("period_date").alias("report_year"))
+        .withColumns({"change": wait - last_year(wait, *hospital), "patients_before": last_year("patients", *hospital)})
+        .groupBy("oh_region", "report_year")
+        .agg(
+            *sums("patients", "patient_hours"),
+            measures.weighted_sum("change", "patients").alias("change_now"),
+            measures.weighted_sum("change", "patients_before").alias("change_before"),
         )
     )
-    regions = hospitals.groupBy("oh_region", "report_year").agg(
-        *named(
-            wait_hrs="sum(patient_hours) / sum(patients)",
-            volume="sum(patients)",
-            change_now="sum(change * patients)",
-            change_then="sum(change * patients_before)",
-        )
+    by_new_shares = F.try_divide("change_now", "patients")
+    by_old_shares = F.try_divide("change_before", last_year("patients", "oh_region"))
+    effects = named(
+        wait_hrs=wait,
+        prev_wait_hrs=last_year(wait, "oh_region"),
+        rate_effect_hrs=or_zero((by_new_shares + by_old_shares) / 2),
     )
-    rate_effect = f"coalesce((change_now / volume + change_then / {last_year('volume', 'oh_region')}) / 2, 0D)"
     return (
-        regions.select(
-            "oh_region",
-            "report_year",
-            "wait_hrs",
-            *named(prev_wait_hrs=last_year("wait_hrs", "oh_region"), rate_effect_hrs=rate_effect),
-        )
+        regions.select("oh_region", "report_year", *effects)
         .where("prev_wait_hrs IS NOT NULL")
-        .withColumns(assigned(mix_effect_hrs="wait_hrs - prev_wait_hrs - rate_effect_hrs"))
+        .selectExpr("*", "wait_hrs - prev_wait_hrs - rate_effect_hrs AS mix_effect_hrs")
     )
 
 
@@ -154,29 +154,30 @@ def wait_as_of_month_ends(
     The fact table is not rebuilt per cut-off. Each winner gets the span in which it led, winners with the
     same span are summed, and only those few sums are repeated for the cut-offs in their span.
     """
-    next_cut_off = f"add_months({periods.month_start('date(submitted_at)')}, 1)"
-    raw = export.selectExpr(*RAW_COLUMNS, "DATE'0001-01-01' AS known_from").union(
-        feed.selectExpr(*RAW_COLUMNS, next_cut_off)
-    )
-    waits = staging.dated(staging.submissions(raw, aliases, rules).where(f"indicator_code = '{PHYSICIAN_WAIT}'"))
-    so_far = "OVER (PARTITION BY hospital_key, reporting_period ORDER BY known_from)"
+    next_cut_off = F.add_months(periods.month_start(F.col("submitted_at").cast("date")), 1)
+    # The export has no `known_from`: it was there from the start.
+    sent = feed.select(*RAW_COLUMNS, next_cut_off.alias("known_from"))
+    waits = monitoring.physician_waits(export.unionByName(sent, allowMissingColumns=True), aliases, rules)
+    so_far = Window.partitionBy(*HOSPITAL_MONTH).orderBy(F.asc_nulls_first("known_from"))
     spans = (
-        waits.groupBy("hospital_key", "reporting_period", "known_from")
-        .agg(*named(best=f"min({star.PRECEDENCE})"))
-        .withColumns(assigned(leader=f"min(best) {so_far}", known_until=f"lead(known_from) {so_far}"))
+        waits.groupBy(*HOSPITAL_MONTH, "known_from")
+        .agg(F.min(star.precedence()).alias("best"))
+        .withColumns({"best": F.min("best").over(so_far), "known_until": F.lead("known_from").over(so_far)})
+        .withColumns(star.winning_values())
         .groupBy("reporting_period", "known_from", "known_until")
         .agg(
             *named(
-                hospitals="count(*)",
-                patient_hours="sum(leader.avg_hours * leader.patient_volume)",
-                patients=measures.weight_of_known("leader.avg_hours", "leader.patient_volume"),
+                hospitals=F.count("*"),
+                patient_hours=measures.weighted_sum("avg_hours", "patient_volume"),
+                patients_with_wait=measures.weight_of_known("avg_hours", "patient_volume"),
             )
         )
     )
     return (
-        spans.withColumn("cut_offs", feed.selectExpr(f"collect_set({next_cut_off})").scalar())
-        .withColumns(assigned(as_of="explode(cut_offs)"))
-        .where("as_of >= known_from AND (known_until IS NULL OR as_of < known_until)")
+        spans.withColumn("cut_offs", feed.select(F.collect_set(next_cut_off)).scalar())
+        .withColumn("as_of", F.explode("cut_offs"))
+        .where("(known_from IS NULL OR as_of >= known_from) AND (known_until IS NULL OR as_of < known_until)")
         .groupBy("as_of", "reporting_period")
-        .agg(*named(hospitals="sum(hospitals)", avg_wait_hrs="try_divide(sum(patient_hours), sum(patients))"))
+        .agg(*sums("hospitals", "patient_hours", "patients_with_wait"))
+        .select("as_of", "reporting_period", "hospitals", measures.weighted_wait_complete_cases().alias("avg_wait_hrs"))
     )

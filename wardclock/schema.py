@@ -15,7 +15,7 @@ RAW_HEADER = (
 RAW_COLUMNS = tuple(name.lower() for name in RAW_HEADER)
 
 # Field widths of the fixed-width dump in code points, in the order of the header.
-FIELD_WIDTHS = (45, 12, 18, 10, 18, 8, 8, 8, 6)
+FIELD_WIDTHS = dict(zip(RAW_COLUMNS, (45, 12, 18, 10, 18, 8, 8, 8, 6)))
 
 # The wait to a physician and the three lengths of stay.
 PHYSICIAN_WAIT = "WT_PHYS_ASSESS"
@@ -66,6 +66,9 @@ MART = {**WHO_AND_WHEN, **dict.fromkeys(MART_MEASURES, "double")}
 
 # The names under which the main tables and the exports are published.
 STAGING_TABLE = "stg_ed_wait_times"
+DIM_HOSPITAL = "dim_hospital"
+DIM_PERIOD = "dim_period"
+DIM_INDICATOR = "dim_indicator"
 FACT_TABLE = "fact_ed_wait"
 MART_TABLE = "mart_hospital_month"
 FACT_EXPORT = "fact_csv"

@@ -8,13 +8,20 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_BATCH_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Recording the Python line of every column operation takes longer than running a small report.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs of a refresh share much of their generated code, but there is more than the default 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def create_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session for batch use. Without `master`, the one given to `spark-submit` applies."""
-    builder = SparkSession.builder.appName("wardclock").config("spark.ui.enabled", "false")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map=settings or {}).getOrCreate()
+    builder = SparkSession.builder.appName("wardclock").config(map=_BATCH_SETTINGS | (settings or {}))
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 @contextmanager

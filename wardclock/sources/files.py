@@ -1,18 +1,23 @@
 """Folders and small text files, on whichever file system the cluster is set up for."""
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
 class Files:
     """The Hadoop file system that holds `location`."""
 
-    def __init__(self, spark: SparkSession, location: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+    def __init__(self, context: SparkContext, location: str):
+        self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
+        self._system = self._path(location).getFileSystem(context._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def uri(self, path: str) -> str:
+        """The path with its scheme and host, so that it means the same to other tools."""
+        return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if the folder is missing."""
         if not self.exists(folder):
@@ -34,8 +39,18 @@ class Files:
         finally:
             stream.close()
 
+    def create_folder(self, folder: str) -> None:
+        self._system.mkdirs(self._path(folder))
+
+    def create_temporary_folder(self, folder: str) -> None:
+        """Make a new folder that goes away when the application ends."""
+        if self.exists(folder):
+            raise FileExistsError(folder)
+        self.create_folder(folder)
+        self._system.deleteOnExit(self._path(folder))
+
     def rename(self, source: str, target: str) -> None:
-        """Give a file a name that is still free."""
+        """Give a file or folder a name that is still free."""
         if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
             raise FileExistsError(target)
 
@@ -43,16 +58,9 @@ class Files:
         """Remove a file or folder. Only for paths that this run has named and written itself."""
         self._system.delete(self._path(path), True)
 
-    def create_temporary_folder(self, folder: str) -> None:
-        """Make a new folder that goes away when the application ends."""
-        if self.exists(folder):
-            raise FileExistsError(folder)
-        self._system.mkdirs(self._path(folder))
-        self._system.deleteOnExit(self._path(folder))
-
 
 def require(spark: SparkSession, path: str) -> str:
     """The path of an input, after checking that it is there."""
-    if not Files(spark, path).exists(path):
+    if not Files(spark.sparkContext, path).exists(path):
         raise FileNotFoundError(f"Input not found: {path}")
     return path

@@ -2,17 +2,28 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark import SparkContext
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from wardclock.functions.sql import named
+from wardclock.functions.columns import named
 from wardclock.sources.files import Files
 
 
+class Stored(NamedTuple):
+    """Rows as read back from the scratch folder, and the aggregates that were `seen` while writing them."""
+
+    rows: DataFrame
+    seen: dict[str, Any]
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that every executor can reach, and that lasts as long as the application."""
-    return f"{_run_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_run_folder(spark.sparkContext, _shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -20,22 +31,34 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, survives the loss of executors, and tells the planner the true size.
     """
-    path = scratch_path(rows.sparkSession, "step")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch_path(rows.sparkSession, "step"), {}).rows
+
+
+def materialize_observing(rows: DataFrame, **aggregates: Column) -> Stored:
+    """Like `materialize`, and work out some aggregates over all the rows on the same pass."""
+    return _stored(rows, scratch_path(rows.sparkSession, "step"), aggregates)
+
+
+@contextmanager
+def held(rows: DataFrame, **aggregates: Column) -> Iterator[Stored]:
+    """Like `materialize_observing`, but only for the length of the block; for jobs that run for weeks."""
+    path = scratch_path(rows.sparkSession, "held")
+    try:
+        yield _stored(rows, path, aggregates)
+    finally:
+        Files(rows.sparkSession.sparkContext, path).remove(path)
 
 
-def materialize_counting(rows: DataFrame, **conditions: str) -> tuple[DataFrame, dict[str, int]]:
-    """Like `materialize`, and count on the same pass the rows that meet each condition."""
-    counts = Observation()
-    counters = named(**{name: f"count_if({condition})" for name, condition in conditions.items()})
-    return materialize(rows.observe(counts, *counters)), counts.get
+def _stored(rows: DataFrame, path: str, aggregates: dict[str, Column]) -> Stored:
+    observation = Observation()
+    (rows.observe(observation, *named(**aggregates)) if aggregates else rows).write.parquet(path)
+    return Stored(rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get if aggregates else {})
 
 
 @cache
-def _run_folder(spark: SparkSession) -> str:
-    folder = f"{_shared_folder(spark).rstrip('/')}/wardclock-{uuid.uuid4().hex}"
-    Files(spark, folder).create_temporary_folder(folder)
+def _run_folder(context: SparkContext, shared_folder: str) -> str:
+    folder = f"{shared_folder.rstrip('/')}/wardclock-{uuid.uuid4().hex}"
+    Files(context, folder).create_temporary_folder(folder)
     return folder
 
 
@@ -44,6 +67,6 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.startswith("local"):
+    if context.master == "local" or context.master.startswith("local["):
         return tempfile.gettempdir()
     raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")

@@ -8,19 +8,6 @@ from wardclock import schema
 from wardclock.operators.tuning import spread
 
 
-def empty_table(spark: SparkSession, layout: dict[str, str]) -> DataFrame:
-    """A table of the layout without rows."""
-    return spark.range(0).selectExpr(*(f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in layout.items()))
-
-
-def read_list(spark: SparkSession, path: str, layout: dict[str, str]) -> DataFrame:
-    """A hand-kept list, such as the aliases or the labels, from a headered .csv file or from Parquet."""
-    reader = spark.read.schema(schema.ddl(layout))
-    if path.lower().endswith(".csv"):
-        return reader.csv(path, header=True, escape='"', enforceSchema=False)
-    return reader.parquet(path)
-
-
 @dataclass(frozen=True)
 class Tables:
     """Reads each input table with its fixed schema; nothing is inferred."""
@@ -39,17 +26,22 @@ class Tables:
     @property
     def export_to_clean(self) -> DataFrame:
         """The raw export, in enough partitions to keep all cores busy with cleaning."""
-        return spread(self.export)
+        return spread(self.export, "hospital_name", "reporting_period")
 
     @property
     def feed(self) -> DataFrame:
         """Submissions sent one by one after the export was cut, some of them delivered twice."""
         return self.read("submission_feed", schema.FEED)
 
+    @property
+    def feed_to_clean(self) -> DataFrame:
+        """The feed, in enough partitions to keep all cores busy with cleaning."""
+        return spread(self.feed, "submission_id")
+
     @property
     def dump_lines(self) -> DataFrame:
         """The numbered lines of the older system's fixed-width dump."""
-        return spread(self.read("legacy_lines", schema.DUMP_LINES))
+        return spread(self.read("legacy_lines", schema.DUMP_LINES), "line_id")
 
     @property
     def delivered_files(self) -> DataFrame:

@@ -1,8 +1,8 @@
-"""An output folder whose tables and exports are replaced together or not at all.
+"""An output folder whose Parquet tables and exports are replaced together or not at all.
 
-Overwriting Parquet in place would leave a mix of old, new and missing tables when a job stops, and
-would lose rows when a merge stops. So every write goes to a fresh folder, and a small numbered
-manifest says which folders are current. Publishing is the creation of the next manifest.
+Overwriting in place would leave a mix of old, new and missing tables when a refresh stops, and would
+lose rows when a merge stops. So every write goes to a fresh folder, and a small numbered manifest
+says which folders are current. Publishing is the creation of the next manifest.
 
     <root>/_manifests/00000002.json
     <root>/fact_ed_wait/<version>/reporting_period=202407/part-....parquet
@@ -10,21 +10,23 @@ manifest says which folders are current. Publishing is the creation of the next
 One job writes at a time. Folders of earlier runs are never deleted here; `unused_folders` lists them.
 """
 
+import hashlib
 import json
 import logging
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from wardclock.functions.sql import named, one_of
+from wardclock.functions.columns import named
 from wardclock.operators.tuning import input_bytes
 from wardclock.schema import ddl
 from wardclock.sources.files import Files
 from wardclock.sources.scratch import scratch_path
-from wardclock.sources.tables import empty_table
 
 log = logging.getLogger(__name__)
 
@@ -32,117 +34,199 @@ MONTH = "reporting_period"
 PARTITION_ABOVE = 256 << 20
 
 
+@dataclass(frozen=True)
+class Part:
+    """One folder of an output. In a monthly table, only the listed `months` of it are still current."""
+
+    folder: str
+    rows: int = 0
+    months: Sequence[str] | None = None
+
+
+@dataclass(frozen=True)
+class Output:
+    """A table, an export or a report. Rows in `changes` stand in for the rows of `parts` with the same `key`."""
+
+    parts: Sequence[Part] = ()
+    layout: dict[str, str] = field(default_factory=dict)
+    changes: Sequence[Part] = ()
+    key: Sequence[str] = ()
+    changes_written: int = 0
+
+    @classmethod
+    def from_json(cls, entry: dict) -> "Output":
+        return cls(**entry | {kind: [Part(**part) for part in entry[kind]] for kind in ("parts", "changes")})
+
+    def without_months(self, months: Collection[str]) -> "Output":
+        def remaining(parts: Sequence[Part]) -> list[Part]:
+            narrowed = (replace(part, months=sorted(set(part.months) - set(months))) for part in parts)
+            return [part for part in narrowed if part.months]
+
+        changes = remaining(self.changes)
+        written = self.changes_written if changes else 0
+        return replace(self, parts=remaining(self.parts), changes=changes, changes_written=written)
+
+
 class Snapshot:
-    """The outputs that one manifest names.
+    """The outputs that one manifest names. Later updates don't change what a snapshot reads.
 
-    Each has a `layout` and its `folders`. A monthly table gives, with each folder, the months that
-    are current in it, so replacing a month touches no file of the others.
+    `progress` holds the numbers that jobs keep in step with the tables: rows written, and batches applied.
     """
 
-    def __init__(self, spark: SparkSession, root: str, outputs: dict, batches: dict[str, int]):
-        self.spark = spark
-        self.root = root
-        self.outputs = outputs
-        self.batches = batches
+    def __init__(self, warehouse: "Warehouse", manifest: str):
+        self.warehouse, self.spark = warehouse, warehouse.spark
+        saved = json.loads(warehouse.files.read_text(manifest)) if warehouse.files.exists(manifest) else {}
+        self.outputs = {name: Output.from_json(entry) for name, entry in saved.get("outputs", {}).items()}
+        self.progress: dict[str, int] = saved.get("progress", {})
 
     def has(self, name: str) -> bool:
         return name in self.outputs
 
     def location(self, name: str) -> str:
         """The folder of an output that is written in one piece, such as an export."""
-        (folder,) = self._output(name)["folders"]
-        return f"{self.root}/{folder}"
+        (folder,) = self.folders(name)
+        return folder
+
+    def folders(self, *names: str) -> set[str]:
+        """The folders that make up these outputs."""
+        outputs = map(self._output, names)
+        return {self._path(part) for output in outputs for part in (*output.parts, *output.changes)}
 
-    def current_months(self, name: str) -> list[str]:
+    def months(self, name: str) -> list[str]:
         """The months of a monthly table, in order."""
-        return sorted(month for months in self._output(name)["folders"].values() for month in months)
+        table = self._output(name)
+        return sorted({month for part in (*table.parts, *table.changes) for month in part.months})
+
+    def read(self, name: str, months: Collection[str] | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """A table; or of a monthly one, only some `months`, or only the rows that match a row of `keys`."""
+        table = self._output(name)
 
-    def read(self, name: str, months: Collection[str] | None = None) -> DataFrame:
-        """A table, or some months of a monthly one. Later updates don't change what is read."""
-        layout, folders = self._output(name)["layout"], self._output(name)["folders"]
+        def wanted(parts: Sequence[Part]) -> DataFrame:
+            rows = self._scan(table.layout, parts, months)
+            return rows if keys is None else rows.join(keys, keys.columns, "left_semi")
+
+        current = wanted(table.parts)
+        if table.changes:
+            changes = wanted(table.changes)
+            current = current.join(changes, list(table.key), "left_anti").unionByName(changes)
+        return current.selectExpr(*table.layout)
+
+    def _scan(self, layout: dict[str, str], parts: Sequence[Part], months: Collection[str] | None = None) -> DataFrame:
         reader = self.spark.read.schema(ddl(layout))
-        whole = [f"{self.root}/{folder}" for folder, current in folders.items() if current is None]
-        parts = [reader.parquet(*whole)] if whole else []
-        for folder, current in folders.items():
-            wanted = [month for month in current or () if months is None or month in months]
-            if wanted:
-                parts.append(reader.parquet(f"{self.root}/{folder}").where(one_of(MONTH, wanted)).selectExpr(*layout))
-        return reduce(DataFrame.union, parts) if parts else empty_table(self.spark, layout)
-
-    def folders(self) -> set[str]:
-        return {f"{self.root}/{folder}" for output in self.outputs.values() for folder in output["folders"]}
-
-    def _output(self, name: str) -> dict:
+        if all(part.months is None for part in parts):
+            return reader.parquet(*map(self._path, parts))
+        # Spark finds the month folders of only one part at a time.
+        scans = []
+        for part in parts:
+            current = [month for month in part.months if months is None or month in months]
+            scans.append(reader.parquet(self._path(part)).where(F.col(MONTH).isin(current)))
+        return reduce(DataFrame.unionByName, scans)
+
+    def _path(self, part: Part) -> str:
+        return f"{self.warehouse.root}/{part.folder}"
+
+    def _output(self, name: str) -> Output:
         if not self.has(name):
-            raise FileNotFoundError(f"{name} has not been published in {self.root}")
+            raise FileNotFoundError(f"{name} has not been published in {self.warehouse.root}")
         return self.outputs[name]
 
 
 class Update(Snapshot):
-    """The next snapshot in the making. It reads its own writes; nobody else sees them yet."""
+    """The next snapshot in the making. It reads its own writes; nobody else sees them yet.
 
-    def __init__(self, base: Snapshot, partition_above: int):
-        super().__init__(base.spark, base.root, dict(base.outputs), dict(base.batches))
-        self._partition_above = partition_above
-        self.written: set[str] = set()
-        self.row_counts: dict[str, int] = {}
+    An update with a `run_id` goes on from where an unfinished one with the same id last called `save`.
+    """
+
+    def __init__(self, warehouse: "Warehouse", run_id: str | None = None):
+        version = warehouse.version()
+        self._manifest = warehouse.manifest(version + 1)
+        self._draft = run_id and f"{self._manifest}.{hashlib.sha256(run_id.encode()).hexdigest()}.draft"
+        self.resumed = bool(self._draft) and warehouse.files.exists(self._draft)
+        self._unsaved: set[str] = set()
+        super().__init__(warehouse, self._draft if self.resumed else warehouse.manifest(version))
 
     def withdraw(self, *names: str) -> None:
         """Stop publishing these outputs, if they exist."""
         for name in names:
             self.outputs.pop(name, None)
+            self.progress.pop(name, None)
 
     def new_folder(self, name: str) -> str:
         """Where to write the files that replace an export or a report."""
-        self.outputs[name] = {"layout": None, "folders": {self._fresh_folder(name): None}}
+        self.outputs[name] = Output([self._new_part(name)])
         return self.location(name)
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table; returns it as stored."""
-        self.withdraw(name)
-        return self.append(name, rows)
-
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table that is not monthly; returns them as stored."""
-        folder, _ = self._write(name, rows)
-        self._record(name, rows, {**self._folders_of(name), folder: None})
-        return self.spark.read.schema(rows.schema).parquet(f"{self.root}/{folder}")
-
-    def replace_monthly(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table by one whose months can later be replaced singly; returns it as stored."""
-        self.withdraw(name)
-        self.replace_months(name, rows, ())
+    def replace(self, name: str, rows: DataFrame, monthly: bool = False) -> DataFrame:
+        """Replace a table; returns it as stored. A `monthly` one can later be changed in parts."""
+        self.outputs[name] = Output([self._write(name, rows, monthly)], dict(rows.dtypes))
         return self.read(name)
 
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a table that is not monthly."""
+        earlier = self.outputs.get(name, Output()).parts
+        self.outputs[name] = Output([*earlier, self._write(name, rows, monthly=False)], dict(rows.dtypes))
+
     def replace_months(self, name: str, rows: DataFrame, months: Collection[str]) -> None:
         """Make `rows` the whole content of the given months, and of any other month that occurs in them."""
-        partitions = [MONTH] if input_bytes(rows) >= self._partition_above else []
-        sized = rows.hint("rebalance", MONTH) if partitions else rows
-        folder, observed = self._write(name, sized, partitions, months=f"collect_set({MONTH})")
-        replaced = {*months, *observed["months"]}
-        folders = {older: sorted(set(current) - replaced) for older, current in self._folders_of(name).items()}
-        folders[folder] = sorted(observed["months"])
-        self._record(name, rows, {folder: current for folder, current in folders.items() if current})
-
-    def _write(self, name: str, rows: DataFrame, partitions: Collection[str] = (), **metrics: str) -> tuple[str, dict]:
-        folder, observation = self._fresh_folder(name), Observation()
-        observed = rows.observe(observation, *named(rows="count(*)", **metrics))
-        observed.write.partitionBy(*partitions).parquet(f"{self.root}/{folder}")
+        part = self._write(name, rows, monthly=True)
+        rest = self.outputs.get(name, Output(layout=dict(rows.dtypes))).without_months({*months, *part.months})
+        self.outputs[name] = replace(rest, parts=[*rest.parts, part])
+
+    def upsert(self, name: str, rows: DataFrame, keys: DataFrame) -> None:
+        """In a monthly table, replace the rows that match `keys` by `rows`, which must have just those keys.
+
+        Corrections are few but touch nearly every month, so they are kept in a folder of their own.
+        Once rewriting that folder has cost as much as rewriting the table would, the two are joined.
+        """
+        table = self._output(name)
+        if table.changes and table.changes_written >= sum(part.rows for part in table.parts):
+            touched = table.changes[0].months
+            self.replace_months(name, self.read(name, touched), touched)
+            table = self.outputs[name]
+        if table.changes:
+            rows = rows.unionByName(self._scan(table.layout, table.changes).join(keys, keys.columns, "left_anti"))
+        changes = self._write(name, rows, monthly=True)
+        written = table.changes_written + changes.rows
+        self.outputs[name] = replace(table, changes=[changes], key=keys.columns, changes_written=written)
+
+    def save(self) -> None:
+        """Keep what is written so far for a restart, if this update has a run id. Can be done once."""
+        if self._draft:
+            self._write_manifest(self._draft)
+
+    def publish(self) -> None:
+        """Show everything to readers in one step. Fails if another job has published in the meantime."""
+        written = {*self._unsaved, self._manifest}
+        self._write_manifest(self._manifest)
+        self.warehouse.written_here |= written
+
+    def discard(self) -> None:
+        """Remove the folders that this update has written and not saved."""
+        for folder in self._unsaved:
+            self.warehouse.files.remove(folder)
+
+    def _write(self, name: str, rows: DataFrame, monthly: bool) -> Part:
+        part, observation = self._new_part(name), Observation()
+        partitions = [MONTH] if monthly and input_bytes(rows) >= self.warehouse.partition_above else []
+        metrics = {"rows": F.count("*")} | ({"months": F.sort_array(F.collect_set(MONTH))} if monthly else {})
+        sized = rows.hint("rebalance", *partitions) if partitions else rows
+        sized.observe(observation, *named(**metrics)).write.partitionBy(*partitions).parquet(self._path(part))
         found = observation.get
-        self.row_counts[name] = found["rows"]
+        self.progress[name] = found["rows"]
         log.info("%s: wrote %d rows", name, found["rows"])
-        return folder, found
+        return replace(part, rows=found["rows"], months=list(found["months"]) if monthly else None)
 
-    def _fresh_folder(self, name: str) -> str:
-        folder = f"{name}/{uuid.uuid4().hex}"
-        self.written.add(f"{self.root}/{folder}")
-        return folder
+    def _new_part(self, name: str) -> Part:
+        part = Part(f"{name}/{uuid.uuid4().hex}")
+        self._unsaved.add(self._path(part))
+        return part
 
-    def _folders_of(self, name: str) -> dict:
-        return self.outputs[name]["folders"] if self.has(name) else {}
-
-    def _record(self, name: str, rows: DataFrame, folders: dict) -> None:
-        self.outputs[name] = {"layout": dict(rows.dtypes), "folders": folders}
+    def _write_manifest(self, path: str) -> None:
+        content = {"outputs": {name: asdict(output) for name, output in self.outputs.items()}, "progress": self.progress}
+        unfinished = f"{path}.{uuid.uuid4().hex}.tmp"
+        self.warehouse.files.create_text(unfinished, json.dumps(content))
+        self.warehouse.files.rename(unfinished, path)
+        self._unsaved.clear()
 
 
 class Warehouse:
@@ -156,72 +240,59 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.partition_above = partition_above
-        self.files = Files(spark, root)
-        self._manifests = f"{self.root}/_manifests"
-        self._written_here: set[str] = set()
+        self.files = Files(spark.sparkContext, root)
+        self.written_here: set[str] = set()
 
     @classmethod
     def temporary(cls, spark: SparkSession, partition_above: int = PARTITION_ABOVE) -> "Warehouse":
-        """An empty warehouse in the shared scratch folder, for results that need not outlive the run."""
+        """An empty warehouse in the shared scratch folder, for results that need not outlive the application."""
         return cls(spark, scratch_path(spark, "warehouse"), partition_above)
 
     def current(self) -> Snapshot:
         """What is published now. Read several tables from one snapshot to see them in step."""
-        return self._snapshot(self._version())
+        return Snapshot(self, self.manifest(self.version()))
 
-    def read(self, name: str, months: Collection[str] | None = None) -> DataFrame:
+    def read(self, name: str) -> DataFrame:
         """A table as it is published now."""
-        return self.current().read(name, months)
+        return self.current().read(name)
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, monthly: bool = False) -> DataFrame:
         """Publish a single table; returns it as stored."""
         with self.update() as update:
-            return update.replace(name, rows)
+            return update.replace(name, rows, monthly)
 
     @contextmanager
-    def update(self) -> Iterator[Update]:
+    def update(self, run_id: str | None = None) -> Iterator[Update]:
         """Publish everything written in the block at its end, or nothing if the block fails."""
-        version = self._version()
-        update = Update(self._snapshot(version), self.partition_above)
+        update = Update(self, run_id)
         try:
             yield update
         except Exception:
-            for folder in update.written:
-                self.files.remove(folder)
+            update.discard()
             raise
-        draft = f"{self._manifests}/{uuid.uuid4().hex}.draft"
-        self.files.create_text(draft, json.dumps({"outputs": update.outputs, "batches": update.batches}))
-        self.files.rename(draft, self._manifest(version + 1))
-        self._written_here |= {*update.written, self._manifest(version + 1)}
+        update.publish()
 
     def tidy(self, keep_versions: int = 3) -> None:
         """Remove what this object wrote and has since replaced, sparing recent versions for their readers."""
-        latest = self._version()
-        if latest <= keep_versions:
-            return
-        unused = set(self._written_here)
-        for version in range(latest - keep_versions + 1, latest + 1):
-            if self.files.exists(self._manifest(version)):
-                unused -= {self._manifest(version), *self._snapshot(version).folders()}
+        latest, unused = self.version(), set(self.written_here)
+        for version in range(max(latest - keep_versions, 0) + 1, latest + 1):
+            kept = Snapshot(self, self.manifest(version))
+            unused -= {self.manifest(version), *kept.folders(*kept.outputs)}
         for path in unused:
             self.files.remove(path)
-        self._written_here -= unused
+        self.written_here -= unused
 
     def unused_folders(self) -> list[str]:
         """Older and unfinished versions of the published outputs, for the team's retention job."""
         current = self.current()
         homes = (f"{self.root}/{name}" for name in current.outputs)
         versions = {f"{home}/{version}" for home in homes for version in self.files.names(home)}
-        return sorted(versions - current.folders())
-
-    def _manifest(self, version: int) -> str:
-        return f"{self._manifests}/{version:08d}.json"
+        return sorted(versions - current.folders(*current.outputs))
 
-    def _version(self) -> int:
-        names = self.files.names(self._manifests)
+    def version(self) -> int:
+        """The number of the current manifest; 0 if nothing is published."""
+        names = self.files.names(f"{self.root}/_manifests")
         return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
 
-    def _snapshot(self, version: int) -> Snapshot:
-        if version == 0:
-            return Snapshot(self.spark, self.root, {}, {})
-        return Snapshot(self.spark, self.root, **json.loads(self.files.read_text(self._manifest(version))))
+    def manifest(self, version: int) -> str:
+        return f"{self.root}/_manifests/{version:08d}.json"

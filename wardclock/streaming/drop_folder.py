@@ -1,26 +1,19 @@
 """Loading CSV files as senders drop them into a folder. A file must appear whole, for example by a rename."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardclock.functions.sql import named
+from wardclock.functions.columns import named
 from wardclock.plans import staging
 from wardclock.rules import DEFAULT_RULES, Rules
 from wardclock.schema import STAGING_TABLE
 from wardclock.sources import deliveries
-from wardclock.sources.tables import empty_table
-from wardclock.sources.warehouse import Snapshot, Update, Warehouse
+from wardclock.sources.warehouse import Update, Warehouse
 from wardclock.streaming.runner import follow
 
 LOAD_LOG = "load_log"
 
-_ROW_COUNTS = {
-    "raw_rows": "count(*)",
-    "staged_rows": f"count_if({staging.HAS_HOSPITAL})",
-    "dated_rows": f"count_if({staging.HAS_HOSPITAL} AND period_date IS NOT NULL)",
-}
-_LOG_LAYOUT = dict.fromkeys(("file_name", "status", "missing_columns"), "string") | dict.fromkeys(_ROW_COUNTS, "bigint")
-
 
 def load_dropped_files(
     warehouse: Warehouse,
@@ -30,27 +23,35 @@ def load_dropped_files(
     rules: Rules = DEFAULT_RULES,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append the cleaned rows of each acceptable file to staging, and log every file, loaded or refused."""
+    """Append the cleaned rows of each acceptable file to staging, and log every file, loaded or refused.
+
+    The log has the file's status, the columns that it lacks, and its raw, staged and dated rows.
+    """
 
     def apply(update: Update, files: DataFrame) -> None:
+        empty = deliveries.empty_files(update.spark, folder)
+        if update.has(LOAD_LOG):
+            empty = empty.join(update.read(LOAD_LOG), "file_name", "left_anti")
         cleaned = staging.clean(deliveries.read_records(files), aliases, rules).persist()
         try:
             update.append(STAGING_TABLE, staging.staging_rows(cleaned.where(staging.HAS_HOSPITAL), labels, rules))
-            newly_empty = deliveries.empty_files(update.spark, folder).join(load_log(update), "file_name", "left_anti")
-            update.append(LOAD_LOG, _log_entries(newly_empty.union(files), cleaned))
+            update.append(LOAD_LOG, _log_entries(empty.union(files), cleaned))
         finally:
             cleaned.unpersist()
 
     return follow(deliveries.watch_folder(warehouse.spark, folder), warehouse, LOAD_LOG, apply, every)
 
 
-def load_log(snapshot: Snapshot) -> DataFrame:
-    """One row per file seen so far: its status, the columns it lacks, and its raw, staged and dated rows."""
-    return snapshot.read(LOAD_LOG) if snapshot.has(LOAD_LOG) else empty_table(snapshot.spark, _LOG_LAYOUT)
-
-
 def _log_entries(files: DataFrame, cleaned: DataFrame) -> DataFrame:
+    is_staged = F.expr(staging.HAS_HOSPITAL)
+    counts = cleaned.groupBy("file_name").agg(
+        *named(
+            raw_rows=F.count("*"),
+            staged_rows=F.count_if(is_staged),
+            dated_rows=F.count_if(is_staged & F.isnotnull("period_date")),
+        )
+    )
     verdicts = deliveries.check_headers(files).selectExpr(
         "file_name", "if(accepted, 'loaded', 'refused') AS status", "missing_columns"
     )
-    return verdicts.join(cleaned.groupBy("file_name").agg(*named(**_ROW_COUNTS)), "file_name", "left").fillna(0)
+    return verdicts.repartition("file_name").join(counts, "file_name", "left").fillna(0)

@@ -1,13 +1,14 @@
 """The live tables that are kept from the submission feed."""
 
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardclock import schema
-from wardclock.functions.sql import named
-from wardclock.jobs.incremental import held_with_months, upsert, upsert_fact
+from wardclock.jobs.incremental import Combine, held_changes, keep_winners, merge
 from wardclock.plans import monitoring, staging, star
 from wardclock.rules import DEFAULT_RULES, Rules
 from wardclock.schema import FACT_TABLE, HOSPITAL_MONTH, MART_TABLE, NATURAL_KEY, STAGING_TABLE
@@ -20,11 +21,14 @@ QUALITY_WINDOWS = "quality_windows"
 MONTH_COMPLETION = "month_completion"
 WAIT_ALERTS = "wait_alerts"
 
+# The tables in which jobs remember more than they show.
+_MART_WINNERS, _WAIT_WINNERS, _QUALITY_DAYS = "mart_winners", "wait_winners", "quality_days"
+
 
 def read_feed(spark: SparkSession, folder: str, bytes_per_batch: int = 4 << 30) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream of submissions in batches of bounded size."""
     reader = spark.readStream.schema(schema.ddl(schema.FEED))
-    return reader.option("maxBytesPerTrigger", bytes_per_batch).option("maxFileAge", "36500d").parquet(folder)
+    return reader.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d").parquet(folder)
 
 
 @dataclass(frozen=True)
@@ -46,15 +50,12 @@ class LiveTables:
 
     def fact(self, feed: DataFrame, labels: DataFrame) -> StreamingQuery:
         """Keep the best submission so far for each key, with how many were sent and when the last was."""
+        in_batch = {"submissions": F.count("*"), "last_submitted_at": F.max("submitted_at")}
+        combine = keep_winners(submissions=F.sum("submissions"), last_submitted_at=F.max("last_submitted_at"))
 
         def apply(update: Update, batch: DataFrame) -> None:
-            rows = self._submissions(batch)
-            best = star.best_submissions(rows, submissions="count(*)", last_submitted_at="max(submitted_at)")
-            challengers = star.fact(best, labels, self.rules)
-            with held_with_months(challengers) as months:
-                upsert_fact(
-                    update, challengers, months, submissions="sum(submissions)", last_submitted_at="max(last_submitted_at)"
-                )
+            best = star.best_submissions(self._submissions(batch), **in_batch)
+            _start_or_merge(update, FACT_TABLE, star.fact(best, labels, self.rules), NATURAL_KEY, combine)
 
         return self._follow(_first_deliveries(feed), FACT_TABLE, apply)
 
@@ -66,15 +67,16 @@ class LiveTables:
         """
 
         def apply(update: Update, batch: DataFrame) -> None:
-            challengers = star.best_submissions(self._submissions(batch))
-            with held_with_months(challengers) as months:
-                winners = _merge_winners(update, "mart_winners", challengers, months)
-                touched = challengers.selectExpr(*HOSPITAL_MONTH).distinct()
-                rows = star.mart(winners.join(touched, list(HOSPITAL_MONTH), "left_semi"), self.rules)
-                if update.has(MART_TABLE):
-                    untouched = update.read(MART_TABLE, months).join(touched, list(HOSPITAL_MONTH), "left_anti")
-                    rows = rows.unionByName(untouched)
-                update.replace_months(MART_TABLE, rows, months)
+            best = star.best_submissions(self._submissions(batch))
+            if not update.has(_MART_WINNERS):
+                winners = update.replace(_MART_WINNERS, best, monthly=True)
+                update.replace(MART_TABLE, star.mart(winners, self.rules), monthly=True)
+                return
+            with held_changes(best) as changes:
+                merge(update, _MART_WINNERS, changes, NATURAL_KEY, _best_of_both)
+                touched = changes.rows.select(*HOSPITAL_MONTH)
+                winners = update.read(_MART_WINNERS, changes.months, touched)
+                update.upsert(MART_TABLE, star.mart(winners, self.rules), touched)
 
         return self._follow(feed, MART_TABLE, apply)
 
@@ -85,38 +87,34 @@ class LiveTables:
         """
 
         def apply(update: Update, batch: DataFrame) -> None:
-            waits = self._submissions(batch).where(f"indicator_code = '{schema.PHYSICIAN_WAIT}'")
-            challengers = star.best_submissions(waits)
-            with held_with_months(challengers) as months:
-                winners = _merge_winners(update, "wait_winners", challengers, months)
-            update.replace_months(WAIT_TREND, monitoring.wait_by_region_and_month(winners), months)
+            best = star.best_submissions(monitoring.physician_waits(batch, self.aliases, self.rules))
+            months = _start_or_merge(update, _WAIT_WINNERS, best, NATURAL_KEY, _best_of_both)
+            trend = monitoring.wait_by_region_and_month(update.read(_WAIT_WINNERS, months))
+            update.replace_months(WAIT_TREND, trend, months)
 
         return self._follow(feed, WAIT_TREND, apply)
 
     def quality_windows(self, feed: DataFrame) -> StreamingQuery:
         """Keep the quality of submissions over a sliding week, from stored counts per day of sending."""
-        days = "quality_days"
 
         def apply(update: Update, batch: DataFrame) -> None:
-            counts = monitoring.quality_counts(staging.clean(batch, self.aliases, self.rules))
-            if update.has(days):
-                counts = update.read(days).unionByName(counts)
-            stored = update.replace(days, monitoring.add_up_days(counts))
-            update.replace(QUALITY_WINDOWS, monitoring.quality_windows(stored, rules=self.rules))
+            counts = monitoring.quality_counts(batch, self.aliases, self.rules)
+            if update.has(_QUALITY_DAYS):
+                counts = update.read(_QUALITY_DAYS).unionByName(counts)
+            days = update.replace(_QUALITY_DAYS, monitoring.add_up_days(counts))
+            update.replace(QUALITY_WINDOWS, monitoring.quality_windows(days, rules=self.rules))
 
         return self._follow(_first_deliveries(feed), QUALITY_WINDOWS, apply)
 
     def month_completion(self, feed: DataFrame) -> StreamingQuery:
         """Keep, for each hospital-month, when each indicator first came in and when the month was complete."""
-        earliest = named(**{column: f"min({column})" for column in monitoring.ARRIVALS.values()})
 
-        def combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-            return monitoring.with_completion(stored.unionByName(arrived).groupBy(*HOSPITAL_MONTH).agg(*earliest))
+        def earliest_of_both(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+            return monitoring.month_completion(stored.unionByName(arrived))
 
         def apply(update: Update, batch: DataFrame) -> None:
-            arrived = monitoring.with_completion(monitoring.first_arrivals(self._submissions(batch)))
-            with held_with_months(arrived) as months:
-                upsert(update, MONTH_COMPLETION, arrived, months, HOSPITAL_MONTH, combine)
+            arrived = monitoring.month_completion(monitoring.arrivals(batch, self.aliases))
+            _start_or_merge(update, MONTH_COMPLETION, arrived, HOSPITAL_MONTH, earliest_of_both)
 
         return self._follow(feed, MONTH_COMPLETION, apply)
 
@@ -128,7 +126,7 @@ class LiveTables:
         records = materialize(monitoring.record_waits(published_mart))
 
         def apply(update: Update, batch: DataFrame) -> None:
-            alerts = monitoring.wait_alerts(self._submissions(batch), records)
+            alerts = monitoring.wait_alerts(monitoring.physician_waits(batch, self.aliases, self.rules), records)
             if update.has(WAIT_ALERTS):
                 alerts = alerts.join(update.read(WAIT_ALERTS), "submission_id", "left_anti")
             update.append(WAIT_ALERTS, alerts)
@@ -146,9 +144,15 @@ def _first_deliveries(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(["submission_id"])
 
 
-def _merge_winners(update: Update, table: str, challengers: DataFrame, months: set[str]) -> DataFrame:
-    """Let a batch's best submissions compete with the stored ones; returns all winners of the touched months."""
-    upsert(
-        update, table, challengers, months, NATURAL_KEY, lambda stored, new: star.best_submissions(stored.unionByName(new))
-    )
-    return update.read(table, months)
+def _best_of_both(stored: DataFrame, challengers: DataFrame) -> DataFrame:
+    return star.best_submissions(stored.unionByName(challengers))
+
+
+def _start_or_merge(update: Update, table: str, rows: DataFrame, key: Sequence[str], combine: Combine) -> Collection[str]:
+    """Make the rows of the first batch the table, and merge those of later ones; returns the touched months."""
+    if not update.has(table):
+        update.replace(table, rows, monthly=True)
+        return update.months(table)
+    with held_changes(rows) as changes:
+        merge(update, table, changes, key, combine)
+        return changes.months

@@ -13,6 +13,8 @@ _STATE_ON_DISK = {
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Spark's defaults for these suit neither a laptop nor a cluster, and a stream can't adapt them as it runs.
+_ONE_PER_CORE = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
 
 Apply = Callable[[Update, DataFrame], None]
 
@@ -24,24 +26,21 @@ def follow(stream: DataFrame, warehouse: Warehouse, name: str, apply: Apply, eve
     The batch number is published together with the tables. So if Spark repeats a batch after a
     crash, it is recognised and not applied again.
     """
+    last_applied = f"last batch of {name}"
 
     def apply_once(batch: DataFrame, number: int) -> None:
-        batch.persist()
-        try:
+        if number <= warehouse.current().progress.get(last_applied, -1):
             # Even a repeated batch must be read to its end, or stateful operators would not advance.
-            batch.count()
-            if number > warehouse.current().batches.get(name, -1):
-                with warehouse.update() as update:
-                    apply(update, batch)
-                    update.batches[name] = number
-                warehouse.tidy()
-        finally:
-            batch.unpersist()
+            batch.write.format("noop").mode("append").save()
+            return
+        with warehouse.update() as update:
+            apply(update, batch)
+            update.progress[last_applied] = number
+        warehouse.tidy()
 
     writer = stream.writeStream.foreachBatch(apply_once)
     writer = writer.option("checkpointLocation", f"{warehouse.root}/_checkpoints/{name}")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    spark = stream.sparkSession
-    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with default_settings(spark, _STATE_ON_DISK | one_per_core):
+    cores = str(stream.sparkSession.sparkContext.defaultParallelism)
+    with default_settings(stream.sparkSession, _STATE_ON_DISK | dict.fromkeys(_ONE_PER_CORE, cores)):
         return writer.start()
