@@ -1,16 +1,28 @@
 import os
+from pathlib import Path
 
 import pytest
 
 from wardclock.session import create_session
+from wardclock.sources.warehouse import Warehouse
+
+
+def pytest_addoption(parser):
+    parser.addoption("--thorough", action="store_true", help="run every query on empty tables and without broadcasts")
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = create_session(
-        "local[*]",
-        {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"},
-    )
+def spark(tmp_path_factory):
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.driver.memory": "4g",
+        # On small tables the optimizing compiler never earns back its time.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # Nothing may depend on the zone, so the tests run in one that is far from UTC and has summer time.
+        "spark.sql.session.timeZone": "America/St_Johns",
+    }
+    session = create_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -18,7 +30,12 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir():
     """The folder that holds one folder of tables per scale."""
-    return os.environ["TEST_DATA_DIR"]
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
 @pytest.fixture

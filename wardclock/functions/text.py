@@ -30,7 +30,10 @@ def replace(text: ColumnOrName, found: str, wanted: str) -> Column:
 
 
 def or_empty(text: ColumnOrName) -> Column:
-    """The text, with null as ''."""
+    """The text, with null as ''.
+
+    As the last step of a costly expression, this also keeps a join from computing it again for a null test.
+    """
     return F.coalesce(text, F.lit(""))
 
 
@@ -38,7 +41,7 @@ def strip(text: ColumnOrName) -> Column:
     """The text without white space at either end; null counts as ''."""
     text = as_column(text)
     has_visible_ends = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
-    return F.when(has_visible_ends, text).otherwise(F.btrim(or_empty(text), F.lit(WHITE_SPACE)))
+    return or_empty(F.when(has_visible_ends, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE))))
 
 
 def is_blank(text: ColumnOrName) -> Column:
@@ -53,9 +56,9 @@ def is_plain_ascii(text: ColumnOrName) -> Column:
 
 def normalise_name(name: ColumnOrName) -> Column:
     """The form in which names are compared: stripped, lower case, one blank between words."""
-    name = or_empty(name)
+    name = as_column(name)
     single_spaced = F.when(is_plain_ascii(name) & ~name.contains("  "), name)
-    return F.lower(F.trim(single_spaced.otherwise(F.regexp_replace(name, r"(?U)\s+", " "))))
+    return or_empty(F.lower(F.trim(single_spaced.otherwise(F.regexp_replace(name, r"(?U)\s+", " ")))))
 
 
 def title_case(text: ColumnOrName) -> Column:

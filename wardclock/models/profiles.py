@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardclock.schema import HOURS_MEASURES
@@ -17,22 +17,20 @@ _NOISE = 1e-12
 def cluster_hospitals(mart: DataFrame, clusters: int = 5, seed: int = 1) -> DataFrame:
     """Each hospital's k-means `cluster` by its mean hours and size, and its squared distance from the centre.
 
-    Features are standardised first. Hospitals that never reported one of them are left out.
+    Features are standardised first, and constant ones ignored. Hospitals that lack one are left out.
     """
     means = mart.groupBy("hospital_key").agg(*(F.avg(name).alias(name) for name in FEATURES)).dropna()
     moments = {name: F.array(F.avg(name), F.stddev_pop(name)) for name in FEATURES}
-    profiles, seen = materialize_observing(means, hospitals=F.count("*"), **moments)
-    if not seen["hospitals"]:
+    profiles, seen = materialize_observing(means, **moments)
+    varying = {name: (mean, spread) for name, (mean, spread) in seen.items() if spread and spread > _NOISE * abs(mean)}
+    if not varying:
         return profiles.selectExpr("hospital_key", "0 AS cluster", "0D AS sq_distance")
 
-    points = profiles.withColumns({name: _z_score(name, *seen[name]) for name in FEATURES})
-    points = points.withColumn("features", array_to_vector(F.array(*FEATURES)))
+    points = profiles.withColumns({name: (F.col(name) - mean) / spread for name, (mean, spread) in varying.items()})
+    axes = sorted(varying)
+    points = points.withColumn("features", array_to_vector(F.array(*axes)))
     members = KMeans(k=clusters, seed=seed, maxIter=40, tol=0.01, predictionCol="cluster").fit(points).transform(points)
 
-    centres = members.groupBy("cluster").agg(*(F.avg(name).alias(f"centre_{name}") for name in FEATURES))
-    distance = sum((F.col(name) - F.col(f"centre_{name}")) ** 2 for name in FEATURES)
+    centres = members.groupBy("cluster").agg(*(F.avg(name).alias(f"centre_{name}") for name in axes))
+    distance = sum((F.col(name) - F.col(f"centre_{name}")) ** 2 for name in axes)
     return members.join(F.broadcast(centres), "cluster").select("hospital_key", "cluster", distance.alias("sq_distance"))
-
-
-def _z_score(feature: str, mean: float, deviation: float) -> Column:
-    return (F.col(feature) - mean) / deviation if deviation > _NOISE * abs(mean) else F.lit(0.0)

@@ -3,9 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_SMALLEST_FILE_SPLIT = 4 << 20
-_WORTH_A_TASK = 256 << 10
-
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of the files and cached data that a DataFrame reads. Runs no job.
@@ -23,17 +20,6 @@ def fits_broadcast(table: DataFrame, max_bytes: int | None = None) -> bool:
     return input_bytes(table) <= max_bytes
 
 
-def spread(rows: DataFrame, *by: str) -> DataFrame:
-    """Share out an input that is too small for Spark to split, ahead of costly per-row work.
-
-    A few megabytes of Parquet hold hundreds of thousands of rows. Larger inputs are not shuffled.
-    """
-    size = input_bytes(rows)
-    if not 2 * _WORTH_A_TASK <= size <= 2 * _SMALLEST_FILE_SPLIT:
-        return rows
-    return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, size // _WORTH_A_TASK), *by)
-
-
 def computed_once(rows: DataFrame, column: str) -> DataFrame:
     """Keep the optimizer from copying a costly column's expression into the filters and lambdas that use it."""
     return rows.withColumn(column, F.explode(F.array(column)))

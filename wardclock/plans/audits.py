@@ -10,6 +10,7 @@ from wardclock.operators.lookup import lookup
 from wardclock.plans import star
 from wardclock.plans.staging import dated, with_label
 from wardclock.schema import HOSPITAL_MONTH, MART_KEY, NATURAL_KEY
+from wardclock.sources.scratch import materialize
 
 
 def duplicate_submissions(rows: DataFrame) -> DataFrame:
@@ -73,6 +74,21 @@ def missing_submissions(rows: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
+def unusual_targets(best: DataFrame) -> DataFrame:
+    """The winning submissions whose over-target flag is only what it is because of their own target.
+
+    Each row is judged by the target that it states, so a missing or generous one hides a miss.
+    An indicator's `usual_target_hours` is the one that most of its winners state; the lowest on a tie.
+    """
+    judged = materialize(best.select(*NATURAL_KEY, "avg_hours", "target_hours"))
+    stated = judged.where("target_hours IS NOT NULL").groupBy("indicator_code", "target_hours").count()
+    most_stated = F.min_by("target_hours", F.struct(-F.col("count"), "target_hours"))
+    usual = materialize(stated.groupBy("indicator_code").agg(most_stated.alias("usual_target_hours")))
+    flags = named(over_target_flag=star.over_target_flag(), usual_flag=star.over_target_flag("usual_target_hours"))
+    compared = lookup(judged, usual, "indicator_code", "inner").select(*judged.columns, "usual_target_hours", *flags)
+    return compared.where("over_target_flag != usual_flag")
+
+
 def split_hospital_months(mart: DataFrame) -> DataFrame:
     """Hospital-months that take several mart rows, and so count twice on dashboards, with the cause.
 

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardclock.functions import numbers
-from wardclock.functions.columns import named
+from wardclock.functions.columns import named, sums
 from wardclock.operators.lookup import lookup
 from wardclock.plans import staging, star
 from wardclock.rules import ANY_FINITE, DEFAULT_RULES, Rules
-from wardclock.schema import NATURAL_KEY, NUMBER_COLUMNS
+from wardclock.schema import FIELD_WIDTHS, NATURAL_KEY, NUMBER_COLUMNS
 from wardclock.sources.fixed_width import cut_lines
 from wardclock.sources.scratch import materialize
 
@@ -72,3 +72,18 @@ def reconcile_sources(export: DataFrame, lines: DataFrame, aliases: DataFrame, r
         .where("csv IS DISTINCT FROM dump")
         .select(*NATURAL_KEY, *named(finding=finding, **side_by_side))
     )
+
+
+def names_lost_in_dump(raw: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The hospitals whose rows would come back from a fixed-width hand-off under another `dump_key`.
+
+    `hospitals_merged` counts the hospitals that end up under that key. Where it is 1, an alias entry
+    can undo the damage; where it is more, their submissions would compete with one another.
+    """
+    spellings = raw.groupBy("hospital_name").agg(F.count("*").alias("row_count"))
+    as_cut = F.substring("hospital_name", 1, FIELD_WIDTHS["hospital_name"])
+    before = staging.with_hospital_key(spellings.withColumn("as_cut", as_cut), aliases).where(staging.HAS_HOSPITAL)
+    after = staging.with_hospital_key(before.selectExpr("hospital_key AS own", "as_cut AS hospital_name", "row_count"), aliases)
+    routes = materialize(after.groupBy(*named(hospital_key="own", dump_key="hospital_key")).agg(*sums("row_count")))
+    arrivals = routes.groupBy("dump_key").agg(F.count("*").alias("hospitals_merged"))
+    return lookup(routes.where("hospital_key != dump_key"), arrivals, "dump_key").select(*routes.columns, "hospitals_merged")

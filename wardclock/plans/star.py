@@ -66,9 +66,9 @@ def best_submissions(rows: DataFrame, per: Sequence[str] = (), **aggregates: Col
     return best_per_key(rows, per, **aggregates).where("period_date IS NOT NULL")
 
 
-def over_target_flag() -> Column:
-    """1 if the hours are above the row's own target; 0 if not, or if either is unknown."""
-    return F.when(F.col("avg_hours") > F.col("target_hours"), 1).otherwise(0)
+def over_target_flag(target: str = "target_hours") -> Column:
+    """1 if the hours are above the target, by default the row's own; 0 if not, or if either is unknown."""
+    return F.when(F.col("avg_hours") > F.col(target), 1).otherwise(0)
 
 
 def fact(best: DataFrame, labels: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

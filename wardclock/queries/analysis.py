@@ -39,7 +39,7 @@ def wait_change_decomposition(spark: SparkSession, folder: str) -> DataFrame:
 def wait_as_of_month_end(spark: SparkSession, folder: str) -> DataFrame:
     """Every month's overall wait as it was known at each month end, to show how it was restated."""
     tables = Tables(spark, folder)
-    return trends.wait_as_of_month_ends(tables.export_to_clean, tables.feed, tables.aliases)
+    return trends.wait_as_of_month_ends(tables.export, tables.feed, tables.aliases)
 
 
 def peer_benchmark(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,4 +60,4 @@ def approx_hours_percentiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_hospitals(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate how many hospitals reported, and under how many spellings, per month, year and overall."""
     tables = Tables(spark, folder)
-    return distributions.approx_distinct_hospitals(tables.export_to_clean, tables.aliases)
+    return distributions.approx_distinct_hospitals(tables.export, tables.aliases)

@@ -12,7 +12,7 @@ def staging_table(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the raw export into the typed staging table, and store it."""
     tables = Tables(spark, folder)
     with Warehouse.temporary(spark).update() as update:
-        return intake.store_staging(update, tables.export_to_clean, tables.aliases, tables.labels)
+        return intake.store_staging(update, tables.export, tables.aliases, tables.labels)
 
 
 def hospital_name_resolution(spark: SparkSession, folder: str) -> DataFrame:

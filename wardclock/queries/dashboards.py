@@ -89,11 +89,11 @@ def kpi_definition_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def over_target_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """How often each indicator misses its target, by year and region, with subtotals."""
     tables = Tables(spark, folder)
-    best = star.best_submissions(staging.submissions(tables.export_to_clean, tables.aliases))
+    best = star.best_submissions(staging.submissions(tables.export, tables.aliases))
     return bi.over_target_rollup(best, tables.labels)
 
 
 def drill_through(spark: SparkSession, folder: str) -> DataFrame:
     """All fact rows behind each month's twelve longest waits to a physician."""
     tables = Tables(spark, folder)
-    return bi.drill_through(tables.export_to_clean, tables.aliases, tables.labels)
+    return bi.drill_through(tables.export, tables.aliases, tables.labels)

@@ -9,7 +9,7 @@ from wardclock.sources.tables import Tables
 def quality_checks_unrepaired(spark: SparkSession, folder: str) -> DataFrame:
     """Run the row-level checks before any repair or deduplication, where they can really fail."""
     tables = Tables(spark, folder)
-    return quality.checks_before_repair(tables.export_to_clean, tables.aliases)
+    return quality.checks_before_repair(tables.export, tables.aliases)
 
 
 def quality_gate_by_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,7 +20,7 @@ def quality_gate_by_month(spark: SparkSession, folder: str) -> DataFrame:
 def hospital_quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Score each hospital's reporting: spellings, regions, wasted rows and missing hours."""
     tables = Tables(spark, folder)
-    return quality.hospital_scorecard(tables.export_to_clean, tables.aliases)
+    return quality.hospital_scorecard(tables.export, tables.aliases)
 
 
 def duplicate_submissions(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,6 +39,11 @@ def missing_submissions(spark: SparkSession, folder: str) -> DataFrame:
     return audits.missing_submissions(_submissions(tables), tables.labels)
 
 
+def unusual_targets(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the fact rows whose over-target flag would change under their indicator's usual target."""
+    return audits.unusual_targets(star.best_submissions(_submissions(Tables(spark, folder))))
+
+
 def hospital_attribute_history(spark: SparkSession, folder: str) -> DataFrame:
     """Show from when to when each hospital belonged to which region and peer group."""
     return audits.attribute_history(star.best_submissions(_submissions(Tables(spark, folder))))
@@ -55,4 +60,4 @@ def audit_sample(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _submissions(tables: Tables) -> DataFrame:
-    return staging.submissions(tables.export_to_clean, tables.aliases)
+    return staging.submissions(tables.export, tables.aliases)

@@ -77,6 +77,17 @@ MISSING_SUBMISSIONS = f"""
     FROM holes
 """
 
+UNUSUAL_TARGETS = f"""
+    WITH {EXPORT_MODEL},
+    usual AS (
+        SELECT indicator_code, target_hours AS usual_target_hours FROM fact WHERE target_hours IS NOT NULL GROUP BY 1, 2
+        QUALIFY 1 = row_number() OVER (PARTITION BY indicator_code ORDER BY count(*) DESC, target_hours)
+    )
+    SELECT {KEY}, avg_hours, target_hours, usual_target_hours, over_target_flag,
+        coalesce(avg_hours > usual_target_hours, false)::INTEGER AS usual_flag
+    FROM fact JOIN usual USING (indicator_code) WHERE over_target_flag <> usual_flag
+"""
+
 HOSPITAL_ATTRIBUTE_HISTORY = f"""
     WITH {EXPORT_MODEL},
     pairs AS (

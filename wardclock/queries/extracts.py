@@ -23,10 +23,16 @@ def fixed_width_to_csv(spark: SparkSession, folder: str) -> DataFrame:
 def fixed_width_write(spark: SparkSession, folder: str) -> DataFrame:
     """Write the raw export in the fixed-width layout, for older systems; returns the written lines."""
     dump = scratch_path(spark, "dump")
-    fixed_width.write_dump(fixed_width.format_lines(Tables(spark, folder).export_to_clean), dump)
+    fixed_width.write_dump(fixed_width.format_lines(Tables(spark, folder).export), dump)
     return fixed_width.read_dump(spark, dump).select("line_text")
 
 
+def fixed_width_name_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """Before a fixed-width hand-off, find the hospitals that the 45-character name would split or merge."""
+    tables = Tables(spark, folder)
+    return legacy.names_lost_in_dump(tables.export, tables.aliases)
+
+
 def export_header_check(spark: SparkSession, folder: str) -> DataFrame:
     """Check every delivered file's header, and name the required columns that it lacks."""
     return deliveries.check_headers(Tables(spark, folder).delivered_files)
@@ -54,4 +60,4 @@ def legacy_migration_diff(spark: SparkSession, folder: str) -> DataFrame:
 def source_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Compare the facts from the CSV export with those from the dump, for the hospitals in the dump."""
     tables = Tables(spark, folder)
-    return legacy.reconcile_sources(tables.export_to_clean, tables.dump_lines, tables.aliases)
+    return legacy.reconcile_sources(tables.export, tables.dump_lines, tables.aliases)

@@ -8,6 +8,7 @@ from wardclock.queries.steps_sql import (
     RAW_FIELDS,
     fact,
     model,
+    normalised,
     number,
     staged,
 )
@@ -38,6 +39,22 @@ FIXED_WIDTH_WRITE = rf"""
     FROM ed_export
 """
 
+FIXED_WIDTH_NAME_LOSSES = f"""
+    WITH routes AS (
+        SELECT coalesce(whole.canonical_key, whole_name) AS hospital_key,
+            coalesce(cut.canonical_key, cut_name) AS dump_key, count(*) AS row_count
+        FROM (
+            SELECT {normalised("hospital_name")} AS whole_name, {normalised("hospital_name[1:45]")} AS cut_name
+            FROM ed_export
+        )
+        LEFT JOIN hospital_aliases AS whole ON whole.alias_key = whole_name
+        LEFT JOIN hospital_aliases AS cut ON cut.alias_key = cut_name
+        GROUP BY ALL
+    )
+    SELECT *, count(*) OVER (PARTITION BY dump_key) AS hospitals_merged
+    FROM routes WHERE hospital_key <> '' QUALIFY hospital_key <> dump_key
+"""
+
 EXPORT_HEADER_CHECK = f"""
     WITH {FILE_RECORDS} SELECT file_name, missing_columns = '' AS accepted, missing_columns, extra_columns FROM headers
 """

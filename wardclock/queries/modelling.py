@@ -21,6 +21,11 @@ def wait_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.backtest_waits(Tables(spark, folder).published_mart)
 
 
+def wait_outlook(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast every hospital's wait for the six months after the latest published one, for planning."""
+    return forecast.forecast_waits(Tables(spark, folder).published_mart)
+
+
 def over_target_risk(spark: SparkSession, folder: str) -> DataFrame:
     """Predict, one month ahead, the probability that a hospital misses the low-urgency target."""
     return risk.over_target_risk(Tables(spark, folder).published_mart)

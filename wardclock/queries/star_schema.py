@@ -55,7 +55,7 @@ def fact_merge_resubmissions(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the feed into the export's stored fact table, batch by batch, and show what that changed."""
     tables, warehouse = Tables(spark, folder), Warehouse.temporary(spark)
     start = warehouse.replace(schema.FACT_TABLE, _fact(tables), monthly=True)
-    incremental.merge_feed_into_fact(warehouse, tables.feed_to_clean, tables.aliases, tables.labels)
+    incremental.merge_feed_into_fact(warehouse, tables.feed, tables.aliases, tables.labels)
     return incremental.with_change_type(start, warehouse.read(schema.FACT_TABLE), schema.NATURAL_KEY)
 
 
@@ -63,7 +63,7 @@ def published_mart_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Bring the published mart up to date from the feed, and show what that changed."""
     tables, warehouse = Tables(spark, folder), Warehouse.temporary(spark)
     start = warehouse.replace(incremental.FOLDED_MART, incremental.fold_mart(tables.published_mart), monthly=True)
-    incremental.correct_folded_mart(warehouse, tables.feed_to_clean, tables.aliases)
+    incremental.correct_folded_mart(warehouse, tables.feed, tables.aliases)
     return incremental.with_change_type(start, warehouse.read(incremental.FOLDED_MART), schema.HOSPITAL_MONTH)
 
 
@@ -72,13 +72,13 @@ def mart_month_backfill(spark: SparkSession, folder: str) -> DataFrame:
     tables, warehouse = Tables(spark, folder), Warehouse.temporary(spark, partition_above=0)
     with warehouse.update() as update:
         update.replace_months(schema.MART_TABLE, _mart(tables), ())
-    raw = tables.export_to_clean.union(tables.feed_to_clean.select(*schema.RAW_COLUMNS))
+    raw = tables.export.union(tables.feed.select(*schema.RAW_COLUMNS))
     rebuilt = incremental.rebuild_open_months(warehouse, raw, tables.aliases)
     return warehouse.read(schema.MART_TABLE).withColumn("rebuilt", F.col("reporting_period").isin(rebuilt))
 
 
 def _best(tables: Tables) -> DataFrame:
-    return star.best_submissions(staging.submissions(tables.export_to_clean, tables.aliases))
+    return star.best_submissions(staging.submissions(tables.export, tables.aliases))
 
 
 def _fact(tables: Tables) -> DataFrame:

@@ -24,12 +24,18 @@ def create_session(master: str | None = None, settings: dict[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-@contextmanager
-def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those of the settings that the user has not made."""
+def set_defaults(spark: SparkSession, settings: dict[str, str]) -> list[str]:
+    """Apply those of the settings that the user has not made; returns their keys."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])
+    return unset
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Like `set_defaults`, but only for the length of the block."""
+    unset = set_defaults(spark, settings)
     try:
         yield
     finally:

@@ -1,0 +1,92 @@
+"""A made-up raw extract for trying the jobs out, with the kinds of dirt that real ones have.
+
+Every hospital reports every indicator in every month. All choices are hashes of the row's key,
+so the same arguments give the same rows on any cluster. No figure says anything about a real hospital.
+"""
+
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from wardclock.functions.columns import named
+from wardclock.functions.numbers import clamp
+from wardclock.schema import INDICATORS, RAW_COLUMNS
+
+# Per indicator: the target in hours, the usual hours and the usual number of patients.
+_USUAL = dict(zip(INDICATORS, ((2.0, 2.0, 4000), (4.0, 4.5, 2500), (8.0, 7.0, 2000), (8.0, 14.0, 1000))))
+
+# How much slower than usual each region, peer group and month of the year is.
+_REGIONS = {"Central": 1.1, "East": 1.0, "North": 1.05, "West": 0.95}
+_PEER_GROUPS = {"Teaching": 1.1, "Community": 1.0}
+_SEASON = [1.1, 1.1, 1.0, 1.0, 1.0, 0.95, 0.95, 0.95, 1.0, 1.0, 1.0, 1.1]
+
+_PERIOD_STYLES = ("yyyyMM", "yyyy-MM-dd", "M/yyyy", "yyyy-MM")
+_CELL = ("hospital", "month", "code")
+
+
+def demo_extract(aliases: DataFrame, first_month: date = date(2024, 7, 1), months: int = 25, resent: int = 3) -> DataFrame:
+    """Raw rows for the hospitals of an alias list; `resent` of them come twice, six minutes apart in their hours."""
+    figures = _with_figures(_grid(aliases, first_month, months))
+    again = figures.orderBy(_chance("resent"), *_CELL).limit(resent).withColumn("hours", F.col("hours") + 0.1)
+    return _as_written(figures.union(again)).orderBy(F.xxhash64(*RAW_COLUMNS))
+
+
+def _grid(aliases: DataFrame, first_month: date, months: int) -> DataFrame:
+    spellings = F.array(F.initcap("hospital"), F.upper(F.min("alias_key")), F.initcap(F.max("alias_key")))
+    indicators = (
+        F.struct(*named(code=F.lit(code), target=F.lit(target), hours=F.lit(hours), patients=F.lit(patients)))
+        for code, (target, hours, patients) in _USUAL.items()
+    )
+    return (
+        aliases.withColumnRenamed("canonical_key", "hospital")
+        .groupBy("hospital")
+        .agg(spellings.alias("spellings"))
+        .withColumn("month", F.explode(F.sequence(F.lit(0), F.lit(months - 1))))
+        .withColumn("month", F.add_months(F.lit(first_month), "month"))
+        .select("*", F.inline(F.array(*indicators)))
+    )
+
+
+def _with_figures(grid: DataFrame) -> DataFrame:
+    def of_hospital(purpose: str, options: list) -> Column:
+        return _one_of(F.lit(options), _chance(purpose, ["hospital"]))
+
+    season = F.element_at(F.lit(_SEASON), F.month("month"))
+    slowness = season * of_hospital("region", [*_REGIONS.values()]) * of_hospital("peers", [*_PEER_GROUPS.values()])
+    return grid.withColumns(
+        {
+            "region": of_hospital("region", [*_REGIONS]),
+            "peers": of_hospital("peers", [*_PEER_GROUPS]),
+            "hours": F.col("hours") * slowness * (0.85 + 0.3 * _chance("hours")),
+            "patients": F.floor(F.col("patients") * season * (0.8 + 0.4 * _chance("patients"))),
+        }
+    )
+
+
+def _as_written(figures: DataFrame) -> DataFrame:
+    def rarely(purpose: str, share: float, odd: Column | str, usual: Column) -> Column:
+        return F.when(_chance(purpose) < share, odd).otherwise(usual.cast("string"))
+
+    periods = F.array(*(F.date_format("month", style) for style in _PERIOD_STYLES))
+    percent = F.round(clamp(130 - 50 * F.col("hours") / F.col("target"), 25, 95), 1).cast("string")
+    return figures.select(
+        _one_of(F.col("spellings"), _chance("spelling")),
+        rarely("loud region", 0.03, F.upper("region"), F.col("region")),
+        "peers",
+        _one_of(periods, _chance("period")),
+        rarely("quiet code", 0.02, F.lower("code"), F.col("code")),
+        rarely("no hours", 0.02, "", rarely("impossible hours", 0.015, "-1.0", F.round("hours", 2))),
+        rarely("no patients", 0.01, "", F.col("patients")),
+        rarely("no percent", 0.04, "", rarely("percent sign", 0.03, F.concat(percent, F.lit("%")), percent)),
+        F.col("target").cast("string"),
+    ).toDF(*RAW_COLUMNS)
+
+
+def _chance(purpose: str, key: list[str] | tuple[str, ...] = _CELL) -> Column:
+    """A number from 0 up to 1 that is fixed by its purpose and the key."""
+    return F.pmod(F.xxhash64(F.lit(purpose), *key), 1 << 30) / (1 << 30)
+
+
+def _one_of(options: Column, chance: Column) -> Column:
+    return F.get(options, (chance * F.size(options)).cast("int"))

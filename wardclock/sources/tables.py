@@ -5,7 +5,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from wardclock import schema
-from wardclock.operators.tuning import spread
+from wardclock.session import set_defaults
+from wardclock.sources.csv_files import read_csv
+from wardclock.sources.files import require
+
+# Spark leaves files of up to 4 MB to a single task, and here that is hundreds of thousands of rows to clean.
+_SPLIT_SMALL_FILES = {"spark.sql.files.openCostInBytes": "256k"}
+
+
+def read_list(spark: SparkSession, path: str, layout: dict[str, str]) -> DataFrame:
+    """A hand-kept list, such as the aliases or the labels, from a headered .csv file or from Parquet."""
+    if path.lower().endswith(".csv"):
+        return read_csv(spark, path, layout)
+    return spark.read.schema(schema.ddl(layout)).parquet(require(spark, path))
 
 
 @dataclass(frozen=True)
@@ -15,6 +27,9 @@ class Tables:
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        set_defaults(self.spark, _SPLIT_SMALL_FILES)
+
     def read(self, name: str, layout: dict[str, str]) -> DataFrame:
         return self.spark.read.schema(schema.ddl(layout)).parquet(f"{self.folder}/{name}.parquet")
 
@@ -23,25 +38,15 @@ class Tables:
         """The raw export: nine text columns, one row per submission."""
         return self.read("ed_export", schema.RAW)
 
-    @property
-    def export_to_clean(self) -> DataFrame:
-        """The raw export, in enough partitions to keep all cores busy with cleaning."""
-        return spread(self.export, "hospital_name", "reporting_period")
-
     @property
     def feed(self) -> DataFrame:
         """Submissions sent one by one after the export was cut, some of them delivered twice."""
         return self.read("submission_feed", schema.FEED)
 
-    @property
-    def feed_to_clean(self) -> DataFrame:
-        """The feed, in enough partitions to keep all cores busy with cleaning."""
-        return spread(self.feed, "submission_id")
-
     @property
     def dump_lines(self) -> DataFrame:
         """The numbered lines of the older system's fixed-width dump."""
-        return spread(self.read("legacy_lines", schema.DUMP_LINES), "line_id")
+        return self.read("legacy_lines", schema.DUMP_LINES)
 
     @property
     def delivered_files(self) -> DataFrame:
