@@ -26,7 +26,7 @@ def assert_same_rows(actual, expected):
 def assert_matches_sql(result, connection, sql):
     """A DataFrame has the column names, the types and the rows that the SQL gives."""
     actual, expected = result.toArrow(), pa.table(connection.sql(sql))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(*(zip(*table.to_pydict().values()) for table in (actual, expected)))
 
 

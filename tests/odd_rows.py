@@ -16,7 +16,10 @@ _RAW_VALUES = {
     ],
     "oh_region": ["North", "North", " NORTH-east ", "côte-brume", "\u3000West\u2028", "", None],
     "peer_group": ["Teaching", "Teaching", "teaching", " Small\u00a0", 'a,"b"\nc', "", None],
-    "reporting_period": ["202607", "7/2026", "2026-07-15", " 15JUL2026", "2026-3", "2026", "202613", "000101", "", None],
+    "reporting_period": [
+        *("202607", "7/2026", "2026-07-15", " 15JUL2026", "2026-3", "2026"),
+        *("202613", "000101", "", None),
+    ],
     "indicator_code": [*schema.INDICATORS, " wt_phys_assess\t", "OTHER", "", None],
     "avg_hours": ["2.5", "2.50", "0", "-0", "72", "72.01", "-1", "4", "1e1", "\u00a09", "nan", "1e400", "", None],
     "patient_volume": ["100", "100.0", "0", "-0.0", "-1", "5.", "1,000", "inf", "", None],

@@ -23,13 +23,13 @@ def published(spark, data_dir):
 @pytest.fixture(scope="module")
 def patchy():
     """Two years of a dozen hospitals with gaps, nulls, zeros and split months, and one that shares no month."""
-    chance = random.Random(10)
+    chance, regions = random.Random(10), [None, "", "North", "South"]
 
     def hours():
         return chance.choice([None, 0.0]) if chance.random() < 0.1 else chance.uniform(1, 7)
 
     rows = [
-        mart_row(f"h{number}", month(at).replace(day=day), hours(), 10, hours(), [None, "", "North", "South"][number % 4])
+        mart_row(f"h{number}", month(at).replace(day=day), hours(), 10, hours(), regions[number % 4])
         | {"peer_group": f"Kind {number % 3}", "pct_within_target_low": hours()}
         for number in range(12)
         for at in range(24)

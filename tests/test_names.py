@@ -62,7 +62,8 @@ def test_the_matcher_links_unlisted_forms_and_leaves_strangers_alone(spark):
         is_stranger, hidden = number % 10 == 0, forms[number % 3]
         listed += [(form, name) for form in forms if form != hidden and not is_stranger]
         truth |= dict.fromkeys([name, *forms]) if is_stranger else {hidden: name}
-        rows += [raw(form, oh_region=f"Region {number % 6}", peer_group=f"Kind {number % 5}") for form in [name, *forms]]
+        setting = {"oh_region": f"Region {number % 6}", "peer_group": f"Kind {number % 5}"}
+        rows += [raw(form, **setting) for form in [name, *forms]]
 
     found = matcher.match_names(frame(spark, schema.RAW, rows), frame(spark, schema.ALIASES, listed)).collect()
     assert {row.unlisted_name for row in found} == set(truth)
@@ -73,4 +74,5 @@ def test_the_matcher_links_unlisted_forms_and_leaves_strangers_alone(spark):
 def test_the_matcher_works_from_a_list_too_short_to_learn_from(spark):
     rows = frame(spark, schema.RAW, [raw("Ash Vale Gen"), raw("Elm"), raw(None)])
     found = matcher.match_names(rows, frame(spark, schema.ALIASES, [("avg", "ash vale general")]))
-    assert dict(found.select("unlisted_name", "suggested_key").collect()) == {"ash vale gen": "ash vale general", "elm": None}
+    suggested = dict(found.select("unlisted_name", "suggested_key").collect())
+    assert suggested == {"ash vale gen": "ash vale general", "elm": None}

@@ -43,8 +43,9 @@ def test_a_large_alias_list_is_joined_with_salt(tables, plan, as_if_large):
 
 
 def test_reports_read_only_the_columns_they_use(spark, tables, plan):
-    (columns,) = re.findall("ReadSchema: (.*)", plan(dashboards.wait_trend_by_region(spark, tables.folder), "formatted"))
-    assert re.findall(r"(\w+):", columns) == ["oh_region", "period_date", "avg_wait_physician_hrs", "volume_physician_assess"]
+    found = plan(dashboards.wait_trend_by_region(spark, tables.folder), "formatted")
+    columns = re.findall(r"(\w+):", re.search("ReadSchema: (.*)", found)[1])
+    assert columns == ["oh_region", "period_date", "avg_wait_physician_hrs", "volume_physician_assess"]
 
 
 def test_the_sample_is_cut_down_before_the_shuffle(spark, tables, plan):

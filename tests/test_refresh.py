@@ -54,19 +54,22 @@ def test_other_tools_can_read_the_export_in_order(spark, demo):
 
 def test_both_formats_give_the_same_fact_table(spark, demo):
     assert main(["refresh", f"{demo}/fixed-width", f"{demo}/from-dump", "--source", "fixed-width"]) == 0
-    assert_same_rows(*(Warehouse(spark, f"{demo}/{out}").read(schema.FACT_TABLE).collect() for out in ("out", "from-dump")))
+    from_csv, from_dump = (Warehouse(spark, f"{demo}/{name}").read(schema.FACT_TABLE) for name in ("out", "from-dump"))
+    assert_same_rows(from_dump.collect(), from_csv.collect())
 
 
 @pytest.mark.parametrize(
     ("command", "shown"),
     [
-        (["dashboard", "--region", "North", "--date", "2025-01-01"], "|North |2025-01-01 |Jan 2025"),
+        (["dashboard", "--region", "North", "--month", "Jan 2025"], "|North |2025-01-01 |Jan 2025"),
+        (["dashboard", "--month", "Jan 1999"], "Nothing was reported"),
         (["summary"], "|2026-07-01 |Jul 2026"),
+        (["sql", "SELECT count(*) FROM fact_ed_wait JOIN dim_hospital USING (hospital_key)"], "|2000 "),
         (["status"], "OVERALL: PASS"),
     ],
 )
 def test_commands_that_show_the_outputs(demo, capsys, command, shown):
-    assert main([*command, f"{demo}/out"]) == 0
+    assert main([command[0], f"{demo}/out", *command[1:]]) == 0
     assert shown in capsys.readouterr().out
 
 

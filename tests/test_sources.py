@@ -19,7 +19,7 @@ RECORD = ",".join(raw().values())
 @pytest.fixture(scope="module")
 def awkward_records():
     chance = random.Random(6)
-    pieces = ["a", " ", ",", '"', "\\", "\n", "\r", "\r\n", "#", "é🏥", "NA", "null", "\t"]
+    pieces = ["a", " ", ",", '"', "\\", "\n", "\r", "\r\n", "#", "é🏥", "NA", "null", "\t", "\0", "\x1a", "\ufeff"]
     return [tuple("".join(chance.choices(pieces, k=chance.randrange(4))) for _ in range(9)) for _ in range(500)]
 
 
@@ -82,7 +82,8 @@ def test_line_ids_follow_file_order_across_splits(spark, tmp_path, setting):
     texts = [f"line {number}" for number in range(3000)]
     (tmp_path / "dump.dat").write_text("\n".join(texts))
     setting("spark.sql.files.maxPartitionBytes", "4k")
-    assert [line.line_text for line in fixed_width.read_dump(spark, str(tmp_path)).orderBy("line_id").collect()] == texts
+    lines = fixed_width.read_dump(spark, str(tmp_path)).orderBy("line_id")
+    assert [line.line_text for line in lines.collect()] == texts
 
 
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])

@@ -91,7 +91,8 @@ def test_another_day_or_region_splits_a_month_and_an_unknown_code_fills_nothing(
 
 def test_every_check_can_fail(spark):
     key = {"hospital_key": "ash", "reporting_period": "202407", "indicator_code": "X"}
-    fact = frame(spark, schema.FACT, [key, key | {"avg_hours": 73.0}, key | {"avg_hours": 1.0, "pct_within_target": -1.0}])
+    rows = [key, key | {"avg_hours": 73.0}, key | {"avg_hours": 1.0, "pct_within_target": -1.0}]
+    fact = frame(spark, schema.FACT, rows)
     assert quality.run_checks(2, fact, frame(spark, schema.MART)).collect() == [
         ("row_count_fact", "FAIL", "fact_ed_wait rows=3"),
         ("row_count_mart", "FAIL", "mart_hospital_month rows=0"),

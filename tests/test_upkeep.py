@@ -51,11 +51,12 @@ def deliver(spark, tmp_path):
 
 def test_merging_a_feed_again_changes_nothing(spark, warehouse, aliases, labels):
     export = staging.submissions(frame(spark, schema.RAW, [raw(), raw("Elm")]), aliases)
-    start = warehouse.replace(schema.FACT_TABLE, star.fact(star.best_submissions(export), labels), monthly=True)
+    warehouse.replace(schema.FACT_TABLE, star.fact(star.best_submissions(export), labels), monthly=True)
+    start = warehouse.current()
     late = [sent(1, raw("ASH", volume="200")), sent(2, raw("Elm", volume="5"), 9), sent(3, raw("Oak"), 9)]
     for _ in range(2):
         incremental.merge_feed_into_fact(warehouse, frame(spark, schema.FEED, late), aliases, labels)
-        changed = incremental.with_change_type(start, warehouse.read(schema.FACT_TABLE), schema.NATURAL_KEY)
+        changed = incremental.with_change_type(start, warehouse.current(), schema.FACT_TABLE, schema.NATURAL_KEY)
         assert_same_rows(
             changed.select("hospital_key", "patient_volume", "change_type").collect(),
             [("ash general", 200, "updated"), ("elm", 100, "unchanged"), ("oak", 100, "inserted")],

@@ -7,7 +7,6 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,14 +65,18 @@ def _legacy(spark: SparkSession, options: Namespace) -> None:
 
 
 def _dashboard(spark: SparkSession, options: Namespace) -> None:
-    """Show the dashboard's cards, trend and data table for one region and date."""
+    """Show the dashboard's cards, trend and data table for one region and month."""
     mart = Warehouse(spark, options.output).read(schema.MART_TABLE)
-    selected, is_chosen = selection.select(mart, options.region, options.date), F.col("region") == options.region
+    day = options.month and selection.date_of_label(mart, options.month)
+    selected, is_chosen = selection.select(mart, options.region, day), F.col("region") == options.region
+    if (options.month and not day) or selected.isEmpty():
+        print("Nothing was reported for this selection.")
+        return
     _show(
         options,
         dashboard.kpi_text(selected).where(is_chosen),
         dashboard.wait_trend(mart).where(is_chosen).orderBy(F.desc("period_date")),
-        dashboard.detail_table(mart, options.region, options.date).orderBy("position"),
+        dashboard.detail_table(mart, options.region, day).orderBy("position"),
     )
 
 
@@ -89,6 +92,12 @@ def _summary(spark: SparkSession, options: Namespace) -> None:
     )
 
 
+def _sql(spark: SparkSession, options: Namespace) -> None:
+    """Run a Spark SQL query on the published tables."""
+    Warehouse(spark, options.output).current().create_views()
+    _show(options, spark.sql(options.query))
+
+
 def _status(spark: SparkSession, options: Namespace) -> None:
     """Show the quality report, where each output lies, and which folders are no longer in use."""
     warehouse = Warehouse(spark, options.output)
@@ -147,8 +156,10 @@ def _parser() -> ArgumentParser:
     command("legacy", _legacy, reads="the dump: a file or a folder")
     selecting = command("dashboard", _dashboard)
     selecting.add_argument("--region", default=selection.ALL_REGIONS, help="by default all regions")
-    selecting.add_argument("--date", type=date.fromisoformat, help="like 2026-07-01; by default the latest")
-    for showing in (selecting, command("summary", _summary)):
+    selecting.add_argument("--month", help="like 'Jul 2026'; by default the latest")
+    querying = command("sql", _sql)
+    querying.add_argument("query", help="like 'SELECT * FROM dim_hospital'")
+    for showing in (selecting, querying, command("summary", _summary)):
         showing.add_argument("--rows", type=int, default=25, help="how many rows of each table to print")
     command("status", _status)
     command("demo", _demo)

@@ -15,7 +15,7 @@ from wardclock.plans import staging, star
 from wardclock.rules import DEFAULT_RULES, Rules
 from wardclock.schema import FACT_TABLE, HOSPITAL_MONTH, MART_MEASURES, MART_TABLE, NATURAL_KEY
 from wardclock.sources.scratch import held, materialize
-from wardclock.sources.warehouse import MONTH, Update, Warehouse
+from wardclock.sources.warehouse import MONTH, Snapshot, Update, Warehouse
 
 FOLDED_MART = "published_hospital_month"
 
@@ -110,12 +110,14 @@ def rebuild_open_months(
         return update.months(MART_TABLE)[len(closed) :]
 
 
-def with_change_type(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of `after`, each marked as inserted, updated or unchanged. Null equals null."""
-    values, earlier = F.struct(*after.drop(*key).columns), F.col("earlier")
+def with_change_type(before: Snapshot, after: Snapshot, table: str, key: Sequence[str]) -> DataFrame:
+    """A table as it is `after`, each row marked as inserted, updated or unchanged. Null equals null."""
+    untouched, touched = after.split_since(before, table)
+    values, earlier = F.struct(*touched.drop(*key).columns), F.col("earlier")
     change_type = F.when(earlier.isNull(), "inserted").when(earlier == values, "unchanged").otherwise("updated")
-    compared = after.join(before.select(*key, values.alias("earlier")), list(key), "left")
-    return compared.withColumn("change_type", change_type).selectExpr(*after.columns, "change_type")
+    replaced = before.read(table, keys=touched.select(*key)).select(*key, values.alias("earlier"))
+    compared = touched.join(replaced, list(key), "left").withColumn("change_type", change_type).drop("earlier")
+    return untouched.withColumn("change_type", F.lit("unchanged")).unionByName(compared)
 
 
 def _apply_corrections(stored: DataFrame, corrections: DataFrame) -> DataFrame:

@@ -36,8 +36,8 @@ def hospital_month_effects(mart: DataFrame) -> DataFrame:
     )
     months = _terms(hospitals, "reports.month")
     index_of = _constant_map(months, range(len(months)))
-    indexed = hospitals.select(F.transform("reports.month", lambda month: index_of[month]).alias("at"), "reports.log_wait")
-    effect_of = _constant_map(months, _solve_months(indexed, len(months)))
+    indexes = F.transform("reports.month", lambda month: index_of[month]).alias("indexes")
+    effect_of = _constant_map(months, _solve_months(hospitals.select(indexes, "reports.log_wait"), len(months)))
 
     reports, observations = hospitals.select("hospital_key", F.inline("reports")), F.count("*")
     residual = F.col("log_wait") - effect_of[F.col("month")]
@@ -68,7 +68,8 @@ def wait_factors(mart: DataFrame) -> DataFrame:
     terms = _terms(cells, "terms")
     effect_of = _constant_map(terms, _solve_terms(cells, terms))
     fitted = F.aggregate("terms", F.lit(0.0), lambda total, term: total + effect_of[term])
-    return cells.select(*combination, "hospital_rows", *named(observed_hrs=F.exp("log_wait"), expected_hrs=F.exp(fitted)))
+    waits = named(observed_hrs=F.exp("log_wait"), expected_hrs=F.exp(fitted))
+    return cells.select(*combination, "hospital_rows", *waits)
 
 
 def _solve_months(hospitals: DataFrame, months: int) -> np.ndarray:

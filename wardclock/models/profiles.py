@@ -32,5 +32,5 @@ def cluster_hospitals(mart: DataFrame, clusters: int = 5, seed: int = 1) -> Data
     members = KMeans(k=clusters, seed=seed, maxIter=40, tol=0.01, predictionCol="cluster").fit(points).transform(points)
 
     centres = members.groupBy("cluster").agg(*(F.avg(name).alias(f"centre_{name}") for name in axes))
-    distance = sum((F.col(name) - F.col(f"centre_{name}")) ** 2 for name in axes)
-    return members.join(F.broadcast(centres), "cluster").select("hospital_key", "cluster", distance.alias("sq_distance"))
+    distance = sum((F.col(name) - F.col(f"centre_{name}")) ** 2 for name in axes).alias("sq_distance")
+    return members.join(F.broadcast(centres), "cluster").select("hospital_key", "cluster", distance)

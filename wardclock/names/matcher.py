@@ -5,8 +5,8 @@ one region and peer group. A clue counts only if it singles out one hospital. So
 candidates than clues, and words such as 'general' produce no pairs at all.
 
 How far each kind of clue can be trusted is learnt in a trial. Some aliases and some whole hospitals are
-hidden from the list and looked up as if they were new. Part of the trial is kept out of training, and
-measures the model's precision and recall.
+hidden from the list and looked up as if they were new, and so is each hospital's name with a letter missing.
+Part of the trial is kept out of training, and measures the model's precision and recall.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -40,7 +40,7 @@ def match_names(raw: DataFrame, aliases: DataFrame, threshold: float = 0.5) -> D
         .select("spelling", "in_trial", "best.*")
         .withColumn("suggested_key", F.when(F.col("probability") >= threshold, F.col("candidate")))
     )
-    accuracy = _accuracy(names.where("held_out AND asked_in_trial").join(likeliest.where("in_trial"), "spelling", "left"))
+    accuracy = _accuracy(_trial(names).where("held_out").join(likeliest.where("in_trial"), "spelling", "left"))
     return (
         names.where("NOT listed")
         .join(likeliest.where("NOT in_trial"), "spelling", "left")
@@ -65,7 +65,7 @@ def _names(raw: DataFrame, aliases: DataFrame) -> DataFrame:
         .withColumn("hospital", F.when(F.col("listed") & F.isnull("status"), spelling).otherwise(F.col("final_key")))
         .withColumn("hospital_hidden", drawn(_HIDDEN_HOSPITALS, "hospital", 1))
         .withColumn("held_out", drawn(_HELD_OUT, "hospital", 2))
-        .withColumn("asked_in_trial", hospital.isNotNull() & (F.col("hospital_hidden") | hidden_alias))
+        .withColumn("hidden", hospital.isNotNull() & (F.col("hospital_hidden") | hidden_alias))
         .drop("final_key", "hops", "status")
     )
 
@@ -84,26 +84,38 @@ def _usual_settings(raw: DataFrame) -> DataFrame:
     )
 
 
+def _trial(names: DataFrame) -> DataFrame:
+    """The names that are looked up although their hospital is known."""
+    place = F.pmod(F.hash("spelling"), F.length("spelling") + 1) + 1
+    mistyped = names.where("spelling = hospital").withColumn("spelling", F.overlay("spelling", F.lit(""), place, 1))
+    return names.where("hidden").union(mistyped)
+
+
 def _candidates(names: DataFrame) -> DataFrame:
-    """The hospitals that each name's clues point to, with the number of clues of each kind.
+    """The hospitals that each name's clues point to, with the clues of each kind and the fewest edits.
 
     Unlisted names ask the whole list. Names `in_trial` ask what is left of it without them.
     """
-    trials = F.when(F.col("asked_in_trial"), F.lit([False])).otherwise(F.lit([False, True]))
+    trials = F.when(F.col("hidden"), F.lit([False])).otherwise(F.lit([False, True]))
     offered = names.where("hospital IS NOT NULL").withColumn("in_trial", F.explode(trials))
+    entry = F.struct(*named(candidate="hospital", is_alias=F.col("spelling") != F.col("hospital")), "kind", "spelling")
     owners = materialize(
         _clues(offered)
         .groupBy("clue")
-        .agg(*named(candidate=F.min("hospital"), last=F.max("hospital"), kind=F.max("kind")))
-        .where("candidate = last")
+        .agg(*named(owner=F.min(entry), last=F.max("hospital")))
+        .where("owner.candidate = last")
         .drop("last")
     )
-    asking = names.where("NOT listed OR asked_in_trial").withColumn("in_trial", F.col("listed"))
-    asked = _clues(asking).where(~F.col("kind").startswith("initials")).drop("kind")
+    asking = names.where("NOT listed").union(_trial(names)).withColumn("in_trial", F.col("listed"))
+    asked = _clues(asking).where("form != 'initials'")
+    edits = F.levenshtein("spelling", "owner.spelling")
+    # Beyond the difference in length, so that cutting a name off or adding to it costs nothing.
+    inner_edits = edits - F.abs(F.length("spelling") - F.length("owner.spelling"))
+    clues = {kind: F.count_if(F.col("owner.kind") == kind) for kind in _CLUE_KINDS}
     return (
         lookup(asked, owners, "clue", "inner")
-        .groupBy("spelling", "in_trial", "setting", "hospital", "held_out", "candidate")
-        .agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in _CLUE_KINDS))
+        .groupBy("spelling", "in_trial", "setting", "hospital", "held_out", "owner.candidate")
+        .agg(*named(**clues, edits=F.min(edits), inner_edits=F.min(inner_edits)))
         .selectExpr("*", "candidate = hospital AS is_right", "in_trial AND NOT held_out AS training")
     )
 
@@ -135,7 +147,7 @@ def _scored(candidates: DataFrame) -> DataFrame:
         # The list is too short to show both right and wrong candidates. Each strong clue then cuts the doubt.
         doubt = F.pow(0.4, F.col("pair_anywhere") + F.col("initials_nearby")) * F.pow(0.7, "word_nearby")
         return candidates.withColumn("probability", 1 - doubt)
-    features = [*map(F.log1p, _CLUE_KINDS), F.isnull("setting")]
+    features = [*map(F.log1p, [*_CLUE_KINDS, "edits", "inner_edits"]), F.isnull("setting")]
     return with_probability(candidates, candidates.where(training), features, is_right)
 
 

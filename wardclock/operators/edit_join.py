@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wardclock.functions.columns import named
 from wardclock.operators.lookup import lookup
+from wardclock.operators.tuning import computed_once
 from wardclock.sources.scratch import materialize, materialize_observing
 
 
@@ -85,9 +86,6 @@ def _crowded(members: DataFrame, max_edits: int, bucket_pairs: int) -> DataFrame
 def _verified_pairs(members: DataFrame, max_edits: int) -> DataFrame:
     probes = members.where("is_probe").selectExpr("bucket", "text AS probe")
     known = members.where("NOT is_probe").selectExpr("bucket", "text AS known")
-    return (
-        probes.join(known, "bucket")
-        .select("probe", "known", F.levenshtein("probe", "known", max_edits).alias("edits"))
-        .where("edits > 0")
-        .distinct()
-    )
+    pairs = probes.join(known, "bucket").where("probe != known")
+    measured = pairs.select("probe", "known", F.levenshtein("probe", "known", max_edits).alias("edits"))
+    return computed_once(measured, "edits").where("edits > 0").distinct()

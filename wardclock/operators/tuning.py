@@ -3,6 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_WORTH_A_TASK = 256 << 10
+_SPLITS_BY_ITSELF = 10 << 20
+_LARGEST_TASK = 1 << 30
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of the files and cached data that a DataFrame reads. Runs no job.
@@ -20,6 +24,23 @@ def fits_broadcast(table: DataFrame, max_bytes: int | None = None) -> bool:
     return input_bytes(table) <= max_bytes
 
 
+def spread(rows: DataFrame, *by: str) -> DataFrame:
+    """Share out a small input ahead of costly per-row work. Large inputs are not shuffled.
+
+    A few megabytes of Parquet are one or two row groups, and so one or two tasks, for hundreds of thousands of rows.
+    """
+    size = input_bytes(rows)
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _WORTH_A_TASK)
+    return rows.repartition(tasks, *by) if tasks > 1 and size < _SPLITS_BY_ITSELF else rows
+
+
+def spread_files(rows: DataFrame) -> DataFrame:
+    """Share out the rows of files that can't be split, if those are far too few or too large for the cluster."""
+    size, cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(cores, size // _WORTH_A_TASK), size // _LARGEST_TASK)
+    return rows.repartition(tasks) if tasks > 2 * len(rows.inputFiles()) else rows
+
+
 def computed_once(rows: DataFrame, column: str) -> DataFrame:
     """Keep the optimizer from copying a costly column's expression into the filters and lambdas that use it."""
     return rows.withColumn(column, F.explode(F.array(column)))

@@ -54,7 +54,9 @@ def migration_diff(lines: DataFrame, aliases: DataFrame, rules: Rules = DEFAULT_
     )
 
 
-def reconcile_sources(export: DataFrame, lines: DataFrame, aliases: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def reconcile_sources(
+    export: DataFrame, lines: DataFrame, aliases: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The keys on which the facts of the CSV export and of the dump disagree, for the hospitals in the dump."""
     compared = {"avg_hours": "avg_hours", "volume": "patient_volume", "pct": "pct_within_target"}
 
@@ -83,7 +85,12 @@ def names_lost_in_dump(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     spellings = raw.groupBy("hospital_name").agg(F.count("*").alias("row_count"))
     as_cut = F.substring("hospital_name", 1, FIELD_WIDTHS["hospital_name"])
     before = staging.with_hospital_key(spellings.withColumn("as_cut", as_cut), aliases).where(staging.HAS_HOSPITAL)
-    after = staging.with_hospital_key(before.selectExpr("hospital_key AS own", "as_cut AS hospital_name", "row_count"), aliases)
-    routes = materialize(after.groupBy(*named(hospital_key="own", dump_key="hospital_key")).agg(*sums("row_count")))
+    handed_off = before.selectExpr("hospital_key AS own_key", "as_cut AS hospital_name", "row_count")
+    routes = materialize(
+        staging.with_hospital_key(handed_off, aliases)
+        .groupBy(*named(hospital_key="own_key", dump_key="hospital_key"))
+        .agg(*sums("row_count"))
+    )
     arrivals = routes.groupBy("dump_key").agg(F.count("*").alias("hospitals_merged"))
-    return lookup(routes.where("hospital_key != dump_key"), arrivals, "dump_key").select(*routes.columns, "hospitals_merged")
+    lost = lookup(routes.where("hospital_key != dump_key"), arrivals, "dump_key")
+    return lost.select(*routes.columns, "hospitals_merged")

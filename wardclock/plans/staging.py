@@ -49,6 +49,18 @@ def with_hospital_key(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     )
 
 
+def aliases_with_names(aliases: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """An alias list that resolves names as before, and hands every listed hospital its display name too.
+
+    Title case is the costliest step of all. This way it is done once per list entry, and per row
+    only for the few names that the list misses.
+    """
+    to_itself = aliases.selectExpr("canonical_key AS alias_key", "NULL")
+    entries = aliases.select(*schema.ALIASES).union(to_itself).groupBy("alias_key")
+    keyed = entries.agg(F.coalesce(F.max("canonical_key"), "alias_key").alias("hospital_key"))
+    return with_display_name(keyed, rules).withColumnRenamed("hospital_key", "canonical_key")
+
+
 def with_hospital_flag(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     """Add `has_hospital` to untouched raw rows. Only an alias to or from the empty name makes this a join."""
     if aliases.where("alias_key = '' OR canonical_key = ''").isEmpty():
@@ -91,10 +103,9 @@ def staging_rows(rows: DataFrame, labels: DataFrame, rules: Rules = DEFAULT_RULE
 
 
 def with_display_name(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Add `hospital_name`, the display form of `hospital_key`, unless the cleaned rows carry it already."""
-    if "hospital_name" in rows.columns:
-        return rows
-    return rows.withColumn("hospital_name", _display_name(rules))
+    """Add `hospital_name`, the display form of `hospital_key`, to the cleaned rows that don't carry it yet."""
+    carried = ["hospital_name"] if "hospital_name" in rows.columns else []
+    return rows.withColumn("hospital_name", F.coalesce(*carried, _display_name(rules)))
 
 
 def with_label(rows: DataFrame, labels: DataFrame, how: str = "left") -> DataFrame:

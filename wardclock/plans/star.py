@@ -55,10 +55,14 @@ def winning_values(best: str = "best") -> dict[str, Column]:
 def best_per_key(rows: DataFrame, per: Sequence[str] = (), **aggregates: Column) -> DataFrame:
     """The winner of each hospital, period and indicator, and of any columns in `per`, even if it has no date.
 
-    Keywords add aggregates over all the submissions that competed.
+    Keywords add aggregates over all the submissions that competed. A display name is carried along.
     """
-    contests = rows.groupBy(*schema.NATURAL_KEY, *per).agg(*named(best=F.min(precedence()), **aggregates))
-    return contests.withColumns(winning_values()).drop("best")
+    # Spark sorts the rows for this aggregate, and a leading hash is quicker to sort by than names that start alike.
+    key = [F.xxhash64("hospital_key").alias("_hash"), *schema.NATURAL_KEY, *per]
+    if "hospital_name" in rows.columns:
+        key.append("hospital_name")
+    contests = rows.groupBy(*key).agg(*named(best=F.min(precedence()), **aggregates))
+    return contests.withColumns(winning_values()).drop("_hash", "best")
 
 
 def best_submissions(rows: DataFrame, per: Sequence[str] = (), **aggregates: Column) -> DataFrame:
@@ -82,7 +86,8 @@ def fact(best: DataFrame, labels: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
 def pivoted_measures() -> list[Column]:
     """Aggregates that spread a group's indicator rows over the eleven mart measures."""
     is_code = {code: F.col("indicator_code") == code for code in schema.INDICATORS}
-    return [F.max(F.when(is_code[code], F.col(field))).alias(name) for name, (code, field) in schema.MART_MEASURES.items()]
+    sources = schema.MART_MEASURES.items()
+    return [F.max(F.when(is_code[code], F.col(field))).alias(measure) for measure, (code, field) in sources]
 
 
 def mart(best: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

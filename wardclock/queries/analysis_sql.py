@@ -17,10 +17,12 @@ _WEIGHED = f"""
 
 OVER_TARGET_STREAKS = f"""
     WITH stays AS (
-        SELECT hospital_key, {_MONTH} AS month_start, max(avg_los_low_urgency_hrs) AS stay FROM hospital_months GROUP BY ALL
+        SELECT hospital_key, {_MONTH} AS month_start, max(avg_los_low_urgency_hrs) AS stay
+        FROM hospital_months GROUP BY ALL
     ),
     runs AS (
-        SELECT *, month_start - to_months((row_number() OVER (PARTITION BY hospital_key ORDER BY month_start))::INTEGER) AS run
+        SELECT *, month_start
+            - to_months((row_number() OVER (PARTITION BY hospital_key ORDER BY month_start))::INTEGER) AS run
         FROM stays WHERE stay > 4
     )
     SELECT hospital_key, min(month_start) AS first_month, max(month_start) AS last_month, count(*)::INTEGER AS months,
@@ -61,7 +63,8 @@ WAIT_OUTLIERS = f"""
 SEASONAL_INDEX = f"""
     WITH {_WEIGHED},
     usual AS (
-        SELECT oh_region, sum(wait * volume) / sum(volume) AS usual_wait, avg(volume) AS usual_volume FROM weighed GROUP BY ALL
+        SELECT oh_region, sum(wait * volume) / sum(volume) AS usual_wait, avg(volume) AS usual_volume
+        FROM weighed GROUP BY ALL
     )
     SELECT oh_region, month(month_start)::INTEGER AS month_of_year, count(*) AS hospital_rows,
         sum(wait * volume) / sum(volume) AS avg_wait_hrs, avg_wait_hrs / nullif(usual_wait, 0) AS wait_index,
@@ -72,7 +75,8 @@ SEASONAL_INDEX = f"""
 WAIT_CHANGE_DECOMPOSITION = f"""
     WITH {_WEIGHED},
     hospitals AS (
-        SELECT oh_region, year(month_start)::INTEGER AS report_year, hospital_key, sum(wait * volume) / sum(volume) AS hrs,
+        SELECT oh_region, year(month_start)::INTEGER AS report_year, hospital_key,
+            sum(wait * volume) / sum(volume) AS hrs,
             sum(volume) / sum(sum(volume)) OVER (PARTITION BY oh_region, report_year) AS share
         FROM weighed GROUP BY 1, 2, 3
     ),
@@ -115,7 +119,8 @@ PEER_BENCHMARK = f"""
 VOLUME_WEIGHTED_WAIT_QUANTILES = f"""
     WITH {_WEIGHED}
     SELECT oh_region, month_start, sum(volume) AS total_volume,
-        min(wait) FILTER (2 * so_far >= total) AS p50_wait_hrs, min(wait) FILTER (10 * so_far >= 9 * total) AS p90_wait_hrs
+        min(wait) FILTER (2 * so_far >= total) AS p50_wait_hrs,
+            min(wait) FILTER (10 * so_far >= 9 * total) AS p90_wait_hrs
     FROM (
         SELECT *, sum(volume) OVER (region_month ORDER BY wait) AS so_far, sum(volume) OVER region_month AS total
         FROM weighed WHERE oh_region IS NOT NULL WINDOW region_month AS (PARTITION BY oh_region, month_start)

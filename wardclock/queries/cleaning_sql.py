@@ -73,7 +73,8 @@ NUMBER_PARSING = f"""
 REJECTED_ROWS = f"""
     SELECT {RAW_FIELDS},
         CASE
-            WHEN coalesce(canonical_key, spelling) = '' THEN 'no_hospital' WHEN {period("tidy")} IS NULL THEN 'bad_period'
+            WHEN coalesce(canonical_key, spelling) = '' THEN 'no_hospital'
+            WHEN {period("tidy")} IS NULL THEN 'bad_period'
         END AS reason
     FROM (SELECT *, {normalised("hospital_name")} AS spelling, {stripped("reporting_period")} AS tidy FROM ed_export)
     LEFT JOIN hospital_aliases ON alias_key = spelling

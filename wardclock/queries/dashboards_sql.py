@@ -12,7 +12,8 @@ _TIES = "hospital_name, hospital_key, oh_region NULLS LAST, peer_group NULLS LAS
 _PATIENT_HOURS = "sum(avg_wait_physician_hrs * volume_physician_assess)"
 _WAIT_ALL_VOLUME = f"{_PATIENT_HOURS} / nullif(sum(volume_physician_assess), 0)"
 _WAIT_TREND_LINE = f"coalesce({_PATIENT_HOURS}, 0) / nullif(sum(volume_physician_assess), 0)"
-_WAIT_COMPLETE = f"{_PATIENT_HOURS} / nullif(sum(volume_physician_assess) FILTER (avg_wait_physician_hrs IS NOT NULL), 0)"
+_PATIENTS_WITH_WAIT = "sum(volume_physician_assess) FILTER (avg_wait_physician_hrs IS NOT NULL)"
+_WAIT_COMPLETE = f"{_PATIENT_HOURS} / nullif({_PATIENTS_WITH_WAIT}, 0)"
 _OVER = "count(*) FILTER (avg_los_low_urgency_hrs > 4)"
 
 
@@ -35,7 +36,8 @@ DASHBOARD_KPI_TEXT = f"""
 """
 
 DASHBOARD_WAIT_TREND = f"""
-    SELECT region, period_date, coalesce(sum(volume_physician_assess), 0) AS total_volume, {_WAIT_TREND_LINE} AS avg_wait_hrs
+    SELECT region, period_date, coalesce(sum(volume_physician_assess), 0) AS total_volume,
+        {_WAIT_TREND_LINE} AS avg_wait_hrs
     FROM {_CHOICES} GROUP BY ALL
 """
 
@@ -67,7 +69,8 @@ DASHBOARD_SLICERS = """
 
 PREVIEW_CARDS = f"""
     SELECT period_date, strftime(period_date, '%b %Y') AS period_label, {_WAIT_TREND_LINE} AS avg_wait_hrs,
-        avg(pct_within_target_low) / 100 AS share_within_target, {_OVER} / count(*) AS share_over_4h, count(*) AS hospitals
+        avg(pct_within_target_low) / 100 AS share_within_target, {_OVER} / count(*) AS share_over_4h,
+            count(*) AS hospitals
     FROM {_LATEST} GROUP BY period_date
 """
 
@@ -89,7 +92,8 @@ REGION_BREAKDOWN = f"""
 """
 
 BI_MEASURES = f"""
-    SELECT grouping(oh_region) = 0 AS by_region, grouping(peer_group) = 0 AS by_peer, grouping(report_year) = 0 AS by_year,
+    SELECT grouping(oh_region) = 0 AS by_region, grouping(peer_group) = 0 AS by_peer,
+        grouping(report_year) = 0 AS by_year,
         oh_region, peer_group, report_year, count(*) AS hospital_rows, {_WAIT_ALL_VOLUME} AS avg_wait_hrs,
         {_OVER} / nullif(count(avg_los_low_urgency_hrs), 0) AS share_over_4h,
         avg(pct_within_target_low) AS pct_within_target, avg(avg_los_admitted_hrs - 8) AS admitted_vs_target_hrs,
@@ -132,7 +136,8 @@ DRILL_THROUGH = f"""
     WITH {EXPORT_MODEL},
     longest AS (
         SELECT hospital_key, reporting_period,
-            (row_number() OVER (PARTITION BY reporting_period ORDER BY avg_hours DESC, hospital_key))::INTEGER AS wait_rank
+            (row_number() OVER (PARTITION BY reporting_period ORDER BY avg_hours DESC, hospital_key))::INTEGER
+                AS wait_rank
         FROM fact WHERE indicator_code = 'WT_PHYS_ASSESS' AND avg_hours IS NOT NULL
     )
     SELECT wait_rank, fact.* FROM fact JOIN longest USING (hospital_key, reporting_period) WHERE wait_rank <= 12

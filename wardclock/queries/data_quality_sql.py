@@ -6,7 +6,8 @@ QUALITY_CHECKS_UNREPAIRED = f"""
     WITH {staged("ed_export", repair=False)},
     found AS (
         SELECT 'row_count' AS check_name, count(*)::DOUBLE AS observed FROM staged
-        UNION ALL SELECT 'null_avg_hours_threshold', 100 * (count(*) - count(avg_hours)) / nullif(count(*), 0) FROM staged
+        UNION ALL SELECT 'null_avg_hours_threshold', 100 * (count(*) - count(avg_hours)) / nullif(count(*), 0)
+        FROM staged
         UNION ALL SELECT 'avg_hours_in_range', count(*) FROM staged WHERE avg_hours NOT BETWEEN 0 AND 72
         UNION ALL SELECT 'pct_within_target_range', count(*) FROM staged WHERE pct_within_target NOT BETWEEN 0 AND 100
         UNION ALL SELECT 'period_date_coverage', count(*) - count(period_date) FROM staged
@@ -14,7 +15,8 @@ QUALITY_CHECKS_UNREPAIRED = f"""
     )
     SELECT check_name, if(
             CASE check_name
-                WHEN 'row_count' THEN observed >= 100 WHEN 'null_avg_hours_threshold' THEN observed <= 5 ELSE observed = 0
+                WHEN 'row_count' THEN observed >= 100 WHEN 'null_avg_hours_threshold' THEN observed <= 5
+                ELSE observed = 0
             END, 'PASS', 'FAIL'
         ) AS status, observed
     FROM found
@@ -45,7 +47,8 @@ HOSPITAL_QUALITY_SCORECARD = f"""
 DUPLICATE_SUBMISSIONS = f"""
     WITH {EXPORT_MODEL},
     repeated AS (
-        SELECT {KEY}, count(*) AS submissions, count(DISTINCT (avg_hours, patient_volume, pct_within_target)) AS versions,
+        SELECT {KEY}, count(*) AS submissions,
+            count(DISTINCT (avg_hours, patient_volume, pct_within_target)) AS versions,
             min(avg_hours) AS min_avg_hours, max(avg_hours) AS max_avg_hours
         FROM staged WHERE period_date IS NOT NULL GROUP BY ALL HAVING count(*) > 1
     )
@@ -65,9 +68,9 @@ MISSING_SUBMISSIONS = f"""
     WITH {EXPORT_MODEL},
     reported AS (SELECT * FROM staged WHERE period_date IS NOT NULL AND indicator_label IS NOT NULL),
     active AS (
-        SELECT hospital_key,
-            strftime(unnest(generate_series(date_trunc('month', min(period_date)), max(period_date), INTERVAL 1 MONTH)), '%Y%m')
-                AS reporting_period
+        SELECT hospital_key, strftime(
+            unnest(generate_series(date_trunc('month', min(period_date)), max(period_date), INTERVAL 1 MONTH)), '%Y%m'
+        ) AS reporting_period
         FROM reported GROUP BY hospital_key
     ),
     holes AS (SELECT {KEY} FROM active, indicator_labels EXCEPT SELECT {KEY} FROM reported)
@@ -91,7 +94,8 @@ UNUSUAL_TARGETS = f"""
 HOSPITAL_ATTRIBUTE_HISTORY = f"""
     WITH {EXPORT_MODEL},
     pairs AS (
-        SELECT hospital_key, date_trunc('month', period_date)::DATE AS month_start, oh_region, peer_group, count(*) AS votes
+        SELECT hospital_key, date_trunc('month', period_date)::DATE AS month_start, oh_region, peer_group,
+            count(*) AS votes
         FROM fact WHERE oh_region <> '' AND peer_group <> '' GROUP BY ALL
     ),
     monthly AS (SELECT DISTINCT ON (hospital_key, month_start) * FROM pairs ORDER BY votes DESC, oh_region, peer_group),

@@ -25,7 +25,8 @@ _OLD_JOB = f"""
         SELECT *, coalesce(avg_hours > coalesce(target_hours, '-inf'), false)::INTEGER AS over_target_flag
         FROM typed
         QUALIFY 1 = row_number() OVER (
-            PARTITION BY hospital_name, reporting_period, indicator_code ORDER BY patient_volume DESC NULLS LAST, line_id
+            PARTITION BY hospital_name, reporting_period, indicator_code
+            ORDER BY patient_volume DESC NULLS LAST, line_id
         )
     )"""
 

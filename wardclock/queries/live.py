@@ -67,7 +67,7 @@ def stream_export_files(spark: SparkSession, folder: str) -> DataFrame:
         tables.delivered_files,
         lambda inbox: drop_folder.load_dropped_files(warehouse, inbox, tables.aliases, tables.labels),
     )
-    return warehouse.read(drop_folder.LOAD_LOG).withColumn("file_name", F.url_decode("file_name"))
+    return drop_folder.load_log(warehouse.current()).withColumn("file_name", F.url_decode("file_name"))
 
 
 def _set_up(spark: SparkSession, folder: str) -> tuple[Tables, feed.LiveTables]:

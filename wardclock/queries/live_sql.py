@@ -43,7 +43,8 @@ STREAM_MONTH_COMPLETION = f"""
         FROM staged WHERE period_date IS NOT NULL AND indicator_code IN {FOUR_CODES} GROUP BY ALL
     )
     SELECT hospital_key, reporting_period, count(*)::INTEGER AS indicators, min(arrived_at) AS first_submitted_at,
-        if(count(*) = 4, max(arrived_at), NULL) AS completed_at, (completed_at::DATE - month_end)::INTEGER AS days_after_month
+        if(count(*) = 4, max(arrived_at), NULL) AS completed_at,
+            (completed_at::DATE - month_end)::INTEGER AS days_after_month
     FROM arrivals GROUP BY hospital_key, reporting_period, month_end
 """
 
@@ -51,8 +52,10 @@ STREAM_WAIT_ALERTS = f"""
     WITH {FEED_MODEL}
     SELECT submission_id, submitted_at, hospital_key, reporting_period, avg_hours, target_hours, record_hrs
     FROM staged
-    JOIN (SELECT hospital_key, max(avg_wait_physician_hrs) AS record_hrs FROM hospital_months GROUP BY ALL) USING (hospital_key)
-    WHERE period_date IS NOT NULL AND indicator_code = 'WT_PHYS_ASSESS' AND avg_hours > target_hours AND avg_hours > record_hrs
+    JOIN (SELECT hospital_key, max(avg_wait_physician_hrs) AS record_hrs FROM hospital_months GROUP BY ALL)
+        USING (hospital_key)
+    WHERE period_date IS NOT NULL AND indicator_code = 'WT_PHYS_ASSESS' AND avg_hours > target_hours
+        AND avg_hours > record_hrs
 """
 
 STREAM_EXPORT_FILES = f"""

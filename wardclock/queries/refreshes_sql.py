@@ -16,7 +16,8 @@ _CHECKS = f"""
         SELECT line.* FROM found, LATERAL (VALUES
             ('row_count_fact', facts >= 100, 'fact_ed_wait rows=' || facts),
             ('row_count_mart', marts >= 50, 'mart_hospital_month rows=' || marts),
-            ('null_avg_hours_threshold', facts > 0 AND 20 * no_hours <= facts, 'null avg_hours pct=' || hundredths / 100),
+            ('null_avg_hours_threshold', facts > 0 AND 20 * no_hours <= facts,
+                'null avg_hours pct=' || hundredths / 100),
             ('avg_hours_in_range', bad_hours = 0, 'out_of_range rows (not between 0 and 72)=' || bad_hours),
             ('no_duplicate_keys', repeated = 0, 'duplicate natural keys=' || repeated),
             ('pct_within_target_range', bad_percents = 0, 'pct_within_target outside 0-100=' || bad_percents),

@@ -54,17 +54,19 @@ def mart_csv_export(spark: SparkSession, folder: str) -> DataFrame:
 def fact_merge_resubmissions(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the feed into the export's stored fact table, batch by batch, and show what that changed."""
     tables, warehouse = Tables(spark, folder), Warehouse.temporary(spark)
-    start = warehouse.replace(schema.FACT_TABLE, _fact(tables), monthly=True)
-    incremental.merge_feed_into_fact(warehouse, tables.feed, tables.aliases, tables.labels)
-    return incremental.with_change_type(start, warehouse.read(schema.FACT_TABLE), schema.NATURAL_KEY)
+    warehouse.replace(schema.FACT_TABLE, _fact(tables), monthly=True)
+    start = warehouse.current()
+    incremental.merge_feed_into_fact(warehouse, tables.feed_to_clean, tables.aliases, tables.labels)
+    return incremental.with_change_type(start, warehouse.current(), schema.FACT_TABLE, schema.NATURAL_KEY)
 
 
 def published_mart_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Bring the published mart up to date from the feed, and show what that changed."""
     tables, warehouse = Tables(spark, folder), Warehouse.temporary(spark)
-    start = warehouse.replace(incremental.FOLDED_MART, incremental.fold_mart(tables.published_mart), monthly=True)
-    incremental.correct_folded_mart(warehouse, tables.feed, tables.aliases)
-    return incremental.with_change_type(start, warehouse.read(incremental.FOLDED_MART), schema.HOSPITAL_MONTH)
+    warehouse.replace(incremental.FOLDED_MART, incremental.fold_mart(tables.published_mart), monthly=True)
+    start = warehouse.current()
+    incremental.correct_folded_mart(warehouse, tables.feed_to_clean, tables.aliases)
+    return incremental.with_change_type(start, warehouse.current(), incremental.FOLDED_MART, schema.HOSPITAL_MONTH)
 
 
 def mart_month_backfill(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,16 +79,13 @@ def mart_month_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(schema.MART_TABLE).withColumn("rebuilt", F.col("reporting_period").isin(rebuilt))
 
 
-def _best(tables: Tables) -> DataFrame:
-    return star.best_submissions(staging.submissions(tables.export, tables.aliases))
-
-
 def _fact(tables: Tables) -> DataFrame:
-    return star.fact(_best(tables), tables.labels)
+    rows = staging.submissions(tables.export_to_clean, staging.aliases_with_names(tables.aliases))
+    return star.fact(star.best_submissions(rows), tables.labels)
 
 
 def _mart(tables: Tables) -> DataFrame:
-    return star.mart(_best(tables))
+    return star.mart(star.best_submissions(staging.submissions(tables.export_to_clean, tables.aliases)))
 
 
 def _export_and_load(name: str, rows: DataFrame) -> DataFrame:

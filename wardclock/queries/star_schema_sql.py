@@ -65,7 +65,8 @@ FACT_MERGE_RESUBMISSIONS = f"""
     WITH {EXPORT_MODEL}, {_WITH_FEED}
     SELECT new_fact.*,
         CASE
-            WHEN fact.period_date IS NULL THEN 'inserted' WHEN fact IS DISTINCT FROM new_fact THEN 'updated' ELSE 'unchanged'
+            WHEN fact.period_date IS NULL THEN 'inserted' WHEN fact IS DISTINCT FROM new_fact THEN 'updated'
+            ELSE 'unchanged'
         END AS change_type
     FROM new_fact LEFT JOIN fact USING ({KEY})
 """
@@ -78,7 +79,8 @@ PUBLISHED_MART_MERGE = f"""
     ),
     merged AS (
         SELECT hospital_key, reporting_period, {", ".join(_corrected(*measure) for measure in MEASURES)}
-        FROM stored FULL JOIN (SELECT * FROM fact WHERE indicator_code IN {FOUR_CODES}) USING (hospital_key, reporting_period)
+        FROM stored
+        FULL JOIN (SELECT * FROM fact WHERE indicator_code IN {FOUR_CODES}) USING (hospital_key, reporting_period)
         GROUP BY 1, 2
     )
     SELECT merged.*,

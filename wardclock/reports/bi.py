@@ -107,8 +107,9 @@ def drill_through(
         .select(*schema.HOSPITAL_MONTH, F.row_number().over(longest_first).alias("wait_rank"))
         .where(F.col("wait_rank") <= per_month)
     )
-    hospitals = staging.with_hospital_key(raw, aliases).join(F.broadcast(longest), "hospital_key", "left_semi")
-    behind = staging.dated(staging.parse_fields(hospitals, rules)).join(F.broadcast(longest), list(schema.HOSPITAL_MONTH))
+    chosen = F.broadcast(longest)
+    their_hospitals = staging.with_hospital_key(raw, aliases).join(chosen, "hospital_key", "left_semi")
+    behind = staging.dated(staging.parse_fields(their_hospitals, rules)).join(chosen, list(schema.HOSPITAL_MONTH))
     best = star.best_submissions(behind, per=["wait_rank"])
     return star.fact(best, labels, rules).selectExpr("wait_rank", *schema.FACT)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardclock.functions import measures
 from wardclock.functions.columns import ColumnOrName, named, sums
+from wardclock.functions.periods import month_label
 from wardclock.rules import DEFAULT_RULES, Rules
 
 ALL_REGIONS = "All regions"
@@ -22,6 +23,11 @@ def select(mart: DataFrame, region: str = ALL_REGIONS, period_date: date | None
     return rows if region == ALL_REGIONS else rows.where(F.col("oh_region") == region)
 
 
+def date_of_label(mart: DataFrame, label: str) -> date | None:
+    """The mart's first date in the month that a selector shows as, say, 'Jul 2024'; None if it has none."""
+    return mart.where(month_label("period_date") == label).select(F.min("period_date")).first()[0]
+
+
 def totals(mart: DataFrame, *by: ColumnOrName, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The totals that all KPIs are ratios of, in any filter context."""
     return mart.groupBy(*by).agg(*named(**measures.totals(rules)))

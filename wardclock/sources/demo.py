@@ -4,6 +4,7 @@ Every hospital reports every indicator in every month. All choices are hashes of
 so the same arguments give the same rows on any cluster. No figure says anything about a real hospital.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -25,7 +26,9 @@ _PERIOD_STYLES = ("yyyyMM", "yyyy-MM-dd", "M/yyyy", "yyyy-MM")
 _CELL = ("hospital", "month", "code")
 
 
-def demo_extract(aliases: DataFrame, first_month: date = date(2024, 7, 1), months: int = 25, resent: int = 3) -> DataFrame:
+def demo_extract(
+    aliases: DataFrame, first_month: date = date(2024, 7, 1), months: int = 25, resent: int = 3
+) -> DataFrame:
     """Raw rows for the hospitals of an alias list; `resent` of them come twice, six minutes apart in their hours."""
     figures = _with_figures(_grid(aliases, first_month, months))
     again = figures.orderBy(_chance("resent"), *_CELL).limit(resent).withColumn("hours", F.col("hours") + 0.1)
@@ -83,7 +86,7 @@ def _as_written(figures: DataFrame) -> DataFrame:
     ).toDF(*RAW_COLUMNS)
 
 
-def _chance(purpose: str, key: list[str] | tuple[str, ...] = _CELL) -> Column:
+def _chance(purpose: str, key: Sequence[str] = _CELL) -> Column:
     """A number from 0 up to 1 that is fixed by its purpose and the key."""
     return F.pmod(F.xxhash64(F.lit(purpose), *key), 1 << 30) / (1 << 30)
 

@@ -26,6 +26,16 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_run_folder(spark.sparkContext, _shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def short_lived_path(spark: SparkSession, label: str) -> Iterator[str]:
+    """A `scratch_path` whose content is removed at the end of the block."""
+    path = scratch_path(spark, label)
+    try:
+        yield path
+    finally:
+        Files(spark.sparkContext, path).remove(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and read them back from shared storage.
 
@@ -42,11 +52,8 @@ def materialize_observing(rows: DataFrame, **aggregates: Column) -> Stored:
 @contextmanager
 def held(rows: DataFrame, **aggregates: Column) -> Iterator[Stored]:
     """Like `materialize_observing`, but only for the length of the block; for jobs that run for weeks."""
-    path = scratch_path(rows.sparkSession, "held")
-    try:
+    with short_lived_path(rows.sparkSession, "held") as path:
         yield _stored(rows, path, aggregates)
-    finally:
-        Files(rows.sparkSession.sparkContext, path).remove(path)
 
 
 def _stored(rows: DataFrame, path: str, aggregates: dict[str, Column]) -> Stored:

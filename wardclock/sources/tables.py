@@ -5,11 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from wardclock import schema
+from wardclock.operators.tuning import spread
 from wardclock.session import set_defaults
 from wardclock.sources.csv_files import read_csv
 from wardclock.sources.files import require
 
-# Spark leaves files of up to 4 MB to a single task, and here that is hundreds of thousands of rows to clean.
+# By default Spark leaves a file of up to 4 MB to a single task, even if it has several row groups.
 _SPLIT_SMALL_FILES = {"spark.sql.files.openCostInBytes": "256k"}
 
 
@@ -38,15 +39,25 @@ class Tables:
         """The raw export: nine text columns, one row per submission."""
         return self.read("ed_export", schema.RAW)
 
+    @property
+    def export_to_clean(self) -> DataFrame:
+        """The raw export, in enough partitions to keep all cores busy with cleaning every row."""
+        return spread(self.export, "hospital_name", "reporting_period")
+
     @property
     def feed(self) -> DataFrame:
         """Submissions sent one by one after the export was cut, some of them delivered twice."""
         return self.read("submission_feed", schema.FEED)
 
+    @property
+    def feed_to_clean(self) -> DataFrame:
+        """The feed, shared out in the same way."""
+        return spread(self.feed, "submission_id")
+
     @property
     def dump_lines(self) -> DataFrame:
         """The numbered lines of the older system's fixed-width dump."""
-        return self.read("legacy_lines", schema.DUMP_LINES)
+        return spread(self.read("legacy_lines", schema.DUMP_LINES), "line_id")
 
     @property
     def delivered_files(self) -> DataFrame:

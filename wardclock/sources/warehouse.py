@@ -7,6 +7,7 @@ says which folders are current. Publishing is the creation of the next manifest.
     <root>/_manifests/00000002.json
     <root>/fact_ed_wait/<version>/reporting_period=202407/part-....parquet
 
+This does no more than the jobs need, on plain Parquet, for clusters without a transactional table format.
 One job writes at a time. Folders of earlier runs are never deleted here; `unused_folders` lists them.
 """
 
@@ -57,6 +58,11 @@ class Output:
     def from_json(cls, entry: dict) -> "Output":
         return cls(**entry | {kind: [Part(**part) for part in entry[kind]] for kind in ("parts", "changes")})
 
+    @property
+    def is_due_for_folding(self) -> bool:
+        """Whether writing the changes over and over has by now cost more than rewriting the table would."""
+        return self.changes_written > sum(part.rows for part in self.parts)
+
     def without_months(self, months: Collection[str]) -> "Output":
         def remaining(parts: Sequence[Part]) -> list[Part]:
             narrowed = (replace(part, months=sorted(set(part.months) - set(months))) for part in parts)
@@ -111,6 +117,20 @@ class Snapshot:
             current = current.join(changes, list(table.key), "left_anti").unionByName(changes)
         return current.selectExpr(*table.layout)
 
+    def create_views(self) -> None:
+        """Make every table available to `spark.sql` under its name."""
+        for name, output in self.outputs.items():
+            if output.layout:
+                self.read(name).createOrReplaceTempView(name)
+
+    def split_since(self, earlier: "Snapshot", name: str) -> tuple[DataFrame, DataFrame]:
+        """A table in two pieces: the rows that nothing has written since an earlier snapshot, and the others."""
+        table = self._output(name)
+        if not table.changes or table.parts != earlier._output(name).parts:
+            return self.read(name).limit(0), self.read(name)
+        stored, changes = (self._scan(table.layout, parts) for parts in (table.parts, table.changes))
+        return stored.join(changes, list(table.key), "left_anti").selectExpr(*table.layout), changes
+
     def _scan(self, layout: dict[str, str], parts: Sequence[Part], months: Collection[str] | None = None) -> DataFrame:
         reader = self.spark.read.schema(ddl(layout))
         if all(part.months is None for part in parts):
@@ -176,19 +196,21 @@ class Update(Snapshot):
         """In a monthly table, replace the rows that match `keys` by `rows`, which must have just those keys.
 
         Corrections are few but touch nearly every month, so they are kept in a folder of their own.
-        Once rewriting that folder has cost as much as rewriting the table would, the two are joined.
         """
-        table = self._output(name)
-        if table.changes and table.changes_written >= sum(part.rows for part in table.parts):
-            touched = table.changes[0].months
-            self.replace_months(name, self.read(name, touched), touched)
-            table = self.outputs[name]
+        if self._output(name).is_due_for_folding:
+            self.fold_in_changes(name)
+        table = self.outputs[name]
         if table.changes:
             rows = rows.unionByName(self._scan(table.layout, table.changes).join(keys, keys.columns, "left_anti"))
         changes = self._write(name, rows, monthly=True)
         written = table.changes_written + changes.rows
         self.outputs[name] = replace(table, changes=[changes], key=keys.columns, changes_written=written)
 
+    def fold_in_changes(self, name: str) -> None:
+        """Rewrite the months that have upserted rows, so that reading the table needs no join."""
+        touched = {month for part in self._output(name).changes for month in part.months}
+        self.replace_months(name, self.read(name, touched), touched)
+
     def save(self) -> None:
         """Keep what is written so far for a restart, if this update has a run id. Can be done once."""
         if self._draft:
@@ -222,9 +244,9 @@ class Update(Snapshot):
         return part
 
     def _write_manifest(self, path: str) -> None:
-        content = {"outputs": {name: asdict(output) for name, output in self.outputs.items()}, "progress": self.progress}
+        outputs = {name: asdict(output) for name, output in self.outputs.items()}
         unfinished = f"{path}.{uuid.uuid4().hex}.tmp"
-        self.warehouse.files.create_text(unfinished, json.dumps(content))
+        self.warehouse.files.create_text(unfinished, json.dumps({"outputs": outputs, "progress": self.progress}))
         self.warehouse.files.rename(unfinished, path)
         self._unsaved.clear()
 

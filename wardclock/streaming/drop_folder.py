@@ -9,10 +9,11 @@ from wardclock.plans import staging
 from wardclock.rules import DEFAULT_RULES, Rules
 from wardclock.schema import STAGING_TABLE
 from wardclock.sources import deliveries
-from wardclock.sources.warehouse import Update, Warehouse
+from wardclock.sources.warehouse import Snapshot, Update, Warehouse
 from wardclock.streaming.runner import follow
 
 LOAD_LOG = "load_log"
+_LOG = "file_name string, status string, missing_columns string, raw_rows bigint, staged_rows bigint, dated_rows bigint"
 
 
 def load_dropped_files(
@@ -23,25 +24,26 @@ def load_dropped_files(
     rules: Rules = DEFAULT_RULES,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append the cleaned rows of each acceptable file to staging, and log every file, loaded or refused.
-
-    The log has the file's status, the columns that it lacks, and its raw, staged and dated rows.
-    """
+    """Append the cleaned rows of each acceptable file to staging, and log every file, loaded or refused."""
 
     def apply(update: Update, files: DataFrame) -> None:
-        empty = deliveries.empty_files(update.spark, folder)
-        if update.has(LOAD_LOG):
-            empty = empty.join(update.read(LOAD_LOG), "file_name", "left_anti")
+        empty = deliveries.empty_files(deliveries.read_folder(update.spark, folder))
+        newly_empty = empty.join(load_log(update), "file_name", "left_anti")
         cleaned = staging.clean(deliveries.read_records(files), aliases, rules).persist()
         try:
             update.append(STAGING_TABLE, staging.staging_rows(cleaned.where(staging.HAS_HOSPITAL), labels, rules))
-            update.append(LOAD_LOG, _log_entries(empty.union(files), cleaned))
+            update.append(LOAD_LOG, _log_entries(newly_empty.union(files), cleaned))
         finally:
             cleaned.unpersist()
 
     return follow(deliveries.watch_folder(warehouse.spark, folder), warehouse, LOAD_LOG, apply, every)
 
 
+def load_log(snapshot: Snapshot) -> DataFrame:
+    """One row per file seen so far: its status, the columns that it lacks, and its raw, staged and dated rows."""
+    return snapshot.read(LOAD_LOG) if snapshot.has(LOAD_LOG) else snapshot.spark.createDataFrame([], _LOG).limit(0)
+
+
 def _log_entries(files: DataFrame, cleaned: DataFrame) -> DataFrame:
     is_staged = F.expr(staging.HAS_HOSPITAL)
     counts = cleaned.groupBy("file_name").agg(

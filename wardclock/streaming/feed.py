@@ -148,7 +148,9 @@ def _best_of_both(stored: DataFrame, challengers: DataFrame) -> DataFrame:
     return star.best_submissions(stored.unionByName(challengers))
 
 
-def _start_or_merge(update: Update, table: str, rows: DataFrame, key: Sequence[str], combine: Combine) -> Collection[str]:
+def _start_or_merge(
+    update: Update, table: str, rows: DataFrame, key: Sequence[str], combine: Combine
+) -> Collection[str]:
     """Make the rows of the first batch the table, and merge those of later ones; returns the touched months."""
     if not update.has(table):
         update.replace(table, rows, monthly=True)

@@ -10,21 +10,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from wardclock.sources.deliveries import restore_files
-from wardclock.sources.scratch import scratch_path
+from wardclock.sources.scratch import short_lived_path
 from wardclock.streaming.feed import read_feed
 
 
 def replay_feed(feed: DataFrame, start: Callable[[DataFrame], StreamingQuery], deliveries: int = 2) -> None:
     """Deliver archived submissions to the job that `start(stream)` starts."""
-    inbox = scratch_path(feed.sparkSession, "feed")
-    for delivery in feed.randomSplit([1.0] * deliveries, seed=0):
-        delivery.write.mode("append").parquet(inbox)
-        start(read_feed(feed.sparkSession, inbox)).awaitTermination()
+    with short_lived_path(feed.sparkSession, "feed") as inbox:
+        for delivery in feed.randomSplit([1.0] * deliveries, seed=0):
+            delivery.write.mode("append").parquet(inbox)
+            start(read_feed(feed.sparkSession, inbox)).awaitTermination()
 
 
 def replay_files(files: DataFrame, start: Callable[[str], StreamingQuery], deliveries: int = 2) -> None:
     """Drop archived files into a new folder, for the job that `start(folder)` starts."""
-    folder = scratch_path(files.sparkSession, "drop")
-    for delivery in files.randomSplit([1.0] * deliveries, seed=0):
-        restore_files(delivery, folder)
-        start(folder).awaitTermination()
+    with short_lived_path(files.sparkSession, "drop") as folder:
+        for delivery in files.randomSplit([1.0] * deliveries, seed=0):
+            restore_files(delivery, folder)
+            start(folder).awaitTermination()

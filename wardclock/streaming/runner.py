@@ -13,13 +13,13 @@ _STATE_ON_DISK = {
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
 }
-# Spark's defaults for these suit neither a laptop nor a cluster, and a stream can't adapt them as it runs.
-_ONE_PER_CORE = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
 
 Apply = Callable[[Update, DataFrame], None]
 
 
-def follow(stream: DataFrame, warehouse: Warehouse, name: str, apply: Apply, every: str | None = None) -> StreamingQuery:
+def follow(
+    stream: DataFrame, warehouse: Warehouse, name: str, apply: Apply, every: str | None = None
+) -> StreamingQuery:
     """Start calling `apply(update, batch)` for each micro-batch, resuming where the job `name` left off.
 
     With `every`, like '5 minutes', the query keeps running; without, it stops once it has caught up.
@@ -41,6 +41,7 @@ def follow(stream: DataFrame, warehouse: Warehouse, name: str, apply: Apply, eve
     writer = stream.writeStream.foreachBatch(apply_once)
     writer = writer.option("checkpointLocation", f"{warehouse.root}/_checkpoints/{name}")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    cores = str(stream.sparkSession.sparkContext.defaultParallelism)
-    with default_settings(stream.sparkSession, _STATE_ON_DISK | dict.fromkeys(_ONE_PER_CORE, cores)):
+    # A stream's state keeps its partitions for ever, and Spark's 200 suit neither a laptop nor a cluster.
+    one_per_core = {"spark.sql.shuffle.partitions": str(stream.sparkSession.sparkContext.defaultParallelism)}
+    with default_settings(stream.sparkSession, _STATE_ON_DISK | one_per_core):
         return writer.start()
