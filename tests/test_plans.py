@@ -55,9 +55,10 @@ def test_the_sample_is_cut_down_before_the_shuffle(spark, tables, plan):
 def test_generated_methods_stay_small_enough_to_be_compiled(spark, tables, plan, setting):
     setting("spark.sql.adaptive.enabled", "false")
     sources = (tables.export, fixed_width.cut_lines(tables.dump_lines), deliveries.read_records(tables.delivered_files))
+    with_names = staging.aliases_with_names(tables.aliases)
     for rows in (
         *(fact_from(raw, tables) for raw in sources),
-        *(staging.staging_rows(staging.clean(raw, tables.aliases), tables.labels) for raw in sources),
+        *(staging.staging_rows(staging.clean(raw, with_names), tables.labels) for raw in sources),
         extracts.legacy_migration_diff(spark, tables.folder),
         dashboards.drill_through(spark, tables.folder),
     ):

@@ -77,10 +77,21 @@ def test_commands_on_the_dump(spark, demo, capsys):
     assert main(["convert", f"{demo}/fixed-width", f"{demo}/converted"]) == 0
     assert "Converted 2003 rows" in capsys.readouterr().out
     assert main(["legacy", f"{demo}/fixed-width", f"{demo}/old"]) == 0
-    stored = Warehouse(spark, f"{demo}/old").current().progress
+    stored = Warehouse(spark, f"{demo}/old").current().row_counts
     assert stored == {legacy.TYPED: 2003, legacy.DEDUPLICATED: 2000, legacy.FLAGGED: 2000}
 
 
+def test_a_merge_reaches_the_mart_export(spark, tmp_path):
+    assert main(["refresh", write_export(tmp_path / "export.csv", raw(), raw("Elm")), f"{tmp_path}/out"]) == 1
+    late = {"submission_id": 1, "submitted_at": "2024-08-01T09:00:00"} | raw(volume="200", oh_region="South")
+    assert main(["merge", write_export(tmp_path / "feed.csv", late, header=schema.FEED), f"{tmp_path}/out"]) == 0
+    mart = exports.load(Warehouse(spark, f"{tmp_path}/out").current(), schema.MART_EXPORT)
+    assert_same_rows(
+        mart.select("hospital_key", "oh_region", "volume_physician_assess").collect(),
+        [("ash general", "South", 200.0), ("elm", "North", 100.0)],
+    )
+
+
 def test_watching_loads_each_file_once(spark, tmp_path):
     command = ["watch", f"{tmp_path}/drop", f"{tmp_path}/out"]
     write_export(tmp_path / "drop" / "first one.csv", raw(), raw(period="soon"), raw(""))

@@ -41,7 +41,7 @@ def test_the_preview_stores_all_four_panels(spark, warehouse):
     with warehouse.update() as update:
         exports.store_preview(update, frame(spark, schema.MART, rows))
     sizes = {"preview_cards": 1, "preview_wait_trend": 2, "preview_longest_waits": 12, "preview_regions": 1}
-    assert warehouse.current().progress == sizes
+    assert warehouse.current().row_counts == sizes
     assert_same_rows(warehouse.read("preview_wait_trend").collect(), [(month(0), 14.0), (month(1), 15.0)])
 
 

@@ -9,8 +9,10 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.rows import frame, raw
 from wardclock import schema
+from wardclock.jobs import intake
 from wardclock.sources import csv_files, deliveries, fixed_width, scratch
-from wardclock.sources.tables import read_list
+from wardclock.sources.tables import read_table
+from wardclock.sources.warehouse import Update
 
 HEADER = ",".join(schema.RAW_HEADER)
 RECORD = ",".join(raw().values())
@@ -44,6 +46,13 @@ def test_a_csv_with_one_record_per_line_is_split(spark, tmp_path, setting):
     assert_same_rows(rows.collect(), [raw().values()] * 1000)
 
 
+def test_a_single_large_csv_is_cleaned_by_many_tasks(spark, tmp_path, warehouse):
+    (tmp_path / "export.csv").write_text("\n".join([HEADER, *[RECORD] * 20_000]))
+    rows = intake.from_csv(Update(warehouse), f"{tmp_path}/export.csv")
+    assert rows.count() == 20_000
+    assert rows.rdd.getNumPartitions() > 2 or spark.sparkContext.defaultParallelism <= 2
+
+
 def test_missing_columns_are_named(spark, tmp_path):
     (tmp_path / "export.csv").write_text(HEADER.replace("Avg_Hours", "avg_hours").replace(",Target_Hours", ""))
     with pytest.raises(csv_files.MissingColumns, match="Avg_Hours, Target_Hours"):
@@ -66,7 +75,7 @@ def test_positions_continue_across_files(spark, tmp_path, as_if_large):
 
 def test_a_list_can_be_kept_as_csv(spark, tmp_path):
     (tmp_path / "aliases.csv").write_text('alias_key,canonical_key\nelm,"elm, east"\n')
-    assert_same_rows(read_list(spark, f"{tmp_path}/aliases.csv", schema.ALIASES).collect(), [("elm", "elm, east")])
+    assert_same_rows(read_table(spark, f"{tmp_path}/aliases.csv", schema.ALIASES).collect(), [("elm", "elm, east")])
 
 
 def test_fixed_width_round_trip_cuts_by_code_point(spark, tmp_path):

@@ -61,6 +61,7 @@ def test_merging_a_feed_again_changes_nothing(spark, warehouse, aliases, labels)
             changed.select("hospital_key", "patient_volume", "change_type").collect(),
             [("ash general", 200, "updated"), ("elm", 100, "unchanged"), ("oak", 100, "inserted")],
         )
+        assert warehouse.version() == 3
 
 
 def test_closed_months_ignore_late_rows(spark, warehouse, aliases):

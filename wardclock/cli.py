@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardclock import schema, starter_lists
-from wardclock.jobs import gate, intake, refresh
+from wardclock.jobs import exports, gate, intake, refresh
+from wardclock.jobs.incremental import merge_feed_into_fact
 from wardclock.jobs.legacy import run_legacy_extract
 from wardclock.reports import bi, dashboard, preview, selection
 from wardclock.rules import DEFAULT_RULES, Rules
 from wardclock.session import create_session
 from wardclock.sources import csv_files, fixed_width
 from wardclock.sources.demo import demo_extract
-from wardclock.sources.tables import read_list
+from wardclock.sources.tables import read_table
 from wardclock.sources.warehouse import Warehouse
 from wardclock.streaming.drop_folder import load_dropped_files
 
@@ -48,6 +49,15 @@ def _refresh(spark: SparkSession, options: Namespace) -> int:
     return result.exit_code
 
 
+def _merge(spark: SparkSession, options: Namespace) -> None:
+    """Merge late submissions into the fact table and the mart of a refresh, and export both again."""
+    warehouse = Warehouse(spark, options.output)
+    merge_feed_into_fact(warehouse, read_table(spark, options.input, schema.FEED), *_lists(spark, options))
+    with warehouse.update() as update:
+        exports.export(update, schema.FACT_EXPORT, update.read(schema.FACT_TABLE))
+        exports.export(update, schema.MART_EXPORT, update.read(schema.MART_TABLE))
+
+
 def _watch(spark: SparkSession, options: Namespace) -> None:
     """Load the CSV files that have arrived in a drop folder since the last time into a staging table."""
     warehouse = Warehouse(spark, options.output)
@@ -119,9 +129,9 @@ def _demo(spark: SparkSession, options: Namespace) -> None:
 
 
 def _lists(spark: SparkSession, options: Namespace) -> tuple[DataFrame, DataFrame, Rules]:
-    labels = read_list(spark, options.labels, schema.LABELS) if options.labels else starter_lists.labels(spark)
+    labels = read_table(spark, options.labels, schema.LABELS) if options.labels else starter_lists.labels(spark)
     if options.aliases:
-        return read_list(spark, options.aliases, schema.ALIASES), labels, DEFAULT_RULES
+        return read_table(spark, options.aliases, schema.ALIASES), labels, DEFAULT_RULES
     return starter_lists.aliases(spark), labels, starter_lists.RULES
 
 
@@ -148,7 +158,8 @@ def _parser() -> ArgumentParser:
     refreshing.add_argument("--run-id", help="lets a second try with the same id go on after staging")
     watching = command("watch", _watch, reads="the drop folder")
     watching.add_argument("--every", help="keep running, and look for new files this often, like '5 minutes'")
-    for cleaning in (refreshing, watching):
+    merging = command("merge", _merge, reads="Parquet or .csv with submission_id, submitted_at and the nine fields")
+    for cleaning in (refreshing, watching, merging):
         cleaning.add_argument("--aliases", help="Parquet or .csv with alias_key and canonical_key")
         cleaning.add_argument("--labels", help="Parquet or .csv with indicator_code and indicator_label")
 

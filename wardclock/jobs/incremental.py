@@ -4,7 +4,7 @@ from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardclock import schema
@@ -14,7 +14,7 @@ from wardclock.functions.numbers import or_zero
 from wardclock.plans import staging, star
 from wardclock.rules import DEFAULT_RULES, Rules
 from wardclock.schema import FACT_TABLE, HOSPITAL_MONTH, MART_MEASURES, MART_TABLE, NATURAL_KEY
-from wardclock.sources.scratch import held, materialize
+from wardclock.sources.scratch import held, materialize_observing
 from wardclock.sources.warehouse import MONTH, Snapshot, Update, Warehouse
 
 FOLDED_MART = "published_hospital_month"
@@ -46,17 +46,14 @@ def merge(update: Update, table: str, changes: Changes, key: Sequence[str], comb
     update.upsert(table, combine(update.read(table, changes.months, keys), changes.rows), keys)
 
 
-def keep_winners(**aggregates: Column) -> Combine:
-    """Let fact rows compete with the stored ones. Without `aggregates`, doing so twice changes nothing.
+def rewiden_mart(update: Update, winners: str, changes: Changes, rules: Rules = DEFAULT_RULES) -> None:
+    """Bring the mart in step with a table of `winners` into which the changes have been merged.
 
-    Keywords say how to combine any columns beyond those of the fact table.
+    A new winner can move its values to another mart row and leave the old one empty. So all rows
+    of a touched hospital-month are deleted, and inserted again from its winners.
     """
-    outcome = named(winner=F.min_by(F.struct(*schema.FACT), star.precedence()), **aggregates)
-
-    def combine(stored: DataFrame, challengers: DataFrame) -> DataFrame:
-        return stored.unionByName(challengers).groupBy(*NATURAL_KEY).agg(*outcome).selectExpr("winner.*", *aggregates)
-
-    return combine
+    touched = changes.rows.select(*HOSPITAL_MONTH)
+    update.upsert(MART_TABLE, star.mart(update.read(winners, changes.months, touched), rules), touched)
 
 
 def merge_feed_into_fact(
@@ -64,15 +61,21 @@ def merge_feed_into_fact(
 ) -> None:
     """Merge late and corrected submissions into the stored fact table, one batch per month of sending.
 
-    Each batch is published by itself. After a stop the whole feed can be merged again.
+    Each batch is published by itself, together with its effect on the mart if the warehouse has one.
+    Only rows that win are written, so after a stop the whole feed can be merged again.
     """
     sent = feed.withColumn("batch", periods.month_number("submitted_at"))
     best = star.best_submissions(staging.submissions(sent, aliases, rules), per=["batch"])
-    challengers, combine = materialize(star.fact(best, labels, rules).sortWithinPartitions("batch")), keep_winners()
-    for batch, months in sorted(challengers.groupBy("batch").agg(F.collect_set(MONTH)).collect()):
-        changes = Changes(challengers.where(F.col("batch") == batch).drop("batch"), set(months))
+    with held_changes(star.fact(best, labels, rules)) as (challengers, months):
+        # The stored table is by far the largest input, so it is consulted once for all batches.
+        stored = warehouse.current().read(FACT_TABLE, months, challengers.select(*NATURAL_KEY))
+        wins, seen = materialize_observing(_wins_in_turn(stored, challengers), batches=F.collect_set("batch"))
+    for batch in sorted(seen["batches"]):
+        rows = wins.where(F.col("batch") == batch).drop("batch")
         with warehouse.update() as update:
-            merge(update, FACT_TABLE, changes, NATURAL_KEY, combine)
+            update.upsert(FACT_TABLE, rows, rows.select(*NATURAL_KEY))
+            if update.has(MART_TABLE):
+                rewiden_mart(update, FACT_TABLE, Changes(rows, months), rules)
 
 
 def fold_mart(mart: DataFrame) -> DataFrame:
@@ -120,6 +123,18 @@ def with_change_type(before: Snapshot, after: Snapshot, table: str, key: Sequenc
     return untouched.withColumn("change_type", F.lit("unchanged")).unionByName(compared)
 
 
+def _wins_in_turn(stored: DataFrame, challengers: DataFrame) -> DataFrame:
+    """The challengers that beat both the stored row of their key and its challengers from earlier batches."""
+    in_turn = Window.partitionBy(*NATURAL_KEY).orderBy(F.asc_nulls_first("batch"))
+    return (
+        challengers.unionByName(stored, allowMissingColumns=True)
+        .withColumn("to_beat", F.min(star.precedence()).over(in_turn.rowsBetween(Window.unboundedPreceding, -1)))
+        .where(F.isnotnull("batch") & (F.isnull("to_beat") | (star.precedence() < F.col("to_beat"))))
+        .drop("to_beat")
+        .sortWithinPartitions("batch")
+    )
+
+
 def _apply_corrections(stored: DataFrame, corrections: DataFrame) -> DataFrame:
     is_new = F.isnull("stored")
     overwrites = {

@@ -1,0 +1,53 @@
+"""What a warehouse's manifest says about each output: which folders it is made of."""
+
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, field, replace
+
+
+@dataclass(frozen=True)
+class Part:
+    """One folder of an output. That of a monthly table holds current `months`, and perhaps `outdated` ones."""
+
+    folder: str
+    rows: int = 0
+    months: Sequence[str] | None = None
+    outdated: Sequence[str] = ()
+
+    def without_months(self, months: Collection[str]) -> "Part":
+        gone = set(self.months) & set(months)
+        return replace(self, months=sorted(set(self.months) - gone), outdated=sorted({*self.outdated, *gone}))
+
+
+@dataclass(frozen=True)
+class Output:
+    """A table, an export or a report. Rows in `changes` stand in for the rows of `parts` with the same `key`."""
+
+    parts: Sequence[Part] = ()
+    layout: dict[str, str] = field(default_factory=dict)
+    changes: Sequence[Part] = ()
+    key: Sequence[str] = ()
+    changes_written: int = 0
+
+    @classmethod
+    def from_json(cls, entry: dict) -> "Output":
+        return cls(**entry | {kind: [Part(**part) for part in entry[kind]] for kind in ("parts", "changes")})
+
+    @property
+    def is_due_for_folding(self) -> bool:
+        """Whether writing the changes over and over has by now cost more than rewriting the table would."""
+        return self.changes_written > sum(part.rows for part in self.parts)
+
+    def without_months(self, months: Collection[str]) -> "Output":
+        def remaining(parts: Sequence[Part]) -> list[Part]:
+            narrowed = (part.without_months(months) for part in parts)
+            return [part for part in narrowed if part.months]
+
+        changes = remaining(self.changes)
+        written = self.changes_written if changes else 0
+        return replace(self, parts=remaining(self.parts), changes=changes, changes_written=written)
+
+    def with_part(self, part: Part) -> "Output":
+        return replace(self, parts=[*self.parts, part])
+
+    def with_changes(self, changes: Part, key: Sequence[str]) -> "Output":
+        return replace(self, changes=[changes], key=key, changes_written=self.changes_written + changes.rows)

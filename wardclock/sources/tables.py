@@ -14,8 +14,8 @@ from wardclock.sources.files import require
 _SPLIT_SMALL_FILES = {"spark.sql.files.openCostInBytes": "256k"}
 
 
-def read_list(spark: SparkSession, path: str, layout: dict[str, str]) -> DataFrame:
-    """A hand-kept list, such as the aliases or the labels, from a headered .csv file or from Parquet."""
+def read_table(spark: SparkSession, path: str, layout: dict[str, str]) -> DataFrame:
+    """A table of known layout, such as the aliases or the labels, from a headered .csv file or from Parquet."""
     if path.lower().endswith(".csv"):
         return read_csv(spark, path, layout)
     return spark.read.schema(schema.ddl(layout)).parquet(require(spark, path))

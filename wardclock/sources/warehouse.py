@@ -17,7 +17,7 @@ import logging
 import uuid
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -27,6 +27,7 @@ from wardclock.functions.columns import named
 from wardclock.operators.tuning import input_bytes
 from wardclock.schema import ddl
 from wardclock.sources.files import Files
+from wardclock.sources.manifest import Output, Part
 from wardclock.sources.scratch import scratch_path
 
 log = logging.getLogger(__name__)
@@ -35,55 +36,18 @@ MONTH = "reporting_period"
 PARTITION_ABOVE = 256 << 20
 
 
-@dataclass(frozen=True)
-class Part:
-    """One folder of an output. In a monthly table, only the listed `months` of it are still current."""
-
-    folder: str
-    rows: int = 0
-    months: Sequence[str] | None = None
-
-
-@dataclass(frozen=True)
-class Output:
-    """A table, an export or a report. Rows in `changes` stand in for the rows of `parts` with the same `key`."""
-
-    parts: Sequence[Part] = ()
-    layout: dict[str, str] = field(default_factory=dict)
-    changes: Sequence[Part] = ()
-    key: Sequence[str] = ()
-    changes_written: int = 0
-
-    @classmethod
-    def from_json(cls, entry: dict) -> "Output":
-        return cls(**entry | {kind: [Part(**part) for part in entry[kind]] for kind in ("parts", "changes")})
-
-    @property
-    def is_due_for_folding(self) -> bool:
-        """Whether writing the changes over and over has by now cost more than rewriting the table would."""
-        return self.changes_written > sum(part.rows for part in self.parts)
-
-    def without_months(self, months: Collection[str]) -> "Output":
-        def remaining(parts: Sequence[Part]) -> list[Part]:
-            narrowed = (replace(part, months=sorted(set(part.months) - set(months))) for part in parts)
-            return [part for part in narrowed if part.months]
-
-        changes = remaining(self.changes)
-        written = self.changes_written if changes else 0
-        return replace(self, parts=remaining(self.parts), changes=changes, changes_written=written)
-
-
 class Snapshot:
     """The outputs that one manifest names. Later updates don't change what a snapshot reads.
 
-    `progress` holds the numbers that jobs keep in step with the tables: rows written, and batches applied.
+    `row_counts` holds the size of each output's last write, and `batches` the last batch that each stream applied.
     """
 
     def __init__(self, warehouse: "Warehouse", manifest: str):
         self.warehouse, self.spark = warehouse, warehouse.spark
         saved = json.loads(warehouse.files.read_text(manifest)) if warehouse.files.exists(manifest) else {}
         self.outputs = {name: Output.from_json(entry) for name, entry in saved.get("outputs", {}).items()}
-        self.progress: dict[str, int] = saved.get("progress", {})
+        self.row_counts: dict[str, int] = saved.get("row_counts", {})
+        self.batches: dict[str, int] = saved.get("batches", {})
 
     def has(self, name: str) -> bool:
         return name in self.outputs
@@ -138,8 +102,8 @@ class Snapshot:
         # Spark finds the month folders of only one part at a time.
         scans = []
         for part in parts:
-            current = [month for month in part.months if months is None or month in months]
-            scans.append(reader.parquet(self._path(part)).where(F.col(MONTH).isin(current)))
+            unwanted = [month for month in part.months if months is not None and month not in months]
+            scans.append(reader.parquet(self._path(part)).where(~F.col(MONTH).isin(*part.outdated, *unwanted)))
         return reduce(DataFrame.unionByName, scans)
 
     def _path(self, part: Part) -> str:
@@ -169,7 +133,7 @@ class Update(Snapshot):
         """Stop publishing these outputs, if they exist."""
         for name in names:
             self.outputs.pop(name, None)
-            self.progress.pop(name, None)
+            self.row_counts.pop(name, None)
 
     def new_folder(self, name: str) -> str:
         """Where to write the files that replace an export or a report."""
@@ -183,14 +147,14 @@ class Update(Snapshot):
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table that is not monthly."""
-        earlier = self.outputs.get(name, Output()).parts
-        self.outputs[name] = Output([*earlier, self._write(name, rows, monthly=False)], dict(rows.dtypes))
+        table = self.outputs.get(name, Output(layout=dict(rows.dtypes)))
+        self.outputs[name] = table.with_part(self._write(name, rows, monthly=False))
 
     def replace_months(self, name: str, rows: DataFrame, months: Collection[str]) -> None:
         """Make `rows` the whole content of the given months, and of any other month that occurs in them."""
+        table = self.outputs.get(name, Output(layout=dict(rows.dtypes)))
         part = self._write(name, rows, monthly=True)
-        rest = self.outputs.get(name, Output(layout=dict(rows.dtypes))).without_months({*months, *part.months})
-        self.outputs[name] = replace(rest, parts=[*rest.parts, part])
+        self.outputs[name] = table.without_months({*months, *part.months}).with_part(part)
 
     def upsert(self, name: str, rows: DataFrame, keys: DataFrame) -> None:
         """In a monthly table, replace the rows that match `keys` by `rows`, which must have just those keys.
@@ -202,9 +166,7 @@ class Update(Snapshot):
         table = self.outputs[name]
         if table.changes:
             rows = rows.unionByName(self._scan(table.layout, table.changes).join(keys, keys.columns, "left_anti"))
-        changes = self._write(name, rows, monthly=True)
-        written = table.changes_written + changes.rows
-        self.outputs[name] = replace(table, changes=[changes], key=keys.columns, changes_written=written)
+        self.outputs[name] = table.with_changes(self._write(name, rows, monthly=True), keys.columns)
 
     def fold_in_changes(self, name: str) -> None:
         """Rewrite the months that have upserted rows, so that reading the table needs no join."""
@@ -234,9 +196,9 @@ class Update(Snapshot):
         sized = rows.hint("rebalance", *partitions) if partitions else rows
         sized.observe(observation, *named(**metrics)).write.partitionBy(*partitions).parquet(self._path(part))
         found = observation.get
-        self.progress[name] = found["rows"]
+        self.row_counts[name] = found["rows"]
         log.info("%s: wrote %d rows", name, found["rows"])
-        return replace(part, rows=found["rows"], months=list(found["months"]) if monthly else None)
+        return Part(part.folder, found["rows"], list(found["months"]) if monthly else None)
 
     def _new_part(self, name: str) -> Part:
         part = Part(f"{name}/{uuid.uuid4().hex}")
@@ -245,8 +207,9 @@ class Update(Snapshot):
 
     def _write_manifest(self, path: str) -> None:
         outputs = {name: asdict(output) for name, output in self.outputs.items()}
+        content = json.dumps({"outputs": outputs, "row_counts": self.row_counts, "batches": self.batches})
         unfinished = f"{path}.{uuid.uuid4().hex}.tmp"
-        self.warehouse.files.create_text(unfinished, json.dumps({"outputs": outputs, "progress": self.progress}))
+        self.warehouse.files.create_text(unfinished, content)
         self.warehouse.files.rename(unfinished, path)
         self._unsaved.clear()
 

@@ -3,12 +3,12 @@
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardclock import schema
-from wardclock.jobs.incremental import Combine, held_changes, keep_winners, merge
+from wardclock.jobs.incremental import Combine, held_changes, merge, rewiden_mart
 from wardclock.plans import monitoring, staging, star
 from wardclock.rules import DEFAULT_RULES, Rules
 from wardclock.schema import FACT_TABLE, HOSPITAL_MONTH, MART_TABLE, NATURAL_KEY, STAGING_TABLE
@@ -50,21 +50,22 @@ class LiveTables:
 
     def fact(self, feed: DataFrame, labels: DataFrame) -> StreamingQuery:
         """Keep the best submission so far for each key, with how many were sent and when the last was."""
-        in_batch = {"submissions": F.count("*"), "last_submitted_at": F.max("submitted_at")}
-        combine = keep_winners(submissions=F.sum("submissions"), last_submitted_at=F.max("last_submitted_at"))
+
+        def winners(rows: DataFrame, submissions: Column, sent_at: str) -> DataFrame:
+            best = star.best_submissions(rows, submissions=submissions, last_submitted_at=F.max(sent_at))
+            return star.fact(best, labels, self.rules)
+
+        def combine(stored: DataFrame, challengers: DataFrame) -> DataFrame:
+            return winners(stored.unionByName(challengers), F.sum("submissions"), "last_submitted_at")
 
         def apply(update: Update, batch: DataFrame) -> None:
-            best = star.best_submissions(self._submissions(batch), **in_batch)
-            _start_or_merge(update, FACT_TABLE, star.fact(best, labels, self.rules), NATURAL_KEY, combine)
+            challengers = winners(self._submissions(batch), F.count("*"), "submitted_at")
+            _start_or_merge(update, FACT_TABLE, challengers, NATURAL_KEY, combine)
 
         return self._follow(_first_deliveries(feed), FACT_TABLE, apply)
 
     def mart(self, feed: DataFrame) -> StreamingQuery:
-        """Keep the wide mart current.
-
-        A new winner can move its values to another mart row and leave the old one empty. So all rows
-        of a touched hospital-month are deleted, and inserted again from the stored winners.
-        """
+        """Keep the wide mart current: insert, update and delete its rows as the winners change."""
 
         def apply(update: Update, batch: DataFrame) -> None:
             best = star.best_submissions(self._submissions(batch))
@@ -74,9 +75,7 @@ class LiveTables:
                 return
             with held_changes(best) as changes:
                 merge(update, _MART_WINNERS, changes, NATURAL_KEY, _best_of_both)
-                touched = changes.rows.select(*HOSPITAL_MONTH)
-                winners = update.read(_MART_WINNERS, changes.months, touched)
-                update.upsert(MART_TABLE, star.mart(winners, self.rules), touched)
+                rewiden_mart(update, _MART_WINNERS, changes, self.rules)
 
         return self._follow(feed, MART_TABLE, apply)
 

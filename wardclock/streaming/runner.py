@@ -26,16 +26,15 @@ def follow(
     The batch number is published together with the tables. So if Spark repeats a batch after a
     crash, it is recognised and not applied again.
     """
-    last_applied = f"last batch of {name}"
 
     def apply_once(batch: DataFrame, number: int) -> None:
-        if number <= warehouse.current().progress.get(last_applied, -1):
+        if number <= warehouse.current().batches.get(name, -1):
             # Even a repeated batch must be read to its end, or stateful operators would not advance.
             batch.write.format("noop").mode("append").save()
             return
         with warehouse.update() as update:
             apply(update, batch)
-            update.progress[last_applied] = number
+            update.batches[name] = number
         warehouse.tidy()
 
     writer = stream.writeStream.foreachBatch(apply_once)
