@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 _BATCH_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Batch jobs need throughput, not short pauses. This applies where Python starts the JVM, as on a laptop.
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
     # Recording the Python line of every column operation takes longer than running a small report.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The jobs of a refresh share much of their generated code, but there is more than the default 100 classes.

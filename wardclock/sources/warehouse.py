@@ -33,7 +33,7 @@ from wardclock.sources.scratch import scratch_path
 log = logging.getLogger(__name__)
 
 MONTH = "reporting_period"
-PARTITION_ABOVE = 256 << 20
+PARTITION_ABOVE = 2 << 30
 
 
 class Snapshot:
