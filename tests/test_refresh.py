@@ -76,6 +76,7 @@ def test_commands_that_show_the_outputs(demo, capsys, command, shown):
 def test_commands_on_the_dump(spark, demo, capsys):
     assert main(["convert", f"{demo}/fixed-width", f"{demo}/converted"]) == 0
     assert "Converted 2003 rows" in capsys.readouterr().out
+    assert main(["convert", f"{demo}/fixed-width", f"{demo}/converted"]) == 2
     assert main(["legacy", f"{demo}/fixed-width", f"{demo}/old"]) == 0
     stored = Warehouse(spark, f"{demo}/old").current().row_counts
     assert stored == {legacy.TYPED: 2003, legacy.DEDUPLICATED: 2000, legacy.FLAGGED: 2000}

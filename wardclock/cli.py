@@ -1,6 +1,6 @@
 """Emergency-department wait-time reporting on Spark.
 
-The exit code is 0 on success, 1 if a refresh fails its quality checks, and 2 if an input is unusable.
+The exit code is 0 on success, 1 if a refresh fails its quality checks, and 2 if a path or a header is unusable.
 """
 
 import logging
@@ -20,6 +20,7 @@ from wardclock.rules import DEFAULT_RULES, Rules
 from wardclock.session import create_session
 from wardclock.sources import csv_files, fixed_width
 from wardclock.sources.demo import demo_extract
+from wardclock.sources.files import require_new
 from wardclock.sources.tables import read_table
 from wardclock.sources.warehouse import Warehouse
 from wardclock.streaming.drop_folder import load_dropped_files
@@ -34,7 +35,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("wardclock").setLevel(logging.INFO)
     try:
         return options.run(create_session(options.master), options) or 0
-    except (FileNotFoundError, csv_files.MissingColumns) as error:
+    except (FileNotFoundError, FileExistsError, csv_files.MissingColumns) as error:
         print(error, file=sys.stderr)
         return 2
 
@@ -66,7 +67,7 @@ def _watch(spark: SparkSession, options: Namespace) -> None:
 
 def _convert(spark: SparkSession, options: Namespace) -> None:
     """Convert a fixed-width dump to headered CSV in a new folder."""
-    print(f"Converted {intake.convert_dump(spark, options.input, options.output)} rows")
+    print(f"Converted {intake.convert_dump(spark, options.input, require_new(spark, options.output))} rows")
 
 
 def _legacy(spark: SparkSession, options: Namespace) -> None:
@@ -123,7 +124,7 @@ def _status(spark: SparkSession, options: Namespace) -> None:
 def _demo(spark: SparkSession, options: Namespace) -> None:
     """Write a small made-up extract, as CSV and as a fixed-width dump, to try the other commands on."""
     raw = demo_extract(starter_lists.aliases(spark))
-    rows = csv_files.write_raw_csv(raw, f"{options.output}/csv")
+    rows = csv_files.write_raw_csv(raw, require_new(spark, f"{options.output}/csv"))
     fixed_width.write_dump(fixed_width.format_lines(raw), f"{options.output}/fixed-width")
     print(f"Wrote {rows} rows to {options.output}/csv and {options.output}/fixed-width")
 

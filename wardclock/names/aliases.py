@@ -22,9 +22,12 @@ def resolve_chains(aliases: DataFrame) -> DataFrame:
     )
 
 
-def all_spellings(raw: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Every listed or reported `spelling` once: whether it is `listed`, and the `row_count` that reports it."""
-    reported = raw.groupBy("hospital_name").count().select(normalise_name("hospital_name"), F.lit(False), "count")
+def all_spellings(counted: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Every listed or reported `spelling` once: whether it is `listed`, and the `row_count` that reports it.
+
+    `counted` holds raw names, each with the `count` of rows that it stands for.
+    """
+    reported = counted.select(normalise_name("hospital_name"), F.lit(False), "count")
     listed = aliases.select(F.explode(F.array("alias_key", "canonical_key")), F.lit(True), F.lit(0))
     return (
         reported.union(listed)
@@ -47,7 +50,7 @@ def nearest_listed(spellings: DataFrame, max_edits: int = 2) -> DataFrame:
 
 def suggest_aliases(raw: DataFrame, aliases: DataFrame, max_edits: int = 2) -> DataFrame:
     """Each unlisted name with the nearest listed one, if there is any, and the key that this suggests."""
-    spellings = materialize(all_spellings(raw, aliases))
+    spellings = materialize(all_spellings(raw.groupBy("hospital_name").count(), aliases))
     keys = aliases.withColumnRenamed("alias_key", "nearest_name")
     suggestions = lookup(nearest_listed(spellings, max_edits), keys, "nearest_name")
     return (
@@ -64,7 +67,7 @@ def cluster_spellings(raw: DataFrame, aliases: DataFrame) -> DataFrame:
 
     Two listed names one edit apart are not linked by that: the list says they are different.
     """
-    spellings = materialize(all_spellings(raw, aliases).select("spelling", "listed"))
+    spellings = materialize(all_spellings(raw.groupBy("hospital_name").count(), aliases).select("spelling", "listed"))
     typos = within_edits(spellings.where("NOT listed").select("spelling"), spellings.select("spelling"), max_edits=1)
     links = aliases.select("alias_key", "canonical_key").union(typos.select("probe", "known"))
     members = connected_components(links.toDF("node", "neighbour")).toDF("spelling", "cluster_key")

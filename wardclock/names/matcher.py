@@ -23,6 +23,7 @@ from wardclock.sources.scratch import materialize, materialize_observing
 # Percents of the aliases and of the hospitals that the trial hides, and of the hospitals kept out of training.
 _HIDDEN_ALIASES, _HIDDEN_HOSPITALS, _HELD_OUT = 40, 10, 25
 
+_SETTING = ("oh_region", "peer_group")
 _CLUE_KINDS = [f"{form}_{scope}" for form in ("word", "pair", "initials") for scope in ("anywhere", "nearby")]
 
 
@@ -56,7 +57,8 @@ def _names(raw: DataFrame, aliases: DataFrame) -> DataFrame:
         return F.pmod(F.xxhash64(column, F.lit(seed)), 100) < percent
 
     spelling, hospital = F.col("spelling"), F.col("hospital")
-    spellings = all_spellings(raw, aliases).join(_usual_settings(raw), "spelling", "left")
+    counted = raw.groupBy("hospital_name", *_SETTING).count()
+    spellings = all_spellings(counted, aliases).join(_usual_settings(counted), "spelling", "left")
     chains = resolve_chains(aliases).withColumnRenamed("alias_key", "spelling")
     hidden_alias = (spelling != hospital) & drawn(_HIDDEN_ALIASES, "spelling", 3)
     # Entries that run in a circle name no hospital, and take no part.
@@ -70,14 +72,11 @@ def _names(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     )
 
 
-def _usual_settings(raw: DataFrame) -> DataFrame:
+def _usual_settings(counted: DataFrame) -> DataFrame:
     """The region and peer group that each spelling is most often reported with, as wide as the dump holds them."""
-    fields = ("oh_region", "peer_group")
-    setting = F.concat(*(F.rpad(F.lower(strip(name)), FIELD_WIDTHS[name], " ") for name in fields))
+    setting = F.concat(*(F.rpad(F.lower(strip(name)), FIELD_WIDTHS[name], " ") for name in _SETTING))
     return (
-        raw.groupBy("hospital_name", *fields)
-        .count()
-        .groupBy(*named(spelling=normalise_name("hospital_name"), setting=setting))
+        counted.groupBy(*named(spelling=normalise_name("hospital_name"), setting=setting))
         .agg(*sums("count"))
         .groupBy("spelling")
         .agg(F.max_by("setting", F.struct("count", "setting")).alias("setting"))
@@ -86,7 +85,7 @@ def _usual_settings(raw: DataFrame) -> DataFrame:
 
 def _trial(names: DataFrame) -> DataFrame:
     """The names that are looked up although their hospital is known."""
-    place = F.pmod(F.hash("spelling"), F.length("spelling") + 1) + 1
+    place = F.pmod(F.hash("spelling"), F.greatest(F.length("spelling"), F.lit(1))) + 1
     mistyped = names.where("spelling = hospital").withColumn("spelling", F.overlay("spelling", F.lit(""), place, 1))
     return names.where("hidden").union(mistyped)
 

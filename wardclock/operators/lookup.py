@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardclock.operators.tuning import fits_broadcast
+from wardclock.operators.tuning import fits_broadcast, input_bytes
 
 _MAX_HOT_KEYS = 1000
 _SAMPLED_SHARE = 0.01
+_HASHED_BYTES_PER_TASK = 8 << 20
 
 
 def lookup(
@@ -29,6 +30,9 @@ def lookup(
     # The input partition as salt also parts exact copies, and stays the same when a task is retried.
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    if input_bytes(table) <= tasks * _HASHED_BYTES_PER_TASK:
+        # Each task's share of the table fits in memory, which spares sorting the rows.
+        copied = copied.hint("shuffle_hash")
     return salted.join(copied, [*key, "_salt"], how).drop("_salt")
 
 

@@ -64,3 +64,10 @@ def require(spark: SparkSession, path: str) -> str:
     if not Files(spark.sparkContext, path).exists(path):
         raise FileNotFoundError(f"Input not found: {path}")
     return path
+
+
+def require_new(spark: SparkSession, path: str) -> str:
+    """The path of an output, after checking that nothing is there to be overwritten."""
+    if Files(spark.sparkContext, path).exists(path):
+        raise FileExistsError(f"Output exists already: {path}")
+    return path
