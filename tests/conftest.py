@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from wardclock.session import create_session
+from wardclock.sources import scratch
 from wardclock.sources.warehouse import Warehouse
 
 
@@ -53,7 +54,8 @@ def setting(spark):
 
 
 @pytest.fixture
-def as_if_large(setting):
-    """Plan small tables the way large ones are planned: nothing is broadcast and no partitions are merged."""
+def as_if_large(setting, monkeypatch):
+    """Plan small tables like large ones: nothing is broadcast, no partitions are merged, and summaries are stored."""
+    monkeypatch.setattr(scratch, "WORTH_STORING", 0)
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -45,6 +45,7 @@ SIZE_SENSITIVE = (
     "published_mart_merge",
     "dashboard_hospital_ranking",
     "dashboard_slicers",
+    "dim_hospital",
     "peer_benchmark",
     "stream_fact_upsert",
 )

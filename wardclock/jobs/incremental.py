@@ -1,4 +1,4 @@
-"""Keeping stored tables current without a full rebuild. Only the rows that a change touches are shuffled."""
+"""Keeping stored tables current without a full rebuild. Only the rows that a change touches are written."""
 
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
@@ -124,7 +124,10 @@ def with_change_type(before: Snapshot, after: Snapshot, table: str, key: Sequenc
 
 
 def _wins_in_turn(stored: DataFrame, challengers: DataFrame) -> DataFrame:
-    """The challengers that beat both the stored row of their key and its challengers from earlier batches."""
+    """The challengers that beat both the stored row of their key and its challengers from earlier batches.
+
+    A key has at most one row per batch here, however often it was submitted, so its window is small.
+    """
     in_turn = Window.partitionBy(*NATURAL_KEY).orderBy(F.asc_nulls_first("batch"))
     return (
         challengers.unionByName(stored, allowMissingColumns=True)

@@ -9,7 +9,7 @@ from wardclock.models.classifier import logistic, with_probability
 from wardclock.models.history import first_test_month, learn_season, log_hours, without_spikes
 from wardclock.plans.monthly import hospital_in_time, monthly_stays
 from wardclock.rules import DEFAULT_RULES, Rules
-from wardclock.sources.scratch import materialize_observing
+from wardclock.sources.scratch import materialize_if_large, materialize_observing
 
 # Stands in for the model while the past shows only one outcome: 10 % above target is about 3 to 1.
 _UNTRAINED_SLOPE = 12
@@ -21,7 +21,8 @@ def over_target_risk(mart: DataFrame, test_months: int = 6, rules: Rules = DEFAU
     The inputs are the season, and how far from the target the hospital lay in its last three and last
     twelve reports before that month. The season and the weights are learnt before the test months.
     """
-    stays, log_stay, target = monthly_stays(mart), log_hours("stay_hrs"), rules.low_urgency_target_hrs
+    stays = materialize_if_large(monthly_stays(mart))
+    log_stay, target = log_hours("stay_hrs"), rules.low_urgency_target_hrs
     is_past, is_over = F.col("month_start") < first_test_month(mart, test_months), F.col("stay_hrs") > target
     deviation = without_spikes(log_stay - F.avg(log_stay).over(Window.partitionBy("hospital_key")))
     season = learn_season(stays.where(is_past).withColumn("deviation", deviation))

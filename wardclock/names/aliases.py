@@ -8,7 +8,7 @@ from wardclock.functions.text import normalise_name
 from wardclock.operators.edit_join import within_edits
 from wardclock.operators.graph import connected_components, follow_pointers
 from wardclock.operators.lookup import lookup
-from wardclock.sources.scratch import materialize
+from wardclock.sources.scratch import materialize, materialize_if_large
 
 
 def resolve_chains(aliases: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def suggest_aliases(raw: DataFrame, aliases: DataFrame, max_edits: int = 2) -> D
     """Each unlisted name with the nearest listed one, if there is any, and the key that this suggests."""
     spellings = materialize(all_spellings(raw.groupBy("hospital_name").count(), aliases))
     keys = aliases.withColumnRenamed("alias_key", "nearest_name")
-    suggestions = lookup(nearest_listed(spellings, max_edits), keys, "nearest_name")
+    suggestions = lookup(materialize_if_large(nearest_listed(spellings, max_edits)), keys, "nearest_name")
     return (
         spellings.where("NOT listed")
         .selectExpr("spelling AS unlisted_name", "row_count")

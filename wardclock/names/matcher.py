@@ -18,7 +18,7 @@ from wardclock.models.classifier import with_probability
 from wardclock.names.aliases import all_spellings, resolve_chains
 from wardclock.operators.lookup import lookup
 from wardclock.schema import FIELD_WIDTHS
-from wardclock.sources.scratch import materialize, materialize_observing
+from wardclock.sources.scratch import materialize, materialize_if_large, materialize_observing
 
 # Percents of the aliases and of the hospitals that the trial hides, and of the hospitals kept out of training.
 _HIDDEN_ALIASES, _HIDDEN_HOSPITALS, _HELD_OUT = 40, 10, 25
@@ -57,7 +57,7 @@ def _names(raw: DataFrame, aliases: DataFrame) -> DataFrame:
         return F.pmod(F.xxhash64(column, F.lit(seed)), 100) < percent
 
     spelling, hospital = F.col("spelling"), F.col("hospital")
-    counted = raw.groupBy("hospital_name", *_SETTING).count()
+    counted = materialize_if_large(raw.groupBy("hospital_name", *_SETTING).count())
     spellings = all_spellings(counted, aliases).join(_usual_settings(counted), "spelling", "left")
     chains = resolve_chains(aliases).withColumnRenamed("alias_key", "spelling")
     hidden_alias = (spelling != hospital) & drawn(_HIDDEN_ALIASES, "spelling", 3)
@@ -107,18 +107,23 @@ def _candidates(names: DataFrame) -> DataFrame:
     )
     asking = names.where("NOT listed").union(_trial(names)).withColumn("in_trial", F.col("listed"))
     asked = _clues(asking).where("form != 'initials'")
-    edits = F.levenshtein("spelling", "owner.spelling")
-    # Beyond the difference in length, so that cutting a name off or adding to it costs nothing.
-    inner_edits = edits - F.abs(F.length("spelling") - F.length("owner.spelling"))
     clues = {kind: F.count_if(F.col("owner.kind") == kind) for kind in _CLUE_KINDS}
     return (
         lookup(asked, owners, "clue", "inner")
         .groupBy("spelling", "in_trial", "setting", "hospital", "held_out", "owner.candidate")
-        .agg(*named(**clues, edits=F.min(edits), inner_edits=F.min(inner_edits)))
-        .selectExpr("*", "candidate = hospital AS is_right", "in_trial AND NOT held_out AS training")
+        .agg(*named(**clues, sharing_a_clue=F.collect_set("owner.spelling")))
+        .withColumn("nearest", F.array_min(F.transform("sharing_a_clue", _edits_from)))
+        .selectExpr("*", "nearest.*", "candidate = hospital AS is_right", "in_trial AND NOT held_out AS training")
+        .drop("sharing_a_clue", "nearest")
     )
 
 
+def _edits_from(listed: Column) -> Column:
+    """`inner_edits` are those beyond the difference in length, so cutting a name off or adding to it costs none."""
+    edits = F.levenshtein("spelling", listed)
+    return F.struct(*named(inner_edits=edits - F.abs(F.length("spelling") - F.length(listed)), edits=edits))
+
+
 def _clues(names: DataFrame) -> DataFrame:
     """One row per name and clue, with its `kind`. A `clue` is the hash of a text, its scope and `in_trial`."""
     words = F.col("words")

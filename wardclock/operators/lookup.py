@@ -19,7 +19,7 @@ def lookup(
 
     A table of at most `broadcast_bytes`, by default the session's threshold, is broadcast. A larger
     one is shuffled, and the most frequent keys of `rows` are salted: their rows go to many tasks,
-    each of which gets a copy of the table's row.
+    each of which gets a copy of the table's row. Finding those keys takes one extra pass over `rows`.
     """
     key = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table, broadcast_bytes):

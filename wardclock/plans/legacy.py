@@ -14,7 +14,7 @@ from wardclock.plans import staging, star
 from wardclock.rules import ANY_FINITE, DEFAULT_RULES, Rules
 from wardclock.schema import FIELD_WIDTHS, NATURAL_KEY, NUMBER_COLUMNS
 from wardclock.sources.fixed_width import cut_lines
-from wardclock.sources.scratch import materialize
+from wardclock.sources.scratch import materialize, materialize_if_large
 
 RAW_KEY = ("hospital_name", "reporting_period", "indicator_code")
 
@@ -42,7 +42,7 @@ def flagged(records: DataFrame) -> DataFrame:
 def migration_diff(lines: DataFrame, aliases: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The fact rows for which the old job, on the same dump, keeps duplicates or flags differently."""
     deciding = typed_records(lines).drop("oh_region", "peer_group", "pct_within_target")
-    old_rows = flagged(highest_volume(deciding)).select(*RAW_KEY, "over_target_flag")
+    old_rows = materialize_if_large(flagged(highest_volume(deciding)).select(*RAW_KEY, "over_target_flag"))
     old = (
         staging.submissions(old_rows, aliases, rules)
         .groupBy(*NATURAL_KEY)
@@ -82,7 +82,7 @@ def names_lost_in_dump(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     `hospitals_merged` counts the hospitals that end up under that key. Where it is 1, an alias entry
     can undo the damage; where it is more, their submissions would compete with one another.
     """
-    spellings = raw.groupBy("hospital_name").agg(F.count("*").alias("row_count"))
+    spellings = materialize_if_large(raw.groupBy("hospital_name").agg(F.count("*").alias("row_count")))
     as_cut = F.substring("hospital_name", 1, FIELD_WIDTHS["hospital_name"])
     before = staging.with_hospital_key(spellings.withColumn("as_cut", as_cut), aliases).where(staging.HAS_HOSPITAL)
     handed_off = before.selectExpr("hospital_key AS own_key", "as_cut AS hospital_name", "row_count")

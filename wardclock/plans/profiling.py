@@ -12,11 +12,13 @@ from wardclock.operators.lookup import lookup
 from wardclock.plans.staging import parse_fields, with_display_name, with_label
 from wardclock.rules import ANY_FINITE, DEFAULT_RULES, Rules
 from wardclock.schema import NUMBER_COLUMNS
+from wardclock.sources.scratch import materialize_if_large
 
 
 def name_resolution(raw: DataFrame, aliases: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each spelling with its key, its display name and its `resolution`: alias, blank, canonical or unlisted."""
-    spellings = _value_counts(raw, "hospital_name").withColumn("alias_key", text.normalise_name("raw_text"))
+    counted = materialize_if_large(_value_counts(raw, "hospital_name"))
+    spellings = counted.withColumn("alias_key", text.normalise_name("raw_text"))
     canonical = aliases.selectExpr("canonical_key AS alias_key", "true AS is_canonical").distinct()
     resolution = (
         F.when(F.isnotnull("canonical_key"), "alias")

@@ -10,6 +10,7 @@ from wardclock.functions import numbers, periods, text
 from wardclock.operators.lookup import lookup
 from wardclock.operators.tuning import computed_once
 from wardclock.rules import DEFAULT_RULES, Rules
+from wardclock.sources.scratch import materialize_if_large
 
 HAS_HOSPITAL = "hospital_key != ''"
 
@@ -21,7 +22,7 @@ def clean(raw: DataFrame, aliases: DataFrame, rules: Rules = DEFAULT_RULES) -> D
     """Every raw row with its fields cleaned, even a row without a hospital. Other columns pass through.
 
     `hospital_name` gives way to `hospital_key`, and `period_date` is added. Display names and labels
-    follow from the keys, so they are added last, when the rows are fewest.
+    follow from the keys, so they are left to the steps that need them.
     """
     return parse_fields(with_hospital_key(raw, aliases), rules)
 
@@ -33,7 +34,7 @@ def submissions(raw: DataFrame, aliases: DataFrame, rules: Rules = DEFAULT_RULES
 
 def counted_submissions(raw: DataFrame, aliases: DataFrame, *fields: str) -> DataFrame:
     """Only the hospital and a few fields of the submissions. Equal raw rows are cleaned once, and have a `count`."""
-    return submissions(raw.groupBy("hospital_name", *fields).count(), aliases)
+    return submissions(materialize_if_large(raw.groupBy("hospital_name", *fields).count()), aliases)
 
 
 def submitted_values(raw: DataFrame, aliases: DataFrame, *fields: str) -> DataFrame:

@@ -16,7 +16,7 @@ from wardclock.plans import staging
 from wardclock.plans.monthly import monthly_waits
 from wardclock.reports.trends import weighable_in_regions
 from wardclock.schema import HOURS_MEASURES
-from wardclock.sources.scratch import materialize
+from wardclock.sources.scratch import materialize, materialize_if_large
 
 _PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -24,7 +24,7 @@ _PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 def peer_benchmark(mart: DataFrame) -> DataFrame:
     """Each hospital's monthly wait against its peer group: the peers' median and its rank among them."""
     peer_month = ["peer_group", "month_start"]
-    waits = monthly_waits(mart.where("peer_group != ''"), per=["peer_group"])
+    waits = materialize_if_large(monthly_waits(mart.where("peer_group != ''"), per=["peer_group"]))
     ladder = materialize(_ladder(waits, peer_month, F.count("*")))
 
     reached, peers, shorter = F.col("reached"), F.col("reached_total"), F.col("reached") - F.col("weight")

@@ -11,8 +11,11 @@ from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from wardclock.functions.columns import named
+from wardclock.operators.tuning import input_bytes
 from wardclock.sources.files import Files
 
+WORTH_STORING = 128 << 20
+
 
 class Stored(NamedTuple):
     """Rows as read back from the scratch folder, and the aggregates that were `seen` while writing them."""
@@ -44,6 +47,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _stored(rows, scratch_path(rows.sparkSession, "step"), {}).rows
 
 
+def materialize_if_large(rows: DataFrame) -> DataFrame:
+    """For a summary that several jobs read: `materialize` it, unless computing it again is quicker than that."""
+    return materialize(rows) if input_bytes(rows) >= WORTH_STORING else rows
+
+
 def materialize_observing(rows: DataFrame, **aggregates: Column) -> Stored:
     """Like `materialize`, and work out some aggregates over all the rows on the same pass."""
     return _stored(rows, scratch_path(rows.sparkSession, "step"), aggregates)
