@@ -2,6 +2,7 @@
 
 import inspect
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pyarrow as pa
@@ -82,9 +83,18 @@ def check(spark, name, folder):
     return result
 
 
+@pytest.fixture(scope="module")
+def checked(request, spark, odd_folder):
+    """The outcome of `check` for each selected query. Small queries mostly plan, so four run at a time."""
+    selected = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    names = [item.callspec.params["name"] for item in selected]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, spark, name, odd_folder) for name in names}
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, odd_folder, name):
-    assert not check(spark, name, odd_folder).isEmpty()
+def test_query_matches_its_statement(checked, name):
+    assert not checked[name].result().isEmpty()
 
 
 def test_plans_for_large_tables_give_the_same_rows(spark, odd_folder, as_if_large, chosen):
