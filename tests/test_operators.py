@@ -63,6 +63,14 @@ def test_running_totals_equal_window_sums(tied, as_if_large):
     assert_same_rows(found.collect(), expected.collect())
 
 
+def test_positions_are_the_same_after_all_shuffle_output_is_lost(spark, tied, as_if_large):
+    ranked = with_positions(tied, ascending("score", "id"), position=["wide"])
+    before = ranked.collect()
+    environment = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(ranked.collect(), before)
+
+
 def test_pointers_are_followed_to_any_depth(spark):
     chance = random.Random(3)
     pointers = {node: chance.randrange(1000, 1120) for node in range(1000, 1100)}

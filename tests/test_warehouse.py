@@ -55,6 +55,15 @@ def test_saved_work_is_resumed_only_by_the_same_unfinished_run(spark, warehouse)
     assert not Update(warehouse, "july").resumed
 
 
+def test_appending_keeps_all_rows_in_a_bounded_number_of_folders(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("wardclock.sources.warehouse.MAX_FOLDERS", 4)
+    for start in range(0, 21, 3):
+        with warehouse.update() as update:
+            update.append("table", spark.range(start, start + 3))
+    assert ids(warehouse.read("table")) == list(range(21))
+    assert len(warehouse.current().folders("table")) <= 4
+
+
 def test_tidying_spares_what_other_runs_wrote(spark, warehouse):
     Warehouse(spark, warehouse.root).replace("table", spark.range(1))
     foreign = warehouse.current().location("table")

@@ -34,6 +34,7 @@ log = logging.getLogger(__name__)
 
 MONTH = "reporting_period"
 PARTITION_ABOVE = 2 << 30
+MAX_FOLDERS = 128
 
 
 class Snapshot:
@@ -146,9 +147,11 @@ class Update(Snapshot):
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table that is not monthly."""
-        table = self.outputs.get(name, Output(layout=dict(rows.dtypes)))
-        self.outputs[name] = table.with_part(self._write(name, rows, monthly=False))
+        """Add rows to a table that is not monthly. If it has `MAX_FOLDERS`, the smaller half is written with them."""
+        layout, parts = dict(rows.dtypes), sorted(self.outputs.get(name, Output()).parts, key=lambda part: part.rows)
+        if len(parts) >= MAX_FOLDERS:
+            rows, parts = rows.unionByName(self._scan(layout, parts[: len(parts) // 2])), parts[len(parts) // 2 :]
+        self.outputs[name] = Output([*parts, self._write(name, rows, monthly=False)], layout)
 
     def replace_months(self, name: str, rows: DataFrame, months: Collection[str]) -> None:
         """Make `rows` the whole content of the given months, and of any other month that occurs in them."""
