@@ -1,6 +1,6 @@
 """Naming columns."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -19,3 +19,11 @@ def named(**columns: ColumnOrName) -> list[Column]:
 def sums(*names: str) -> list[Column]:
     """Aggregates that add each of the columns up and keep its name."""
     return [F.sum(name).alias(name) for name in names]
+
+
+def unused_name(stem: str, *tables: DataFrame) -> str:
+    """A name for a working column that none of the tables has."""
+    taken, name = {column.lower() for table in tables for column in table.columns}, f"_{stem}"
+    while name in taken:
+        name = f"_{name}"
+    return name

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardclock.functions.columns import unused_name
 from wardclock.operators.tuning import fits_broadcast, input_bytes
 
-_MAX_HOT_KEYS = 1000
-_SAMPLED_SHARE = 0.01
+_MAX_SALTS = 16
+_ROW_BYTES_PER_COPIED_BYTE = 8
 _HASHED_BYTES_PER_TASK = 8 << 20
 
 
@@ -17,27 +18,21 @@ def lookup(
 ) -> DataFrame:
     """Join `rows` to a `table` with one row per key; `how` is left, inner, left_semi or left_anti.
 
-    A table of at most `broadcast_bytes`, by default the session's threshold, is broadcast. A larger
-    one is shuffled, and the most frequent keys of `rows` are salted: their rows go to many tasks,
-    each of which gets a copy of the table's row. Finding those keys takes one extra pass over `rows`.
+    A table of at most `broadcast_bytes`, by default the session's threshold, is broadcast. A larger one is
+    shuffled, with a salt: each key's rows go to a few tasks, as many as keep the table's copies far smaller
+    than `rows`. Both sides then come straight from a shuffle, so that Spark's adaptive execution can split a
+    partition that is still too large. Either way, each side is read once.
     """
     key = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table, broadcast_bytes):
         return rows.join(F.broadcast(table), key, how)
 
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(_is_hot(rows, key, min(tasks, _MAX_HOT_KEYS)), tasks).otherwise(1)
+    table_bytes, salt = max(input_bytes(table), 1), unused_name("salt", rows, table)
+    salts = min(max(input_bytes(rows) // (table_bytes * _ROW_BYTES_PER_COPIED_BYTE), 1), _MAX_SALTS)
     # The input partition as salt also parts exact copies, and stays the same when a task is retried.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    if input_bytes(table) <= tasks * _HASHED_BYTES_PER_TASK:
+    salted = rows.withColumn(salt, F.spark_partition_id() % salts)
+    copied = table.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    if table_bytes * salts <= int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _HASHED_BYTES_PER_TASK:
         # Each task's share of the table fits in memory, which spares sorting the rows.
         copied = copied.hint("shuffle_hash")
-    return salted.join(copied, [*key, "_salt"], how).drop("_salt")
-
-
-def _is_hot(rows: DataFrame, key: list[str], keys: int) -> Column:
-    """Whether a key is among the most frequent of a sample. This affects the balance, never the result."""
-    key_hash = F.xxhash64(*key)
-    repeated = rows.sample(_SAMPLED_SHARE, seed=0).groupBy(key_hash).count().where("count > 1")
-    return key_hash.isin([value for value, _ in repeated.orderBy(F.desc("count")).take(keys)])
+    return salted.join(copied, [*key, salt], how).drop(salt)

@@ -33,9 +33,13 @@ class Files:
 
     def create_text(self, path: str, text: str) -> None:
         """Write a UTF-8 file that must not exist yet."""
+        self.create(path, text.encode())
+
+    def create(self, path: str, content: bytes) -> None:
+        """Write a file that must not exist yet."""
         stream = self._system.create(self._path(path), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

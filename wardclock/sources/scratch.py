@@ -1,10 +1,13 @@
 """Working space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
+from pathlib import Path
 from typing import Any, NamedTuple
 
 from pyspark import SparkContext
@@ -64,6 +67,24 @@ def held(rows: DataFrame, **aggregates: Column) -> Iterator[Stored]:
         yield _stored(rows, path, aggregates)
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors' Python import this package although it is installed only where the job was submitted."""
+    _ship_once(spark.sparkContext, _run_folder(spark.sparkContext, _shared_folder(spark)))
+
+
+@cache
+def _ship_once(context: SparkContext, run_folder: str) -> None:
+    package, content = Path(__file__).parents[1], io.BytesIO()
+    if not package.is_dir():
+        return  # It runs from an archive, which spark-submit has handed out already.
+    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+        for module in package.rglob("*.py"):
+            archive.write(module, module.relative_to(package.parent))
+    files, path = Files(context, run_folder), f"{run_folder}/package-{uuid.uuid4().hex}.zip"
+    files.create(path, content.getvalue())
+    context.addPyFile(files.uri(path))
+
+
 def _stored(rows: DataFrame, path: str, aggregates: dict[str, Column]) -> Stored:
     observation = Observation()
     (rows.observe(observation, *named(**aggregates)) if aggregates else rows).write.parquet(path)
