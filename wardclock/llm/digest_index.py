@@ -6,6 +6,7 @@ number and its size n; n sorted digests; n + 1 offsets; and the strings, which s
 """
 
 import mmap
+import os
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -90,4 +91,5 @@ class DigestIndex:
 
     @cached_property
     def _shards(self) -> list[_Shard]:
-        return [_Shard(SparkFiles.get(name)) for name in self.file_names]
+        # Spark's first task leaves a file even if it has no shard.
+        return [_Shard(path) for path in map(SparkFiles.get, self.file_names) if os.path.getsize(path)]
