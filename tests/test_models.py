@@ -58,6 +58,35 @@ def test_wait_factors_equal_the_dense_solution(spark, patchy):
     assert_same_rows(effects.wait_factors(frame(spark, schema.MART, patchy)).collect(), expected)
 
 
+def test_effects_are_fitted_for_thousands_of_months(spark):
+    chance = random.Random(11)
+    rows = [
+        mart_row(f"h{number}", month(at, 1700), chance.uniform(1, 7))
+        for at in range(5000)
+        for number in chance.sample(range(300), 3)
+    ]
+    found = effects.hospital_month_effects(frame(spark, schema.MART, rows)).toPandas()
+    effect, waits = np.log(found.set_index("member").factor), pd.DataFrame(rows)
+    residuals = np.log(waits[WAIT]) - waits.hospital_key.map(effect) - waits.reporting_period.map(effect)
+    # At the minimum, a month's residuals add up to nothing and a hospital's to its own effect.
+    assert len(found) == 5300 and residuals.groupby(waits.reporting_period).sum().abs().max() < 1e-8
+    assert (residuals.groupby(waits.hospital_key).sum() - effect).abs().max() < 1e-8
+
+
+def test_factors_are_fitted_for_thousands_of_regions(spark):
+    chance = random.Random(12)
+    rows = [
+        mart_row("ash", month(chance.randrange(12)), chance.uniform(1, 7), region=f"Region {number % 4500}")
+        | {"peer_group": f"Kind {chance.randrange(20)}"}
+        for number in range(13_500)
+    ]
+    found = effects.wait_factors(frame(spark, schema.MART, rows)).toPandas()
+    residuals = found.hospital_rows * np.log(found.observed_hrs / found.expected_hrs)
+    assert found.hospital_rows.sum() == len(rows)
+    for term in ("month_of_year", "oh_region", "peer_group"):
+        assert residuals.groupby(found[term]).sum().abs().max() < 1e-6
+
+
 def test_the_forecast_beats_the_plain_mean(published):
     tested = forecast.backtest_waits(published).toPandas()
     errors = tested[["forecast_hrs", "baseline_hrs"]].sub(tested.actual_hrs, axis=0).abs().mean()
@@ -80,10 +109,11 @@ def test_risks_rank_and_fit_the_outcomes(published):
     assert ((tested.risk - tested.over_target) ** 2).mean() <= 0.10
 
 
-def test_risks_are_given_even_if_the_target_was_never_missed(spark):
+def test_risks_are_given_with_a_warning_if_the_target_was_never_missed(spark, caplog):
     rows = [mart_row("ash", month(at), stay=2.0) for at in range(9)]
     found = risk.over_target_risk(frame(spark, schema.MART, rows)).collect()
     assert len(found) == 6 and all(0 <= row.risk < 0.1 for row in found)
+    assert "not learnt" in caplog.text
 
 
 def test_filled_in_percents_are_close(published):

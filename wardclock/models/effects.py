@@ -1,26 +1,25 @@
 """Least-squares models that explain the logarithm of the wait as a sum of effects.
 
-Both are solved exactly, without iterating over the data. Spark sums the normal equations, whose size
-depends on the months, regions and peer groups but not on the hospitals, and NumPy solves those.
+Both are solved by conjugate gradients, to the precision of the arithmetic. The normal equations are never formed:
+each step is one pass of Spark over a small stored summary, and only a number per term comes back. So any number
+of months, regions and peer groups is fitted the same way.
 """
 
-import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardclock.functions.columns import named, sums
-from wardclock.functions.measures import weighted_sum
 from wardclock.functions.periods import month_code
+from wardclock.models.solver import conjugate_gradients
+from wardclock.operators.lookup import lookup
 from wardclock.plans.monthly import monthly_waits
 from wardclock.sources.scratch import materialize
 
-# The largest system that is solved directly; Spark ML draws the same line for its normal solver.
-_MAX_TERMS = 4096
-
 
 def hospital_month_effects(mart: DataFrame) -> DataFrame:
     """A multiplier for each hospital and a typical wait for each month, fair to hospitals with gaps.
@@ -29,26 +28,28 @@ def hospital_month_effects(mart: DataFrame) -> DataFrame:
     hospital's effect is its summed residual divided by its months plus one. Putting that in leaves
     one equation per month.
     """
-    report = F.struct(*named(month=month_code("month_start"), log_wait=F.log("wait_hrs")))
+    waits = monthly_waits(mart).where("wait_hrs > 0")
+    report = F.struct(*named(term=month_code("month_start"), log_wait=F.log("wait_hrs")))
     # A hospital's list has at most one entry per calendar month.
-    hospitals = materialize(
-        monthly_waits(mart).where("wait_hrs > 0").groupBy("hospital_key").agg(F.collect_list(report).alias("reports"))
+    summary = named(reports=F.collect_list(report), weight=1 / (F.count("*") + 1), total=F.sum(F.log("wait_hrs")))
+    hospitals = materialize(waits.groupBy("hospital_key").agg(*summary))
+    reports, observations = hospitals.select("hospital_key", "weight", "total", F.inline("reports")), F.count("*")
+
+    target = F.sum(F.col("log_wait") - F.col("weight") * F.col("total"))
+    months = reports.groupBy("term").agg(*named(count=observations, weight=F.sum("weight"), target=target)).toArrow()
+    counts, weights, targets = (months[name].to_numpy() for name in ("count", "weight", "target"))
+    patterns = materialize(hospitals.groupBy(F.sort_array("reports.term").alias("terms")).agg(*sums("weight")))
+    effects = conjugate_gradients(
+        lambda guess: counts * guess - _gram_times(patterns, months["term"], guess), targets, counts - weights
     )
-    months = _terms(hospitals, "reports.month")
-    index_of = _constant_map(months, range(len(months)))
-    indexes = F.transform("reports.month", lambda month: index_of[month]).alias("indexes")
-    effect_of = _constant_map(months, _solve_months(hospitals.select(indexes, "reports.log_wait"), len(months)))
-
-    reports, observations = hospitals.select("hospital_key", F.inline("reports")), F.count("*")
-    residual = F.col("log_wait") - effect_of[F.col("month")]
+    explained = lookup(reports, _as_table(mart.sparkSession, months["term"], effects), "term", "inner")
 
     def factors(kind: str, member: str, effect: Column) -> DataFrame:
-        members = reports.groupBy(member).agg(*named(observations=observations, factor=F.exp(effect)))
+        members = explained.groupBy(member).agg(*named(observations=observations, factor=F.exp(effect)))
         return members.select(*named(kind=F.lit(kind), member=member), "observations", "factor")
 
-    return factors("hospital", "hospital_key", F.sum(residual) / (observations + 1)).union(
-        factors("month", "month", effect_of[F.col("month")])
-    )
+    of_hospitals = factors("hospital", "hospital_key", F.sum(F.col("log_wait") - F.col("effect")) / (observations + 1))
+    return of_hospitals.union(factors("month", "term", F.max("effect")))
 
 
 def wait_factors(mart: DataFrame) -> DataFrame:
@@ -62,62 +63,40 @@ def wait_factors(mart: DataFrame) -> DataFrame:
         mart.where("avg_wait_physician_hrs > 0 AND oh_region IS NOT NULL AND peer_group IS NOT NULL")
         .withColumn("month_of_year", F.month("period_date"))
         .groupBy(*combination)
-        .agg(*named(hospital_rows=F.count("*"), log_wait=F.avg(F.log("avg_wait_physician_hrs"))))
+        .agg(*named(weight=F.count("*"), log_wait=F.avg(F.log("avg_wait_physician_hrs"))))
         .withColumn("terms", F.array(*(F.concat_ws(" ", F.lit(name), name) for name in combination)))
     )
-    terms = _terms(cells, "terms")
-    effect_of = _constant_map(terms, _solve_terms(cells, terms))
-    fitted = F.aggregate("terms", F.lit(0.0), lambda total, term: total + effect_of[term])
-    waits = named(observed_hrs=F.exp("log_wait"), expected_hrs=F.exp(fitted))
-    return cells.select(*combination, "hospital_rows", *waits)
+    by_term = cells.withColumn("term", F.explode("terms"))
+    terms = by_term.groupBy("term").agg(*sums("weight"), F.expr("sum(weight * log_wait) AS target")).toArrow()
+    # Effects are only fixed up to constants that cancel out, so any solution will do.
+    effects = conjugate_gradients(
+        lambda guess: _gram_times(cells, terms["term"], guess), terms["target"].to_numpy(), terms["weight"].to_numpy()
+    )
+    return (
+        lookup(by_term, _as_table(mart.sparkSession, terms["term"], effects), "term", "inner")
+        .groupBy(*combination, *named(hospital_rows="weight", observed_hrs=F.exp("log_wait")))
+        .agg(F.exp(F.sum("effect")).alias("expected_hrs"))
+    )
 
 
-def _solve_months(hospitals: DataFrame, months: int) -> np.ndarray:
-    """Each month's effect, from one row of month indexes and log waits per hospital."""
+def _gram_times(rows: DataFrame, terms: pa.ChunkedArray, effects: np.ndarray) -> np.ndarray:
+    """For each term, the sum over the rows that have it among their `terms` of `weight` times the row's effects."""
+    size = len(terms)
 
-    def partial_equations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # One row per month: its coefficients, then its right-hand side.
-        equations = np.zeros((months, months + 1))
+    def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(size)
         for batch in batches:
-            indexes, log_waits = batch.columns
-            at = indexes.value_parent_indices().to_numpy(), indexes.flatten().to_numpy().astype(int)
-            present, values = np.zeros((2, batch.num_rows, months))
-            present[at], values[at] = 1, log_waits.flatten().to_numpy()
-            shrunk = present / (present.sum(axis=1, keepdims=True) + 1)
-            equations[:, :-1] += np.diag(present.sum(axis=0)) - shrunk.T @ present
-            equations[:, -1] += values.sum(axis=0) - shrunk.T @ values.sum(axis=1)
-        cells = np.flatnonzero(equations)
-        yield pa.record_batch({"cell": cells, "value": equations.flat[cells]})
-
-    summed = hospitals.mapInArrow(partial_equations, "cell bigint, value double").groupBy("cell").sum("value")
-    equations = np.zeros((months, months + 1))
-    for cell, value in summed.collect():
-        equations.flat[cell] = value
-    return np.linalg.solve(equations[:, :-1], equations[:, -1])
-
-
-def _solve_terms(cells: DataFrame, terms: list[str]) -> np.ndarray:
-    """Each term's effect. Effects are only fixed up to constants that cancel out, so any solution will do."""
-    place = {term: index for index, term in enumerate(terms)}
-    products = (
-        cells.withColumn("term", F.explode("terms"))
-        .withColumn("other", F.explode("terms"))
-        .groupBy("term", "other")
-        .agg(*sums("hospital_rows"), weighted_sum("log_wait", "hospital_rows"))
-    )
-    gram, moments = np.zeros((2, len(terms), len(terms)))
-    for term, other, weight, moment in products.collect():
-        gram[place[term], place[other]], moments[place[term], place[other]] = weight, moment
-    return np.linalg.lstsq(gram, moments.diagonal())[0]
-
+            row = batch["terms"].value_parent_indices().to_numpy()
+            term = pc.index_in(batch["terms"].flatten(), terms).to_numpy()
+            fitted = np.bincount(row, effects[term], len(batch)) * batch["weight"].to_numpy()
+            totals += np.bincount(term, fitted[row], size)
+        yield pa.record_batch({"term": np.flatnonzero(totals), "total": totals[totals != 0]})
 
-def _terms(rows: DataFrame, array: str) -> list[str]:
-    """The distinct texts in an array column, in order."""
-    found = rows.select(F.explode(array).alias("term")).distinct().orderBy("term").take(_MAX_TERMS + 1)
-    if len(found) > _MAX_TERMS:
-        raise ValueError(f"More than {_MAX_TERMS} months, regions or peer groups: clean the mart before fitting it.")
-    return [row.term for row in found]
+    partial = rows.select("terms", "weight").mapInArrow(task_sums, "term bigint, total double")
+    summed, product = partial.groupBy("term").agg(*sums("total")).toArrow(), np.zeros(size)
+    product[summed["term"].to_numpy()] = summed["total"].to_numpy()
+    return product
 
 
-def _constant_map(terms: list[str], values: Iterable[float]) -> Column:
-    return F.from_json(F.lit(json.dumps(dict(zip(terms, map(float, values))))), "map<string, double>")
+def _as_table(spark: SparkSession, terms: pa.ChunkedArray, effects: np.ndarray) -> DataFrame:
+    return spark.createDataFrame(pa.table({"term": terms, "effect": effects}))

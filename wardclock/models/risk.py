@@ -1,5 +1,6 @@
 """Predicting, one month ahead, whether a hospital will miss the low-urgency target."""
 
+import logging
 import math
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,6 +12,8 @@ from wardclock.plans.monthly import hospital_in_time, monthly_stays
 from wardclock.rules import DEFAULT_RULES, Rules
 from wardclock.sources.scratch import materialize_if_large, materialize_observing
 
+log = logging.getLogger(__name__)
+
 # Stands in for the model while the past shows only one outcome: 10 % above target is about 3 to 1.
 _UNTRAINED_SLOPE = 12
 
@@ -42,6 +45,7 @@ def over_target_risk(mart: DataFrame, test_months: int = 6, rules: Rules = DEFAU
         features = [F.col(name) for name in ("last_quarter", "last_year", "season")]
         scored = with_probability(tested, examples.where(is_past), features, is_over)
     else:
+        log.warning("The past has %(missed)d missed and %(met)d met months, so the risks are not learnt.", seen)
         scored = tested.withColumn("probability", logistic(_UNTRAINED_SLOPE * (F.col("last_quarter") + season)))
     return scored.select(
         "hospital_key", "month_start", is_over.cast("int").alias("over_target"), F.col("probability").alias("risk")
