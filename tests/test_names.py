@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import product
 
 import pytest
 
@@ -68,11 +69,19 @@ def test_the_matcher_links_unlisted_forms_and_leaves_strangers_alone(spark):
     found = matcher.match_names(frame(spark, schema.RAW, rows), frame(spark, schema.ALIASES, listed)).collect()
     assert {row.unlisted_name for row in found} == set(truth)
     assert sum(row.suggested_key == truth[row.unlisted_name] for row in found) >= 0.95 * len(found)
-    assert min(found[0].trial_precision, found[0].trial_recall) >= 0.9
+    assert min(found[0].trial_precision, found[0].trial_recall) >= 0.9 and found[0].learnt
 
 
 def test_the_matcher_works_from_a_list_too_short_to_learn_from(spark):
     rows = frame(spark, schema.RAW, [raw("Ash Vale Gen"), raw("Elm"), raw(None)])
     found = matcher.match_names(rows, frame(spark, schema.ALIASES, [("avg", "ash vale general")]))
-    suggested = dict(found.select("unlisted_name", "suggested_key").collect())
-    assert suggested == {"ash vale gen": "ash vale general", "elm": None}
+    suggested = found.select("unlisted_name", "suggested_key", "learnt").collect()
+    assert_same_rows(suggested, [("ash vale gen", "ash vale general", False), ("elm", None, False)])
+
+
+def test_the_matcher_has_candidates_for_typos_and_for_names_whose_every_word_is_shared(spark):
+    names = list(product(["north", "south", "east"], ["ash", "elm", "oak"], ["vale", "hill"], ["general", "clinic"]))
+    listed = [(" ".join(words), " ".join(words)) for words in names] + [("loop", "pool"), ("pool", "loop")]
+    truth = {" ".join(reversed(words)): " ".join(words) for words in names} | {"looop": "pool"}
+    found = matcher.match_names(frame(spark, schema.RAW, map(raw, truth)), frame(spark, schema.ALIASES, listed))
+    assert dict(found.select("unlisted_name", "candidate").collect()) == truth

@@ -1,8 +1,9 @@
 """A model, learnt from the alias list, that links short forms, site codes and cut-off names to a hospital.
 
 Candidates come from clues: a word, a pair of words, or a listed name's initials, either anywhere or within
-one region and peer group. A clue counts only if it singles out one hospital. So a name has no more
-candidates than clues, and words such as 'general' produce no pairs at all.
+one region and peer group. A clue that one hospital has names that hospital. Clues that several share, such as
+'general', are refined by the name's other clues until they single one out. The nearest listed name within two
+edits is a candidate too. So a name has few candidates, however long the list grows.
 
 How far each kind of clue can be trusted is learnt in a trial. Some aliases and some whole hospitals are
 hidden from the list and looked up as if they were new, and so is each hospital's name with a letter missing.
@@ -16,8 +17,11 @@ from wardclock.functions.columns import named, sums
 from wardclock.functions.text import normalise_name, strip
 from wardclock.models.classifier import with_probability
 from wardclock.names.aliases import all_spellings, resolve_chains
+from wardclock.operators.edit_join import within_edits
 from wardclock.operators.lookup import lookup
+from wardclock.operators.narrowing import narrow_down
 from wardclock.schema import FIELD_WIDTHS
+from wardclock.session import side_by_side
 from wardclock.sources.scratch import materialize, materialize_if_large, materialize_observing
 
 # Percents of the aliases and of the hospitals that the trial hides, and of the hospitals kept out of training.
@@ -25,6 +29,9 @@ _HIDDEN_ALIASES, _HIDDEN_HOSPITALS, _HELD_OUT = 40, 10, 25
 
 _SETTING = ("oh_region", "peer_group")
 _CLUE_KINDS = [f"{form}_{scope}" for form in ("word", "pair", "initials") for scope in ("anywhere", "nearby")]
+_CLUE_KINDS += ["narrowed", "ambiguous", "typo"]
+_ASKER = ("spelling", "in_trial", "setting", "hospital", "held_out")
+_MAX_TYPOS = 2
 
 
 def match_names(raw: DataFrame, aliases: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -32,11 +39,12 @@ def match_names(raw: DataFrame, aliases: DataFrame, threshold: float = 0.5) -> D
 
     `suggested_key` is filled from `threshold` up. Below it, the name is probably a hospital that the
     list lacks, or no hospital at all. `trial_precision` and `trial_recall` are the same on every row.
+    So is `learnt`, which is false if the list is too short to learn from; probabilities are then a rule of thumb.
     """
     names = materialize(_names(raw, aliases))
+    scored, is_learnt = _scored(_candidates(names))
     likeliest = materialize(
-        _scored(_candidates(names))
-        .groupBy("spelling", "in_trial")
+        scored.groupBy("spelling", "in_trial")
         .agg(F.max(F.struct("probability", "candidate")).alias("best"))
         .select("spelling", "in_trial", "best.*")
         .withColumn("suggested_key", F.when(F.col("probability") >= threshold, F.col("candidate")))
@@ -47,6 +55,7 @@ def match_names(raw: DataFrame, aliases: DataFrame, threshold: float = 0.5) -> D
         .join(likeliest.where("NOT in_trial"), "spelling", "left")
         .withColumn("accuracy", accuracy.scalar())
         .selectExpr("spelling AS unlisted_name", "row_count", "candidate", "probability", "suggested_key", "accuracy.*")
+        .withColumn("learnt", F.lit(is_learnt))
     )
 
 
@@ -59,16 +68,16 @@ def _names(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     spelling, hospital = F.col("spelling"), F.col("hospital")
     counted = materialize_if_large(raw.groupBy("hospital_name", *_SETTING).count())
     spellings = all_spellings(counted, aliases).join(_usual_settings(counted), "spelling", "left")
-    chains = resolve_chains(aliases).withColumnRenamed("alias_key", "spelling")
+    chains = resolve_chains(aliases).join(aliases, "alias_key").withColumnRenamed("alias_key", "spelling")
     hidden_alias = (spelling != hospital) & drawn(_HIDDEN_ALIASES, "spelling", 3)
-    # Entries that run in a circle name no hospital, and take no part.
+    # An entry that runs in a circle has no final key, and stands for the key that cleaning gives it.
     return (
         lookup(spellings, chains, "spelling")
-        .withColumn("hospital", F.when(F.col("listed") & F.isnull("status"), spelling).otherwise(F.col("final_key")))
+        .withColumn("hospital", F.when(F.col("listed"), F.coalesce("final_key", "canonical_key", spelling)))
         .withColumn("hospital_hidden", drawn(_HIDDEN_HOSPITALS, "hospital", 1))
         .withColumn("held_out", drawn(_HELD_OUT, "hospital", 2))
         .withColumn("hidden", hospital.isNotNull() & (F.col("hospital_hidden") | hidden_alias))
-        .drop("final_key", "hops", "status")
+        .drop("final_key", "canonical_key", "hops", "status")
     )
 
 
@@ -97,27 +106,55 @@ def _candidates(names: DataFrame) -> DataFrame:
     """
     trials = F.when(F.col("hidden"), F.lit([False])).otherwise(F.lit([False, True]))
     offered = names.where("hospital IS NOT NULL").withColumn("in_trial", F.explode(trials))
+    asking = names.where("NOT listed").union(_trial(names)).withColumn("in_trial", F.col("listed"))
+    asking = asking.withColumn("probe", F.struct(*_ASKER))
+    given = materialize(_clues(offered).select("clue", "kind", "spelling", "hospital", "in_trial"))
+    asked = materialize(_clues(asking).where("form != 'initials'").select("probe", "clue"))
+
     entry = F.struct(*named(candidate="hospital", is_alias=F.col("spelling") != F.col("hospital")), "kind", "spelling")
-    owners = materialize(
-        _clues(offered)
-        .groupBy("clue")
-        .agg(*named(owner=F.min(entry), last=F.max("hospital")))
-        .where("owner.candidate = last")
-        .drop("last")
+    owners = materialize(given.groupBy("clue").agg(*named(owner=F.min(entry), last=F.max("hospital"))))
+    by_own_clues = lookup(asked, owners.where("owner.candidate = last"), "clue", "inner")
+    shared = owners.where("owner.candidate != last").select("clue")
+    by_shared_clues, by_typos = side_by_side(
+        names.sparkSession,
+        lambda: _narrowed(*(lookup(side, shared, "clue", "left_semi") for side in (asked, given))),
+        lambda: _nearest(asking, offered),
     )
-    asking = names.where("NOT listed").union(_trial(names)).withColumn("in_trial", F.col("listed"))
-    asked = _clues(asking).where("form != 'initials'")
-    clues = {kind: F.count_if(F.col("owner.kind") == kind) for kind in _CLUE_KINDS}
+    clues = {kind: F.count_if(F.col("kind") == kind) for kind in _CLUE_KINDS}
     return (
-        lookup(asked, owners, "clue", "inner")
-        .groupBy("spelling", "in_trial", "setting", "hospital", "held_out", "owner.candidate")
-        .agg(*named(**clues, sharing_a_clue=F.collect_set("owner.spelling")))
+        by_own_clues.selectExpr("probe", "owner.candidate", "owner.kind", "owner.spelling AS known")
+        .unionByName(by_shared_clues)
+        .unionByName(by_typos)
+        .groupBy(*(F.col("probe")[name].alias(name) for name in _ASKER), "candidate")
+        .agg(*named(**clues, sharing_a_clue=F.collect_set("known")))
         .withColumn("nearest", F.array_min(F.transform("sharing_a_clue", _edits_from)))
         .selectExpr("*", "nearest.*", "candidate = hospital AS is_right", "in_trial AND NOT held_out AS training")
         .drop("sharing_a_clue", "nearest")
     )
 
 
+def _narrowed(asked: DataFrame, given: DataFrame) -> DataFrame:
+    """For each asking name, the hospital that its shared clues lead to."""
+    tokens, entry = F.collect_set("clue").alias("tokens"), F.struct("hospital", "in_trial").alias("entry")
+    probes, entries = materialize(asked.groupBy("probe").agg(tokens)), materialize(given.groupBy(entry).agg(tokens))
+    kind = "if(rivals = 0, 'narrowed', 'ambiguous') AS kind"
+    found = narrow_down(probes, entries)
+    return found.selectExpr("probe", "entry.hospital AS candidate", kind, "entry.hospital AS known")
+
+
+def _nearest(asking: DataFrame, offered: DataFrame) -> DataFrame:
+    """For each asking name, the nearest listed one within a few edits."""
+    close = within_edits(asking.select("spelling").distinct(), offered.select("spelling").distinct(), _MAX_TYPOS)
+    return (
+        close.withColumnRenamed("probe", "spelling")
+        .join(offered.selectExpr("spelling AS known", "hospital AS candidate", "in_trial"), "known")
+        .join(asking, ["spelling", "in_trial"])
+        .groupBy("probe")
+        .agg(F.min(F.struct("edits", "known", "candidate")).alias("nearest"))
+        .selectExpr("probe", "nearest.candidate", "'typo' AS kind", "nearest.known")
+    )
+
+
 def _edits_from(listed: Column) -> Column:
     """`inner_edits` are those beyond the difference in length, so cutting a name off or adding to it costs none."""
     edits = F.levenshtein("spelling", listed)
@@ -142,17 +179,18 @@ def _clues(names: DataFrame) -> DataFrame:
     )
 
 
-def _scored(candidates: DataFrame) -> DataFrame:
+def _scored(candidates: DataFrame) -> tuple[DataFrame, bool]:
+    """The candidates with their `probability`, and whether that was learnt."""
     training, is_right = F.col("training"), F.col("is_right")
     candidates, seen = materialize_observing(
         candidates, right=F.count_if(training & is_right), wrong=F.count_if(training & ~is_right)
     )
     if not all(seen.values()):
         # The list is too short to show both right and wrong candidates. Each strong clue then cuts the doubt.
-        doubt = F.pow(0.4, F.col("pair_anywhere") + F.col("initials_nearby")) * F.pow(0.7, "word_nearby")
-        return candidates.withColumn("probability", 1 - doubt)
+        doubt = F.pow(0.4, F.expr("pair_anywhere + initials_nearby + typo")) * F.pow(0.7, "word_nearby")
+        return candidates.withColumn("probability", 1 - doubt), False
     features = [*map(F.log1p, [*_CLUE_KINDS, "edits", "inner_edits"]), F.isnull("setting")]
-    return with_probability(candidates, candidates.where(training), features, is_right)
+    return with_probability(candidates, candidates.where(training), features, is_right), True
 
 
 def _accuracy(answered: DataFrame) -> DataFrame:
