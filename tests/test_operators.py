@@ -35,6 +35,15 @@ def test_salted_lookup_shares_a_hot_key_out(spark, skewed, as_if_large):
     assert max(per_task.values()) < 40_000 / 3
 
 
+def test_a_hot_key_is_split_even_if_the_table_is_too_large_to_copy(spark, skewed, as_if_large, setting):
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    rows = skewed.withColumn("payload", F.xxhash64(F.monotonically_increasing_id()))
+    joined = lookup(rows, spark.range(600_000).groupBy(F.col("id").alias("key")).count(), "key")
+    per_task = Counter(row[0] for row in joined.select(F.spark_partition_id(), "payload", "count").collect())
+    assert max(per_task.values()) < 40_000 / 3
+
+
 def test_only_tables_of_known_small_size_are_broadcast(spark):
     assert fits_broadcast(spark.range(1000))
     assert not fits_broadcast(spark.range(10**9))

@@ -3,10 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from wardclock.plans import staging, star
 from wardclock.queries import dashboards, data_quality, extracts
-from wardclock.sources import deliveries, fixed_width
+from wardclock.schema import RAW_COLUMNS
+from wardclock.sources import csv_files, deliveries, fixed_width
 from wardclock.sources.tables import Tables
 
 # The JVM interprets longer methods for ever, which makes cleaning about twice as slow.
@@ -42,6 +44,20 @@ def test_a_large_alias_list_is_joined_with_salt(tables, plan, as_if_large):
     assert "Broadcast" not in found and re.search(r"hashpartitioning\(alias_key#\d+, _salt", found)
 
 
+def test_without_broadcasts_a_csv_is_read_once_and_its_stuck_key_is_shared_out(
+    spark, tables, plan, setting, as_if_large, tmp_path
+):
+    setting("spark.sql.files.maxPartitionBytes", "256k")
+    stuck = spark.range(0, 80_000, 1, 16).selectExpr(*(f"'stuck' AS {name}" for name in RAW_COLUMNS))
+    csv_files.write_raw_csv(stuck, f"{tmp_path}/csv")
+    raw, jobs = csv_files.read_raw_csv(spark, f"{tmp_path}/csv"), spark.sparkContext.statusTracker().getJobIdsForGroup
+    last_job = max(jobs())
+    rows = staging.clean(raw, staging.aliases_with_names(tables.aliases))
+    assert max(jobs()) == last_job and sorted(re.findall(r"FileScan (\w+)", plan(rows))) == ["csv", "parquet"]
+    per_task = rows.withColumn("task", F.spark_partition_id()).groupBy("task", "hospital_key").count()
+    assert max(row["count"] for row in per_task.collect()) <= 80_000 / 2
+
+
 def test_reports_read_only_the_columns_they_use(spark, tables, plan):
     found = plan(dashboards.wait_trend_by_region(spark, tables.folder), "formatted")
     columns = re.findall(r"(\w+):", re.search("ReadSchema: (.*)", found)[1])

@@ -10,6 +10,7 @@ from wardclock.operators.tuning import fits_broadcast, input_bytes
 
 _MAX_SALTS = 16
 _ROW_BYTES_PER_COPIED_BYTE = 8
+_ALWAYS_AFFORDABLE_BYTES = 4 << 20
 _HASHED_BYTES_PER_TASK = 8 << 20
 
 
@@ -19,8 +20,8 @@ def lookup(
     """Join `rows` to a `table` with one row per key; `how` is left, inner, left_semi or left_anti.
 
     A table of at most `broadcast_bytes`, by default the session's threshold, is broadcast. A larger one is
-    shuffled, with a salt: each key's rows go to a few tasks, as many as keep the table's copies far smaller
-    than `rows`. Both sides then come straight from a shuffle, so that Spark's adaptive execution can split a
+    shuffled, with a salt: each key's rows go to a few tasks, as many as keep the table's copies cheap next
+    to `rows`. Both sides then come straight from a shuffle, so that Spark's adaptive execution can split a
     partition that is still too large. Either way, each side is read once.
     """
     key = [on] if isinstance(on, str) else list(on)
@@ -28,7 +29,8 @@ def lookup(
         return rows.join(F.broadcast(table), key, how)
 
     table_bytes, salt = max(input_bytes(table), 1), unused_name("salt", rows, table)
-    salts = min(max(input_bytes(rows) // (table_bytes * _ROW_BYTES_PER_COPIED_BYTE), 1), _MAX_SALTS)
+    affordable = max(input_bytes(rows) // _ROW_BYTES_PER_COPIED_BYTE, _ALWAYS_AFFORDABLE_BYTES)
+    salts = min(max(affordable // table_bytes, 1), _MAX_SALTS)
     # The input partition as salt also parts exact copies, and stays the same when a task is retried.
     salted = rows.withColumn(salt, F.spark_partition_id() % salts)
     copied = table.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))

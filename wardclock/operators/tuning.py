@@ -1,5 +1,7 @@
 """Size checks and nudges for the planner. None of them changes a result."""
 
+import sys
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,8 +13,10 @@ _LARGEST_TASK = 1 << 30
 def input_bytes(rows: DataFrame) -> int:
     """The size of the files and cached data that a DataFrame reads. Runs no job.
 
-    Spark reports an input of unknown size as huge, so such an input never passes for small.
+    Spark reports an input of unknown size as huge, so neither that nor a stream ever passes for small.
     """
+    if rows.isStreaming:
+        return sys.maxsize
     inputs = rows._jdf.queryExecution().withCachedData().collectLeaves()
     return sum(int(inputs.apply(index).computeStats().sizeInBytes()) for index in range(inputs.size()))
 

@@ -56,8 +56,8 @@ def aliases_with_names(aliases: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
     Title case is the costliest step of all. This way it is done once per list entry, and per row
     only for the few names that the list misses.
     """
-    to_itself = aliases.selectExpr("canonical_key AS alias_key", "NULL")
-    entries = aliases.select(*schema.ALIASES).union(to_itself).groupBy("alias_key")
+    both_ends = "stack(2, alias_key, canonical_key, canonical_key, NULL) AS (alias_key, canonical_key)"
+    entries = aliases.selectExpr(both_ends).groupBy("alias_key")
     keyed = entries.agg(F.coalesce(F.max("canonical_key"), "alias_key").alias("hospital_key"))
     return with_display_name(keyed, rules).withColumnRenamed("hospital_key", "canonical_key")
 
