@@ -33,6 +33,11 @@ def raw(name="Ash General", period="202407", code="WT_PHYS_ASSESS", hours="2.5",
     return dict(zip(schema.RAW_COLUMNS, usual)) | others
 
 
+def fixed_width_line(row):
+    """A raw submission as a line of the dump."""
+    return "".join(row[name].ljust(width)[:width] for name, width in schema.FIELD_WIDTHS.items())
+
+
 def mart_row(key="ash", day=date(2024, 7, 1), wait=None, volume=None, stay=None, region="North", **others):
     """A mart row with the physician wait, its volume and the low-urgency stay; other measures are null."""
     return {

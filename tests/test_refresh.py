@@ -1,17 +1,20 @@
 """Whole refreshes, through the command line and as a function."""
 
 import csv
+from itertools import product
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_same_rows
-from tests.rows import raw
+from tests.rows import fixed_width_line, month, raw
 from wardclock import schema, starter_lists
 from wardclock.cli import main
 from wardclock.jobs import exports, gate, intake, legacy
-from wardclock.jobs.refresh import count_outputs, refresh
-from wardclock.sources.warehouse import Warehouse
+from wardclock.jobs.refresh import TABLES, count_outputs, refresh
+from wardclock.sources.warehouse import Update, Warehouse
 from wardclock.streaming.drop_folder import LOAD_LOG
 
 
@@ -22,11 +25,25 @@ def write_export(path, *rows, header=schema.RAW_HEADER):
     return str(path)
 
 
+def plain_rows(folder):
+    """A table as a tool reads it that knows only its path."""
+    return list(map(dict.values, pq.read_table(folder, partitioning=None).to_pylist()))
+
+
+def plain_records(folder):
+    """An export as a tool reads it that knows only its path."""
+    parts = sorted(Path(folder).rglob("*.csv"))
+    return [record for part in parts for record in csv.DictReader(part.read_text().splitlines())]
+
+
 @pytest.fixture(scope="module")
 def demo(spark, tmp_path_factory):
-    """A folder with the demo extract in both formats, and a refresh from the CSV in `out`."""
-    folder = tmp_path_factory.mktemp("demo")
-    assert main(["demo", str(folder)]) == 0
+    """Twenty hospitals over 25 months, with three resubmissions, in both formats; and a refresh of it in `out`."""
+    folder, names = tmp_path_factory.mktemp("demo"), {key: name for name, key in starter_lists.HOSPITAL_ALIASES.items()}
+    cells = list(product(names.values(), (f"{month(6 + at, 2024):%Y-%m}" for at in range(25)), schema.INDICATORS))
+    rows = [raw(*cell) for cell in cells] + [raw(*cell, hours="2.6") for cell in cells[:3]]
+    write_export(folder / "csv" / "export.csv", *rows)
+    (folder / "fixed-width").write_text("\n".join(map(fixed_width_line, rows)))
     assert main(["refresh", f"{folder}/csv", f"{folder}/out"]) == 0
     return folder
 
@@ -45,8 +62,7 @@ def test_the_demo_grid_loses_only_its_three_repeats(spark, demo):
 
 
 def test_other_tools_can_read_the_export_in_order(spark, demo):
-    parts = sorted(Path(Warehouse(spark, f"{demo}/out").current().location(schema.MART_EXPORT)).glob("*.csv"))
-    records = [record for part in parts for record in csv.DictReader(part.read_text().splitlines())]
+    records = plain_records(demo / "out" / schema.MART_EXPORT)
     order = [(record["period_date"], record["hospital_name"]) for record in records]
     assert list(records[0]) == list(schema.MART)
     assert order == sorted(order) and ("2024-07-01", "St. Michael's Hospital") in order
@@ -85,7 +101,7 @@ def test_commands_on_the_dump(spark, demo, capsys):
 def test_a_merge_reaches_the_mart_export(spark, tmp_path):
     assert main(["refresh", write_export(tmp_path / "export.csv", raw(), raw("Elm")), f"{tmp_path}/out"]) == 1
     late = {"submission_id": 1, "submitted_at": "2024-08-01T09:00:00"} | raw(volume="200", oh_region="South")
-    assert main(["merge", write_export(tmp_path / "feed.csv", late, header=schema.FEED), f"{tmp_path}/out"]) == 0
+    assert main(["merge", write_export(tmp_path / "feed.csv", late, header=schema.FEED), f"{tmp_path}/out"]) == 1
     mart = exports.load(Warehouse(spark, f"{tmp_path}/out").current(), schema.MART_EXPORT)
     assert_same_rows(
         mart.select("hospital_key", "oh_region", "volume_physician_assess").collect(),
@@ -93,27 +109,66 @@ def test_a_merge_reaches_the_mart_export(spark, tmp_path):
     )
 
 
-def test_watching_loads_each_file_once(spark, tmp_path):
+@pytest.mark.parametrize("layout", [[], ["--by-month"]])
+def test_after_a_merge_every_table_is_that_of_a_full_refresh(spark, tmp_path, layout):
+    first = [raw(), raw("Elm"), raw("Elm", period="202406")]
+    late = [raw("Oak", "202408", target_hours="3"), *[raw(volume="200", oh_region="South")] * 2, raw(period="soon")]
+    sent = [{"id": number, "at": f"2024-0{8 + number % 2}-01T00:00:00"} | row for number, row in enumerate(late)]
+    main(["refresh", write_export(tmp_path / "all.csv", *first, *late), f"{tmp_path}/whole"])
+    main(["refresh", write_export(tmp_path / "first.csv", *first), f"{tmp_path}/out", *layout])
+    june = sorted(tmp_path.glob("out/*/month=202406/*.parquet"))
+    for delivered in (sent[1::2], sent + sent):
+        main(["merge", write_export(tmp_path / "feed.csv", *delivered, header=schema.FEED), f"{tmp_path}/out"])
+    for table in (*TABLES, gate.CHECKS):
+        assert_same_rows(plain_rows(tmp_path / "out" / table), plain_rows(tmp_path / "whole" / table))
+    assert "stg=7 fact=4 removed=3" in (tmp_path / "out/quality_report/data_quality_report.txt").read_text()
+    assert len(june) == 2 * len(layout) and all(map(Path.exists, june))
+
+
+def test_after_rekeying_every_table_is_that_of_a_refresh_from_the_right_names(spark, tmp_path):
+    aliases = ["--aliases", write_export(tmp_path / "aliases.csv", {0: "ag", 1: "ash general"}, header=schema.ALIASES)]
+    for name, folder in (("Ash Genral", "out"), ("Ash General", "right")):
+        rows = [raw(), raw(name, volume="200", oh_region="South"), raw(name, "202408", oh_region="South"), raw("Elm")]
+        main(["refresh", write_export(tmp_path / f"{folder}.csv", *rows), f"{tmp_path}/{folder}", *aliases])
+    main(["rekey", f"{tmp_path}/out", *aliases])
+    for table in (*TABLES, gate.CHECKS):
+        assert_same_rows(plain_rows(tmp_path / "out" / table), plain_rows(tmp_path / "right" / table))
+
+
+def test_watching_loads_each_file_once_whatever_its_name_and_despite_a_crash(spark, tmp_path, monkeypatch):
     command = ["watch", f"{tmp_path}/drop", f"{tmp_path}/out"]
-    write_export(tmp_path / "drop" / "first one.csv", raw(), raw(period="soon"), raw(""))
+    first = write_export(tmp_path / "drop" / "first one.csv", raw(), raw(period="soon"), raw(""))
     assert main(command) == 0
-    (tmp_path / "drop" / "empty one.csv").touch()
+    Path(first).write_text("A file that has been loaded is not opened again.")
+    write_export(tmp_path / "drop" / "_b.csv", raw())
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr(Update, "publish", lambda self: 1 / 0)
+        main(command)
+    for name in (".c.csv", "h 10:30.csv"):
+        write_export(tmp_path / "drop" / name, raw())
+    for name in ("empty one.csv", "_SUCCESS"):
+        (tmp_path / "drop" / name).touch()
     assert main(command) == main(command) == 0
     warehouse = Warehouse(spark, f"{tmp_path}/out")
     assert_same_rows(
         warehouse.read(LOAD_LOG).drop("missing_columns").collect(),
-        [("first one.csv", "loaded", 3, 2, 1), ("empty one.csv", "refused", 0, 0, 0)],
+        [
+            *[("first one.csv", "loaded", 3, 2, 1), ("empty one.csv", "refused", 0, 0, 0)],
+            *((name, "loaded", 1, 1, 1) for name in ("_b.csv", ".c.csv", "h 10:30.csv")),
+        ],
     )
-    assert warehouse.read(schema.STAGING_TABLE).count() == 2
+    assert warehouse.read(schema.STAGING_TABLE).count() == 5
 
 
-def test_a_failed_gate_sets_the_exit_code_and_withholds_nothing(spark, tmp_path):
-    write_export(tmp_path / "in" / "good.csv", raw())
+def test_every_delivery_is_loaded_or_refused_and_a_failed_gate_withholds_nothing(spark, tmp_path):
+    senders = {"good.csv": "Ash", "_b.csv": "Beech", ".c.csv": "Cedar", "h 10:30.csv": "Holly", "late/y.csv": "Yew"}
+    for name, hospital in senders.items():
+        write_export(tmp_path / "in" / name, raw(hospital))
     write_export(tmp_path / "in" / "bad.csv", raw("Elm"), header=schema.RAW_HEADER[:-1])
+    (tmp_path / "in" / ".good.csv.crc").touch()
     assert main(["refresh", f"{tmp_path}/in", f"{tmp_path}/out", "--source", "deliveries"]) == 1
-    published = Warehouse(spark, f"{tmp_path}/out").current()
-    assert [row.hospital_name for row in exports.load(published, schema.MART_EXPORT).collect()] == ["Ash General"]
-    assert published.read(intake.REFUSED_FILES).collect() == [("bad.csv", "Target_Hours")]
+    assert [record["hospital_name"] for record in plain_records(tmp_path / "out/mart_csv")] == list(senders.values())
+    assert_same_rows(plain_rows(tmp_path / "out" / intake.REFUSED_FILES), [("bad.csv", "Target_Hours")])
 
 
 def test_unusable_input_stops_the_refresh_and_is_named(spark, tmp_path, capsys):
@@ -126,17 +181,31 @@ def test_unusable_input_stops_the_refresh_and_is_named(spark, tmp_path, capsys):
     assert Warehouse(spark, f"{tmp_path}/out").version() == 0
 
 
-def test_a_stopped_refresh_changes_nothing_and_resumes_without_its_input(spark, warehouse, tmp_path, monkeypatch):
-    lists = starter_lists.aliases(spark), starter_lists.labels(spark)
-    older = refresh(write_export(tmp_path / "older.csv", raw("Older")), warehouse.root, *lists)
-    newer = write_export(tmp_path / "newer.csv", raw("Ash"), raw("Elm"), raw("elm"), raw(""))
+@pytest.mark.parametrize("same_input", [True, False])
+def test_a_stopped_refresh_changes_nothing_and_resumes_only_on_its_own_input(spark, tmp_path, monkeypatch, same_input):
+    out, lists = tmp_path / "out", (starter_lists.aliases(spark), starter_lists.labels(spark))
+    rows = [raw("Ash"), raw("Elm"), raw("elm"), raw("")]
+
+    def hospitals_found():
+        exported = plain_records(out / schema.FACT_EXPORT) + plain_records(out / schema.MART_EXPORT)
+        tables = (schema.STAGING_TABLE, schema.DIM_HOSPITAL, schema.FACT_TABLE, schema.MART_TABLE)
+        stored = {key for table in tables for key, *_ in plain_rows(out / table)}
+        return stored | {record["hospital_key"] for record in exported}
 
+    refresh(write_export(tmp_path / "older.csv", raw("Older")), str(out), *lists)
+    newer = write_export(tmp_path / "newer.csv", *(rows if same_input else [raw("Stopped")]))
     with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
         patched.setattr(gate, "run_gate", lambda *arguments: 1 / 0)
-        refresh(newer, warehouse.root, *lists, run_id="july")
-    assert warehouse.current().outputs == older.published.outputs
-
-    result = refresh(f"{tmp_path}/absent.csv", warehouse.root, *lists, run_id="july")
+        refresh(newer, str(out), *lists, run_id="july")
+    assert hospitals_found() == {"older"}
+
+    with pytest.raises(ValueError, match="bogus"):
+        refresh(newer, str(out), *lists, source="bogus", run_id="july")
+    if same_input:
+        monkeypatch.setattr(intake, "stage_extract", lambda *arguments: pytest.fail("It staged the extract again."))
+    else:
+        write_export(tmp_path / "newer.csv", *rows)
+    result = refresh(newer, str(out), *lists, run_id="july")
     assert dict(count_outputs(result.published).collect()) == result.row_counts
     assert [result.row_counts[name] for name in ("raw", schema.STAGING_TABLE, schema.FACT_TABLE)] == [4, 3, 2]
-    assert {row.hospital_key for row in warehouse.read(schema.DIM_HOSPITAL).collect()} == {"ash", "elm"}
+    assert hospitals_found() == {"ash", "elm"}

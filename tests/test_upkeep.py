@@ -1,6 +1,7 @@
 """Stored tables under merges and streams: repeats, late rows, restarts and crashes."""
 
 from datetime import datetime
+from functools import partial
 from itertools import count
 from pathlib import Path
 
@@ -13,6 +14,7 @@ from tests.rows import arrow_table, frame, raw
 from wardclock import schema
 from wardclock.jobs import incremental
 from wardclock.plans import staging, star
+from wardclock.sources.files import Files
 from wardclock.sources.warehouse import Update, Warehouse
 from wardclock.streaming import feed
 
@@ -49,14 +51,46 @@ def deliver(spark, tmp_path):
     return run
 
 
+def start_fact_log(spark, warehouse, aliases, labels, rows):
+    export = staging.submissions(frame(spark, schema.RAW, rows), aliases)
+    with warehouse.update() as update:
+        incremental.FACT_LOG.record(update, star.fact(star.best_submissions(export), labels))
+
+
+def rows_in_files(warehouse):
+    return {path: pq.read_metadata(path).num_rows for path in Path(warehouse.root).glob("*_log/*.parquet")}
+
+
+def rows_written_since(before, warehouse):
+    after = rows_in_files(warehouse)
+    assert before.items() <= after.items()
+    return sum(after.values()) - sum(before.values())
+
+
+def test_a_merge_of_ten_rows_writes_only_its_own_keys(spark, warehouse, aliases, labels):
+    start_fact_log(spark, warehouse, aliases, labels, [raw(f"h{number}") for number in range(500)])
+    for first in (0, 495):
+        late = [sent(number, raw(f"h{number}", volume="200")) for number in range(first, first + 10)]
+        before = rows_in_files(warehouse)
+        incremental.merge_feed_into_fact(warehouse, frame(spark, schema.FEED, late), aliases, labels)
+        assert rows_written_since(before, warehouse) == 10
+
+
+@pytest.mark.parametrize("table", ["fact", "mart", "wait_trend", "month_completion"])
+def test_a_streamed_batch_of_ten_rows_writes_only_its_own_keys(live, labels, deliver, table):
+    job = partial(live.fact, labels=labels) if table == "fact" else getattr(live, table)
+    deliver(job, *(sent(number, raw(f"h{number}")) for number in range(500)))
+    before = rows_in_files(live.warehouse)
+    deliver(job, *(sent(-number, raw(f"h{number}", volume="200")) for number in range(495, 505)))
+    assert rows_written_since(before, live.warehouse) == 10
+
+
 def test_merging_a_feed_again_changes_nothing(spark, warehouse, aliases, labels):
-    export = staging.submissions(frame(spark, schema.RAW, [raw(), raw("Elm")]), aliases)
-    warehouse.replace(schema.FACT_TABLE, star.fact(star.best_submissions(export), labels), monthly=True)
-    start = warehouse.current()
+    start_fact_log(spark, warehouse, aliases, labels, [raw(), raw("Elm")])
     late = [sent(1, raw("ASH", volume="200")), sent(2, raw("Elm", volume="5"), 9), sent(3, raw("Oak"), 9)]
     for _ in range(2):
         incremental.merge_feed_into_fact(warehouse, frame(spark, schema.FEED, late), aliases, labels)
-        changed = incremental.with_change_type(start, warehouse.current(), schema.FACT_TABLE, schema.NATURAL_KEY)
+        changed = incremental.FACT_LOG.changes_since(warehouse.current(), version=1)
         assert_same_rows(
             changed.select("hospital_key", "patient_volume", "change_type").collect(),
             [("ash general", 200, "updated"), ("elm", 100, "unchanged"), ("oak", 100, "inserted")],
@@ -69,23 +103,23 @@ def test_closed_months_ignore_late_rows(spark, warehouse, aliases):
         return frame(spark, schema.RAW, [raw(period=f"2024-{month}", volume=volume) for month in months])
 
     stored = star.mart(star.best_submissions(staging.submissions(submissions([1, 2, 4, 5, 6], "1"), aliases)))
-    warehouse.replace(schema.MART_TABLE, stored, monthly=True)
+    warehouse.replace(schema.MART_TABLE, stored, by_month=True)
     rebuilt = incremental.rebuild_open_months(warehouse, submissions([1, 2, 3, 5, 7], "2"), aliases)
     assert rebuilt == ["202403", "202405", "202407"]
     volumes = dict(warehouse.read(schema.MART_TABLE).select("reporting_period", "volume_physician_assess").collect())
     assert volumes == {"202401": 1, "202402": 1} | dict.fromkeys(rebuilt, 2)
 
 
-@pytest.mark.parametrize(("owner", "step"), [(Update, "publish"), (Warehouse, "tidy")])
-def test_a_crash_on_either_side_of_publishing_counts_nothing_twice(live, labels, deliver, monkeypatch, owner, step):
+@pytest.mark.parametrize(("owner", "step"), [(Update, "publish"), (Files, "rename_once"), (Warehouse, "tidy")])
+def test_a_crash_at_any_step_of_publishing_counts_nothing_twice(live, labels, deliver, monkeypatch, owner, step):
     def job(stream):
         return live.fact(stream, labels)
 
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
-        patched.setattr(owner, step, lambda self: 1 / 0)
+        patched.setattr(owner, step, lambda *arguments: 1 / 0)
         deliver(job, sent(1, raw(volume="300")), sent(2, raw()))
     deliver(job, sent(1, raw(volume="300")), sent(3, raw(volume="200"), month=9))
-    fact = live.warehouse.read(schema.FACT_TABLE).select("patient_volume", "submissions", "last_submitted_at")
+    fact = feed.LIVE_FACT.current(live.warehouse.current()).select("patient_volume", "submissions", "last_submitted_at")
     assert fact.collect() == [(300, 3, datetime(2024, 9, 1))]
 
 
@@ -93,7 +127,7 @@ def test_a_new_winner_takes_its_values_to_its_own_mart_row(live, deliver):
     deliver(live.mart, sent(1, raw()), sent(2, raw("Elm")), sent(3, raw("Elm", code="LOS_ADMITTED", hours="9")))
     deliver(live.mart, sent(4, raw(volume="200", hours="", oh_region="South")))
     deliver(live.mart, sent(5, raw("Elm", volume="200", oh_region="South")), sent(1, raw()))
-    mart = live.warehouse.read(schema.MART_TABLE)
+    mart = feed.live_mart(live.warehouse.current())
     assert_same_rows(
         mart.select("hospital_key", "oh_region", "avg_wait_physician_hrs", "avg_los_admitted_hrs").collect(),
         [("ash general", "South", None, None), ("elm", "South", 2.5, None), ("elm", "North", None, 9.0)],

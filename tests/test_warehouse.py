@@ -1,12 +1,16 @@
 """Publishing tables together, changing them in parts, and what is left on disk."""
 
 import random
+from itertools import count
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_same_rows
 from tests.rows import frame
+from wardclock.jobs.change_log import ChangeLog
+from wardclock.sources.files import Files
 from wardclock.sources.warehouse import Update, Warehouse
 
 MONTHLY = {"id": "int", "reporting_period": "string", "value": "int"}
@@ -16,23 +20,42 @@ def ids(table):
     return sorted(row.id for row in table.collect())
 
 
+def ids_at(path):
+    """What a tool that knows nothing of the warehouse finds at a path."""
+    return sorted(pq.read_table(path)["id"].to_pylist())
+
+
+def data_files(folder):
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
+
+
 def test_a_failed_update_publishes_nothing_and_leaves_nothing(spark, warehouse):
     warehouse.replace("first", spark.range(1))
     with pytest.raises(ZeroDivisionError), warehouse.update() as update:
         update.replace("first", spark.range(5))
         update.replace("second", spark.range(5))
         raise ZeroDivisionError
-    assert ids(warehouse.read("first")) == [0]
+    assert ids(warehouse.read("first")) == ids_at(warehouse.path("first")) == [0]
     assert not warehouse.current().has("second")
     assert warehouse.unused_folders() == []
 
 
-def test_readers_keep_their_snapshot(spark, warehouse):
-    warehouse.replace("table", spark.range(1))
-    before = warehouse.current()
-    warehouse.replace("table", spark.range(2))
-    assert (ids(before.read("table")), ids(warehouse.read("table"))) == ([0], [0, 1])
-    assert warehouse.unused_folders() == [before.location("table")]
+@pytest.mark.parametrize("renames_made", range(5))
+def test_an_update_that_stops_among_its_renames_is_finished_by_the_next_reader(
+    spark, warehouse, monkeypatch, renames_made
+):
+    def publish(size):
+        with warehouse.update() as update:
+            update.replace("first", spark.range(size, numPartitions=1))
+            update.replace("second", spark.range(size, numPartitions=1))
+
+    publish(1)
+    rename, tries = Files.rename_once, count()
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(Files, "rename_once", lambda *paths: rename(*paths) if next(tries) < renames_made else 1 / 0)
+        publish(2)
+    assert Warehouse(spark, warehouse.root).version() == 2
+    assert ids_at(warehouse.path("first")) == ids_at(warehouse.path("second")) == [0, 1]
 
 
 def test_the_second_of_two_writers_fails(spark, warehouse):
@@ -55,51 +78,54 @@ def test_saved_work_is_resumed_only_by_the_same_unfinished_run(spark, warehouse)
     assert not Update(warehouse, "july").resumed
 
 
-def test_appending_keeps_all_rows_in_a_bounded_number_of_folders(spark, warehouse, monkeypatch):
-    monkeypatch.setattr("wardclock.sources.warehouse.MAX_FOLDERS", 4)
-    for start in range(0, 21, 3):
+def test_appended_rows_are_seen_within_the_update_and_then_by_everyone(spark, warehouse):
+    for start in (0, 4):
         with warehouse.update() as update:
-            update.append("table", spark.range(start, start + 3))
-    assert ids(warehouse.read("table")) == list(range(21))
-    assert len(warehouse.current().folders("table")) <= 4
+            update.append("table", spark.range(start, start + 2))
+            update.append("table", spark.range(start + 2, start + 4))
+            assert ids(update.read("table")) == list(range(start + 4))
+    assert ids_at(warehouse.path("table")) == list(range(8))
+    assert warehouse.current().row_counts == {"table": 8}
 
 
-def test_tidying_spares_what_other_runs_wrote(spark, warehouse):
+def test_what_another_run_wrote_is_retired_and_never_deleted(spark, warehouse):
     Warehouse(spark, warehouse.root).replace("table", spark.range(1))
-    foreign = warehouse.current().location("table")
+    with warehouse.update() as update:
+        update.append("table", spark.range(7, 8))
     for size in (2, 3, 4):
         warehouse.replace("table", spark.range(size))
-        warehouse.tidy(keep_versions=1)
-    assert warehouse.unused_folders() == [foreign]
-    assert ids(warehouse.read("table")) == [0, 1, 2, 3]
+    (retired,) = warehouse.unused_folders()
+    assert ids_at(f"{retired}/table") == [0, 7]
+    assert ids_at(warehouse.path("table")) == [0, 1, 2, 3]
 
 
-@pytest.mark.parametrize("partition_above", [0, 10**12])
-def test_replacing_months_touches_no_file_of_the_others(spark, tmp_path, partition_above):
-    warehouse = Warehouse(spark, str(tmp_path), partition_above)
+@pytest.mark.parametrize("by_month", [True, False])
+def test_months_are_replaced_and_a_table_keeps_the_layout_that_it_was_given(spark, warehouse, by_month):
     stored = [(1, "202401", 0), (2, "202402", 0), (3, "202403", 0)]
-    warehouse.replace("table", frame(spark, MONTHLY, stored), monthly=True)
-    files = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*.parquet")}
+    warehouse.replace("table", frame(spark, MONTHLY), by_month)
+    assert pq.read_table(warehouse.path("table"), partitioning=None).column_names == list(MONTHLY)
     with warehouse.update() as update:
-        update.replace_months("table", frame(spark, MONTHLY, [(4, "202403", 1), (5, "202404", 1)]), ["202402"])
+        update.replace_months("table", frame(spark, MONTHLY, stored), [])
+    closed = data_files(warehouse.path("table/month=202401"))
+    with warehouse.update() as update:
+        rows = frame(spark, MONTHLY, [(4, "202403", 1), (5, "202404", 1)])
+        update.replace_months("table", rows, ["202402", "202403"])
+        assert ids(update.read("table", ["202402", "202403"])) == [4] and ids(update.read("table", [])) == []
     assert_same_rows(warehouse.read("table").collect(), [(1, "202401", 0), (4, "202403", 1), (5, "202404", 1)])
+    assert ids_at(warehouse.path("table")) == [1, 4, 5]
     assert warehouse.current().months("table") == ["202401", "202403", "202404"]
-    assert {path: path.stat().st_mtime_ns for path in files} == files
+    assert bool(closed) == by_month and data_files(warehouse.path("table/month=202401")) == closed
 
 
-@pytest.mark.parametrize("partition_above", [0, 10**12])
-def test_upserts_equal_updating_a_dict_and_are_folded_in_in_time(spark, tmp_path, partition_above):
-    warehouse, chance = Warehouse(spark, str(tmp_path), partition_above), random.Random(8)
-    expected = {(number, f"20240{number % 2 + 1}"): 0 for number in range(20)}
-    warehouse.replace("table", frame(spark, MONTHLY, [(*key, 0) for key in expected]), monthly=True)
-    first, still_used = warehouse.current().location("table"), []
-    for value in range(1, 6):
-        keys = [(number, f"20240{number % 2 + 1}") for number in chance.sample(range(30), 6)]
+def test_a_change_log_equals_updating_a_dict_before_and_after_compaction(spark, warehouse):
+    log, chance, expected = ChangeLog("log", ["id", "reporting_period"]), random.Random(8), {}
+    for value in range(4):
+        keys = [(number, f"20240{number % 2 + 1}") for number in chance.sample(range(15), 6)]
         expected |= dict.fromkeys(keys, value)
-        rows = frame(spark, MONTHLY, [(*key, value) for key in keys])
         with warehouse.update() as update:
-            update.upsert("table", rows, rows.drop("value"))
-        assert_same_rows(warehouse.read("table").collect(), [(*key, value) for key, value in expected.items()])
-        still_used.append(first in warehouse.current().folders("table"))
-    assert still_used[0] and not still_used[-1]
-    assert Path(first).exists()
+            log.record(update, frame(spark, MONTHLY, [(*key, value) for key in keys]))
+    rows = [(*key, value) for key, value in expected.items()]
+    assert_same_rows(log.current(warehouse.current()).collect(), rows)
+    with warehouse.update() as update:
+        log.compact(update)
+    assert_same_rows(warehouse.read("log").drop("version").collect(), rows)

@@ -1,6 +1,6 @@
 """Emergency-department wait-time reporting on Spark.
 
-The exit code is 0 on success, 1 if a refresh fails its quality checks, and 2 if a path or a header is unusable.
+The exit code is 0 on success, 1 if the outputs fail their quality checks, and 2 if a path or a header is unusable.
 """
 
 import logging
@@ -12,14 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardclock import schema, starter_lists
-from wardclock.jobs import exports, gate, intake, refresh
-from wardclock.jobs.incremental import merge_feed_into_fact
+from wardclock.jobs import gate, intake, refresh, upkeep
 from wardclock.jobs.legacy import run_legacy_extract
+from wardclock.names.aliases import key_corrections
+from wardclock.plans.quality import FAIL, PASS
 from wardclock.reports import bi, dashboard, preview, selection
-from wardclock.rules import DEFAULT_RULES, Rules
 from wardclock.session import create_session
 from wardclock.sources import csv_files, fixed_width
-from wardclock.sources.demo import demo_extract
 from wardclock.sources.files import require_new
 from wardclock.sources.tables import read_table
 from wardclock.sources.warehouse import Warehouse
@@ -42,21 +41,27 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _refresh(spark: SparkSession, options: Namespace) -> int:
     """Rebuild staging, star schema, mart, quality report and BI exports from an extract."""
-    aliases, labels, rules = _lists(spark, options)
-    result = refresh.refresh(options.input, options.output, aliases, labels, options.source, rules, options.run_id)
+    choices = {"source": options.source, "run_id": options.run_id, "by_month": options.by_month}
+    result = refresh.refresh(options.input, options.output, *_lists(spark, options), **choices)
     for name, rows in result.row_counts.items():
         print(f"{name}: {rows} rows")
     print(f"Quality: {result.status}")
     return result.exit_code
 
 
-def _merge(spark: SparkSession, options: Namespace) -> None:
-    """Merge late submissions into the fact table and the mart of a refresh, and export both again."""
+def _merge(spark: SparkSession, options: Namespace) -> int:
+    """Merge late submissions into all tables of a refresh, then check and export them again."""
     warehouse = Warehouse(spark, options.output)
-    merge_feed_into_fact(warehouse, read_table(spark, options.input, schema.FEED), *_lists(spark, options))
-    with warehouse.update() as update:
-        exports.export(update, schema.FACT_EXPORT, update.read(schema.FACT_TABLE))
-        exports.export(update, schema.MART_EXPORT, update.read(schema.MART_TABLE))
+    upkeep.merge_feed(warehouse, read_table(spark, options.input, schema.FEED), *_lists(spark, options))
+    return _hand_over(warehouse)
+
+
+def _rekey(spark: SparkSession, options: Namespace) -> int:
+    """Move the stored history of misspelt and renamed hospitals to their final keys, then check and export again."""
+    warehouse, (aliases, _) = Warehouse(spark, options.output), _lists(spark, options)
+    stored_keys = warehouse.read(schema.DIM_HOSPITAL).selectExpr("hospital_key AS hospital_name")
+    upkeep.rekey_hospitals(warehouse, key_corrections(stored_keys, aliases))
+    return _hand_over(warehouse)
 
 
 def _watch(spark: SparkSession, options: Namespace) -> None:
@@ -115,25 +120,23 @@ def _status(spark: SparkSession, options: Namespace) -> None:
     published = warehouse.current()
     if published.has(gate.REPORT):
         print(gate.read_report(published))
-    for name in sorted(published.outputs):
-        print(f"{name}: {', '.join(sorted(published.folders(name)))}")
+    for name in sorted(published.layouts):
+        print(f"{name}: {published.location(name)}")
     for folder in warehouse.unused_folders():
         print(f"unused: {folder}")
 
 
-def _demo(spark: SparkSession, options: Namespace) -> None:
-    """Write a small made-up extract, as CSV and as a fixed-width dump, to try the other commands on."""
-    raw = demo_extract(starter_lists.aliases(spark))
-    rows = csv_files.write_raw_csv(raw, require_new(spark, f"{options.output}/csv"))
-    fixed_width.write_dump(fixed_width.format_lines(raw), f"{options.output}/fixed-width")
-    print(f"Wrote {rows} rows to {options.output}/csv and {options.output}/fixed-width")
+def _hand_over(warehouse: Warehouse) -> int:
+    upkeep.export_again(warehouse)
+    passed = gate.has_passed(warehouse.current())
+    print(f"Quality: {PASS if passed else FAIL}")
+    return 0 if passed else 1
 
 
-def _lists(spark: SparkSession, options: Namespace) -> tuple[DataFrame, DataFrame, Rules]:
+def _lists(spark: SparkSession, options: Namespace) -> tuple[DataFrame, DataFrame]:
+    aliases = read_table(spark, options.aliases, schema.ALIASES) if options.aliases else starter_lists.aliases(spark)
     labels = read_table(spark, options.labels, schema.LABELS) if options.labels else starter_lists.labels(spark)
-    if options.aliases:
-        return read_table(spark, options.aliases, schema.ALIASES), labels, DEFAULT_RULES
-    return starter_lists.aliases(spark), labels, starter_lists.RULES
+    return aliases, labels
 
 
 def _show(options: Namespace, *tables: DataFrame) -> None:
@@ -157,10 +160,11 @@ def _parser() -> ArgumentParser:
     refreshing = command("refresh", _refresh, reads="the extract: a file or a folder")
     refreshing.add_argument("--source", choices=intake.SOURCES, default="csv", help="the kind of extract")
     refreshing.add_argument("--run-id", help="lets a second try with the same id go on after staging")
+    refreshing.add_argument("--by-month", action="store_true", help="store fact and mart in one folder per month")
     watching = command("watch", _watch, reads="the drop folder")
     watching.add_argument("--every", help="keep running, and look for new files this often, like '5 minutes'")
     merging = command("merge", _merge, reads="Parquet or .csv with submission_id, submitted_at and the nine fields")
-    for cleaning in (refreshing, watching, merging):
+    for cleaning in (refreshing, watching, merging, command("rekey", _rekey)):
         cleaning.add_argument("--aliases", help="Parquet or .csv with alias_key and canonical_key")
         cleaning.add_argument("--labels", help="Parquet or .csv with indicator_code and indicator_label")
 
@@ -174,5 +178,4 @@ def _parser() -> ArgumentParser:
     for showing in (selecting, querying, command("summary", _summary)):
         showing.add_argument("--rows", type=int, default=25, help="how many rows of each table to print")
     command("status", _status)
-    command("demo", _demo)
     return parser

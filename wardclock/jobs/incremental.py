@@ -1,8 +1,4 @@
-"""Keeping stored tables current without a full rebuild. Only the rows that a change touches are written."""
-
-from collections.abc import Callable, Collection, Iterator, Sequence
-from contextlib import contextmanager
-from typing import NamedTuple
+"""Keeping single tables current without a full rebuild. Only the rows that a change touches are written."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,71 +7,34 @@ from wardclock import schema
 from wardclock.functions import periods
 from wardclock.functions.columns import named
 from wardclock.functions.numbers import or_zero
+from wardclock.jobs.change_log import VERSION, ChangeLog
 from wardclock.plans import staging, star
 from wardclock.rules import DEFAULT_RULES, Rules
 from wardclock.schema import FACT_TABLE, HOSPITAL_MONTH, MART_MEASURES, MART_TABLE, NATURAL_KEY
 from wardclock.sources.scratch import held, materialize_observing
-from wardclock.sources.warehouse import MONTH, Snapshot, Update, Warehouse
-
-FOLDED_MART = "published_hospital_month"
-
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
-
-
-class Changes(NamedTuple):
-    """Rows to be merged, which are cheap to read more than once, and the months that they touch."""
+from wardclock.sources.warehouse import MONTH, Warehouse
 
-    rows: DataFrame
-    months: Collection[str]
-
-
-@contextmanager
-def held_changes(rows: DataFrame) -> Iterator[Changes]:
-    """The rows as `Changes`, kept in the scratch folder for the length of the block."""
-    with held(rows, months=F.collect_set(MONTH)) as (stored, seen):
-        yield Changes(stored, set(seen["months"]))
-
-
-def merge(update: Update, table: str, changes: Changes, key: Sequence[str], combine: Combine) -> None:
-    """Merge changes into a monthly table.
-
-    `combine(stored, changes)` is given only the stored rows of the changed keys, and returns the new
-    rows of all changed keys.
-    """
-    keys = changes.rows.select(*key)
-    update.upsert(table, combine(update.read(table, changes.months, keys), changes.rows), keys)
-
-
-def rewiden_mart(update: Update, winners: str, changes: Changes, rules: Rules = DEFAULT_RULES) -> None:
-    """Bring the mart in step with a table of `winners` into which the changes have been merged.
-
-    A new winner can move its values to another mart row and leave the old one empty. So all rows
-    of a touched hospital-month are deleted, and inserted again from its winners.
-    """
-    touched = changes.rows.select(*HOSPITAL_MONTH)
-    update.upsert(MART_TABLE, star.mart(update.read(winners, changes.months, touched), rules), touched)
+FACT_LOG = ChangeLog(f"{FACT_TABLE}_log", NATURAL_KEY)
+FOLDED_MART_LOG = ChangeLog("published_hospital_month_log", HOSPITAL_MONTH)
 
 
 def merge_feed_into_fact(
     warehouse: Warehouse, feed: DataFrame, aliases: DataFrame, labels: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> None:
-    """Merge late and corrected submissions into the stored fact table, one batch per month of sending.
+    """Merge late and corrected submissions into the `FACT_LOG`, one batch per month of sending.
 
-    Each batch is published by itself, together with its effect on the mart if the warehouse has one.
-    Only rows that win are written, so after a stop the whole feed can be merged again.
+    Each batch is published by itself. Only rows that win are written, so after a stop the whole feed can be
+    merged again. To keep the plain tables of a refresh current instead, see `upkeep.merge_feed`.
     """
     sent = feed.withColumn("batch", periods.month_number("submitted_at"))
     best = star.best_submissions(staging.submissions(sent, aliases, rules), per=["batch"])
-    with held_changes(star.fact(best, labels, rules)) as (challengers, months):
+    with held(star.fact(best, labels, rules)) as (challengers, _):
         # The stored table is by far the largest input, so it is consulted once for all batches.
-        stored = warehouse.current().read(FACT_TABLE, months, challengers.select(*NATURAL_KEY))
+        stored = warehouse.read(FACT_LOG.name).drop(VERSION).join(challengers, list(NATURAL_KEY), "left_semi")
         wins, seen = materialize_observing(_wins_in_turn(stored, challengers), batches=F.collect_set("batch"))
     for batch in sorted(seen["batches"]):
-        rows = wins.where(F.col("batch") == batch).drop("batch")
         with warehouse.update() as update:
-            update.upsert(FACT_TABLE, rows, rows.select(*NATURAL_KEY))
-            if update.has(MART_TABLE):
-                rewiden_mart(update, FACT_TABLE, Changes(rows, months), rules)
+            FACT_LOG.record(update, wins.where(F.col("batch") == batch).drop("batch"))
 
 
 def fold_mart(mart: DataFrame) -> DataFrame:
@@ -87,15 +46,16 @@ def fold_mart(mart: DataFrame) -> DataFrame:
 def correct_folded_mart(
     warehouse: Warehouse, feed: DataFrame, aliases: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> None:
-    """Apply the feed to a folded mart whose own submissions are gone, indicator by indicator.
+    """Apply the feed to the `FOLDED_MART_LOG`, whose own submissions are gone, indicator by indicator.
 
     A submission replaces its indicator's measures, nulls included, unless it counts fewer patients.
     """
     known = staging.submissions(staging.only_indicators(feed, *schema.INDICATORS), aliases, rules)
     sent = (F.bool_or(F.col("indicator_code") == code).alias(code) for code in schema.INDICATORS)
-    corrections = star.best_submissions(known).groupBy(*HOSPITAL_MONTH).agg(*star.pivoted_measures(), *sent)
-    with warehouse.update() as update, held_changes(corrections) as changes:
-        merge(update, FOLDED_MART, changes, HOSPITAL_MONTH, _apply_corrections)
+    pivoted = star.best_submissions(known).groupBy(*HOSPITAL_MONTH).agg(*star.pivoted_measures(), *sent)
+    with warehouse.update() as update, held(pivoted) as (corrections, _):
+        touched = update.read(FOLDED_MART_LOG.name).join(corrections, list(HOSPITAL_MONTH), "left_semi")
+        FOLDED_MART_LOG.record(update, _apply_corrections(FOLDED_MART_LOG.latest(touched), corrections))
 
 
 def rebuild_open_months(
@@ -103,7 +63,8 @@ def rebuild_open_months(
 ) -> list[str]:
     """Rebuild the stored mart from `raw`, but only after its last closed month; returns the months rebuilt.
 
-    All stored months except the latest `open_months` are closed, and their files are not touched.
+    All stored months except the latest `open_months` are closed. If the mart is stored by month, their files
+    are not touched.
     """
     with warehouse.update() as update:
         stored = update.months(MART_TABLE)
@@ -113,16 +74,6 @@ def rebuild_open_months(
         return update.months(MART_TABLE)[len(closed) :]
 
 
-def with_change_type(before: Snapshot, after: Snapshot, table: str, key: Sequence[str]) -> DataFrame:
-    """A table as it is `after`, each row marked as inserted, updated or unchanged. Null equals null."""
-    untouched, touched = after.split_since(before, table)
-    values, earlier = F.struct(*touched.drop(*key).columns), F.col("earlier")
-    change_type = F.when(earlier.isNull(), "inserted").when(earlier == values, "unchanged").otherwise("updated")
-    replaced = before.read(table, keys=touched.select(*key)).select(*key, values.alias("earlier"))
-    compared = touched.join(replaced, list(key), "left").withColumn("change_type", change_type).drop("earlier")
-    return untouched.withColumn("change_type", F.lit("unchanged")).unionByName(compared)
-
-
 def _wins_in_turn(stored: DataFrame, challengers: DataFrame) -> DataFrame:
     """The challengers that beat both the stored row of their key and its challengers from earlier batches.
 

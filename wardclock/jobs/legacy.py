@@ -13,4 +13,5 @@ def run_legacy_extract(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     with warehouse.update() as update:
         typed = update.replace(TYPED, legacy.typed_records(lines))
         deduplicated = update.replace(DEDUPLICATED, legacy.highest_volume(typed))
-        return update.replace(FLAGGED, legacy.flagged(deduplicated))
+        update.replace(FLAGGED, legacy.flagged(deduplicated))
+    return warehouse.read(FLAGGED)

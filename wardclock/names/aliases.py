@@ -62,6 +62,18 @@ def suggest_aliases(raw: DataFrame, aliases: DataFrame, max_edits: int = 2) -> D
     )
 
 
+def key_corrections(raw: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The `new_key` of each `hospital_key` that is misspelt or renamed.
+
+    An unlisted name first becomes the key that `suggest_aliases` has for it, and a key then follows its renamings
+    to their end. Keys that run into a cycle stay as they are.
+    """
+    final = resolve_chains(aliases).where("status = 'resolved'").selectExpr("alias_key AS new_key", "final_key")
+    misspelt = suggest_aliases(raw, aliases).selectExpr("unlisted_name AS hospital_key", "suggested_key AS new_key")
+    followed = lookup(misspelt.where("new_key IS NOT NULL"), final, "new_key")
+    return followed.selectExpr("hospital_key", "coalesce(final_key, new_key) AS new_key").union(final)
+
+
 def cluster_spellings(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     """Group all names that are connected by alias entries or by single typos.
 

@@ -1,6 +1,6 @@
 """What is watched as submissions come in: the running wait, their quality, complete months and alerts.
 
-These are plain transformations of feed rows, so they serve a micro-batch and an archive alike.
+These are plain transformations of feed rows, so they serve a stream and an archive alike.
 """
 
 from pyspark.sql import DataFrame
@@ -77,10 +77,7 @@ def arrivals(feed: DataFrame, aliases: DataFrame) -> DataFrame:
 
 
 def month_completion(arrived: DataFrame) -> DataFrame:
-    """Per hospital-month: when each indicator first came, when the last of them did, and how long after the month.
-
-    The result is itself a table of `arrivals`, so it can be put together with later ones.
-    """
+    """Per hospital-month: when each indicator first came, when the last of them did, and how long after the month."""
     times = list(ARRIVALS.values())
     indicators = sum(F.isnotnull(time).cast("int") for time in times)
     completed_at = F.when(indicators == len(times), F.greatest(*times))

@@ -90,13 +90,38 @@ def pivoted_measures() -> list[Column]:
     return [F.max(F.when(is_code[code], F.col(field))).alias(measure) for measure, (code, field) in sources]
 
 
-def mart(best: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Widen winning submissions, or fact rows, to one row per hospital and month.
+def mart(best: DataFrame, rules: Rules = DEFAULT_RULES, per: Sequence[str] = ()) -> DataFrame:
+    """Widen winning submissions, or fact rows, to one row per hospital and month, and per any columns in `per`.
 
     A month whose indicators disagree on region, peer group or day takes several rows.
     """
-    wide = best.groupBy(*schema.MART_KEY, "reporting_period").agg(*pivoted_measures())
-    return with_display_name(wide, rules).selectExpr(*schema.MART)
+    wide = best.groupBy(*schema.MART_KEY, "reporting_period", *per).agg(*pivoted_measures())
+    return with_display_name(wide, rules).selectExpr(*schema.MART, *per)
+
+
+def mart_shares(rows: DataFrame) -> DataFrame:
+    """The `winners` of each hospital-month among dated submissions, in a single aggregate that a stream can keep.
+
+    The four indicators of the mart are one share. Any `other_code` fills no measure but can still give the month
+    a row; it is a share of its own, so that a share's size is fixed.
+    """
+    code = F.col("indicator_code")
+    other_code = F.when(~code.isin(*schema.INDICATORS), code)
+    claim = F.struct(precedence().alias("best"), code)
+    contests = [*(code == known for known in schema.INDICATORS), other_code.isNotNull()]
+    winners = F.array_compact(F.array(*(F.min(F.when(takes_part, claim)) for takes_part in contests)))
+    return rows.groupBy(*schema.HOSPITAL_MONTH, other_code.alias("other_code")).agg(winners.alias("winners"))
+
+
+def widen_shares(shares: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The mart rows of each of the `mart_shares`."""
+    best = shares.select(*schema.HOSPITAL_MONTH, "other_code", F.inline("winners")).withColumns(winning_values())
+    return mart(best, rules, per=["other_code"])
+
+
+def mart_from_shares(widened: DataFrame) -> DataFrame:
+    """The mart that the rows of `widen_shares` make up together."""
+    return widened.groupBy(*schema.WHO_AND_WHEN).agg(*(F.max(name).alias(name) for name in schema.MART_MEASURES))
 
 
 def dim_hospital(counted: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardclock.jobs import intake
 from wardclock.plans import profiling
+from wardclock.schema import STAGING_TABLE
 from wardclock.sources.tables import Tables
 from wardclock.sources.warehouse import Warehouse
 
 
 def staging_table(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the raw export into the typed staging table, and store it."""
-    tables = Tables(spark, folder)
-    with Warehouse.temporary(spark).update() as update:
-        return intake.store_staging(update, tables.export_to_clean, tables.aliases, tables.labels)
+    tables, warehouse = Tables(spark, folder), Warehouse.temporary(spark)
+    with warehouse.update() as update:
+        intake.store_staging(update, tables.export_to_clean, tables.aliases, tables.labels)
+    return warehouse.read(STAGING_TABLE)
 
 
 def hospital_name_resolution(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,7 +41,7 @@ def number_parsing(spark: SparkSession, folder: str) -> DataFrame:
 
 def rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the raw rows that can never reach the fact table, each with its reason."""
-    tables = Tables(spark, folder)
-    with Warehouse.temporary(spark).update() as update:
+    tables, warehouse = Tables(spark, folder), Warehouse.temporary(spark)
+    with warehouse.update() as update:
         intake.quarantine(update, tables.export, tables.aliases)
-        return update.read(intake.QUARANTINE)
+    return warehouse.read(intake.QUARANTINE)

@@ -46,9 +46,10 @@ def dashboard_slicers(spark: SparkSession, folder: str) -> DataFrame:
 
 def preview_cards(spark: SparkSession, folder: str) -> DataFrame:
     """Store the cards, the trend, the longest waits and the regions of the preview page; returns the cards."""
-    with Warehouse.temporary(spark).update() as update:
+    warehouse = Warehouse.temporary(spark)
+    with warehouse.update() as update:
         exports.store_preview(update, Tables(spark, folder).published_mart)
-        return update.read(exports.PREVIEW_CARDS)
+    return warehouse.read(exports.PREVIEW_CARDS)
 
 
 def longest_waits_top12(spark: SparkSession, folder: str) -> DataFrame:

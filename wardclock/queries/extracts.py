@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardclock.jobs import intake
 from wardclock.jobs.legacy import run_legacy_extract
-from wardclock.plans import legacy
+from wardclock.plans import legacy, lineage
 from wardclock.schema import RAW_COLUMNS
-from wardclock.sources import csv_files, deliveries, fixed_width
-from wardclock.sources.scratch import scratch_path
+from wardclock.sources import csv_files, deliveries, fixed_width, folders
+from wardclock.sources.scratch import scratch_path, short_lived_path
 from wardclock.sources.tables import Tables
 from wardclock.sources.warehouse import Warehouse
 
@@ -40,10 +40,13 @@ def export_header_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_files_read(spark: SparkSession, folder: str) -> DataFrame:
     """Read the delivered files from a folder into one all-text table, and list the refused ones."""
-    inbox = scratch_path(spark, "deliveries")
-    deliveries.restore_files(Tables(spark, folder).delivered_files, inbox)
-    with Warehouse.temporary(spark).update() as update:
-        return intake.from_deliveries(update, inbox).selectExpr("url_decode(file_name) AS file_name", *RAW_COLUMNS)
+    return _delivered_records(Tables(spark, folder)).select("file_name", *RAW_COLUMNS)
+
+
+def delivery_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """Trace every delivered record to its fate, and to the record that became its key's fact row."""
+    tables = Tables(spark, folder)
+    return lineage.record_outcomes(_delivered_records(tables), tables.aliases)
 
 
 def legacy_extract_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,3 +64,9 @@ def source_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Compare the facts from the CSV export with those from the dump, for the hospitals in the dump."""
     tables = Tables(spark, folder)
     return legacy.reconcile_sources(tables.export_to_clean, tables.dump_lines, tables.aliases)
+
+
+def _delivered_records(tables: Tables) -> DataFrame:
+    with short_lived_path(tables.spark, "deliveries") as inbox, Warehouse.temporary(tables.spark).update() as update:
+        folders.write_folder(tables.delivered_files, inbox)
+        return intake.from_deliveries(update, inbox)

@@ -1,11 +1,13 @@
 """What the queries on the extract formats return, in DuckDB's SQL."""
 
 from wardclock.queries.steps_sql import (
+    BEST_FIRST,
     DUMP_FIELDS,
     EXPORT_MODEL,
     FILE_RECORDS,
     KEY,
     RAW_FIELDS,
+    STAGED_FIELDS,
     fact,
     model,
     normalised,
@@ -60,7 +62,26 @@ EXPORT_HEADER_CHECK = f"""
     WITH {FILE_RECORDS} SELECT file_name, missing_columns = '' AS accepted, missing_columns, extra_columns FROM headers
 """
 
-EXPORT_FILES_READ = f"WITH {FILE_RECORDS} SELECT * FROM records"
+EXPORT_FILES_READ = f"WITH {FILE_RECORDS} SELECT * EXCLUDE (record_no) FROM records"
+
+DELIVERY_LINEAGE = f"""
+    WITH {FILE_RECORDS}, {staged("records", carry="file_name, record_no")},
+    contests AS (
+        SELECT *, ({STAGED_FIELDS}) AS said, hospital_key <> '' AND period_date IS NOT NULL AS competes,
+            first_value(({STAGED_FIELDS})) OVER contest AS kept_said,
+            if(competes, first_value(file_name) OVER contest, NULL) AS kept_file,
+            if(competes, first_value(record_no) OVER contest, NULL) AS kept_record_no
+        FROM staged_all WINDOW contest AS (PARTITION BY {KEY} ORDER BY {BEST_FIRST}, file_name, record_no)
+    )
+    SELECT file_name, record_no, {KEY},
+        CASE
+            WHEN hospital_key = '' THEN 'no_hospital' WHEN NOT competes THEN 'bad_period'
+            WHEN file_name = kept_file AND record_no = kept_record_no THEN 'kept'
+            WHEN said IS NOT DISTINCT FROM kept_said THEN 'repeat' ELSE 'superseded'
+        END AS outcome,
+        kept_file, kept_record_no
+    FROM contests
+"""
 
 LEGACY_EXTRACT_JOB = f"WITH {DUMP_FIELDS}, {_OLD_JOB} SELECT * FROM old_job"
 

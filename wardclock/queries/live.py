@@ -1,10 +1,9 @@
 """The live tables as they stand after the whole archive has been streamed in, with a restart midway."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardclock.plans.monitoring import ARRIVALS
-from wardclock.schema import FACT_TABLE, MART_TABLE, STAGING_TABLE
+from wardclock.schema import STAGING_TABLE
 from wardclock.sources.tables import Tables
 from wardclock.sources.warehouse import Warehouse
 from wardclock.streaming import drop_folder, feed
@@ -22,14 +21,14 @@ def stream_fact_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Keep a live fact table that always holds the best submission so far."""
     tables, live = _set_up(spark, folder)
     replay_feed(tables.feed, lambda stream: live.fact(stream, tables.labels))
-    return live.warehouse.read(FACT_TABLE)
+    return feed.LIVE_FACT.current(live.warehouse.current())
 
 
 def stream_mart_upkeep(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the wide mart current as single submissions and their corrections arrive."""
     tables, live = _set_up(spark, folder)
     replay_feed(tables.feed, live.mart)
-    return live.warehouse.read(MART_TABLE)
+    return feed.live_mart(live.warehouse.current())
 
 
 def stream_wait_trend(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,7 +49,7 @@ def stream_month_completion(spark: SparkSession, folder: str) -> DataFrame:
     """Track when all four indicators of a hospital-month have come in, and how long after the month's end."""
     tables, live = _set_up(spark, folder)
     replay_feed(tables.feed, live.month_completion)
-    return live.warehouse.read(feed.MONTH_COMPLETION).drop(*ARRIVALS.values())
+    return feed.MONTH_COMPLETION.current(live.warehouse.current()).drop(*ARRIVALS.values())
 
 
 def stream_wait_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,7 +66,7 @@ def stream_export_files(spark: SparkSession, folder: str) -> DataFrame:
         tables.delivered_files,
         lambda inbox: drop_folder.load_dropped_files(warehouse, inbox, tables.aliases, tables.labels),
     )
-    return drop_folder.load_log(warehouse.current()).withColumn("file_name", F.url_decode("file_name"))
+    return drop_folder.load_log(warehouse.current())
 
 
 def _set_up(spark: SparkSession, folder: str) -> tuple[Tables, feed.LiveTables]:

@@ -1,6 +1,6 @@
 """What the refresh queries return, in DuckDB's SQL."""
 
-from wardclock.queries.steps_sql import DUMP_FIELDS, EXPORT_MODEL, FILE_RECORDS, KEY, model
+from wardclock.queries.steps_sql import DUMP_FIELDS, EXPORT_MODEL, FILE_RECORDS, KEY, RAW_FIELDS, model
 
 _CHECKS = f"""
     found AS (
@@ -53,3 +53,42 @@ REFRESH_TO_DASHBOARD = f"""
         count(*) FILTER (avg_los_low_urgency_hrs > 4) / count(*) AS share_over_4h
     FROM chosen WHERE period_date = (SELECT max(period_date) FROM mart) GROUP BY ALL
 """
+
+
+def _handed_over(number: int, source: str) -> str:
+    return f"""(
+        WITH {model(source)}, {_CHECKS}
+        SELECT {number} AS refresh_no, reporting_period, fact_records, mart_records, over_target_records, avg_wait_hrs,
+            (SELECT if(bool_and(passed), 'PASS', 'FAIL') FROM checks) AS quality_status,
+            (SELECT detail FROM checks WHERE check_name = 'staging_to_fact_dedupe') AS report_detail
+        FROM (
+            SELECT reporting_period, count(*) AS fact_records, sum(over_target_flag)::BIGINT AS over_target_records
+            FROM fact GROUP BY ALL
+        )
+        JOIN (
+            SELECT reporting_period, count(*) AS mart_records, sum(avg_wait_physician_hrs * volume_physician_assess)
+                / nullif(sum(volume_physician_assess), 0) AS avg_wait_hrs
+            FROM mart GROUP BY ALL
+        ) USING (reporting_period)
+    )"""
+
+
+FIXED_PATH_HANDOFF = f"{_handed_over(1, 'ed_export')} UNION ALL {_handed_over(2, 'submission_feed')}"
+
+_ALL_SENT = f"""(
+    SELECT {RAW_FIELDS}, true AS exported FROM ed_export
+    UNION ALL SELECT {RAW_FIELDS}, false FROM (SELECT DISTINCT * FROM submission_feed)
+)"""
+
+STAR_SCHEMA_UPKEEP = f"""
+    WITH {model(_ALL_SENT, carry="exported")}, {_CHECKS}
+    SELECT strftime(min(period_date), '%Y-%m') AS year_month, indicator_code, indicator_label, count(*) AS fact_rows,
+        sum(over_target_flag)::BIGINT AS over_target_rows,
+        count(*) FILTER (hospital_key NOT IN (SELECT hospital_key FROM staged WHERE exported)) AS new_hospital_rows,
+        month_staged_rows, month_mart_rows, (SELECT if(bool_and(passed), 'PASS', 'FAIL') FROM checks) AS quality_status
+    FROM fact
+    JOIN (SELECT reporting_period, count(period_date) AS month_staged_rows FROM staged GROUP BY ALL)
+        USING (reporting_period)
+    JOIN (SELECT reporting_period, count(*) AS month_mart_rows FROM mart GROUP BY ALL) USING (reporting_period)
+    GROUP BY reporting_period, indicator_code, indicator_label, month_staged_rows, month_mart_rows
+"""

@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardclock import schema
-from wardclock.jobs import exports, incremental
+from wardclock.jobs import exports, incremental, upkeep
+from wardclock.names.aliases import key_corrections
 from wardclock.plans import staging, star
+from wardclock.session import side_by_side
+from wardclock.sources.scratch import materialize
 from wardclock.sources.tables import Tables
 from wardclock.sources.warehouse import Warehouse
 
@@ -33,17 +36,17 @@ def dim_indicator(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_table(spark: SparkSession, folder: str) -> DataFrame:
     """Store the best submission per hospital, month and indicator, flagged if it is over target."""
-    return Warehouse.temporary(spark).replace(schema.FACT_TABLE, _fact(Tables(spark, folder)), monthly=True)
+    return Warehouse.temporary(spark).replace(schema.FACT_TABLE, _fact(Tables(spark, folder)))
 
 
 def mart_table(spark: SparkSession, folder: str) -> DataFrame:
     """Store the wide hospital-by-month mart that dashboards read."""
-    return Warehouse.temporary(spark).replace(schema.MART_TABLE, _mart(Tables(spark, folder)), monthly=True)
+    return Warehouse.temporary(spark).replace(schema.MART_TABLE, _mart(Tables(spark, folder)))
 
 
 def fact_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export the fact table as ordered CSV; returns the records read back, with their positions."""
-    return _export_and_load(schema.FACT_EXPORT, _fact(Tables(spark, folder)))
+    return _export_and_load(schema.FACT_EXPORT, materialize(_fact(Tables(spark, folder))))
 
 
 def mart_csv_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,26 +57,44 @@ def mart_csv_export(spark: SparkSession, folder: str) -> DataFrame:
 def fact_merge_resubmissions(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the feed into the export's stored fact table, batch by batch, and show what that changed."""
     tables, warehouse = Tables(spark, folder), Warehouse.temporary(spark)
-    warehouse.replace(schema.FACT_TABLE, _fact(tables), monthly=True)
-    start = warehouse.current()
+    with warehouse.update() as start:
+        incremental.FACT_LOG.record(start, _fact(tables))
     incremental.merge_feed_into_fact(warehouse, tables.feed_to_clean, tables.aliases, tables.labels)
-    return incremental.with_change_type(start, warehouse.current(), schema.FACT_TABLE, schema.NATURAL_KEY)
+    return incremental.FACT_LOG.changes_since(warehouse.current(), start.version)
 
 
 def published_mart_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Bring the published mart up to date from the feed, and show what that changed."""
     tables, warehouse = Tables(spark, folder), Warehouse.temporary(spark)
-    warehouse.replace(incremental.FOLDED_MART, incremental.fold_mart(tables.published_mart), monthly=True)
-    start = warehouse.current()
+    with warehouse.update() as start:
+        incremental.FOLDED_MART_LOG.record(start, incremental.fold_mart(tables.published_mart))
     incremental.correct_folded_mart(warehouse, tables.feed_to_clean, tables.aliases)
-    return incremental.with_change_type(start, warehouse.current(), incremental.FOLDED_MART, schema.HOSPITAL_MONTH)
+    return incremental.FOLDED_MART_LOG.changes_since(warehouse.current(), start.version)
+
+
+def hospital_rekey(spark: SparkSession, folder: str) -> DataFrame:
+    """Move the stored history of misspelt and renamed hospitals to their final keys; returns the fact table.
+
+    `merged_rows` counts the rows that competed for each fact row, and `moved_rows` those that had another key.
+    """
+    tables, warehouse = Tables(spark, folder), Warehouse.temporary(spark)
+
+    def store_start() -> None:
+        with warehouse.update() as update:
+            update.replace(schema.MART_TABLE, star.mart(update.replace(schema.FACT_TABLE, _fact(tables))))
+            counted = staging.counted_submissions(tables.export, tables.aliases, "oh_region", "peer_group")
+            upkeep.store_hospitals(update, counted)
+
+    _, corrections = side_by_side(spark, store_start, lambda: key_corrections(tables.export, tables.aliases))
+    upkeep.rekey_hospitals(warehouse, corrections)
+    traced = warehouse.read(schema.FACT_TABLE).join(warehouse.read(schema.REKEYED_ROWS), [*schema.NATURAL_KEY], "left")
+    return traced.fillna({"merged_rows": 1, "moved_rows": 0}).select(*schema.FACT, "merged_rows", "moved_rows")
 
 
 def mart_month_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild only the open months of the export's stored mart, from the export and the feed together."""
-    tables, warehouse = Tables(spark, folder), Warehouse.temporary(spark, partition_above=0)
-    with warehouse.update() as update:
-        update.replace_months(schema.MART_TABLE, _mart(tables), ())
+    tables, warehouse = Tables(spark, folder), Warehouse.temporary(spark)
+    warehouse.replace(schema.MART_TABLE, _mart(tables), by_month=True)
     raw = tables.export.union(tables.feed.select(*schema.RAW_COLUMNS))
     rebuilt = incremental.rebuild_open_months(warehouse, raw, tables.aliases)
     return warehouse.read(schema.MART_TABLE).withColumn("rebuilt", F.col("reporting_period").isin(rebuilt))

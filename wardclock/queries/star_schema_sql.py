@@ -1,12 +1,14 @@
 """What the star schema queries return, in DuckDB's SQL."""
 
 from wardclock.queries.steps_sql import (
+    BEST_FIRST,
     EXPORT_AND_FEED,
     EXPORT_MODEL,
     FEED_MODEL,
     FOUR_CODES,
     KEY,
     MEASURES,
+    displayed,
     fact,
     mart,
     staged,
@@ -92,6 +94,39 @@ PUBLISHED_MART_MERGE = f"""
     FROM merged LEFT JOIN stored USING (hospital_key, reporting_period)
 """
 
+HOSPITAL_REKEY = f"""
+    WITH RECURSIVE {EXPORT_MODEL},
+    listed AS (SELECT alias_key AS name FROM hospital_aliases UNION SELECT canonical_key FROM hospital_aliases),
+    unlisted AS (SELECT DISTINCT spelling FROM staged_text WHERE spelling <> '' AND spelling NOT IN (FROM listed)),
+    -- DuckDB counts edits in bytes, so each letter of a pair is first written as one byte.
+    compared AS (
+        SELECT spelling, name, list_distinct(split(spelling || name, '')) AS letters, levenshtein(
+            array_to_string([chr(list_position(letters, letter)) FOR letter IN split(spelling, '')], ''),
+            array_to_string([chr(list_position(letters, letter)) FOR letter IN split(name, '')], '')
+        ) AS edits
+        FROM unlisted JOIN listed ON abs(length(spelling) - length(name)) <= 2
+        WHERE levenshtein(spelling, name) <= 8
+    ),
+    suggested AS (
+        SELECT DISTINCT ON (spelling) spelling, coalesce(canonical_key, name) AS suggested_key
+        FROM compared LEFT JOIN hospital_aliases ON alias_key = name WHERE edits <= 2 ORDER BY spelling, edits, name
+    ),
+    walks AS (
+        SELECT alias_key AS origin, canonical_key AS reached FROM hospital_aliases
+        UNION SELECT origin, canonical_key FROM walks JOIN hospital_aliases ON alias_key = reached
+    ),
+    ends AS (FROM walks WHERE reached NOT IN (SELECT alias_key FROM hospital_aliases WHERE alias_key <> canonical_key)),
+    corrected AS (
+        SELECT fact.* REPLACE (coalesce(reached, suggested_key, hospital_key) AS hospital_key), hospital_key AS old_key
+        FROM fact LEFT JOIN suggested ON spelling = hospital_key
+        LEFT JOIN ends ON origin = coalesce(suggested_key, hospital_key)
+    )
+    SELECT * EXCLUDE (old_key) REPLACE ({displayed("hospital_key")} AS hospital_name),
+        count(*) OVER (PARTITION BY {KEY}) AS merged_rows,
+        count(*) FILTER (old_key <> hospital_key) OVER (PARTITION BY {KEY}) AS moved_rows
+    FROM corrected QUALIFY 1 = row_number() OVER (PARTITION BY {KEY} ORDER BY {BEST_FIRST})
+"""
+
 MART_MONTH_BACKFILL = f"""
     WITH {EXPORT_MODEL}, {_WITH_FEED},
     closed AS (SELECT DISTINCT reporting_period FROM mart ORDER BY 1 DESC OFFSET 3)

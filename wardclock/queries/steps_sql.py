@@ -10,6 +10,8 @@ RAW_FIELDS = """hospital_name, oh_region, peer_group, reporting_period, indicato
 STAGED_FIELDS = """hospital_key, hospital_name, oh_region, peer_group, reporting_period, period_date,
     indicator_code, indicator_label, avg_hours, patient_volume, pct_within_target, target_hours"""
 KEY = "hospital_key, reporting_period, indicator_code"
+BEST_FIRST = """coalesce(patient_volume, 0) DESC, avg_hours DESC NULLS LAST, oh_region, peer_group, period_date,
+    pct_within_target NULLS LAST, target_hours NULLS LAST, patient_volume NULLS LAST"""
 
 # Each mart measure with the indicator and the fact column behind it.
 MEASURES = (
@@ -62,7 +64,8 @@ def titled(text: str) -> str:
 
 
 def displayed(key: str) -> str:
-    return f"replace(replace({titled(key)}, 'Of ', 'of '), 'And ', 'and ')"
+    small_words = f"replace(replace({titled(key)}, 'Of ', 'of '), 'And ', 'and ')"
+    return f"regexp_replace({small_words}, 'St[.] Michael''S|St Michaels', 'St. Michael''s', 'g')"
 
 
 def period(text: str) -> str:
@@ -111,11 +114,7 @@ def fact(source: str = "staged", name: str = "fact", per: str = "") -> str:
     {name} AS (
         SELECT {per} {STAGED_FIELDS}, coalesce(avg_hours > target_hours, false)::INTEGER AS over_target_flag
         FROM {source} WHERE period_date IS NOT NULL
-        QUALIFY 1 = row_number() OVER (
-            PARTITION BY {per} {KEY}
-            ORDER BY coalesce(patient_volume, 0) DESC, avg_hours DESC NULLS LAST, oh_region, peer_group, period_date,
-                pct_within_target NULLS LAST, target_hours NULLS LAST, patient_volume NULLS LAST
-        )
+        QUALIFY 1 = row_number() OVER (PARTITION BY {per} {KEY} ORDER BY {BEST_FIRST})
     )"""
 
 
@@ -174,6 +173,9 @@ FILE_RECORDS = rf"""
         FROM file_lines
     ),
     records AS (
-        SELECT file_name, {_PICKED}
-        FROM (SELECT file_name, names, unnest(lines[2:]) AS fields FROM headers WHERE missing_columns = '')
+        SELECT file_name, record_no, {_PICKED}
+        FROM (
+            SELECT file_name, names, unnest(lines[2:]) AS fields, unnest(range(1, len(lines))) AS record_no
+            FROM headers WHERE missing_columns = ''
+        )
     )"""

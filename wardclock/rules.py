@@ -20,8 +20,13 @@ class Rules:
     min_mart_rows: int = 50
     max_null_hours_pct: float = 5.0
 
-    # Replacements made in a title-cased hospital name, in this order.
-    display_fixes: tuple[tuple[str, str], ...] = (("Of ", "of "), ("And ", "and "))
+    # Replacements made in a title-cased hospital name, in this order: small words, and two spellings of one name.
+    display_fixes: tuple[tuple[str, str], ...] = (
+        ("Of ", "of "),
+        ("And ", "and "),
+        ("St. Michael'S", "St. Michael's"),
+        ("St Michaels", "St. Michael's"),
+    )
 
     @property
     def valid_ranges(self) -> dict[str, tuple[float, float]]:

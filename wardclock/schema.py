@@ -74,6 +74,12 @@ MART_TABLE = "mart_hospital_month"
 FACT_EXPORT = "fact_csv"
 MART_EXPORT = "mart_csv"
 
+# What is remembered between two refreshes: the merged ids, the counts behind the hospital dimension, and moved rows.
+MERGED_SUBMISSIONS = "merged_submissions"
+HOSPITAL_COUNTS = "hospital_counts"
+REKEYED_ROWS = "rekeyed_rows"
+UPKEEP_TABLES = (MERGED_SUBMISSIONS, HOSPITAL_COUNTS, REKEYED_ROWS)
+
 
 def ddl(layout: dict[str, str]) -> str:
     """The layout as a schema string for Spark's readers."""

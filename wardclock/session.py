@@ -17,6 +17,8 @@ _BATCH_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The jobs of a refresh share much of their generated code, but there is more than the default 100 classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # By default Spark leaves a file of up to 4 MB to a single task, even if it has several row groups.
+    "spark.sql.files.openCostInBytes": "256k",
 }
 
 
@@ -26,18 +28,17 @@ def create_session(master: str | None = None, settings: dict[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def set_defaults(spark: SparkSession, settings: dict[str, str]) -> list[str]:
-    """Apply those of the settings that the user has not made; returns their keys."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    return unset
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Like `set_defaults`, but only for the length of the block."""
-    unset = set_defaults(spark, settings)
+    """Apply those of the settings that the user has not made, for the length of the block."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:

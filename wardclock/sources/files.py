@@ -1,5 +1,7 @@
 """Folders and small text files, on whichever file system the cluster is set up for."""
 
+import hashlib
+
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
@@ -58,6 +60,25 @@ class Files:
         if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
             raise FileExistsError(target)
 
+    def rename_once(self, source: str, target: str) -> None:
+        """Like `rename`, with any missing folders. Does nothing if another try has taken the name already."""
+        wanted = self._path(target)
+        if not self._system.exists(wanted):
+            self._system.mkdirs(wanted.getParent())
+            if not self._system.rename(self._path(source), wanted) and not self._system.exists(wanted):
+                raise OSError(f"Could not rename {source} to {target}")
+
+    def stamp(self, path: str) -> str:
+        """A text that changes when a file, or any file in a folder, is added, removed, renamed or written to."""
+        digest, waiting = hashlib.sha256(self.uri(path).encode()), [self._path(path)]
+        while waiting:
+            found = {status.getPath().getName(): status for status in self._system.listStatus(waiting.pop())}
+            for name, status in sorted(found.items()):
+                digest.update(f"{name}/{status.getLen()}/{status.getModificationTime()}/".encode())
+                if status.isDirectory():
+                    waiting.append(status.getPath())
+        return digest.hexdigest()
+
     def remove(self, path: str) -> None:
         """Remove a file or folder. Only for paths that this run has named and written itself."""
         self._system.delete(self._path(path), True)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from wardclock.functions.columns import named
 from wardclock.operators.tuning import input_bytes
+from wardclock.session import is_local
 from wardclock.sources.files import Files
 
 WORTH_STORING = 128 << 20
@@ -99,10 +100,9 @@ def _run_folder(context: SparkContext, shared_folder: str) -> str:
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if context.master == "local" or context.master.startswith("local["):
+    if is_local(spark):
         return tempfile.gettempdir()
     raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")

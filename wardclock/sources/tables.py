@@ -6,13 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardclock import schema
 from wardclock.operators.tuning import spread
-from wardclock.session import set_defaults
 from wardclock.sources.csv_files import read_csv
 from wardclock.sources.files import require
 
-# By default Spark leaves a file of up to 4 MB to a single task, even if it has several row groups.
-_SPLIT_SMALL_FILES = {"spark.sql.files.openCostInBytes": "256k"}
-
 
 def read_table(spark: SparkSession, path: str, layout: dict[str, str]) -> DataFrame:
     """A table of known layout, such as the aliases or the labels, from a headered .csv file or from Parquet."""
@@ -28,9 +24,6 @@ class Tables:
     spark: SparkSession
     folder: str
 
-    def __post_init__(self) -> None:
-        set_defaults(self.spark, _SPLIT_SMALL_FILES)
-
     def read(self, name: str, layout: dict[str, str]) -> DataFrame:
         return self.spark.read.schema(schema.ddl(layout)).parquet(f"{self.folder}/{name}.parquet")
 

@@ -1,253 +1,242 @@
-"""An output folder whose Parquet tables and exports are replaced together or not at all.
+"""An output folder of plain tables and exports at fixed paths, which are replaced together or not at all.
 
-Overwriting in place would leave a mix of old, new and missing tables when a refresh stops, and would
-lose rows when a merge stops. So every write goes to a fresh folder, and a small numbered manifest
-says which folders are current. Publishing is the creation of the next manifest.
+    <root>/fact_ed_wait/part-....parquet
+    <root>/mart_hospital_month/month=202407/part-....parquet    (a table that is stored by month)
+    <root>/mart_csv/part-....csv
 
-    <root>/_manifests/00000002.json
-    <root>/fact_ed_wait/<version>/reporting_period=202407/part-....parquet
+Any tool can read these by their paths, and finds the current rows and no others. Writing in place would leave
+a mix of old, new and missing tables when a job stops. So a job writes under `_pending`, notes in `_journal`
+which renames put its work in place, and then makes them. If it stops among the renames, whoever opens the
+warehouse next finishes them. One job writes at a time.
 
-This does no more than the jobs need, on plain Parquet, for clusters without a transactional table format.
-One job writes at a time. Folders of earlier runs are never deleted here; `unused_folders` lists them.
+What an earlier run wrote is never deleted: when it is replaced, it is kept under `_retired`.
 """
 
 import hashlib
 import json
 import logging
+import re
 import uuid
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
-from dataclasses import asdict
-from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from wardclock.functions.columns import named
-from wardclock.operators.tuning import input_bytes
 from wardclock.schema import ddl
 from wardclock.sources.files import Files
-from wardclock.sources.manifest import Output, Part
 from wardclock.sources.scratch import scratch_path
 
 log = logging.getLogger(__name__)
 
 MONTH = "reporting_period"
-PARTITION_ABOVE = 2 << 30
-MAX_FOLDERS = 128
 
+# Folders are named by a copy of the month, since readers would take the month itself for a number.
+_PARTITION = "month"
+_PENDING, _JOURNAL, _RETIRED = "_pending", "_journal", "_retired"
 
-class Snapshot:
-    """The outputs that one manifest names. Later updates don't change what a snapshot reads.
 
-    `row_counts` holds the size of each output's last write, and `batches` the last batch that each stream applied.
+class Outputs:
+    """What a warehouse has published as of one `version`. Rows are read from the fixed paths as they are now.
+
+    `layouts` has the columns of each table, and none for other outputs. `by_month` names the tables that have a
+    folder per month, `row_counts` has the size of each output that is known, and `batches` the last batch that
+    each stream applied.
     """
 
-    def __init__(self, warehouse: "Warehouse", manifest: str):
-        self.warehouse, self.spark = warehouse, warehouse.spark
-        saved = json.loads(warehouse.files.read_text(manifest)) if warehouse.files.exists(manifest) else {}
-        self.outputs = {name: Output.from_json(entry) for name, entry in saved.get("outputs", {}).items()}
-        self.row_counts: dict[str, int] = saved.get("row_counts", {})
-        self.batches: dict[str, int] = saved.get("batches", {})
+    def __init__(self, warehouse: "Warehouse", version: int, entry: dict):
+        self.warehouse, self.spark, self.version = warehouse, warehouse.spark, version
+        self.layouts: dict[str, dict[str, str]] = entry.get("layouts", {})
+        self.by_month: set[str] = set(entry.get("by_month", ()))
+        self.row_counts: dict[str, int] = entry.get("row_counts", {})
+        self.batches: dict[str, int] = entry.get("batches", {})
 
     def has(self, name: str) -> bool:
-        return name in self.outputs
+        return name in self.layouts
 
     def location(self, name: str) -> str:
-        """The folder of an output that is written in one piece, such as an export."""
-        (folder,) = self.folders(name)
-        return folder
-
-    def folders(self, *names: str) -> set[str]:
-        """The folders that make up these outputs."""
-        outputs = map(self._output, names)
-        return {self._path(part) for output in outputs for part in (*output.parts, *output.changes)}
+        """The folder of a table, an export or a report."""
+        if not self.has(name):
+            raise FileNotFoundError(f"{name} has not been published in {self.warehouse.root}")
+        return self.warehouse.path(self._home(name))
 
     def months(self, name: str) -> list[str]:
-        """The months of a monthly table, in order."""
-        table = self._output(name)
-        return sorted({month for part in (*table.parts, *table.changes) for month in part.months})
+        """The months that a table has rows for, in order."""
+        if name in self.by_month:
+            return sorted(filter(None, map(_month_of, self._contents(name))))
+        return sorted(row[MONTH] for row in self.read(name).select(MONTH).distinct().collect())
+
+    def read(self, name: str, months: Collection[str] | None = None) -> DataFrame:
+        """A table, or only some of its `months`. Use the result before the table is next replaced."""
+        paths = self._paths(name)
+        if months is not None and name in self.by_month:
+            paths = [path for entry, path in self._contents(name).items() if _month_of(entry) in months]
+        rows = self.spark.read.schema(ddl(self.layouts[name])).parquet(*paths, recursiveFileLookup=True)
+        return rows if months is None else rows.where(F.col(MONTH).isin(*months))
 
-    def read(self, name: str, months: Collection[str] | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """A table; or of a monthly one, only some `months`, or only the rows that match a row of `keys`."""
-        table = self._output(name)
+    def create_views(self) -> None:
+        """Make every table available to `spark.sql` under its name."""
+        for name in (name for name, layout in self.layouts.items() if layout):
+            self.read(name).createOrReplaceTempView(name)
 
-        def wanted(parts: Sequence[Part]) -> DataFrame:
-            rows = self._scan(table.layout, parts, months)
-            return rows if keys is None else rows.join(keys, keys.columns, "left_semi")
+    def _home(self, name: str) -> str:
+        return name
 
-        current = wanted(table.parts)
-        if table.changes:
-            changes = wanted(table.changes)
-            current = current.join(changes, list(table.key), "left_anti").unionByName(changes)
-        return current.selectExpr(*table.layout)
+    def _paths(self, name: str) -> list[str]:
+        return [self.location(name)]
 
-    def create_views(self) -> None:
-        """Make every table available to `spark.sql` under its name."""
-        for name, output in self.outputs.items():
-            if output.layout:
-                self.read(name).createOrReplaceTempView(name)
-
-    def split_since(self, earlier: "Snapshot", name: str) -> tuple[DataFrame, DataFrame]:
-        """A table in two pieces: the rows that nothing has written since an earlier snapshot, and the others."""
-        table = self._output(name)
-        if not table.changes or table.parts != earlier._output(name).parts:
-            return self.read(name).limit(0), self.read(name)
-        stored, changes = (self._scan(table.layout, parts) for parts in (table.parts, table.changes))
-        return stored.join(changes, list(table.key), "left_anti").selectExpr(*table.layout), changes
-
-    def _scan(self, layout: dict[str, str], parts: Sequence[Part], months: Collection[str] | None = None) -> DataFrame:
-        reader = self.spark.read.schema(ddl(layout))
-        if all(part.months is None for part in parts):
-            return reader.parquet(*map(self._path, parts))
-        # Spark finds the month folders of only one part at a time.
-        scans = []
-        for part in parts:
-            unwanted = [month for month in part.months if months is not None and month not in months]
-            scans.append(reader.parquet(self._path(part)).where(~F.col(MONTH).isin(*part.outdated, *unwanted)))
-        return reduce(DataFrame.unionByName, scans)
-
-    def _path(self, part: Part) -> str:
-        return f"{self.warehouse.root}/{part.folder}"
-
-    def _output(self, name: str) -> Output:
-        if not self.has(name):
-            raise FileNotFoundError(f"{name} has not been published in {self.warehouse.root}")
-        return self.outputs[name]
+    def _contents(self, name: str) -> dict[str, str]:
+        """The path of each file or month folder of a table, by its name."""
+        return {entry: f"{self.location(name)}/{entry}" for entry in self.warehouse.data_in(self._home(name))}
 
 
-class Update(Snapshot):
-    """The next snapshot in the making. It reads its own writes; nobody else sees them yet.
+class Update(Outputs):
+    """The next version in the making. It reads its own writes; nobody else sees them yet.
 
-    An update with a `run_id` goes on from where an unfinished one with the same id last called `save`.
+    An update with a `run_id` goes on from where an unfinished one with the same id called `save`.
     """
 
     def __init__(self, warehouse: "Warehouse", run_id: str | None = None):
-        version = warehouse.version()
-        self._manifest = warehouse.manifest(version + 1)
-        self._draft = run_id and f"{self._manifest}.{hashlib.sha256(run_id.encode()).hexdigest()}.draft"
+        version = warehouse.version() + 1
+        run = run_id and hashlib.sha256(run_id.encode()).hexdigest()
+        self._draft = run and warehouse.path(f"{_PENDING}/{version:08d}-{run}.json")
         self.resumed = bool(self._draft) and warehouse.files.exists(self._draft)
-        self._unsaved: set[str] = set()
-        super().__init__(warehouse, self._draft if self.resumed else warehouse.manifest(version))
+        entry = warehouse.read_entry(self._draft if self.resumed else warehouse.journal(version - 1))
+        super().__init__(warehouse, version, entry)
+        # For each path that is to change, what takes its place. Paths are relative to the output folder.
+        self._changes: dict[str, str | None] = entry.get("changes", {})
+        self._folder = _new_pending_folder()
 
     def withdraw(self, *names: str) -> None:
         """Stop publishing these outputs, if they exist."""
-        for name in names:
-            self.outputs.pop(name, None)
-            self.row_counts.pop(name, None)
+        for name in filter(self.has, names):
+            self._start_over(name, None)
+            del self.layouts[name]
 
     def new_folder(self, name: str) -> str:
         """Where to write the files that replace an export or a report."""
-        self.outputs[name] = Output([self._new_part(name)])
+        self._start_over(name, self._unused_path(name))
+        self.layouts[name] = {}
         return self.location(name)
 
-    def replace(self, name: str, rows: DataFrame, monthly: bool = False) -> DataFrame:
-        """Replace a table; returns it as stored. A `monthly` one can later be changed in parts."""
-        self.outputs[name] = Output([self._write(name, rows, monthly)], dict(rows.dtypes))
+    def replace(self, name: str, rows: DataFrame, by_month: bool = False) -> DataFrame:
+        """Replace a table; returns it for use within this update. Stored `by_month`, months can be replaced singly."""
+        written, count = self._write(name, rows, by_month)
+        self._start_over(name, written)
+        self.layouts[name], self.row_counts[name] = dict(rows.dtypes), count
+        if by_month:
+            self.by_month.add(name)
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table that is not monthly. If it has `MAX_FOLDERS`, the smaller half is written with them."""
-        layout, parts = dict(rows.dtypes), sorted(self.outputs.get(name, Output()).parts, key=lambda part: part.rows)
-        if len(parts) >= MAX_FOLDERS:
-            rows, parts = rows.unionByName(self._scan(layout, parts[: len(parts) // 2])), parts[len(parts) // 2 :]
-        self.outputs[name] = Output([*parts, self._write(name, rows, monthly=False)], layout)
+        """Add rows to a table that is not stored by month, or start it with them. No stored file is touched."""
+        if not self.has(name):
+            self.replace(name, rows)
+        elif name in self._changes or name in self.by_month:
+            self.replace(name, self.read(name).unionByName(rows), name in self.by_month)
+        else:
+            written, count = self._write(name, rows.select(*self.layouts[name]), by_month=False)
+            self.row_counts[name] += count
+            for file in self.warehouse.data_in(written) if count else ():
+                self._changes[f"{name}/{file}"] = f"{written}/{file}"
 
     def replace_months(self, name: str, rows: DataFrame, months: Collection[str]) -> None:
-        """Make `rows` the whole content of the given months, and of any other month that occurs in them."""
-        table = self.outputs.get(name, Output(layout=dict(rows.dtypes)))
-        part = self._write(name, rows, monthly=True)
-        self.outputs[name] = table.without_months({*months, *part.months}).with_part(part)
+        """Make `rows` the whole content of the given months, and of months that the table does not have yet.
 
-    def upsert(self, name: str, rows: DataFrame, keys: DataFrame) -> None:
-        """In a monthly table, replace the rows that match `keys` by `rows`, which must have just those keys.
-
-        Corrections are few but touch nearly every month, so they are kept in a folder of their own.
+        Only in a table that is stored by month are the files of the other months left as they are.
         """
-        if self._output(name).is_due_for_folding:
-            self.fold_in_changes(name)
-        table = self.outputs[name]
-        if table.changes:
-            rows = rows.unionByName(self._scan(table.layout, table.changes).join(keys, keys.columns, "left_anti"))
-        self.outputs[name] = table.with_changes(self._write(name, rows, monthly=True), keys.columns)
-
-    def fold_in_changes(self, name: str) -> None:
-        """Rewrite the months that have upserted rows, so that reading the table needs no join."""
-        touched = {month for part in self._output(name).changes for month in part.months}
-        self.replace_months(name, self.read(name, touched), touched)
+        if name in self._changes or name not in self.by_month:
+            others = self.read(name).where(~F.col(MONTH).isin(*months))
+            self.replace(name, others.unionByName(rows), name in self.by_month)
+        else:
+            written, _ = self._write(name, rows.select(*self.layouts[name]), by_month=True)
+            self.row_counts.pop(name, None)
+            self._changes.update({f"{name}/{_PARTITION}={month}": None for month in months})
+            self._changes.update({f"{name}/{part}": f"{written}/{part}" for part in self.warehouse.data_in(written)})
 
     def save(self) -> None:
         """Keep what is written so far for a restart, if this update has a run id. Can be done once."""
         if self._draft:
-            self._write_manifest(self._draft)
+            self.warehouse.write_entry(self._draft, self._entry() | {"changes": self._changes})
+            self._folder = _new_pending_folder()
 
     def publish(self) -> None:
-        """Show everything to readers in one step. Fails if another job has published in the meantime."""
-        written = {*self._unsaved, self._manifest}
-        self._write_manifest(self._manifest)
-        self.warehouse.written_here |= written
+        """Put everything in its place. Fails, and changes nothing, if another job has published in the meantime."""
+        self.warehouse.commit(self.version, self._entry(), self._changes)
+        self.discard()
 
     def discard(self) -> None:
-        """Remove the folders that this update has written and not saved."""
-        for folder in self._unsaved:
-            self.warehouse.files.remove(folder)
-
-    def _write(self, name: str, rows: DataFrame, monthly: bool) -> Part:
-        part, observation = self._new_part(name), Observation()
-        partitions = [MONTH] if monthly and input_bytes(rows) >= self.warehouse.partition_above else []
-        metrics = {"rows": F.count("*")} | ({"months": F.sort_array(F.collect_set(MONTH))} if monthly else {})
-        sized = rows.hint("rebalance", *partitions) if partitions else rows
-        sized.observe(observation, *named(**metrics)).write.partitionBy(*partitions).parquet(self._path(part))
-        found = observation.get
-        self.row_counts[name] = found["rows"]
-        log.info("%s: wrote %d rows", name, found["rows"])
-        return Part(part.folder, found["rows"], list(found["months"]) if monthly else None)
-
-    def _new_part(self, name: str) -> Part:
-        part = Part(f"{name}/{uuid.uuid4().hex}")
-        self._unsaved.add(self._path(part))
-        return part
-
-    def _write_manifest(self, path: str) -> None:
-        outputs = {name: asdict(output) for name, output in self.outputs.items()}
-        content = json.dumps({"outputs": outputs, "row_counts": self.row_counts, "batches": self.batches})
-        unfinished = f"{path}.{uuid.uuid4().hex}.tmp"
-        self.warehouse.files.create_text(unfinished, content)
-        self.warehouse.files.rename(unfinished, path)
-        self._unsaved.clear()
+        """Remove what this update has written and neither saved nor published."""
+        self.warehouse.files.remove(self.warehouse.path(self._folder))
 
+    def _write(self, name: str, rows: DataFrame, by_month: bool) -> tuple[str, int]:
+        written, seen = self._unused_path(name), Observation()
+        partitions, path = [_PARTITION] if by_month else [], self.warehouse.path(written)
+        laid_out = rows.withColumn(_PARTITION, F.col(MONTH)).hint("rebalance", _PARTITION) if by_month else rows
+        laid_out.observe(seen, F.count("*").alias("rows")).write.partitionBy(*partitions).parquet(path)
+        if by_month and not seen.get["rows"]:
+            # Without any file, other tools could not tell the table's columns.
+            self.spark.createDataFrame([], rows.schema).limit(0).write.parquet(f"{path}/{_PARTITION}=0")
+        log.info("%s: wrote %d rows", name, seen.get["rows"])
+        return written, seen.get["rows"]
 
-class Warehouse:
-    """The output folder at `root`.
+    def _unused_path(self, name: str) -> str:
+        return f"{self._folder}/{name}-{uuid.uuid4().hex}"
 
-    A monthly table gets one sub-folder per month when it is made from at least `partition_above` bytes.
-    Below that, the tiny files would cost more to write and list than pruning them saves.
-    """
+    def _start_over(self, name: str, written: str | None) -> None:
+        for part in self._changed_parts(name):
+            del self._changes[f"{name}/{part}"]
+        self._changes[name] = written
+        self.by_month.discard(name)
+        self.row_counts.pop(name, None)
+
+    def _changed_parts(self, name: str) -> dict[str, str | None]:
+        changes = self._changes.copy().items()
+        return {path.removeprefix(f"{name}/"): new for path, new in changes if path.startswith(f"{name}/")}
+
+    def _home(self, name: str) -> str:
+        return self._changes.get(name, name)
+
+    def _paths(self, name: str) -> list[str]:
+        return list(self._contents(name).values()) if self._changed_parts(name) else super()._paths(name)
 
-    def __init__(self, spark: SparkSession, root: str, partition_above: int = PARTITION_ABOVE):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.partition_above = partition_above
+    def _contents(self, name: str) -> dict[str, str]:
+        changed = {part: new and self.warehouse.path(new) for part, new in self._changed_parts(name).items()}
+        return {part: path for part, path in (super()._contents(name) | changed).items() if path}
+
+    def _entry(self) -> dict:
+        known = {"layouts": self.layouts, "row_counts": self.row_counts, "batches": self.batches}
+        return known | {"by_month": sorted(self.by_month)}
+
+
+class Warehouse:
+    """The output folder at `root`."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
         self.files = Files(spark.sparkContext, root)
-        self.written_here: set[str] = set()
+        # The last version that this object published, the folders that it filled, and what it no longer needs.
+        self._own_version, self._own_paths, self._leftovers = 0, set(), []
 
     @classmethod
-    def temporary(cls, spark: SparkSession, partition_above: int = PARTITION_ABOVE) -> "Warehouse":
+    def temporary(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse in the shared scratch folder, for results that need not outlive the application."""
-        return cls(spark, scratch_path(spark, "warehouse"), partition_above)
+        return cls(spark, scratch_path(spark, "warehouse"))
 
-    def current(self) -> Snapshot:
-        """What is published now. Read several tables from one snapshot to see them in step."""
-        return Snapshot(self, self.manifest(self.version()))
+    def current(self) -> Outputs:
+        """What is published now."""
+        version = self.version()
+        return Outputs(self, version, self.read_entry(self.journal(version)))
 
     def read(self, name: str) -> DataFrame:
         """A table as it is published now."""
         return self.current().read(name)
 
-    def replace(self, name: str, rows: DataFrame, monthly: bool = False) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, by_month: bool = False) -> DataFrame:
         """Publish a single table; returns it as stored."""
         with self.update() as update:
-            return update.replace(name, rows, monthly)
+            update.replace(name, rows, by_month)
+        return self.read(name)
 
     @contextmanager
     def update(self, run_id: str | None = None) -> Iterator[Update]:
@@ -259,28 +248,71 @@ class Warehouse:
             update.discard()
             raise
         update.publish()
+        self.tidy()
 
-    def tidy(self, keep_versions: int = 3) -> None:
-        """Remove what this object wrote and has since replaced, sparing recent versions for their readers."""
-        latest, unused = self.version(), set(self.written_here)
-        for version in range(max(latest - keep_versions, 0) + 1, latest + 1):
-            kept = Snapshot(self, self.manifest(version))
-            unused -= {self.manifest(version), *kept.folders(*kept.outputs)}
-        for path in unused:
-            self.files.remove(path)
-        self.written_here -= unused
+    def tidy(self) -> None:
+        """Remove what this very object wrote and has since replaced, as a stream does with every batch."""
+        while self._leftovers:
+            self.files.remove(self._leftovers.pop())
 
     def unused_folders(self) -> list[str]:
-        """Older and unfinished versions of the published outputs, for the team's retention job."""
-        current = self.current()
-        homes = (f"{self.root}/{name}" for name in current.outputs)
-        versions = {f"{home}/{version}" for home in homes for version in self.files.names(home)}
-        return sorted(versions - current.folders(*current.outputs))
+        """The replaced outputs of earlier runs and the work of stopped ones, for the team's retention job."""
+        return [self.path(f"{home}/{name}") for home in (_RETIRED, _PENDING) for name in self.data_in(home)]
 
     def version(self) -> int:
-        """The number of the current manifest; 0 if nothing is published."""
-        names = self.files.names(f"{self.root}/_manifests")
-        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+        """The number of the last update, 0 if there is none. One that stopped among its renames is finished first."""
+        entries = (re.fullmatch(r"(\d+)\.(json|todo)", name) for name in self.data_in(_JOURNAL))
+        version = max((int(entry[1]) for entry in entries if entry), default=0)
+        if version and not self.files.exists(self.journal(version)):
+            self._finish(version)
+        return version
+
+    def commit(self, version: int, entry: dict, changes: dict[str, str | None]) -> None:
+        """Make an update's changes as `version`. They count from the moment that their journal entry exists."""
+        if self.version() >= version:
+            raise FileExistsError(f"Another job has published to {self.root} in the meantime.")
+        own = self._own_paths if self._own_version == version - 1 else set()
+        shelf = f"{_RETIRED}/{version:08d}"
+        retired = {path: f"{shelf}/{path}" for path in changes if self.files.exists(self.path(path))}
+        renames = [*retired.items(), *((new, path) for path, new in changes.items() if new)]
+        self.write_entry(self.journal(version, "todo"), entry | {"renames": renames})
+        self._finish(version)
+
+        if retired and all(path in own or path.partition("/")[0] in own for path in retired):
+            self._leftovers.append(self.path(shelf))
+        if self._own_version:
+            self._leftovers.append(self.journal(self._own_version))
+        self._own_version, self._own_paths = version, own | {path for path in changes if not path.endswith(".parquet")}
+
+    def path(self, relative: str) -> str:
+        return f"{self.root}/{relative}"
+
+    def journal(self, version: int, state: str = "json") -> str:
+        return self.path(f"{_JOURNAL}/{version:08d}.{state}")
+
+    def data_in(self, folder: str) -> list[str]:
+        """The names in a folder of the warehouse, without the markers that Spark leaves."""
+        return [name for name in self.files.names(self.path(folder)) if not name.startswith(("_", "."))]
+
+    def read_entry(self, path: str) -> dict:
+        return json.loads(self.files.read_text(path)) if self.files.exists(path) else {}
+
+    def write_entry(self, path: str, entry: dict) -> None:
+        unfinished = f"{path}.{uuid.uuid4().hex}.tmp"
+        self.files.create_text(unfinished, json.dumps(entry))
+        self.files.rename(unfinished, path)
+
+    def _finish(self, version: int) -> None:
+        """Make the renames of an entry in their order. A taken target shows that one has been made already."""
+        for source, target in self.read_entry(self.journal(version, "todo")).get("renames", ()):
+            self.files.rename_once(self.path(source), self.path(target))
+        self.files.rename_once(self.journal(version, "todo"), self.journal(version))
+
+
+def _new_pending_folder() -> str:
+    return f"{_PENDING}/{uuid.uuid4().hex}"
+
 
-    def manifest(self, version: int) -> str:
-        return f"{self.root}/_manifests/{version:08d}.json"
+def _month_of(folder: str) -> str | None:
+    named = re.fullmatch(rf"{_PARTITION}=(\d{{6}})", folder)
+    return named and named[1]

@@ -1,12 +1,9 @@
 """The labels and aliases that apply until a team passes in lists of its own."""
 
-from dataclasses import replace
-
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from wardclock import schema
-from wardclock.rules import DEFAULT_RULES
 
 # The display text of each indicator code.
 INDICATOR_LABELS = {
@@ -61,11 +58,6 @@ HOSPITAL_ALIASES = {
     "st catharines general": "niagara health - st. catharines",
 }
 
-# The one name among these that title case gets wrong, in its two spellings.
-_NAME_FIXES = (("St. Michael'S", "St. Michael's"), ("St Michaels", "St. Michael's"))
-
-RULES = replace(DEFAULT_RULES, display_fixes=DEFAULT_RULES.display_fixes + _NAME_FIXES)
-
 
 def aliases(spark: SparkSession) -> DataFrame:
     """The starter aliases as a table."""

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep warehouse tables current as submissions and files arrive.
 
-A correction may come years late, so there are no watermarks: no row is ever too late. The stored
-tables are the state, except for the ids of submissions already seen, which RocksDB holds on disk.
+A correction may come years late, so there are no watermarks: no row is ever too late. Each key's best
+submission so far, and the ids already seen, are Spark's own streaming state, which RocksDB holds on disk.
 """

@@ -8,8 +8,9 @@ from wardclock.functions.columns import named
 from wardclock.plans import staging
 from wardclock.rules import DEFAULT_RULES, Rules
 from wardclock.schema import STAGING_TABLE
-from wardclock.sources import deliveries
-from wardclock.sources.warehouse import Snapshot, Update, Warehouse
+from wardclock.sources import deliveries, folders
+from wardclock.sources.scratch import held
+from wardclock.sources.warehouse import Outputs, Update, Warehouse
 from wardclock.streaming.runner import follow
 
 LOAD_LOG = "load_log"
@@ -24,24 +25,29 @@ def load_dropped_files(
     rules: Rules = DEFAULT_RULES,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append the cleaned rows of each acceptable file to staging, and log every file, loaded or refused."""
+    """Append the cleaned rows of each acceptable file to staging, and log every file, loaded or refused.
+
+    With `every`, like '5 minutes', the query keeps running. Without, it has caught up and stopped on return.
+    """
 
     def apply(update: Update, files: DataFrame) -> None:
-        empty = deliveries.empty_files(deliveries.read_folder(update.spark, folder))
-        newly_empty = empty.join(load_log(update), "file_name", "left_anti")
-        cleaned = staging.clean(deliveries.read_records(files), aliases, rules).persist()
-        try:
+        with held(staging.clean(deliveries.read_records(files), aliases, rules)) as (cleaned, _):
             update.append(STAGING_TABLE, staging.staging_rows(cleaned.where(staging.HAS_HOSPITAL), labels, rules))
-            update.append(LOAD_LOG, _log_entries(newly_empty.union(files), cleaned))
-        finally:
-            cleaned.unpersist()
+            update.append(LOAD_LOG, _log_entries(files, cleaned))
 
-    return follow(deliveries.watch_folder(warehouse.spark, folder), warehouse, LOAD_LOG, apply, every)
+    # Asking for the version finishes an update that was cut off, so that the log is whole when the stream reads it.
+    warehouse.version()
+    arrivals = folders.watch_folder(warehouse.spark, folder, handled=warehouse.path(LOAD_LOG))
+    query = follow(arrivals, warehouse, LOAD_LOG, apply, every or "0 seconds")
+    if not every:
+        query.processAllAvailable()
+        query.stop()
+    return query
 
 
-def load_log(snapshot: Snapshot) -> DataFrame:
+def load_log(published: Outputs) -> DataFrame:
     """One row per file seen so far: its status, the columns that it lacks, and its raw, staged and dated rows."""
-    return snapshot.read(LOAD_LOG) if snapshot.has(LOAD_LOG) else snapshot.spark.createDataFrame([], _LOG).limit(0)
+    return published.read(LOAD_LOG) if published.has(LOAD_LOG) else published.spark.createDataFrame([], _LOG).limit(0)
 
 
 def _log_entries(files: DataFrame, cleaned: DataFrame) -> DataFrame:

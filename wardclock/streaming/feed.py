@@ -1,28 +1,32 @@
-"""The live tables that are kept from the submission feed."""
+"""The live tables that are kept from the submission feed.
+
+Tables whose rows get replaced are change logs: a batch appends the rows of the keys that it touched.
+"""
 
-from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardclock import schema
-from wardclock.jobs.incremental import Combine, held_changes, merge, rewiden_mart
+from wardclock.jobs.change_log import ChangeLog
 from wardclock.plans import monitoring, staging, star
 from wardclock.rules import DEFAULT_RULES, Rules
-from wardclock.schema import FACT_TABLE, HOSPITAL_MONTH, MART_TABLE, NATURAL_KEY, STAGING_TABLE
-from wardclock.sources.scratch import materialize
-from wardclock.sources.warehouse import Update, Warehouse
+from wardclock.schema import HOSPITAL_MONTH, NATURAL_KEY, STAGING_TABLE
+from wardclock.sources.scratch import held, materialize
+from wardclock.sources.warehouse import MONTH, Outputs, Update, Warehouse
 from wardclock.streaming.runner import Apply, follow
 
 WAIT_TREND = "wait_trend"
 QUALITY_WINDOWS = "quality_windows"
-MONTH_COMPLETION = "month_completion"
 WAIT_ALERTS = "wait_alerts"
+LIVE_FACT = ChangeLog("live_fact_log", NATURAL_KEY)
+LIVE_MART = ChangeLog("live_mart_log", (*HOSPITAL_MONTH, "other_code"))
+MONTH_COMPLETION = ChangeLog("month_completion_log", HOSPITAL_MONTH)
+BEST_WAITS = ChangeLog("best_waits_log", HOSPITAL_MONTH)
 
-# The tables in which jobs remember more than they show.
-_MART_WINNERS, _WAIT_WINNERS, _QUALITY_DAYS = "mart_winners", "wait_winners", "quality_days"
+_QUALITY_DAYS = "quality_days"
 
 
 def read_feed(spark: SparkSession, folder: str, bytes_per_batch: int = 4 << 30) -> DataFrame:
@@ -31,6 +35,11 @@ def read_feed(spark: SparkSession, folder: str, bytes_per_batch: int = 4 << 30)
     return reader.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d").parquet(folder)
 
 
+def live_mart(published: Outputs) -> DataFrame:
+    """The mart that `LiveTables.mart` keeps, as it stands."""
+    return star.mart_from_shares(LIVE_MART.latest(published.read(LIVE_MART.name).repartition(*HOSPITAL_MONTH)))
+
+
 @dataclass(frozen=True)
 class LiveTables:
     """Each method starts one job on a stream of submissions. Give every running job a warehouse of its own."""
@@ -50,48 +59,45 @@ class LiveTables:
 
     def fact(self, feed: DataFrame, labels: DataFrame) -> StreamingQuery:
         """Keep the best submission so far for each key, with how many were sent and when the last was."""
+        rows = self._dated_submissions(_first_deliveries(feed))
+        best = star.best_per_key(rows, submissions=F.count("*"), last_submitted_at=F.max("submitted_at"))
 
-        def winners(rows: DataFrame, submissions: Column, sent_at: str) -> DataFrame:
-            best = star.best_submissions(rows, submissions=submissions, last_submitted_at=F.max(sent_at))
-            return star.fact(best, labels, self.rules)
-
-        def combine(stored: DataFrame, challengers: DataFrame) -> DataFrame:
-            return winners(stored.unionByName(challengers), F.sum("submissions"), "last_submitted_at")
-
-        def apply(update: Update, batch: DataFrame) -> None:
-            challengers = winners(self._submissions(batch), F.count("*"), "submitted_at")
-            _start_or_merge(update, FACT_TABLE, challengers, NATURAL_KEY, combine)
+        def apply(update: Update, changed: DataFrame) -> None:
+            LIVE_FACT.record(update, star.fact(changed, labels, self.rules))
 
-        return self._follow(_first_deliveries(feed), FACT_TABLE, apply)
+        return self._follow(best, LIVE_FACT.name, apply)
 
     def mart(self, feed: DataFrame) -> StreamingQuery:
-        """Keep the wide mart current: insert, update and delete its rows as the winners change."""
+        """Keep the wide mart current; `live_mart` reads it.
 
-        def apply(update: Update, batch: DataFrame) -> None:
-            best = star.best_submissions(self._submissions(batch))
-            if not update.has(_MART_WINNERS):
-                winners = update.replace(_MART_WINNERS, best, monthly=True)
-                update.replace(MART_TABLE, star.mart(winners, self.rules), monthly=True)
-                return
-            with held_changes(best) as changes:
-                merge(update, _MART_WINNERS, changes, NATURAL_KEY, _best_of_both)
-                rewiden_mart(update, _MART_WINNERS, changes, self.rules)
+        A new winner can move its values to another mart row and leave the old one empty. So a touched
+        hospital-month is written whole, which inserts, updates and deletes its rows.
+        """
+        shares = star.mart_shares(self._dated_submissions(feed))
 
-        return self._follow(feed, MART_TABLE, apply)
+        def apply(update: Update, changed: DataFrame) -> None:
+            LIVE_MART.record(update, star.widen_shares(changed, self.rules))
+
+        return self._follow(shares, LIVE_MART.name, apply)
 
     def wait_trend(self, feed: DataFrame) -> StreamingQuery:
         """Keep the weighted wait per region and month current.
 
         Touched months are summed again from their winners, so superseded submissions leave no residue.
         """
+        best = star.best_per_key(monitoring.physician_waits(feed, self.aliases, self.rules))
 
-        def apply(update: Update, batch: DataFrame) -> None:
-            best = star.best_submissions(monitoring.physician_waits(batch, self.aliases, self.rules))
-            months = _start_or_merge(update, _WAIT_WINNERS, best, NATURAL_KEY, _best_of_both)
-            trend = monitoring.wait_by_region_and_month(update.read(_WAIT_WINNERS, months))
-            update.replace_months(WAIT_TREND, trend, months)
+        def apply(update: Update, changed: DataFrame) -> None:
+            with held(changed, months=F.collect_set(MONTH)) as (winners, seen):
+                BEST_WAITS.record(update, winners)
+            months = set(seen["months"])
+            trend = monitoring.wait_by_region_and_month(BEST_WAITS.latest(update.read(BEST_WAITS.name, months)))
+            if update.has(WAIT_TREND):
+                update.replace_months(WAIT_TREND, trend, months)
+            else:
+                update.replace(WAIT_TREND, trend)
 
-        return self._follow(feed, WAIT_TREND, apply)
+        return self._follow(best, WAIT_TREND, apply)
 
     def quality_windows(self, feed: DataFrame) -> StreamingQuery:
         """Keep the quality of submissions over a sliding week, from stored counts per day of sending."""
@@ -107,33 +113,23 @@ class LiveTables:
 
     def month_completion(self, feed: DataFrame) -> StreamingQuery:
         """Keep, for each hospital-month, when each indicator first came in and when the month was complete."""
-
-        def earliest_of_both(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-            return monitoring.month_completion(stored.unionByName(arrived))
-
-        def apply(update: Update, batch: DataFrame) -> None:
-            arrived = monitoring.month_completion(monitoring.arrivals(batch, self.aliases))
-            _start_or_merge(update, MONTH_COMPLETION, arrived, HOSPITAL_MONTH, earliest_of_both)
-
-        return self._follow(feed, MONTH_COMPLETION, apply)
+        status = monitoring.month_completion(monitoring.arrivals(feed, self.aliases))
+        return self._follow(status, MONTH_COMPLETION.name, MONTH_COMPLETION.record)
 
     def wait_alerts(self, feed: DataFrame, published_mart: DataFrame) -> StreamingQuery:
         """Append an alert for each wait that is over target and worse than all that the hospital has published.
 
-        Alerts are rare, so redeliveries are recognised by the stored alerts and need no state of their own.
+        Only the submissions that alert are remembered, to tell their redeliveries.
         """
         records = materialize(monitoring.record_waits(published_mart))
+        alerts = monitoring.wait_alerts(monitoring.physician_waits(feed, self.aliases, self.rules), records)
+        return self._follow(alerts, WAIT_ALERTS, lambda update, new: update.append(WAIT_ALERTS, new))
 
-        def apply(update: Update, batch: DataFrame) -> None:
-            alerts = monitoring.wait_alerts(monitoring.physician_waits(batch, self.aliases, self.rules), records)
-            if update.has(WAIT_ALERTS):
-                alerts = alerts.join(update.read(WAIT_ALERTS), "submission_id", "left_anti")
-            update.append(WAIT_ALERTS, alerts)
-
-        return self._follow(feed, WAIT_ALERTS, apply)
+    def _submissions(self, feed: DataFrame) -> DataFrame:
+        return staging.submissions(feed, self.aliases, self.rules)
 
-    def _submissions(self, batch: DataFrame) -> DataFrame:
-        return staging.submissions(batch, self.aliases, self.rules)
+    def _dated_submissions(self, feed: DataFrame) -> DataFrame:
+        return staging.dated(self._submissions(feed))
 
     def _follow(self, feed: DataFrame, name: str, apply: Apply) -> StreamingQuery:
         return follow(feed, self.warehouse, name, apply, self.every)
@@ -141,19 +137,3 @@ class LiveTables:
 
 def _first_deliveries(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(["submission_id"])
-
-
-def _best_of_both(stored: DataFrame, challengers: DataFrame) -> DataFrame:
-    return star.best_submissions(stored.unionByName(challengers))
-
-
-def _start_or_merge(
-    update: Update, table: str, rows: DataFrame, key: Sequence[str], combine: Combine
-) -> Collection[str]:
-    """Make the rows of the first batch the table, and merge those of later ones; returns the touched months."""
-    if not update.has(table):
-        update.replace(table, rows, monthly=True)
-        return update.months(table)
-    with held_changes(rows) as changes:
-        merge(update, table, changes, key, combine)
-        return changes.months

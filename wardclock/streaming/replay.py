@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wardclock.sources.deliveries import restore_files
+from wardclock.sources.folders import write_folder
 from wardclock.sources.scratch import short_lived_path
 from wardclock.streaming.feed import read_feed
 
@@ -26,5 +26,5 @@ def replay_files(files: DataFrame, start: Callable[[str], StreamingQuery], deliv
     """Drop archived files into a new folder, for the job that `start(folder)` starts."""
     with short_lived_path(files.sparkSession, "drop") as folder:
         for delivery in files.randomSplit([1.0] * deliveries, seed=0):
-            restore_files(delivery, folder)
+            write_folder(delivery, folder)
             start(folder).awaitTermination()

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wardclock.session import default_settings
+from wardclock.session import default_settings, is_local
 from wardclock.sources.warehouse import Update, Warehouse
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -22,9 +22,9 @@ def follow(
 ) -> StreamingQuery:
     """Start calling `apply(update, batch)` for each micro-batch, resuming where the job `name` left off.
 
-    With `every`, like '5 minutes', the query keeps running; without, it stops once it has caught up.
-    The batch number is published together with the tables. So if Spark repeats a batch after a
-    crash, it is recognised and not applied again.
+    If the stream is an aggregate, a batch has the groups that it touched. With `every`, like '5 minutes', the
+    query keeps running; without, it stops once it has caught up. The batch number is published together with
+    the tables. So if Spark repeats a batch after a crash, it is recognised and not applied again.
     """
 
     def apply_once(batch: DataFrame, number: int) -> None:
@@ -35,12 +35,12 @@ def follow(
         with warehouse.update() as update:
             apply(update, batch)
             update.batches[name] = number
-        warehouse.tidy()
 
-    writer = stream.writeStream.foreachBatch(apply_once)
-    writer = writer.option("checkpointLocation", f"{warehouse.root}/_checkpoints/{name}")
+    spark = stream.sparkSession
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply_once)
+    writer = writer.option("checkpointLocation", warehouse.path(f"_checkpoints/{name}"))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    # A stream's state keeps its partitions for ever, and Spark's 200 suit neither a laptop nor a cluster.
-    one_per_core = {"spark.sql.shuffle.partitions": str(stream.sparkSession.sparkContext.defaultParallelism)}
-    with default_settings(stream.sparkSession, _STATE_ON_DISK | one_per_core):
+    # A stream's state keeps its partitions for ever. Only a single machine knows at the start how many it can use.
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with default_settings(spark, _STATE_ON_DISK | (one_per_core if is_local(spark) else {})):
         return writer.start()
