@@ -162,7 +162,7 @@ class Update(Outputs):
 
     def publish(self) -> None:
         """Put everything in its place. Fails, and changes nothing, if another job has published in the meantime."""
-        self.warehouse.commit(self.version, self._entry(), self._changes)
+        self.warehouse.commit(self.version, self._entry(), self._changes, written_here=not self.resumed)
         self.discard()
 
     def discard(self) -> None:
@@ -267,7 +267,7 @@ class Warehouse:
             self._finish(version)
         return version
 
-    def commit(self, version: int, entry: dict, changes: dict[str, str | None]) -> None:
+    def commit(self, version: int, entry: dict, changes: dict[str, str | None], written_here: bool) -> None:
         """Make an update's changes as `version`. They count from the moment that their journal entry exists."""
         if self.version() >= version:
             raise FileExistsError(f"Another job has published to {self.root} in the meantime.")
@@ -282,7 +282,8 @@ class Warehouse:
             self._leftovers.append(self.path(shelf))
         if self._own_version:
             self._leftovers.append(self.journal(self._own_version))
-        self._own_version, self._own_paths = version, own | {path for path in changes if not path.endswith(".parquet")}
+        folders = {path for path in changes if not path.endswith(".parquet")}
+        self._own_version, self._own_paths = version, own | folders if written_here else set()
 
     def path(self, relative: str) -> str:
         return f"{self.root}/{relative}"

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wardclock.session import default_settings, is_local
+from wardclock.session import default_settings, task_count
 from wardclock.sources.warehouse import Update, Warehouse
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -40,7 +40,6 @@ def follow(
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_once)
     writer = writer.option("checkpointLocation", warehouse.path(f"_checkpoints/{name}"))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    # A stream's state keeps its partitions for ever. Only a single machine knows at the start how many it can use.
-    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with default_settings(spark, _STATE_ON_DISK | (one_per_core if is_local(spark) else {})):
+    # A stream's state keeps its partitions for ever, and Spark's 200 suit neither a laptop nor a large cluster.
+    with default_settings(spark, _STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(task_count(spark))}):
         return writer.start()
