@@ -4,6 +4,7 @@ import string
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -127,7 +128,7 @@ def _probed(pages: DataFrame, keys: Column, index: DigestIndex) -> DataFrame:
     def first_listed(probes: pa.ListArray) -> pa.Array:
         strings, digests = probes.flatten().flatten()
         found = index.contains(digests.to_numpy(), strings)
-        first = pc.index_in(pa.arange(0, len(probes)), pc.list_parent_indices(probes).filter(found))
+        first = pc.index_in(np.arange(len(probes)), pc.list_parent_indices(probes).filter(found))
         return strings.filter(found).take(first).cast(pa.string())
 
     probes = unused_name("probes", pages)
