@@ -52,10 +52,9 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text has no tokens.
     """
-    tokenizer = default_tokenizer()
-    decoded = bpe.decode(bpe.encode(docs.select("doc_id", "text"), tokenizer), tokenizer)
+    encoded = bpe.encode(docs.select("doc_id", "text"), default_tokenizer(), round_trip=True)
     round_trips = F.col("decoded") == F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    return decoded.select("doc_id", "token_ids", "n_tokens", round_trips.alias("round_trips"))
+    return encoded.select("doc_id", "token_ids", "n_tokens", round_trips.alias("round_trips"))
 
 
 STAGES = [

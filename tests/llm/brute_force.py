@@ -11,7 +11,7 @@ from pathlib import Path
 
 import tiktoken
 
-from wardclock.llm.bpe import SPLIT_PATTERN
+from wardclock.llm.pre_tokens import SPLIT_PATTERN
 
 
 def sha256(content):

@@ -6,26 +6,24 @@ linked list of bytes, and a heap picks the neighbours to merge, so even a huge p
 """
 
 import base64
+from array import array
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardclock.llm.batches import as_strings, sliced_udf, with_fields
 from wardclock.llm.perfect_hash import PerfectHash
+from wardclock.llm.pre_tokens import SPLIT_PATTERN, split
 
-# The usual split for byte-level vocabularies: contractions, then runs of letters, digits, other signs or white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_TOKENS = 1 << 21
 
-_REMEMBERED_MERGES, _REMEMBERED_BYTES = 1 << 18, 64
-_IDS = pa.list_(pa.int32())
-_ENCODED = pa.struct({"token_ids": _IDS, "n_tokens": pa.int64()})
+_REMEMBERED_MERGES, _REMEMBERED_BYTES = 1 << 20, 64
+_ENCODED = {"token_ids": pa.list_(pa.int32()), "n_tokens": pa.int64()}
 
 
 class Tokenizer:
@@ -39,13 +37,13 @@ class Tokenizer:
             raise ValueError("The vocabulary lacks some single bytes, so it could not encode every text.")
         if len(set(ranks.values())) < len(ranks) or not 0 <= min(ranks.values()) <= max(ranks.values()) < MAX_TOKENS:
             raise ValueError(f"Ranks must be distinct, and from 0 to {MAX_TOKENS - 1}.")
-        self._ranks, self._split = ranks, regex.compile(split_pattern)
+        self._ranks, self._split_pattern = ranks, split_pattern
         self._hash = PerfectHash(list(ranks))
         self._rank_in_slot = np.empty(len(ranks), np.int32)
         self._rank_in_slot[self._hash.slots(list(ranks))] = list(ranks.values())
         by_rank = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
-        self._merged: dict[bytes, tuple[int, ...]] = {}
+        self._merged: dict[bytes, bytes] = {}
 
     @classmethod
     def from_rank_file(cls, path: str | Path, split_pattern: str = SPLIT_PATTERN) -> "Tokenizer":
@@ -55,7 +53,7 @@ class Tokenizer:
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         """The ids of each text. No string is treated as a special token."""
-        pieces = pa.array(map(self._split.findall, texts), pa.list_(pa.binary()))
+        pieces = split(texts, self._split_pattern)
         numbered = pieces.flatten().dictionary_encode()
         ids = self._resolve(numbered.dictionary).take(numbered.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(pieces.offsets), ids.values)
@@ -73,20 +71,24 @@ class Tokenizer:
         as_bytes = pieces.to_numpy(zero_copy_only=False)
         ranks = self._rank_in_slot[self._hash.slots(as_bytes)]
         is_token = pc.equal(self._tokens.take(ranks), pieces).to_numpy(zero_copy_only=False)
-        whole = pa.ListArray.from_arrays(np.arange(len(ranks) + 1, dtype=np.int32), ranks)
         merged = [self._merged.get(piece) or self._merge_and_remember(piece) for piece in as_bytes[~is_token]]
-        source = np.where(is_token, np.arange(len(ranks)), len(ranks) + np.cumsum(~is_token) - 1)
-        return pa.concat_arrays([whole, pa.array(merged, _IDS)]).take(source)
 
-    def _merge_and_remember(self, piece: bytes) -> tuple[int, ...]:
-        ids = self._merge(piece)
+        sizes = np.ones(len(ranks), np.int32)
+        sizes[~is_token] = np.fromiter(map(len, merged), np.int32, len(merged)) // ranks.itemsize
+        ids = np.repeat(ranks, sizes)
+        ids[np.repeat(~is_token, sizes)] = np.frombuffer(b"".join(merged), np.int32)
+        return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), ids)
+
+    def _merge_and_remember(self, piece: bytes) -> bytes:
+        """A pre-token's ids, packed. Each Python worker remembers those of a bounded number of short ones."""
+        ids = array("i", self._merge(piece)).tobytes()
         if len(self._merged) >= _REMEMBERED_MERGES:
             self._merged.clear()
         if len(piece) <= _REMEMBERED_BYTES:
             self._merged[piece] = ids
         return ids
 
-    def _merge(self, piece: bytes) -> tuple[int, ...]:
+    def _merge(self, piece: bytes) -> list[int]:
         """Join the neighbours that make the token of lowest rank, the leftmost first, until none make a token."""
         rank_of, size = self._ranks.get, len(piece)
         # A part is known by its first byte. One that has been merged away, like the end, is followed by 0.
@@ -103,18 +105,23 @@ class Tokenizer:
                 heappush(heap, (rank, preceding[start], end))
             if end < size and (rank := rank_of(piece[start : following[end]])) is not None:
                 heappush(heap, (rank, start, following[end]))
-        return tuple([rank_of(piece[start:end]) for start, end in enumerate(following) if end])
+        return [rank_of(piece[start:end]) for start, end in enumerate(following) if end]
+
 
+def encode(documents: DataFrame, tokenizer: Tokenizer, round_trip: bool = False) -> DataFrame:
+    """Add the `token_ids` of each whole `text`, and their number `n_tokens`. A null or empty text has none.
 
-def encode(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Add the `token_ids` of each whole `text`, and their number `n_tokens`. A null or empty text has none."""
+    With `round_trip`, also add what `decode` would, on the same pass.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
+    returns = pa.struct(_ENCODED | ({"decoded": pa.binary()} if round_trip else {}))
 
     def encoded(texts: pa.Array) -> pa.StructArray:
         ids = shared.value.encode(as_strings(texts))
-        return pa.StructArray.from_arrays([ids, ids.value_lengths().cast(pa.int64())], fields=list(_ENCODED))
+        decoded = [shared.value.decode(ids)] if round_trip else []
+        return pa.StructArray.from_arrays([ids, ids.value_lengths().cast(pa.int64()), *decoded], fields=list(returns))
 
-    return with_fields(documents, sliced_udf(documents.sparkSession, encoded, _ENCODED)(F.col("text").cast("string")))
+    return with_fields(documents, sliced_udf(documents.sparkSession, encoded, returns)(F.col("text").cast("string")))
 
 
 def decode(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:

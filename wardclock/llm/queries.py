@@ -77,11 +77,10 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the bytes that they decode to."""
-    tokenizer = default_tokenizer(tokenizer_folder)
-    encoded = bpe.encode(read_table(spark, folder, "documents"), tokenizer).select("doc_id", "n_tokens", "token_ids")
+    encoded = bpe.encode(read_table(spark, folder, "documents"), default_tokenizer(tokenizer_folder), round_trip=True)
     ids = F.concat_ws(" ", F.col("token_ids").cast("array<string>"))
     digests = named(ids_sha256=_sha256(ids), decoded_sha256=_sha256(F.col("decoded")))
-    return bpe.decode(encoded, tokenizer).select("doc_id", "n_tokens", *digests)
+    return encoded.select("doc_id", "n_tokens", *digests)
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
