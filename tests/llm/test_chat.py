@@ -41,8 +41,7 @@ def test_odd_turns_and_the_spans_to_train_on(spark, capsys):
     rendered = format_conversations(with_clashing_columns(frame(spark, TURNS, turns)), BRIEF)
     found = [(*row[:5], [row.text[start:end] for start, end in row.trained_spans]) for row in rendered.collect()]
     assert sorted(found) == [
-        (1, 0, 3, 1, "<me>é😀;<bot>yes;<?>so;", ["yes;"]),
-        (1, 1, 1, 1, "<bot>;", [";"]),
+        (1, 0, 4, 1, "<me>é😀;<bot>yes;<?>so;<bot>;", ["yes;", ";"]),
         (3, 0, 2, 1, "<bot>tie;<me>tie;", ["tie;"]),
         (4, 0, 1, 1, "<ab>c;", []),
         (5, 0, 1, 1, "<a>bc;", []),

@@ -21,7 +21,6 @@ from wardclock.operators.lookup import lookup
 
 _PART = ["conv_id", "block"]
 _LANES = ("low", "high")
-_LAST_BLOCK = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -46,14 +45,15 @@ def format_conversations(
 
     A conversation is dropped if its roles and texts, in order, begin a longer one; the turn numbers themselves don't
     matter. Of `n_copies` equal conversations the lowest id stays. Repeated rows count once. Turns with equal numbers
-    go by role and then by a hash of their text, and those without a number come last. A null text is empty, a null
-    role is the template's `missing_role`, and rows without a conv_id are left out. Texts are not escaped or cut.
+    go by role and then by a hash of their text, and those without a number come last in the part that starts at
+    turn 0. A null text is empty, a null role is the template's `missing_role`, and rows without a conv_id are left
+    out. Texts are not escaped or cut.
     """
     role = F.coalesce(F.col("role").cast("string"), F.lit(template.missing_role))
     text, number = F.coalesce(F.col("text").cast("string"), F.lit("")), F.col("turn").cast("long")
     digests = {lane: F.xxhash64(F.lit(lane), F.length(role), role, text) for lane in _LANES}
     order = named(unnumbered=number.isNull(), number=number, role=role, **digests)
-    block = F.coalesce(F.call_function("div", number, F.lit(turns_per_part)), F.lit(_LAST_BLOCK))
+    block = F.zeroifnull(F.call_function("div", number, F.lit(turns_per_part)))
     by_part = turns.where("conv_id IS NOT NULL").groupBy("conv_id", block.alias("block"))
 
     def gathered(*fields: Column) -> DataFrame:
