@@ -90,11 +90,14 @@ def test_pointers_are_followed_to_any_depth(spark):
     assert found == {node: brute_force.walk(pointers, node) for node in pointers}
 
 
-def test_components_of_paths_hubs_and_tangles(spark):
+@pytest.mark.parametrize("edges_per_batch", ["1", "10000"])
+def test_components_of_paths_hubs_and_tangles_in_many_shares_or_one(spark, setting, edges_per_batch):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", edges_per_batch)
     chance = random.Random(4)
     path = chance.sample(range(60), 60)
     edges = [*zip(path, path[1:]), *((150, tip) for tip in range(100, 200)), (999, 999), (500, 501), (501, 500)]
     edges += [(chance.randrange(200, 400), chance.randrange(200, 400)) for _ in range(120)]
+    chance.shuffle(edges)
     found = connected_components(frame(spark, {"node": "int", "neighbour": "int"}, edges))
     assert_same_rows(found.collect(), brute_force.components(edges).items())
 

@@ -3,11 +3,19 @@
 Every pass is written to the shared scratch folder, which keeps plans short and outlives executors.
 """
 
+from collections.abc import Hashable, Sequence
+from itertools import batched
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardclock.operators.lookup import lookup
-from wardclock.sources.scratch import materialize, materialize_observing
+from wardclock.operators.tuning import input_bytes
+from wardclock.sources.scratch import materialize, materialize_observing, ship_package
+
+_BYTES_PER_SHARE = 4 << 20
+_BATCHES_PER_SHARE = 50
 
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:
@@ -36,7 +44,8 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """For undirected edges (node, neighbour), give each linked node its `component`: the lowest node in it.
 
-    Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
+    Each task first turns its own share of the edges into stars, which leaves far fewer passes to make.
+    Those alternate the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014), until every component is a star. The edge list never grows, and a
     hub's neighbours are only ever aggregated, never gathered.
     """
@@ -44,7 +53,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     is_centre_or_tip = (node < lowest) | (lowest == F.max("neighbour"))
     findings = (F.least(node, lowest).alias("component"), is_centre_or_tip.alias("in_star"))
 
-    edges = materialize(edges.where("node != neighbour").select("node", "neighbour"))
+    edges = materialize(_local_stars(materialize(edges.where("node != neighbour").select("node", "neighbour"))))
     while True:
         both_ways = edges.union(edges.select("neighbour", "node"))
         nodes, seen = materialize_observing(both_ways.groupBy(node).agg(*findings), loose=F.count_if(~F.col("in_star")))
@@ -55,6 +64,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = materialize(_small_star(large_star.toDF("node", "neighbour")))
 
 
+def _local_stars(edges: DataFrame) -> DataFrame:
+    """Edges with the same components: within each bounded share, every node is tied to the lowest that it reaches."""
+    ship_package(edges.sparkSession)
+    shares = edges.coalesce(input_bytes(edges) // _BYTES_PER_SHARE + 1)
+    return shares.mapInArrow(lambda batches: map(_as_stars, batched(batches, _BATCHES_PER_SHARE)), edges.schema)
+
+
+def _as_stars(share: Sequence[pa.RecordBatch]) -> pa.RecordBatch:
+    parent = {}
+
+    def lowest(node: Hashable) -> Hashable:
+        while node in parent:
+            parent[node] = parent.get(parent[node], parent[node])
+            node = parent[node]
+        return node
+
+    for edge in zip(*pa.Table.from_batches(share).to_pydict().values()):
+        low, high = sorted(map(lowest, edge))
+        if low != high:
+            parent[high] = low
+    return pa.record_batch([list(parent), list(map(lowest, parent))], schema=share[0].schema)
+
+
 def _small_star(downward: DataFrame) -> DataFrame:
     """Tie each node and its lower neighbours to the lowest of them."""
     lowest = downward.groupBy("node").agg(F.min("neighbour").alias("lowest"))

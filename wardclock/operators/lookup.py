@@ -10,7 +10,7 @@ from wardclock.operators.tuning import fits_broadcast, input_bytes
 
 _MAX_SALTS = 16
 _ROW_BYTES_PER_COPIED_BYTE = 8
-_ALWAYS_AFFORDABLE_BYTES = 4 << 20
+_LEAST_COPIED_BYTES, _MOST_COPIED_BYTES = 4 << 20, 256 << 20
 _HASHED_BYTES_PER_TASK = 8 << 20
 
 
@@ -29,7 +29,7 @@ def lookup(
         return rows.join(F.broadcast(table), key, how)
 
     table_bytes, salt = max(input_bytes(table), 1), unused_name("salt", rows, table)
-    affordable = max(input_bytes(rows) // _ROW_BYTES_PER_COPIED_BYTE, _ALWAYS_AFFORDABLE_BYTES)
+    affordable = min(max(input_bytes(rows) // _ROW_BYTES_PER_COPIED_BYTE, _LEAST_COPIED_BYTES), _MOST_COPIED_BYTES)
     salts = min(max(affordable // table_bytes, 1), _MAX_SALTS)
     # The input partition as salt also parts exact copies, and stays the same when a task is retried.
     salted = rows.withColumn(salt, F.spark_partition_id() % salts)
