@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from tests.brute_force import components
 from tests.compare import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.texts import DOCUMENTS, keeps_clashing_columns, prose, sentence, with_clashing_columns
@@ -13,7 +14,7 @@ from tests.rows import frame
 from wardclock.llm import near_duplicates
 from wardclock.llm.minhash import BandedMinHash
 from wardclock.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
-from wardclock.llm.set_join import candidates_across_groups
+from wardclock.llm.set_join import able_to_link, links_in_buckets
 
 SETS = "doc_id long, group long, shingles array<long>"
 
@@ -60,22 +61,32 @@ def test_no_link_is_lost_where_the_hub_resembles_few_of_its_bucket(spark, monkey
     assert_same_rows(found.collect(), brute_force.near_duplicates(rows, 3, 85))
 
 
-def test_the_exact_join_proposes_every_similar_pair_of_different_groups(spark):
+@pytest.fixture(scope="module")
+def small_sets():
+    """Rows (doc_id, group, shingles), and the pairs of them that are in different groups and 80 percent similar."""
     chance = random.Random(4)
-    sets = [(number, number % 7, chance.sample(range(14), chance.randint(1, 12))) for number in range(150)]
-    found = candidates_across_groups(spark.createDataFrame(sets, SETS), 80).collect()
-    similar = {
-        frozenset((one[0], another[0]))
-        for one, another in combinations(sets, 2)
-        if one[1] != another[1] and 5 * len({*one[2]} & {*another[2]}) >= 4 * len({*one[2], *another[2]})
-    }
-    assert similar and similar <= {frozenset((row.doc_id, row.other_id)) for row in found}
-    assert all(row.group != row.other_group for row in found)
-
-
-def test_a_passage_in_every_document_pairs_nobody_up(spark):
+    sets = [(number, min(number, 100), chance.sample(range(18), chance.randint(1, 14))) for number in range(150)]
+    pairs = [(one, another) for one, another in combinations(sets, 2) if one[1] != another[1]]
+    return sets, [(one, two) for one, two in pairs if 5 * len({*one[2]} & {*two[2]}) >= 4 * len({*one[2], *two[2]})]
+
+
+def test_the_filter_keeps_every_document_that_has_a_link(spark, small_sets):
+    sets, similar = small_sets
+    kept = {row.doc_id for row in able_to_link(spark.createDataFrame(sets, SETS), 80).collect()}
+    assert similar and kept >= {doc_id for pair in similar for doc_id, _, _ in pair}
+
+
+def test_a_passage_in_every_document_keeps_none_of_them_in(spark):
     sets = [(number, number, [*range(85), *range(100 * number, 100 * number + 15)]) for number in range(1, 500)]
-    assert candidates_across_groups(spark.createDataFrame(sets, SETS), 80).isEmpty()
+    assert able_to_link(spark.createDataFrame(sets, SETS), 80).isEmpty()
+
+
+@pytest.mark.parametrize("block", [20_000, 10**9])
+def test_blocks_of_any_size_join_the_groups_that_all_pairs_would(spark, small_sets, block):
+    sets, similar = spark.createDataFrame(small_sets[0], SETS), small_sets[1]
+    members = sets.selectExpr("explode(array(1, 2)) AS bucket", "doc_id", "group", "size(shingles) AS size")
+    edges = list(map(tuple, links_in_buckets(members, sets, 80, block).collect()))
+    assert components(edges) == components([(one[1], another[1]) for one, another in similar])
 
 
 def test_the_limit_itself_links_and_odd_rows_have_their_stated_fates(spark):

@@ -5,7 +5,8 @@
    The hub is the member that shares most buckets with others, and so most likely resembles them all.
 3. Links are confirmed on the full sets and joined into components.
 4. Two members of a bucket may resemble each other and not the hub. Where a bucket's other members are still in
-   several components, an exact join finds the links between those, so the stars lose nothing.
+   several components, an exact filter sets aside those that can't have such a link, and the few that remain are
+   compared in blocks. So the stars lose nothing, and no step has a row per pair of members.
 """
 
 import numpy as np
@@ -17,7 +18,7 @@ from xxhash import xxh3_128_digest
 from wardclock.functions.columns import named, unused_name
 from wardclock.llm.batches import as_bytes, sliced_udf, store, store_observing, with_fields
 from wardclock.llm.minhash import BandedMinHash, shingle_sets
-from wardclock.llm.set_join import candidates_across_groups, confirm
+from wardclock.llm.set_join import able_to_link, confirm, links_in_buckets
 from wardclock.operators.graph import connected_components
 from wardclock.operators.lookup import lookup
 
@@ -26,7 +27,7 @@ _SKETCH = pa.struct({"n_shingles": pa.int64(), "digest": pa.binary(), "buckets":
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
-    """For each row (doc_id, text): doc_id, n_shingles, component_id and kept. Other columns are ignored.
+    """For each row (doc_id, text), with a whole number as id: doc_id, n_shingles, component_id and kept.
 
     Two documents are linked if the Jaccard similarity of their sets of `shingle_words`-word shingles is at least
     `min_percent`. `component_id` is the lowest id that links lead to, and the document with that id is `kept`.
@@ -34,11 +35,11 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, min_perc
 
     Words are parted by ASCII white space and compared with A-Z lower-cased, over the whole text. A text with too
     few words is one shingle. A null or wordless text is linked with nothing; so is a row without an id, which is
-    kept with a null component. Rows that share an id are one document, linked through any of their texts.
+    kept with a null component. A repeated row gets the same result each time. Other columns are ignored.
     """
     if shingle_words < 1 or not 0 < min_percent <= 100:
         raise ValueError("Shingles need a word or more, and the similarity is a percent above 0.")
-    texts = documents.select("doc_id", F.col("text").cast("string"))
+    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     sketches = store(_sketches(texts, shingle_words, BandedMinHash(min_percent / 100)))
     distinct_sets = store(
         sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
@@ -107,12 +108,13 @@ def _components(candidates: DataFrame, percent: int) -> DataFrame:
     is_split = (F.min("group") != F.max("group")).alias("is_split")
     split_buckets = spokes.groupBy("bucket").agg(is_split).where("is_split")
     unsettled = lookup(spokes, split_buckets, "bucket", "left_semi").select("doc_id", "group").distinct()
-    sets, seen = store_observing(candidates.select("doc_id", "shingles").join(unsettled, "doc_id"), sets=F.count("*"))
+    sets = candidates.select("doc_id", "shingles").where("size(shingles) > 0").join(unsettled, "doc_id")
+    sets, seen = store_observing(sets, sets=F.count("*"))
     if not seen["sets"]:
         return components
 
-    further_links = confirm(candidates_across_groups(sets, percent), sets, percent)
-    mergers = connected_components(further_links.selectExpr("group AS node", "other_group AS neighbour"))
+    open_members = store(spokes.join(able_to_link(sets, percent), "doc_id"))
+    mergers = connected_components(links_in_buckets(open_members, sets, percent))
     followers = components.where("node != component").selectExpr("node", "component AS doc_id")
     return _labelled(followers, mergers).selectExpr("node", "group AS component").unionByName(mergers)
 

@@ -1,14 +1,27 @@
 """Exact tests of Jaccard similarity between the shingle sets of documents.
 
-Similarities are whole percents, so that every comparison is one of integers.
+Similarities are whole percents, so that every comparison is one of integers. Documents that are already known to
+belong together have the same `group`. Wherever documents meet, those outside the largest group there are the
+outsiders, and only they are compared with anyone. So a huge group of near copies is never compared with itself.
 """
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardclock.functions.columns import named
 from wardclock.llm.batches import store
+from wardclock.llm.hashing import occurs_twice
 from wardclock.operators.lookup import lookup
+from wardclock.sources.scratch import ship_package
+
+BLOCK_SHINGLES = 1 << 20
+
+# Even a tiny set takes a row and a column of its block's matrix.
+_LEAST_SHINGLES_PER_SET = 1 << 10
+_SHINGLES_AT_ONCE = 2048
 
 
 def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -16,39 +29,51 @@ def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     own, other = sets.select("doc_id", "shingles"), sets.selectExpr("doc_id AS other_id", "shingles AS others")
     both = lookup(lookup(pairs, own, "doc_id", "inner"), other, "other_id", "inner")
     shared, sizes = F.size(F.array_intersect("shingles", "others")), F.size("shingles") + F.size("others")
-    return both.where(shared.cast("long") * (100 + percent) >= sizes.cast("long") * percent).select(pairs.columns)
+    is_similar = (sizes > 0) & (shared.cast("long") * (100 + percent) >= sizes.cast("long") * percent)
+    return both.where(is_similar).select(pairs.columns)
 
 
-def candidates_across_groups(sets: DataFrame, percent: int) -> DataFrame:
-    """For `sets` (doc_id, group, shingles), pairs from different groups that include all that are similar enough.
+def able_to_link(sets: DataFrame, percent: int) -> DataFrame:
+    """Of `sets` (doc_id, group, shingles), the doc_id and size of all that may be similar to one of another group.
 
-    Returns doc_id, group, other_id and other_group. This is the prefix and position filter of Xiao et al.,
-    "Efficient Similarity Joins for Near Duplicate Detection" (2008). A passage that many documents share comes
-    last in the order of rarity and so pairs nobody up, and members of the largest group at a shingle are only
-    ever compared with the others there, never with one another.
+    This is the prefix and position filter of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection"
+    (2008), applied by aggregates to documents and not to pairs. A passage that many documents share comes last in
+    the order of rarity, so it keeps none of them in unless they consist of little else.
     """
-    prefixes = store(_prefixes(sets, percent))
-    by_group = prefixes.groupBy("shingle", "group").agg(
-        *named(members=F.count("*"), smallest=F.min("size"), farthest=F.max("reach"))
-    )
-    largest_group = F.max(F.struct("members", "group"))["group"]
-    contested = (
-        by_group.groupBy("shingle")
-        .agg(*named(groups=F.count("*"), largest=largest_group, smallest=F.min("smallest"), farthest=F.max("farthest")))
-        .where("groups > 1")
-    )
-    hopeful = lookup(prefixes, contested, "shingle", "inner").where("reach >= smallest AND size <= farthest")
-    hopeful = store(hopeful.selectExpr("shingle", "doc_id", "group", "size", "reach", "group = largest AS in_largest"))
+    prefixes, can_match = store(_prefixes(sets, percent)), "reach >= smallest AND size <= farthest"
+    groups = prefixes.groupBy("shingle", "group").agg(*named(n=F.count("*"), size=F.min("size"), reach=F.max("reach")))
+    limits = named(smallest=F.min("size"), farthest=F.max("reach"))
+    met = lookup(prefixes, groups.groupBy("shingle").agg(*named(largest=_largest_group()), *limits), "shingle", "inner")
+    outsiders = store(met.where(f"group != largest AND {can_match}").select(prefixes.columns))
+    partners = lookup(prefixes, outsiders.groupBy("shingle").agg(*limits), "shingle", "inner").where(can_match)
+    return outsiders.select("doc_id", "size").union(partners.select("doc_id", "size")).distinct()
 
-    can_match = "own.size <= other.reach AND other.size <= own.reach"
-    return (
-        hopeful.where("NOT in_largest")
-        .alias("own")
-        .join(hopeful.alias("other"), "shingle")
-        .where(f"(other.in_largest OR own.group < other.group) AND {can_match}")
-        .selectExpr("own.doc_id", "own.group", "other.doc_id AS other_id", "other.group AS other_group")
-        .distinct()
+
+def links_in_buckets(members: DataFrame, sets: DataFrame, percent: int, block: int = BLOCK_SHINGLES) -> DataFrame:
+    """For `members` (bucket, doc_id, group, size), edges (node, neighbour) that join the groups of similar members.
+
+    A bucket's outsiders are held against all its members, both in blocks of about `block` shingles. One task gets
+    a block of each, and returns at most one edge per group. Buckets with the same members are done once.
+    """
+    weight, mark = F.sum(F.greatest("size", F.lit(_LEAST_SHINGLES_PER_SET))), F.bit_xor(F.xxhash64("doc_id", "size"))
+    groups = members.groupBy("bucket", "group").agg(*named(n=weight, mark=mark))
+    blocks = {"columns": F.ceil(F.sum("n") / block), "rows": F.ceil((F.sum("n") - F.max("n")) / block)}
+    buckets = groups.groupBy("bucket").agg(*named(largest=_largest_group(), mark=F.bit_xor("mark"), **blocks))
+
+    rows, columns, is_outsider = F.col("rows"), F.col("columns"), F.col("group") != F.col("largest")
+    row, column = (F.pmod(F.xxhash64("doc_id", F.lit(side)), F.col(side)) for side in ("rows", "columns"))
+    as_member = F.sequence(column, rows * columns - 1, columns)
+    tiles = F.when(is_outsider, F.array_union(as_member, F.sequence(row * columns, (row + 1) * columns - 1)))
+    placed = lookup(members, buckets.where(rows > 0).dropDuplicates(["mark"]), "bucket", "inner").select(
+        "bucket", "doc_id", "group", *named(is_outsider=is_outsider, tile=F.explode(tiles.otherwise(as_member)))
     )
+    ship_package(members.sparkSession)
+    by_tile = lookup(placed, sets.select("doc_id", "shingles"), "doc_id", "inner").groupBy("bucket", "tile")
+    return by_tile.applyInArrow(lambda tile: _spanning_edges(tile, percent), "node long, neighbour long")
+
+
+def _largest_group() -> Column:
+    return F.max_by("group", F.struct("n", "group"))
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
@@ -64,3 +89,33 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
         .where(f"100 * sharable >= {percent} * size")
         .selectExpr("shingle", "doc_id", "group", "size", f"sharable * {100 + percent} div {percent} - size AS reach")
     )
+
+
+def _spanning_edges(tile: pa.Table, percent: int) -> pa.Table:
+    """An edge from each group of a tile to the lowest one that the tile's similar pairs join it to."""
+    sizes, outsiders = pc.list_value_length(tile["shingles"]).to_numpy(), np.flatnonzero(tile["is_outsider"])
+    groups, group_of = np.unique(tile["group"], return_inverse=True)
+    lowest = np.arange(len(groups))
+    for outsider, shared in zip(outsiders, _intersection_sizes(tile["shingles"], outsiders)):
+        is_similar = shared.astype(int) * (100 + percent) >= (sizes.astype(int) + sizes[outsider]) * percent
+        joined = lowest[group_of[is_similar]]
+        if joined.min() < joined.max():
+            lowest[np.isin(lowest, joined)] = joined.min()
+    return pa.table({"node": groups, "neighbour": groups[lowest]}).filter(groups[lowest] != groups)
+
+
+def _intersection_sizes(sets: pa.ChunkedArray, chosen: np.ndarray) -> np.ndarray:
+    """How many shingles each of the chosen sets shares with each set, as products of matrices of zeros and ones."""
+    shingles, owners = pc.list_flatten(sets).to_numpy(), pc.list_parent_indices(sets).to_numpy()
+    order = np.flatnonzero(occurs_twice(shingles))
+    order = order[np.argsort(shingles[order])]
+    owners, numbers = owners[order], np.cumsum(np.diff(shingles[order], prepend=shingles[order[:1]]) != 0)
+
+    sizes = np.zeros((len(chosen), len(sets)), np.int32)
+    for first in range(0, numbers.max(initial=-1) + 1, _SHINGLES_AT_ONCE):
+        some = slice(*np.searchsorted(numbers, [first, first + _SHINGLES_AT_ONCE]))
+        has = np.zeros((len(sets), numbers[some][-1] - first + 1), np.float32)
+        has[owners[some], numbers[some] - first] = 1
+        sizes += (has[chosen] @ has.T).astype(np.int32)
+    sizes[np.arange(len(chosen)), chosen] = pc.list_value_length(sets).to_numpy()[chosen]
+    return sizes
