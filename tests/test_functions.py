@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tests.rows import frame
 from wardclock.functions import measures, numbers, periods, text
 from wardclock.rules import ANY_FINITE, DEFAULT_RULES
-from wardclock.starter_lists import RULES
 
 
 @pytest.fixture
@@ -52,11 +51,10 @@ def test_display_names(applied):
         "o'neil of and co": "O'Neil of and Co",
         "of the 3rd-street (east)": "of The 3Rd-Street (East)",
         "hospital of": "Hospital Of",
-        "st. michael's hospital": "St. Michael'S Hospital",
+        "st. michael's hospital": "St. Michael's Hospital",
+        "st michaels annex": "St. Michael's Annex",
     }
     assert applied(lambda key: text.display_name(key, DEFAULT_RULES.display_fixes), expected) == expected
-    expected |= {"st. michael's hospital": "St. Michael's Hospital", "st michaels annex": "St. Michael's Annex"}
-    assert applied(lambda key: text.display_name(key, RULES.display_fixes), expected) == expected
 
 
 def test_only_finite_ascii_decimals_are_numbers(applied):

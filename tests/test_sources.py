@@ -100,13 +100,13 @@ def test_deliveries_are_read_as_python_writes_them(spark, awkward_records, quoti
     text = io.StringIO()
     csv.writer(text, quoting=quoting).writerows(record[::-1] for record in [schema.RAW_HEADER, *awkward_records])
     records = deliveries.read_records(frame(spark, schema.DELIVERED_FILES, [("a.csv", text.getvalue())]))
-    assert_same_rows(records.drop("file_name").collect(), awkward_records)
+    assert_same_rows(records.collect(), [("a.csv", at, *record) for at, record in enumerate(awkward_records, 1)])
 
 
 def test_broken_quoting_spoils_no_other_file(spark):
     files = [("broken.csv", f'{HEADER}\n"never closed,{RECORD}\n{RECORD}'), ("good.csv", f"{HEADER}\n{RECORD}")]
     records = deliveries.read_records(frame(spark, schema.DELIVERED_FILES, files)).where("file_name = 'good.csv'")
-    assert_same_rows(records.collect(), [("good.csv", *raw().values())])
+    assert_same_rows(records.collect(), [("good.csv", 1, *raw().values())])
 
 
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
