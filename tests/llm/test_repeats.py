@@ -42,7 +42,7 @@ def test_multikey_quicksort_sorts(rows):
 @given(st.text("ab", max_size=200), st.integers(1, 12), st.integers(0, 4))
 def test_each_window_is_in_one_piece_and_equal_windows_have_their_lead_at_one_place(text, length, run):
     data, cutter = text.encode(), Cutter(length)
-    pieces = list(cutter.pieces(b"", data, set(range(len(cutter.lead_hashes(data))))))
+    pieces = list(cutter.pieces(b"", data, range(len(cutter.lead_hashes(data)))))
     if 0 < run <= length:
         pieces = [part for piece in pieces for part in piece.split(length, run)]
     starts, lead_of = [], {}

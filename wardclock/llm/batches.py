@@ -21,7 +21,11 @@ SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
 # Results per row take memory too, so that even a slice of empty texts has to end.
 _ROW_BYTES = 64
-_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Buffers of this size are used again and again, where the default's are mapped afresh for every batch.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES),
+}
 
 
 def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
@@ -85,5 +89,5 @@ def store(rows: DataFrame) -> DataFrame:
 
 def store_observing(rows: DataFrame, **aggregates: Column) -> Stored:
     """Like `store`, with some aggregates. The step's shuffle files, which may hold the corpus, are let go at once."""
-    with default_settings(rows.sparkSession, _DROP_SHUFFLE_FILES):
+    with default_settings(rows.sparkSession, _STEP_SETTINGS):
         return materialize_observing(rows, **aggregates)

@@ -2,9 +2,10 @@
 
 The rule is that of Lee et al., "Deduplicating Training Data Makes Language Models Better" (2022). A suffix array
 of every byte would be many times the corpus, so only the suffixes at anchors are sorted, each with the bytes
-around it; see `suffix_pieces`. That loses nothing, and hashes only choose what to look at: bytes give every verdict.
+around it; see `suffix_pieces`. That loses nothing: the result is exact to the byte.
 
-1. A suffix whose leading bytes are unique can't be part of a repeat, and its text is never shipped.
+1. Equal texts are counted and go on as one. A suffix whose leading bytes are unique can't be part of a repeat,
+   and its text is never shipped.
 2. Where very many suffixes have the same leading bytes, their pieces are split into ones with longer leads.
 3. Sampled splitters deal the suffixes into ranges by their leading bytes.
 4. Each range is sorted by multikey quicksort, and neighbours are compared. A suffix at a splitter goes to the
@@ -37,26 +38,29 @@ _REMOVAL = pa.struct({"removed_spans": SPANS, "kept_bytes": pa.binary()})
 
 
 def remove_repeats(documents: DataFrame, min_bytes: int = 400, bucket_size: int = 50_000) -> DataFrame:
-    """Add the `removed_spans` of each row (doc_id, text), and what remains as `kept_bytes` and `kept_text`.
+    """Add the `removed_spans` of each `text`, and what remains as `kept_bytes` and `kept_text`.
 
     A byte of the whole UTF-8 text is removed if a string of `min_bytes` covers it that also starts anywhere else,
     in this or another row; so all occurrences go, even overlapping ones. Spans are the maximal removed runs, in
     bytes with the end exclusive. In `kept_text`, what is left of a character that was cut through becomes U+FFFD.
     A task sorts about `bucket_size` suffixes at a time, more only once there are `MAX_SPLITTERS` ranges.
 
-    Every row is a place of its own, whether its id is null or repeated, so repeated rows repeat each other.
+    Every row is a place of its own and ids play no part, so repeated rows repeat each other.
     A null text counts as empty, and texts shorter than `min_bytes` stay whole.
     """
     if min_bytes < 1 or bucket_size < 1:
         raise ValueError("Repeats need a byte or more, and buckets a suffix or more.")
     text, owner, spans = F.col("text").cast("string"), unused_name("owner", documents), unused_name("spans", documents)
-    identity = F.unhex(F.md5(F.concat_ws(" ", F.col("doc_id"), F.xxhash64(text))))
-
-    cutter = Cutter(min_bytes)
-    pieces = _pieces_with_shared_leads(documents.select(*named(owner=identity, text=text)), cutter)
-    pieces = _split_crowded(pieces, cutter, bucket_size)
-    found = _compare_in_ranges(pieces.where("content IS NOT NULL"), min_bytes, bucket_size)
-    found = found.union(pieces.where("is_copy").select(found.columns))
+    identity = F.unhex(F.substring(F.sha2(text.cast("binary"), 256), 1, 32))
+
+    texts, cutter = documents.select(*named(owner=identity, text=text)), Cutter(min_bytes)
+    distinct = _distinct_texts(texts, cutter)
+    pieces = _split_crowded(_pieces_with_shared_leads(texts, distinct, cutter), cutter, bucket_size)
+    found = (
+        _compare_in_ranges(pieces.where("lead IS NOT NULL"), min_bytes, bucket_size)
+        .union(pieces.where("is_copy").select("owner", "start", "end"))
+        .union(distinct.where("copies > 1").selectExpr("owner", "0", "size"))
+    )
     found = store(found.groupBy(F.col("owner").alias(owner)).agg(F.collect_set(F.struct("start", "end")).alias(spans)))
 
     removal = sliced_udf(documents.sparkSession, _cut_out, _REMOVAL)
@@ -66,17 +70,24 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 400, bucket_size: int
     return cut.withColumns({"kept_bytes": kept, "kept_text": F.make_valid_utf8(kept.cast("string"))})
 
 
-def _pieces_with_shared_leads(texts: DataFrame, cutter: Cutter) -> DataFrame:
+def _distinct_texts(texts: DataFrame, cutter: Cutter) -> DataFrame:
+    """For each `owner` that is long enough for a repeat: its `size`, its `copies`, and the `leads` of its pieces."""
+
     def lead_hashes(column: pa.Array) -> list[np.ndarray]:
         return list(map(cutter.lead_hashes, as_bytes(column)))
 
+    leads, size = sliced_udf(texts.sparkSession, lead_hashes, pa.list_(pa.int64()))("text"), F.octet_length("text")
+    hashed = texts.where(size >= cutter.length).select("owner", *named(size=size, leads=leads))
+    return store(hashed.groupBy("owner", "size").agg(*named(copies=F.count("*"), leads=F.first("leads"))))
+
+
+def _pieces_with_shared_leads(texts: DataFrame, distinct: DataFrame, cutter: Cutter) -> DataFrame:
     def wanted_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
         for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
             for owner, text, wanted in zip(as_bytes(rows["owner"]), as_bytes(rows["text"]), rows["wanted"].to_pylist()):
-                yield from cutter.pieces(owner, text, set(wanted))
+                yield from cutter.pieces(owner, text, wanted)
 
-    hashes = sliced_udf(texts.sparkSession, lead_hashes, pa.list_(pa.int64()))("text")
-    leads = store(texts.select("owner", hashes.alias("all"))).selectExpr("owner", "posexplode(all) AS (place, lead)")
+    leads = distinct.selectExpr("owner", "posexplode(leads) AS (place, lead)")
     shared = lookup(leads, store(leads.groupBy("lead").count().where("count > 1").select("lead")), "lead", "left_semi")
     wanted = store(shared.groupBy("owner").agg(F.collect_set("place").alias("wanted")))
     return _stored_pieces(lookup(texts, wanted, "owner", "inner"), wanted_pieces)
@@ -93,13 +104,12 @@ def _split_crowded(pieces: DataFrame, cutter: Cutter, bucket_size: int) -> DataF
 
     settled = []
     for run in (run for run in _WINDOWS_PER_SPLIT_PIECE if run <= cutter.length - cutter.lead_size):
-        marked = pieces.withColumn("lead", F.when(F.col("content").isNotNull(), F.xxhash64(_lead())))
-        counts = marked.where("lead IS NOT NULL").groupBy("lead").count()
+        counts = pieces.where("lead IS NOT NULL").groupBy("lead").count()
         leads, seen = store_observing(counts.where(F.col("count") > bucket_size).select("lead"), leads=F.count("*"))
         if not seen["leads"]:
             break
-        settled.append(lookup(marked, leads, "lead", "left_anti").drop("lead"))
-        pieces = split(lookup(marked, leads, "lead", "left_semi"), run)
+        settled.append(lookup(pieces, leads, "lead", "left_anti"))
+        pieces = split(lookup(pieces, leads, "lead", "left_semi"), run)
     return reduce(DataFrame.unionByName, settled, pieces)
 
 
@@ -110,23 +120,18 @@ def _compare_in_ranges(pieces: DataFrame, length: int, bucket_size: int) -> Data
     key = F.when(F.col("lead_size") == length, F.concat("content", place)).otherwise(_lead())
     keyed = pieces.select("owner", "start", "anchor", "content", key.alias("key"))
     splitters = pieces.sparkSession.sparkContext.broadcast(_splitters(keyed, bucket_size))
-    dealt = pa.schema([*(PIECES.field(name) for name in keyed.columns[:-1]), ("bucket", pa.int64())])
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, buckets = [], []
-            for row, key in enumerate(as_bytes(batch["key"])):
-                for bucket in {bisect_left(splitters.value, key), bisect_right(splitters.value, key)}:
-                    rows.append(row)
-                    buckets.append(bucket)
-            yield pa.record_batch([*batch.drop_columns("key").take(rows).columns, buckets], schema=dealt)
+    def ranges_of(keys: pa.Array) -> list[set[int]]:
+        return [{bisect_left(splitters.value, key), bisect_right(splitters.value, key)} for key in as_bytes(keys)]
 
     def compare(bucket: pa.Table) -> pa.Table:
         starts, ends = repeated_ranges(as_bytes(bucket["content"]), bucket["anchor"].to_numpy(), length)
         offsets = bucket["start"].to_numpy()
         return pa.table({"owner": bucket["owner"], "start": offsets + starts, "end": offsets + ends}).filter(ends > 0)
 
-    return map_batches(keyed, deal, dealt).groupBy("bucket").applyInArrow(compare, "owner binary, start long, end long")
+    ranges = sliced_udf(keyed.sparkSession, ranges_of, pa.list_(pa.int32()))("key")
+    dealt = keyed.withColumn("bucket", F.explode(ranges)).drop("key")
+    return dealt.groupBy("bucket").applyInArrow(compare, "owner binary, start long, end long")
 
 
 def _splitters(keyed: DataFrame, bucket_size: int) -> list[bytes]:
@@ -147,12 +152,13 @@ def _lead() -> Column:
 
 
 def _stored_pieces(rows: DataFrame, pieces_of: Callable[[Iterator[pa.RecordBatch]], Iterator[Piece]]) -> DataFrame:
-    """Store the pieces that each task makes, with equal ones combined before they are ever shuffled."""
+    """Store the pieces that each task makes, equal ones combined. Those with content get a hash of their `lead`."""
 
     def combined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(combined_batch, batched(pieces_of(batches), _COMBINED_AT_ONCE))
 
-    return store(map_batches(rows, combined, PIECES))
+    lead = F.when(F.col("content").isNotNull(), F.xxhash64(_lead()))
+    return store(map_batches(rows, combined, PIECES).withColumn("lead", lead))
 
 
 def _cut_out(texts: pa.Array, sorted_spans: pa.Array) -> list[tuple]:

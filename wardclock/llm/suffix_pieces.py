@@ -1,19 +1,18 @@
 """Runs of neighbouring suffixes that travel together, as one piece of text.
 
-Only the first `length` bytes of a suffix, its window, decide whether it is a repeat. A window's anchor is the place
-in it where a hash of the next few bytes is lowest (Schleimer et al., "Winnowing", 2003), and its lead is the bytes
-from there on that every window with this anchor has. Both depend on the window's bytes alone, so equal windows
-have equal leads. Neighbouring windows mostly share their anchor, so a hundred or so of them are one piece.
+Only the first `length` bytes of a suffix, its window, decide whether it is a repeat. Of all the strings of a third
+that length in a window, the one with the lowest hash is its lead, and starts at its anchor (Schleimer et al.,
+"Winnowing", 2003). That depends on the window's bytes alone, so equal windows have equal leads at the same place.
+Neighbouring windows mostly share their anchor, so a hundred or so of them are one piece.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from xxhash import xxh3_64_intdigest
 
-from wardclock.llm.hashing import GOLDEN_RATIO, byte_grams
+from wardclock.llm.hashing import byte_grams, mix
 
 PIECES = pa.schema(
     {
@@ -62,27 +61,32 @@ class Cutter:
 
     def lead_hashes(self, text: bytes) -> np.ndarray:
         """A hash of each piece's lead."""
-        hashes = [xxh3_64_intdigest(text[anchor : anchor + self.lead_size]) for _, _, anchor in self._runs(text)]
-        return np.array(hashes, np.uint64).view(np.int64)
+        return np.concatenate([np.empty(0, np.int64), *(runs[-1] for runs in self._runs(text))])
 
-    def pieces(self, owner: bytes, text: bytes, wanted: set[int]) -> Iterator[Piece]:
+    def pieces(self, owner: bytes, text: bytes, wanted: Sequence[int]) -> Iterator[Piece]:
         """The pieces with the `wanted` places among the `lead_hashes`."""
-        for number, (start, end, anchor) in enumerate(self._runs(text)):
-            if number in wanted:
+        if wanted:
+            for start, end, anchor, _ in np.hstack(list(self._runs(text))).T[sorted(wanted)].tolist():
                 yield Piece(owner, start, end, anchor - start, self.lead_size, text[start:end])
 
-    def _runs(self, text: bytes) -> Iterator[tuple[int, int, int]]:
-        """The start, the end and the anchor of each run of windows with one anchor."""
+    def _runs(self, text: bytes) -> Iterator[np.ndarray]:
+        """For one stretch of the text after another: the starts, ends, anchors and lead hashes of its pieces."""
         for offset in range(0, len(text) - self.length + 1, _WINDOWS_AT_ONCE):
-            anchors = self._anchors(text[offset : offset + _WINDOWS_AT_ONCE + self.length - 1])
+            hashes = self._rolling_hashes(text[offset : offset + _WINDOWS_AT_ONCE + self.length - 1])
+            anchors = self._anchors(hashes)
             firsts = np.append(0, np.flatnonzero(anchors[1:] != anchors[:-1]) + 1)
-            ends = np.append(firsts[1:], len(anchors)) + self.length - 1
-            yield from zip(*(np.array([firsts, ends, anchors[firsts]]) + offset).tolist())
+            ends, anchors = np.append(firsts[1:], len(anchors)) + self.length - 1, anchors[firsts]
+            yield np.array([firsts + offset, ends + offset, anchors + offset, hashes[anchors].view(np.int64)])
 
-    def _anchors(self, text: bytes) -> np.ndarray:
+    def _rolling_hashes(self, text: bytes) -> np.ndarray:
+        """A hash of each string of a lead's size: the sum of the hashes of the short strings within it."""
+        gram = min(self.lead_size, 8)
+        sums = np.cumulative_sum(mix(byte_grams(text, gram)[: len(text) - gram + 1]), include_initial=True)
+        return sums[self.lead_size - gram + 1 :] - sums[: gram - 1 - self.lead_size]
+
+    def _anchors(self, hashes: np.ndarray) -> np.ndarray:
         """Each window's anchor; of equal hashes, the leftmost."""
-        grams = byte_grams(text, min(self.lead_size, 8))[: len(text) - self.lead_size + 1]
-        lowest = grams * GOLDEN_RATIO & ~_PLACE_BITS | np.arange(len(grams), dtype=np.uint64)
+        lowest = hashes & ~_PLACE_BITS | np.arange(len(hashes), dtype=np.uint64)
         covered, choices = 1, self.length - self.lead_size + 1
         while covered < choices:
             step = min(covered, choices - covered)
