@@ -3,14 +3,17 @@
 import csv
 import io
 import random
+import subprocess
+import sys
 
 import pytest
+from pyspark import cloudpickle
 
 from tests.compare import assert_same_rows
 from tests.rows import frame, raw
 from wardclock import schema
 from wardclock.jobs import intake
-from wardclock.sources import csv_files, deliveries, fixed_width, scratch
+from wardclock.sources import csv_files, deliveries, fixed_width, folders, scratch
 from wardclock.sources.tables import read_table
 from wardclock.sources.warehouse import Update
 
@@ -109,6 +112,14 @@ def test_broken_quoting_spoils_no_other_file(spark):
     assert_same_rows(records.collect(), [("good.csv", 1, *raw().values())])
 
 
+def test_the_source_of_a_watched_folder_works_where_the_package_is_not_installed(spark, tmp_path, monkeypatch):
+    sources, register = [], type(spark.dataSource).register
+    monkeypatch.setattr(type(spark.dataSource), "register", lambda *both: sources.append(both[1]) or register(*both))
+    folders.watch_folder(spark, str(tmp_path), handled=f"{tmp_path}/log")
+    load = "import pickle, sys; sys.modules['wardclock'] = None; pickle.load(sys.stdin.buffer)({}).streamReader(None)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(*sources), check=True)
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     files = scratch.materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
