@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pytest
 import regex
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -59,6 +60,23 @@ def test_characters_of_every_kind_are_split_as_by_the_library():
     assert_as_the_library([f"a{character}1 {character} !" for character in assigned[:12_000] + assigned[12_000::25]])
 
 
+def test_every_code_point_is_of_the_same_kind_as_in_the_library():
+    # Each of the three leads merges with any byte, so the ids show whether a character shares its pre-token.
+    pairs = [bytes([lead, value]) for lead in b"a1!" for value in range(256)]
+    ranks = SINGLE_BYTES | {pair: rank for rank, pair in enumerate(pairs, 256)}
+    library = tiktoken.Encoding("pairs", pat_str=pre_tokens.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    characters = [one for one in map(chr, range(0x40000)) if unicodedata.category(one) != "Cs"]
+    for lead in "a1!":
+        texts = [lead + character for character in characters]
+        parted = (size == 2 for size in pre_tokens.split(texts).value_lengths().to_pylist())
+        assert not [text for text, is_two in zip(texts, parted) if is_two != (library.encode_ordinary(text)[0] < 256)]
+
+
+def test_a_pattern_with_groups_or_empty_matches_gives_whole_pre_tokens():
+    own = bpe.Tokenizer(SINGLE_BYTES | {b"ab": 300, b"b ": 299}, r"(\w)+|(\s)*")
+    assert own.encode(["ab ab", ""]).to_pylist() == [[300, 32, 300], []]
+
+
 def test_huge_pre_tokens_are_merged_as_by_the_library():
     assert_as_the_library(["a" * 20_001, " " * 20_000, "".join(random.Random(6).choices("aeinrst", k=20_000))])
 

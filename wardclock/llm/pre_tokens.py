@@ -12,12 +12,25 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _CONTRACTION = regex.compile("'s|'t|'re|'ve|'m|'ll|'d")
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
+# The code points that became letters or digits after Unicode 16.0, in hexadecimal.
+_NEWER_CHARACTERS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F
+    12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191
+    191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2
+    1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
 
 
 def split(texts: list[str], pattern: str = SPLIT_PATTERN) -> pa.ListArray:
-    """The matches of the pattern in each text, in UTF-8. Those of the usual one are found without a Python loop."""
+    """The matches of the pattern in each text, in UTF-8.
+
+    Those of the usual one are found without a Python loop, and by the letters and digits of Unicode 16.0, which are
+    the ones that tiktoken knows. Any other pattern means what it does to the installed `regex` module.
+    """
     if pattern != SPLIT_PATTERN:
-        return pa.array(map(regex.compile(pattern).findall, texts), pa.list_(pa.binary()))
+        matches = ([match[0] for match in regex.finditer(pattern, text) if match[0]] for text in texts)
+        return pa.array(matches, pa.list_(pa.binary()))
     joined, bounds = "".join(texts), np.cumsum([0, *map(len, texts)])
     characters = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
     starts = _starts(joined, characters, bounds)
@@ -55,4 +68,6 @@ def _kinds() -> np.ndarray:
     for kind, pattern in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_SPACE, r"\s+")):
         for run in regex.finditer(pattern, everything):
             kinds[run.start() : run.end()] = kind
+    for ends in (run.split("-") for run in _NEWER_CHARACTERS.split()):
+        kinds[int(ends[0], 16) : int(ends[-1], 16) + 1] = _OTHER
     return kinds
