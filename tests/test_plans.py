@@ -5,10 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from wardclock.plans import staging, star
+from wardclock.plans import quality, staging, star
 from wardclock.queries import dashboards, data_quality, extracts
-from wardclock.schema import RAW_COLUMNS
+from wardclock.schema import NATURAL_KEY, RAW_COLUMNS
 from wardclock.sources import csv_files, deliveries, fixed_width
+from wardclock.sources.scratch import materialize
 from wardclock.sources.tables import Tables
 
 # The JVM interprets longer methods for ever, which makes cleaning about twice as slow.
@@ -58,6 +59,21 @@ def test_without_broadcasts_a_csv_is_read_once_and_its_stuck_key_is_shared_out(
     assert max(row["count"] for row in per_task.collect()) <= 80_000 / 2
 
 
+def test_the_gate_shuffles_keys_and_counts_values_where_they_lie(tables, plan):
+    fact = materialize(fact_from(tables.export, tables))
+    found = plan(quality.run_checks(1, fact, tables.published_mart), "formatted")
+    scans = {frozenset(re.findall(r"(\w+):", columns)) for columns in re.findall("ReadSchema: (.*)", found)}
+    assert scans == {frozenset(), frozenset(NATURAL_KEY), frozenset(["avg_hours", "pct_within_target", "period_date"])}
+    assert found.count("hashpartitioning") == 1
+
+
+def test_a_large_export_is_numbered_without_parsing_it_again(spark, plan, as_if_large, tmp_path):
+    csv_files.write_csv(spark.range(1, 101, 1, 3), f"{tmp_path}/export")
+    numbered = csv_files.read_csv_with_positions(spark, f"{tmp_path}/export", {"id": "bigint"})
+    assert "FileScan csv" not in plan(numbered)
+    assert sorted(numbered.collect()) == [(number, number) for number in range(1, 101)]
+
+
 def test_reports_read_only_the_columns_they_use(spark, tables, plan):
     found = plan(dashboards.wait_trend_by_region(spark, tables.folder), "formatted")
     columns = re.findall(r"(\w+):", re.search("ReadSchema: (.*)", found)[1])

@@ -20,7 +20,8 @@ OVERALL = "OVERALL"
 def run_checks(staged_rows: int, fact: DataFrame, mart: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The eight checks of a refresh and the overall verdict: check_name, status and detail.
 
-    Nothing is taken on trust from how the tables were built. Each is read once.
+    Nothing is taken on trust from how the tables were built. The fact table should be a stored one: its values are
+    counted where they lie, and a second scan, of the key columns alone, is shuffled to find repeats.
     """
     fact_rows, mart_rows, null_pct = F.col("row_count"), F.col("mart_rows"), F.col("null_pct")
     staged = F.lit(staged_rows)
@@ -49,8 +50,9 @@ def run_checks(staged_rows: int, fact: DataFrame, mart: DataFrame, rules: Rules
         ),
     }
     checks[OVERALL] = (reduce(and_, (passes for passes, _ in checks.values())), F.lit(None).cast("string"))
-    findings = _findings(fact, rules).withColumn("mart_rows", mart.select(F.count("*")).scalar())
-    return _one_row_per_check(findings, checks, "detail")
+    counted = {"mart_rows": mart, "repeated_keys": fact.groupBy(*schema.NATURAL_KEY).count().where("count > 1")}
+    sizes = {name: rows.select(F.count("*")).scalar() for name, rows in counted.items()}
+    return _one_row_per_check(_with_null_pct(fact.agg(*named(**_counters(rules)))).withColumns(sizes), checks, "detail")
 
 
 def checks_before_repair(raw: DataFrame, aliases: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -144,19 +146,23 @@ def _outcomes(rows: DataFrame, *by: str) -> DataFrame:
     return best.groupBy(*by).agg(*sums("staged"), *named(kept=F.count("*"), no_hours=F.count_if(F.isnull("avg_hours"))))
 
 
-def _findings(rows: DataFrame, rules: Rules) -> DataFrame:
-    """One row with all that the checks need. Counting per key first finds repeats on the same pass."""
-    counters = {
+def _counters(rules: Rules) -> dict[str, Column]:
+    return {
         "row_count": F.count("*"),
         "no_hours": F.count_if(F.isnull("avg_hours")),
         "bad_hours": F.count_if(~F.col("avg_hours").between(*rules.hours_range)),
         "bad_percents": F.count_if(~F.col("pct_within_target").between(*rules.percent_range)),
         "undated": F.count_if(F.isnull("period_date")),
     }
+
+
+def _findings(rows: DataFrame, rules: Rules) -> DataFrame:
+    """The `_counters` and the `repeated_keys` in a single pass, for rows that would have to be cleaned again."""
+    counters = _counters(rules)
     added_up = {name: or_zero(F.sum(name)) for name in counters}
-    return (
-        rows.groupBy(*schema.NATURAL_KEY)
-        .agg(*named(**counters))
-        .agg(*named(**added_up, repeated_keys=F.count_if(F.col("row_count") > 1)))
-        .withColumn("null_pct", percent("no_hours", "row_count"))
-    )
+    per_key = rows.groupBy(*schema.NATURAL_KEY).agg(*named(**counters))
+    return _with_null_pct(per_key.agg(*named(**added_up, repeated_keys=F.count_if(F.col("row_count") > 1))))
+
+
+def _with_null_pct(counted: DataFrame) -> DataFrame:
+    return counted.withColumn("null_pct", percent("no_hours", "row_count"))
