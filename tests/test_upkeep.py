@@ -76,7 +76,7 @@ def test_a_merge_of_ten_rows_writes_only_its_own_keys(spark, warehouse, aliases,
         assert rows_written_since(before, warehouse) == 10
 
 
-@pytest.mark.parametrize("table", ["fact", "mart", "wait_trend", "month_completion"])
+@pytest.mark.parametrize("table", ["fact", "mart", "month_completion"])
 def test_a_streamed_batch_of_ten_rows_writes_only_its_own_keys(live, labels, deliver, table):
     job = partial(live.fact, labels=labels) if table == "fact" else getattr(live, table)
     deliver(job, *(sent(number, raw(f"h{number}")) for number in range(500)))
@@ -141,3 +141,17 @@ def test_a_region_that_loses_its_last_winner_leaves_the_trend(spark, live, deliv
     trend = live.warehouse.read(feed.WAIT_TREND)
     assert_same_rows(trend.collect(), [("North", "201901", 1, 100.0, 2.5), ("South", "202407", 1, 200.0, 4.0)])
     assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/held-*"))
+
+
+def test_the_trend_stores_no_row_per_hospital(live, deliver):
+    deliver(live.wait_trend, *(sent(number, raw(f"h{number}")) for number in range(500)))
+    deliver(live.wait_trend, *(sent(-number, raw(f"h{number}", volume="200")) for number in range(495, 505)))
+    assert live.warehouse.read(feed.WAIT_TREND).collect() == [("North", "202407", 505, 51_500.0, 2.5)]
+    assert sum(pq.read_metadata(path).num_rows for path in Path(live.warehouse.root).rglob("*.parquet")) < 10
+
+
+def test_taking_back_a_huge_volume_leaves_no_residue(live, deliver):
+    volumes = {"Ash": "-1e308", "Elm": "-1e17", "Oak": "3", "Yew": "5e-324"}
+    deliver(live.wait_trend, *(sent(0, raw(name, volume=volume)) for name, volume in volumes.items()))
+    deliver(live.wait_trend, sent(1, raw("Ash", volume="")), sent(2, raw("Elm", volume="1", hours="6.5")))
+    assert live.warehouse.read(feed.WAIT_TREND).collect() == [("North", "202407", 4, 4.0, 3.5)]

@@ -42,6 +42,12 @@ def clamp(number: ColumnOrName, low: float, high: float) -> Column:
     return F.least(F.greatest(number, F.lit(low)), F.lit(high))
 
 
+def binary_units(number: ColumnOrName) -> tuple[Column, Column]:
+    """A double as a power of two and a whole number under 2 ** 62, whose product is exactly that double."""
+    unit = F.pow(2.0, F.floor(clamp(F.log2(F.abs(number)) - 60, -1074, 1024)))
+    return unit, F.nanvl(as_column(number) / unit, F.signum(number)).cast("bigint")
+
+
 def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """The part as a percent of the whole; null if the whole is 0."""
     return F.try_divide(100.0 * as_column(part), whole)

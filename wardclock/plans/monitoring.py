@@ -3,12 +3,11 @@
 These are plain transformations of feed rows, so they serve a stream and an archive alike.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardclock.functions import measures
 from wardclock.functions.columns import named, sums
-from wardclock.functions.numbers import or_zero, percent
+from wardclock.functions.numbers import binary_units, or_zero, percent
 from wardclock.operators.lookup import lookup
 from wardclock.operators.tuning import computed_once
 from wardclock.plans import staging
@@ -19,19 +18,43 @@ from wardclock.schema import HOSPITAL_MONTH, INDICATORS, PHYSICIAN_WAIT
 # The column that holds each indicator's earliest time of sending.
 ARRIVALS = {code: f"first_{code.lower()}_at" for code in INDICATORS}
 
+_REGION_MONTH = ("oh_region", "reporting_period")
+
 
 def physician_waits(feed: DataFrame, aliases: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The cleaned submissions that report a wait to a physician for a hospital and a date."""
     return staging.dated(staging.submissions(staging.only_indicators(feed, PHYSICIAN_WAIT), aliases, rules))
 
 
-def wait_by_region_and_month(best_waits: DataFrame) -> DataFrame:
-    """The volume-weighted wait of winning physician-wait submissions."""
-    return best_waits.groupBy("oh_region", "reporting_period").agg(
+def wait_terms(changes: DataFrame) -> DataFrame:
+    """What winning physician waits add to each `measure` of their region and month, or take back if `sign` is -1.
+
+    An amount is held as a whole number of `units`. Those add up exactly, so what is taken back leaves no residue.
+    """
+    patients = F.when(F.isnotnull("avg_hours"), F.col("patient_volume"))
+    amounts = {"hospitals": F.lit(1.0), "patients": patients, "patient_hours": patients * F.col("avg_hours")}
+    rows = changes.withColumns(amounts).unpivot([*_REGION_MONTH, "sign"], list(amounts), "measure", "amount")
+    unit, units = binary_units("amount")
+    signed = (F.col("sign") * units).cast("decimal(38, 0)")
+    return rows.where("amount != 0").select(*_REGION_MONTH, "measure", *named(unit=unit, units=signed))
+
+
+def add_up_terms(terms: DataFrame) -> DataFrame:
+    """The `wait_terms` with one row per measure and unit, less those that cancel out."""
+    return terms.groupBy(*_REGION_MONTH, "measure", "unit").agg(*sums("units")).where("units != 0")
+
+
+def wait_by_region_and_month(terms: DataFrame) -> DataFrame:
+    """The volume-weighted wait that the rows of `add_up_terms` come to."""
+
+    def total(measure: str) -> Column:
+        return or_zero(F.sum(F.when(F.col("measure") == measure, F.col("units").cast("double") * F.col("unit"))))
+
+    return terms.groupBy(*_REGION_MONTH).agg(
         *named(
-            hospitals=F.count("*"),
-            total_volume=or_zero(measures.weight_of_known("avg_hours", "patient_volume")),
-            avg_wait_hrs=measures.weighted_mean("avg_hours", "patient_volume"),
+            hospitals=total("hospitals").cast("bigint"),
+            total_volume=total("patients"),
+            avg_wait_hrs=F.try_divide(total("patient_hours"), total("patients")),
         )
     )
 

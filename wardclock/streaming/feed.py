@@ -14,9 +14,10 @@ from wardclock.jobs.change_log import ChangeLog
 from wardclock.plans import monitoring, staging, star
 from wardclock.rules import DEFAULT_RULES, Rules
 from wardclock.schema import HOSPITAL_MONTH, NATURAL_KEY, STAGING_TABLE
-from wardclock.sources.scratch import held, materialize
-from wardclock.sources.warehouse import MONTH, Outputs, Update, Warehouse
+from wardclock.sources.scratch import materialize
+from wardclock.sources.warehouse import Outputs, Update, Warehouse
 from wardclock.streaming.runner import Apply, follow
+from wardclock.streaming.winners import winner_changes
 
 WAIT_TREND = "wait_trend"
 QUALITY_WINDOWS = "quality_windows"
@@ -24,9 +25,9 @@ WAIT_ALERTS = "wait_alerts"
 LIVE_FACT = ChangeLog("live_fact_log", NATURAL_KEY)
 LIVE_MART = ChangeLog("live_mart_log", (*HOSPITAL_MONTH, "other_code"))
 MONTH_COMPLETION = ChangeLog("month_completion_log", HOSPITAL_MONTH)
-BEST_WAITS = ChangeLog("best_waits_log", HOSPITAL_MONTH)
 
 _QUALITY_DAYS = "quality_days"
+_WAIT_TERMS = "wait_terms"
 
 
 def read_feed(spark: SparkSession, folder: str, bytes_per_batch: int = 4 << 30) -> DataFrame:
@@ -83,21 +84,19 @@ class LiveTables:
     def wait_trend(self, feed: DataFrame) -> StreamingQuery:
         """Keep the weighted wait per region and month current.
 
-        Touched months are summed again from their winners, so superseded submissions leave no residue.
+        A batch adds its new winners to the stored totals and takes back those that they displace. It reads and
+        writes nothing that grows with the hospitals.
         """
-        best = star.best_per_key(monitoring.physician_waits(feed, self.aliases, self.rules))
 
-        def apply(update: Update, changed: DataFrame) -> None:
-            with held(changed, months=F.collect_set(MONTH)) as (winners, seen):
-                BEST_WAITS.record(update, winners)
-            months = set(seen["months"])
-            trend = monitoring.wait_by_region_and_month(BEST_WAITS.latest(update.read(BEST_WAITS.name, months)))
-            if update.has(WAIT_TREND):
-                update.replace_months(WAIT_TREND, trend, months)
-            else:
-                update.replace(WAIT_TREND, trend)
-
-        return self._follow(best, WAIT_TREND, apply)
+        def apply(update: Update, changes: DataFrame) -> None:
+            terms = monitoring.wait_terms(changes)
+            if update.has(_WAIT_TERMS):
+                terms = update.read(_WAIT_TERMS).unionByName(terms)
+            totals = update.replace(_WAIT_TERMS, monitoring.add_up_terms(terms))
+            update.replace(WAIT_TREND, monitoring.wait_by_region_and_month(totals))
+
+        waits = monitoring.physician_waits(feed, self.aliases, self.rules)
+        return self._follow(winner_changes(waits), WAIT_TREND, apply)
 
     def quality_windows(self, feed: DataFrame) -> StreamingQuery:
         """Keep the quality of submissions over a sliding week, from stored counts per day of sending."""
