@@ -49,3 +49,13 @@ def test_odd_turns_and_the_spans_to_train_on(spark, capsys):
     ]
     rendered.explain()
     assert "Python" not in capsys.readouterr().out
+
+
+def test_tied_and_missing_numbers_never_overfill_a_part(spark):
+    turns = [(1, number, "me", f"{number} {index}") for number in (0, None) for index in range(25)]
+    snapshot = [(2, *turn) for _, *turn in turns[:25]]
+    rows = frame(spark, TURNS, [*turns, *turns, *snapshot, *[(3, 0, "me", "again")] * 40])
+    *parts, repeated = sorted(format_conversations(rows, BRIEF, turns_per_part=8).collect())
+    assert [row[:3] for row in parts] == [(1, part, size) for part, size in enumerate([8] * 6 + [2])]
+    assert "".join(row.text for row in parts) == min(format_conversations(rows, BRIEF).collect()).text
+    assert repeated[:5] == (3, 0, 1, 1, "<me>again;")

@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 
 from wardclock.functions.columns import named
 from wardclock.llm.arrays import let, running
-from wardclock.llm.batches import store
+from wardclock.llm.batches import store, store_observing
 from wardclock.operators.lookup import lookup
+from wardclock.operators.ranking import ascending, with_positions
 
 _PART = ["conv_id", "block"]
 _LANES = ("low", "high")
+_ORDER = ["unnumbered", "number", "role", *_LANES]
 
 
 @dataclass(frozen=True)
@@ -41,7 +43,8 @@ def format_conversations(
 
     Returns conv_id, part, n_turns, n_copies, text and trained_spans: the code point ranges, ends exclusive, of the
     trained role's texts with their closing marks. A conversation is one row, with `part` 0, unless its turn numbers
-    pass a multiple of `turns_per_part`; then its parts' texts, in order, make up the whole.
+    pass a multiple of `turns_per_part` or it has more turns than that; then its parts' texts, in order, make up the
+    whole.
 
     A conversation is dropped if its roles and texts, in order, begin a longer one; the turn numbers themselves don't
     matter. Of `n_copies` equal conversations the lowest id stays. Repeated rows count once. Turns with equal numbers
@@ -52,23 +55,37 @@ def format_conversations(
     role = F.coalesce(F.col("role").cast("string"), F.lit(template.missing_role))
     text, number = F.coalesce(F.col("text").cast("string"), F.lit("")), F.col("turn").cast("long")
     digests = {lane: F.xxhash64(F.lit(lane), F.length(role), role, text) for lane in _LANES}
-    order = named(unnumbered=number.isNull(), number=number, role=role, **digests)
     block = F.zeroifnull(F.call_function("div", number, F.lit(turns_per_part)))
-    by_part = turns.where("conv_id IS NOT NULL").groupBy("conv_id", block.alias("block"))
+    place = named(block=block, unnumbered=number.isNull(), number=F.zeroifnull(number), role=role, **digests)
+    placed = turns.where("conv_id IS NOT NULL").select("conv_id", *place, text.alias("text"))
+    by_part = _in_bounded_blocks(placed, turns_per_part).groupBy(*_PART)
 
-    def gathered(*fields: Column) -> DataFrame:
+    def gathered(*fields: str) -> DataFrame:
         return by_part.agg(F.sort_array(F.collect_set(F.struct(*fields))).alias("turns"))
 
-    hashed = store(gathered(*order))
+    hashed = store(gathered(*_ORDER))
     places = store(_places(hashed))
     kept_parts = lookup(places, _maximal(hashed.join(places, _PART)), "conv_id", "inner")
     return (
-        gathered(*order, text.alias("text"))
+        gathered(*_ORDER, "text")
         .join(kept_parts, _PART)
         .select("conv_id", "part", "n_turns", "n_copies", *_rendered(F.col("turns"), template))
     )
 
 
+def _in_bounded_blocks(turns: DataFrame, limit: int) -> DataFrame:
+    """Cut each block that tied or missing numbers have overfilled into runs of `limit` distinct turns."""
+    sizes = turns.groupBy(*_PART).count()
+    crowded, seen = store_observing(sizes.where(F.col("count") > limit).select(*_PART), blocks=F.count("*"))
+    if not seen["blocks"]:
+        return turns
+    distinct = lookup(turns, crowded, _PART, "left_semi").select(*_PART, *_ORDER).distinct()
+    ranked = with_positions(distinct, ascending(*_ORDER), position=_PART).where(F.col("position") > limit)
+    later_runs = store(ranked.selectExpr(*_PART, *_ORDER, f"(position - 1) div {limit} AS run"))
+    block = F.struct("block", F.zeroifnull("run").alias("run"))
+    return lookup(turns, later_runs, _PART + _ORDER).withColumn("block", block)
+
+
 def _places(parts: DataFrame) -> DataFrame:
     """Each part's number, its size, and how many turns of its conversation come before it."""
     earlier_parts = _earlier_parts()
