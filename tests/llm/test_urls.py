@@ -7,7 +7,7 @@ import pytest
 from tests.llm.texts import keeps_clashing_columns, with_clashing_columns
 from tests.rows import frame
 from wardclock.llm.digest_index import DigestIndex
-from wardclock.llm.urls import ALLOW, BLOCK, Rule, judge_urls, suspect_domains
+from wardclock.llm.urls import ALLOW, BLOCK, Rule, judge_urls
 
 ENTRIES = [*["bad.example"] * 2, " HTTPS://Mixed.Example/Forum/ ", "deep.bad.example/a/b", "é.example", "", None]
 RULES = [Rule(ALLOW, "bad.example", "/fine"), Rule(ALLOW, "a.tie", "/"), Rule(BLOCK, "tie", "/xy")]
@@ -59,11 +59,6 @@ def test_stored_strings_settle_collisions_in_every_shard(spark):
     assert len(index.file_names) == 4 and np.flatnonzero(found).tolist() == list(range(0, 600, 3))
 
 
-def test_suspect_domains_go_by_whole_words(spark):
-    urls = ["a://m.Casino-Win.example/", "a://casino-win.example", "a://roads.example/ads", "a://ads2.test", None]
-    assert sorted(suspect_domains(column(spark, "url", urls)).collect()) == [("ads2.test",), ("casino-win.example",)]
-
-
 def test_an_unknown_verdict_is_refused(spark):
     with pytest.raises(ValueError, match="maybe"):
         judge_urls(column(spark, "url", []), column(spark, "entry", []), [Rule("maybe", "com")])

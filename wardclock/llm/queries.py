@@ -20,7 +20,7 @@ from wardclock.llm.decontamination import find_contamination
 from wardclock.llm.near_duplicates import near_duplicate_groups
 from wardclock.llm.repeats import remove_repeats
 from wardclock.llm.toxicity import score_toxicity, train_toxicity
-from wardclock.llm.urls import ALLOW, BLOCK, Rule, judge_urls, suspect_domains
+from wardclock.llm.urls import ALLOW, BLOCK, Rule, judge_urls
 from wardclock.operators.lookup import lookup
 from wardclock.operators.tuning import input_bytes, spread_files
 
@@ -99,11 +99,10 @@ def repeat_removals(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each page's verdict by the `URL_RULES`, or else by a blocklist of the crawl's own suspect domains."""
+def url_verdicts(spark: SparkSession, folder: str, blocklist: DataFrame) -> DataFrame:
+    """Each page's verdict by the `URL_RULES`, or else by whether an `entry` of the blocklist fits it."""
     pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url")
-    judged = judge_urls(pages, suspect_domains(pages), URL_RULES)
-    return judged.select("page_id", "host", "path", "rule", "verdict", "listed_as")
+    return judge_urls(pages, blocklist, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "listed_as")
 
 
 def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:

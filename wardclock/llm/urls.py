@@ -19,14 +19,6 @@ from wardclock.operators.tuning import computed_once
 
 ALLOW, BLOCK = "allow", "block"
 
-# Words that, in a host name, stand for gambling, pornography, pill shops, tracking and link farms.
-SUSPECT_WORDS = (
-    *("casino", "bets", "betting", "poker", "slots"),
-    *("adult", "porn", "xxx", "escort"),
-    *("pills", "viagra"),
-    *("ads", "adserver", "spam", "warez"),
-)
-
 _SHARD_BYTES = 32 << 20
 
 
@@ -72,19 +64,6 @@ def judge_urls(
     return listed.withColumns({"rule": rule["rule"], "verdict": F.coalesce(rule["verdict"], by_list)})
 
 
-def suspect_domains(pages: DataFrame, words: Sequence[str] = SUSPECT_WORDS) -> DataFrame:
-    """A blocklist drawn from a crawl: one `entry` for each domain whose first label has one of the `words` in it.
-
-    Only whole words count, as parted by hyphens and digits. So m.casino-win.example.com gives the entry
-    casino-win.example.com, and roads.example.com gives none.
-    """
-    host = _domain(_lower(F.regexp_extract(F.col("url").cast("string"), "://([^/?#]*)", 1)))
-    labels = F.reverse(F.split("host", r"\."))
-    telling = F.transform(labels, lambda label: F.arrays_overlap(F.split(label, "[^a-z]+"), F.lit(list(words))))
-    entry = _cut(F.col("host"), ".", -F.array_position(telling, True).cast("int"))
-    return pages.select(host.alias("host")).select(entry.alias("entry")).where("entry != ''").distinct()
-
-
 def _lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
