@@ -5,16 +5,21 @@ but the last return documents with the columns that they were given; where one c
 Extra columns pass through whatever their names, and an empty table stays empty.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardclock.llm import bpe
-from wardclock.llm.batches import store
+from wardclock.llm.batches import store, store_at
 from wardclock.llm.decontamination import find_contamination
 from wardclock.llm.near_duplicates import drop_near_duplicates
 from wardclock.llm.quality import judge_quality
 from wardclock.llm.queries import default_tokenizer, read_table
 from wardclock.llm.secret_scan import find_secrets
+from wardclock.session import create_session
+from wardclock.sources.files import require_new
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,6 +79,25 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> dict[str, DataFrame]:
+    """Like `run`, but each stage's result stays, under its name, in the new folder `output`. Returns them all."""
+    require_new(spark, output)
+    docs, results = read_table(spark, sf_dir, "documents"), {}
+    for name, stage in STAGES:
+        docs = results[name] = store_at(stage(spark, docs, sf_dir), f"{output}/{name}")
+    return results
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Prepare a corpus, and print how many documents each stage kept."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("input", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the result of each stage")
+    options = parser.parse_args(arguments)
+    for name, kept in run_into(create_session(), options.input, options.output).items():
+        print(f"{name}: {kept.count()} documents")
+
+
 def _set_aside(docs: DataFrame, *needed: str) -> DataFrame:
     """The columns that an operator needs, and each whole row as a `document`, where no added column can replace any."""
     return docs.select(*needed, F.struct("*").alias("document"))
@@ -85,3 +109,7 @@ def _restored(rows: DataFrame, new_text: Column) -> DataFrame:
         document = document.withField("n_chars", F.length(new_text).cast(columns["n_chars"].dataType))
     unchanged = new_text.eqNullSafe(F.col("text"))
     return rows.select(F.inline(F.array(F.when(unchanged, F.col("document")).otherwise(document))))
+
+
+if __name__ == "__main__":
+    main()

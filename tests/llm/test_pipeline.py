@@ -64,3 +64,13 @@ def test_later_stages_let_null_and_empty_texts_through(spark, tmp_path, stage):
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_tables(tmp_path, []))
     assert result.columns == ["doc_id", "token_ids", "n_tokens", "round_trips"] and result.isEmpty()
+
+
+def test_the_command_keeps_every_stage_and_overwrites_nothing(spark, tmp_path, capsys):
+    arguments = [write_tables(tmp_path, [(doc_id, TEXTS[doc_id]) for doc_id in (10, 20, 21, 30)]), f"{tmp_path}/out"]
+    corpus_pipeline.main(arguments)
+    kept = {name: pq.read_table(tmp_path / "out" / name).num_rows for name, _ in corpus_pipeline.STAGES}
+    assert list(kept.values()) == [3, 2, 1, 1, 1]
+    assert capsys.readouterr().out.splitlines() == [f"{name}: {size} documents" for name, size in kept.items()]
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.main(arguments)

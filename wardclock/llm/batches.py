@@ -87,6 +87,13 @@ def store(rows: DataFrame) -> DataFrame:
     return store_observing(rows).rows
 
 
+def store_at(rows: DataFrame, path: str) -> DataFrame:
+    """Like `store`, at a new `path` that outlasts the application."""
+    with default_settings(rows.sparkSession, _STEP_SETTINGS):
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def store_observing(rows: DataFrame, **aggregates: Column) -> Stored:
     """Like `store`, with some aggregates. The step's shuffle files, which may hold the corpus, are let go at once."""
     with default_settings(rows.sparkSession, _STEP_SETTINGS):
