@@ -11,7 +11,7 @@ from tests.llm import brute_force
 from tests.llm.texts import DOCUMENTS, documents, in_order, keeps_clashing_columns, sentence, with_clashing_columns
 from tests.rows import frame
 from wardclock.llm.repeats import remove_repeats
-from wardclock.llm.suffix_pieces import Cutter
+from wardclock.llm.suffix_pieces import Cutter, combined_batch
 from wardclock.llm.suffix_sort import multikey_quicksort
 
 
@@ -55,6 +55,14 @@ def test_each_window_is_in_one_piece_and_equal_windows_have_their_lead_at_one_pl
     assert starts == list(range(len(data) - length + 1))
 
 
+def test_a_periodic_text_takes_a_few_rows_and_not_one_per_period():
+    text, cutter = b"ab " * 50_000, Cutter(400)
+    pieces = list(cutter.pieces(b"", text, range(len(cutter.lead_hashes(text)))))
+    combined = combined_batch(pieces).to_pylist()
+    assert len(pieces) > 49_000 and len(combined) < 30
+    assert set().union(*(range(row["start"], row["end"]) for row in combined)) == set(range(len(text)))
+
+
 @pytest.mark.parametrize("length", [1, 9, 60])
 def test_removal_equals_counting_every_window(spark, length):
     assert_as_brute_force(in_order(remove_repeats(documents(spark, patchwork(length, 80)), length)), length)
@@ -70,6 +78,7 @@ def test_odd_rows_have_their_stated_fates(spark):
     long, shared, short = sentence(1, 40_000), sentence(2, 100)[:400], sentence(3, 100)[:399]
     rows = [(1, None), (2, ""), (3, short), (4, short), (5, f"{long}è{shared}|"), (None, f"¨{shared}")]
     rows += [(6, sentence(4, 100)), (6, sentence(4, 100)), (6, sentence(5, 100)), (None, long[32_700:33_300])]
+    rows += [(7, f"{sentence(6, 9)}{'ab ' * 30_000}{sentence(7, 9)}{'z' * 401}")]
     found = remove_repeats(with_clashing_columns(frame(spark, DOCUMENTS, rows))).collect()
     assert_as_brute_force(found, 400)
     assert len(found) == len(rows) and keeps_clashing_columns(found)

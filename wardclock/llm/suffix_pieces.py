@@ -65,9 +65,12 @@ class Cutter:
 
     def pieces(self, owner: bytes, text: bytes, wanted: Sequence[int]) -> Iterator[Piece]:
         """The pieces with the `wanted` places among the `lead_hashes`."""
-        if wanted:
-            for start, end, anchor, _ in np.hstack(list(self._runs(text))).T[sorted(wanted)].tolist():
+        places, done = np.sort(np.array(wanted, int)), 0
+        for runs in self._runs(text):
+            first, last = np.searchsorted(places, [done, done + runs.shape[1]])
+            for start, end, anchor, _ in runs.T[places[first:last] - done].tolist():
                 yield Piece(owner, start, end, anchor - start, self.lead_size, text[start:end])
+            done += runs.shape[1]
 
     def _runs(self, text: bytes) -> Iterator[np.ndarray]:
         """For one stretch of the text after another: the starts, ends, anchors and lead hashes of its pieces."""
@@ -100,12 +103,17 @@ def read_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[Piece]:
 
 
 def combined_batch(pieces: Iterable[Piece]) -> pa.RecordBatch:
-    """Some pieces as a batch in which equal ones are marked as copies, and only the first of them has its content."""
+    """Some pieces as a batch in which equal ones are marked as copies, and only the first of them has its content.
+
+    Neighbouring copies without content become one, so a text that repeats a few bytes over and over takes few rows.
+    """
     rows, first_with = [], {}
     for piece in pieces:
         first = first_with.setdefault(piece.content, len(rows))
         if first < len(rows):
             rows[first] = rows[first]._replace(is_copy=True)
-            piece = piece._replace(content=None, is_copy=True)
+            piece, last = piece._replace(content=None, is_copy=True), rows[-1]
+            if last.content is None and last.owner == piece.owner and last.start <= piece.start <= last.end:
+                piece = rows.pop()._replace(end=max(last.end, piece.end))
         rows.append(piece)
     return pa.record_batch(list(map(list, zip(*rows))), schema=PIECES)
