@@ -43,6 +43,7 @@ class Tokenizer:
         self._rank_in_slot[self._hash.slots(list(ranks))] = list(ranks.values())
         by_rank = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
+        self._lengths = pc.binary_length(self._tokens).to_pylist()
         self._merged: dict[bytes, bytes] = {}
 
     @classmethod
@@ -90,21 +91,23 @@ class Tokenizer:
 
     def _merge(self, piece: bytes) -> list[int]:
         """Join the neighbours that make the token of lowest rank, the leftmost first, until none make a token."""
-        rank_of, size = self._ranks.get, len(piece)
+        rank_of, size, lengths = self._ranks.get, len(piece), self._lengths
         # A part is known by its first byte. One that has been merged away, like the end, is followed by 0.
         following, preceding = [*range(1, size + 1), 0], list(range(-1, size))
-        heap = [(rank, at, at + 2) for at in range(size - 1) if (rank := rank_of(piece[at : at + 2])) is not None]
+        # An entry is a rank and a place in one number. It is stale if the two parts there now have another length.
+        heap = [rank * size + at for at in range(size - 1) if (rank := rank_of(piece[at : at + 2])) is not None]
         heapify(heap)
         while heap:
-            _, start, end = heappop(heap)
+            entry = heappop(heap)
+            start = entry % size
             middle = following[start]
-            if not middle or following[middle] != end:
+            if not middle or (end := following[middle]) - start != lengths[entry // size]:
                 continue
             following[start], following[middle], preceding[end] = end, 0, start
             if start and (rank := rank_of(piece[preceding[start] : end])) is not None:
-                heappush(heap, (rank, preceding[start], end))
+                heappush(heap, rank * size + preceding[start])
             if end < size and (rank := rank_of(piece[start : following[end]])) is not None:
-                heappush(heap, (rank, start, following[end]))
+                heappush(heap, rank * size + start)
         return [rank_of(piece[start:end]) for start, end in enumerate(following) if end]
 
 
