@@ -69,6 +69,13 @@ def test_nearly_all_random_keys_are_found_in_every_encoding(spark):
         assert sum(span.encoding == encoding for span in caught) >= 0.75 * len(caught)
 
 
+def test_a_very_long_token_is_judged_by_all_of_it(spark):
+    key = "".join(random.Random(11).choices(randomness.ALPHABETS["base64"], k=60_000))
+    orderly_end = key[:50_000] + "aB3" * 3000
+    found = in_order(find_secrets(documents(spark, [f"data {key}.", orderly_end])))
+    assert [row.redacted_text for row in found] == ["data [SECRET].", orderly_end]
+
+
 def test_each_test_of_the_battery_has_its_textbook_value(spark):
     symbols, size = F.lit([0, 1, 2, 3, 3, 3, 3, 3]), F.lit(4)
     tests = (randomness.uniformity_score, randomness.runs_score, randomness.serial_correlation_score)

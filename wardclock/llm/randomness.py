@@ -54,11 +54,13 @@ def randomness_p_value(token: Column, encoding: Column) -> Column:
         ordered = F.sort_array(F.transform(scores, lambda score: two_sided_p_value(score)))
         return F.array_min(F.transform(ordered, lambda p_value, rank: p_value * 3 / (rank + 1)))
 
-    def of_alphabet(letters: Column) -> Column:
-        symbols = F.transform(F.split(token, ""), lambda character: F.instr(letters, character) - 1)
+    # Bytes are reached by their place, so even a token of megabytes is never held as a string per character.
+    def of_bytes(data: Column, letters: Column) -> Column:
+        places = F.sequence(F.lit(1), F.length(data))
+        symbols = F.transform(places, lambda place: F.instr(letters, F.substring(data, place, 1).cast("string")) - 1)
         return let(symbols, lambda values: let(F.length(letters), lambda size: of_symbols(values, size)))
 
-    return let(alphabet, of_alphabet)
+    return let(token.cast("binary"), lambda data: let(alphabet, lambda letters: of_bytes(data, letters)))
 
 
 def uniformity_score(symbols: Column, size: Column) -> Column:
@@ -68,10 +70,13 @@ def uniformity_score(symbols: Column, size: Column) -> Column:
     """
     length = F.size(symbols)
 
+    def count_of(symbol: Column) -> Column:
+        return length - F.size(F.array_remove(symbols, symbol.cast("int")))
+
     def over(cells: Column) -> Column:
         def deviation(cell: Column) -> Column:
             first, end = F.floor(cell * size / cells), F.floor((cell + 1) * size / cells)
-            seen = F.size(F.filter(symbols, lambda symbol: (symbol >= first) & (symbol < end)))
+            seen = total(F.transform(F.sequence(first, end - 1), count_of))
             expected = length * (end - first) / size
             return F.pow(seen - expected, 2) / expected
 
@@ -126,5 +131,5 @@ def passing(tokens: Column, false_discovery_rate: float) -> Column:
 
 
 def _over_neighbours(symbols: Column, term: Callable[[Column, Column], Column]) -> Column:
-    steps = F.size(symbols) - 1
-    return total(F.zip_with(F.slice(symbols, 1, steps), F.slice(symbols, 2, steps), term))
+    places = F.sequence(F.lit(1), F.size(symbols) - 1)
+    return F.aggregate(places, F.lit(0.0), lambda so_far, place: so_far + term(symbols[place - 1], symbols[place]))
