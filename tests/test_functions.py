@@ -99,3 +99,9 @@ def test_cards_round_half_to_even_and_show_no_negative_zero(applied):
     percents = {12.5: "12%", 13.5: "14%", 12.500000000001: "12%"}
     assert applied(lambda value: measures.card_text(value, 1, " hrs"), hours, "double") == hours
     assert applied(lambda value: measures.card_text(value, 0, "%"), percents, "double") == percents
+
+
+def test_binary_units_give_back_the_very_number(applied):
+    values = [0.0, 0.1, -3.0, 2.0**52 + 1, 5e-324, sys.float_info.min, -sys.float_info.max, float("inf")]
+    found = applied(lambda value: F.struct(*numbers.binary_units(value)), values, "double")
+    assert {value: unit * units for value, (unit, units) in found.items()} == dict(zip(values, values))
