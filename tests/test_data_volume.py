@@ -13,6 +13,7 @@ from pyspark.sql import DataFrameWriter
 from tests.compare import assert_same_rows
 from tests.rows import arrow_table, raw
 from wardclock import schema
+from wardclock.operators.narrowing import narrow_down
 from wardclock.queries import refreshes
 from wardclock.sources.tables import Tables
 
@@ -77,3 +78,12 @@ def test_a_merged_batch_shuffles_the_stored_facts_once_for_each_table(spark, tab
     for plan in (latest[schema.FACT_TABLE], latest[schema.MART_TABLE]):
         assert last_shuffle(plan) == ["reporting_period", "hospital_key"]
         assert not re.search("LeftSemi|LeftAnti|REBALANCE", plan)
+
+
+def test_narrowing_does_not_copy_an_entrys_tokens_into_each_of_its_buckets(spark, writes):
+    own = "sequence(100 * id + 100, 100 * id + 149 - int(id = 7))"
+    entries = spark.range(100).selectExpr("id AS entry", f"concat(sequence(0L, 4L), {own}) AS tokens")
+    found = narrow_down(spark.range(5).selectExpr("id AS probe", "array(id) AS tokens"), entries)
+    assert_same_rows(found.collect(), [(probe, 7, 99) for probe in range(5)])
+    stored = [file["tokens"].to_pylist() for write in writes for file in write.files if "tokens" in file.column_names]
+    assert sum(len(tokens) for file in stored for tokens in file) < 2 * 100 * 55

@@ -107,7 +107,8 @@ def _candidates(names: DataFrame) -> DataFrame:
     trials = F.when(F.col("hidden"), F.lit([False])).otherwise(F.lit([False, True]))
     offered = names.where("hospital IS NOT NULL").withColumn("in_trial", F.explode(trials))
     asking = names.where("NOT listed").union(_trial(names)).withColumn("in_trial", F.col("listed"))
-    asking = asking.withColumn("probe", F.struct(*_ASKER))
+    # A name has dozens of clues, so these carry only its hash.
+    asking = asking.withColumn("probe", F.xxhash64(*_ASKER))
     given = materialize(_clues(offered).select("clue", "kind", "spelling", "hospital", "in_trial"))
     asked = materialize(_clues(asking).where("form != 'initials'").select("probe", "clue"))
 
@@ -125,11 +126,12 @@ def _candidates(names: DataFrame) -> DataFrame:
         by_own_clues.selectExpr("probe", "owner.candidate", "owner.kind", "owner.spelling AS known")
         .unionByName(by_shared_clues)
         .unionByName(by_typos)
-        .groupBy(*(F.col("probe")[name].alias(name) for name in _ASKER), "candidate")
+        .groupBy("probe", "candidate")
         .agg(*named(**clues, sharing_a_clue=F.collect_set("known")))
+        .join(asking.select("probe", *_ASKER).distinct(), "probe")
         .withColumn("nearest", F.array_min(F.transform("sharing_a_clue", _edits_from)))
         .selectExpr("*", "nearest.*", "candidate = hospital AS is_right", "in_trial AND NOT held_out AS training")
-        .drop("sharing_a_clue", "nearest")
+        .drop("probe", "sharing_a_clue", "nearest")
     )
 
 

@@ -17,14 +17,17 @@ def narrow_down(probes: DataFrame, entries: DataFrame) -> DataFrame:
     its tokens that still tells some apart, and so on, until one entry is left or no token helps. Of those left it
     gets the one with the fewest tokens. A probe that shares no token with any entry gets no row. Probes that
     choose alike share one bucket of entries, so the work follows the entries and not the pairs.
+
+    Within a bucket an entry is only a number, and has only the tokens that the bucket's probes ask about.
     """
+    plainest_first = entries.selectExpr("entry", "array_distinct(tokens) AS tokens").orderBy(F.size("tokens"), "entry")
+    ranked = materialize(plainest_first.withColumn("rank", F.monotonically_increasing_id()))
     asking = probes.selectExpr("probe", "tokens", "0L AS bucket", f"{2**63 - 1}L AS size")
-    members, steps = entries.selectExpr("entry", "array_distinct(tokens) AS tokens", "0L AS bucket"), []
+    members, steps = ranked.selectExpr("rank", "tokens", "0L AS bucket"), []
     while True:
-        members = _finer(members)
-        plainest = F.min(F.struct(F.size("tokens"), "entry"))["entry"]
-        buckets = members.groupBy("bucket").agg(*named(finer_size=F.count("*"), entry=plainest))
-        choice = F.struct(*named(size="finer_size"), "bucket", "entry", "tokens")
+        places = _finer(members)
+        buckets = places.groupBy("bucket").agg(*named(finer_size=F.count("*"), rank=F.min("rank")))
+        choice = F.struct(*named(size="finer_size"), "bucket", "rank")
         chosen, seen = materialize_observing(
             lookup(_finer(asking), buckets, "bucket", "inner")
             .where("finer_size < size")
@@ -35,12 +38,23 @@ def narrow_down(probes: DataFrame, entries: DataFrame) -> DataFrame:
         )
         steps.append(chosen)
         if not seen["undecided"]:
-            narrowest = named(entry=F.min_by("entry", "size"), rivals=F.min("size") - 1)
-            return reduce(DataFrame.union, steps).groupBy("probe").agg(*narrowest)
-        asking = chosen.where("size > 1").drop("entry")
-        members = materialize(lookup(members, asking.select("bucket").distinct(), "bucket", "left_semi"))
+            narrowest = named(rank=F.min_by("rank", "size"), rivals=F.min("size") - 1)
+            found = reduce(DataFrame.union, steps).groupBy("probe").agg(*narrowest)
+            return lookup(found, ranked.drop("tokens"), "rank", "inner").select("probe", "entry", "rivals")
+        asking = materialize(chosen.where("size > 1").drop("rank").join(probes, "probe"))
+        members = materialize(_asked_about(places, ranked, asking))
+
+
+def _asked_about(places: DataFrame, ranked: DataFrame, asking: DataFrame) -> DataFrame:
+    """The entries in the buckets of the `asking` probes, each with the tokens that it shares with one of those."""
+    asked = asking.select("bucket", F.explode("tokens").alias("token"))
+    wanted = asked.groupBy("bucket").agg(F.collect_set("token").alias("wanted"))
+    staying = lookup(places, wanted.select("bucket"), "bucket", "left_semi").join(ranked.drop("entry"), "rank")
+    shared = F.array_intersect("wanted", "tokens").alias("tokens")
+    return lookup(staying, wanted, "bucket", "inner").select("rank", shared, "bucket")
 
 
 def _finer(rows: DataFrame) -> DataFrame:
-    """Each row once per token, in the part of its bucket that has this token."""
-    return rows.withColumn("bucket", F.explode(F.transform("tokens", lambda token: F.xxhash64("bucket", token))))
+    """Each row once per token, in the part of its bucket that has this token. The tokens stay behind."""
+    parts = F.transform("tokens", lambda token: F.xxhash64("bucket", token))
+    return rows.withColumn("bucket", F.explode(parts)).drop("tokens")
