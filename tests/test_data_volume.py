@@ -11,9 +11,11 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.compare import assert_same_rows
-from tests.rows import arrow_table, raw
+from tests.rows import arrow_table, frame, raw
 from wardclock import schema
+from wardclock.jobs import upkeep
 from wardclock.operators.narrowing import narrow_down
+from wardclock.plans import staging, star
 from wardclock.queries import refreshes
 from wardclock.sources.tables import Tables
 
@@ -87,3 +89,20 @@ def test_narrowing_does_not_copy_an_entrys_tokens_into_each_of_its_buckets(spark
     assert_same_rows(found.collect(), [(probe, 7, 99) for probe in range(5)])
     stored = [file["tokens"].to_pylist() for write in writes for file in write.files if "tokens" in file.column_names]
     assert sum(len(tokens) for file in stored for tokens in file) < 2 * 100 * 55
+
+
+def plain_fact(tables):
+    return star.fact(star.best_submissions(staging.submissions(tables.export, tables.aliases)), tables.labels)
+
+
+def test_corrections_of_keys_that_are_not_stored_put_no_rows_in_contest(spark, tables, warehouse, writes):
+    with warehouse.update() as update:
+        fact = update.replace(schema.FACT_TABLE, plain_fact(tables))
+        update.replace(schema.MART_TABLE, star.mart(fact))
+        upkeep.store_hospitals(update, fact.groupBy("hospital_key", "oh_region", "peer_group").count())
+    moves = [("yew", "oak"), ("ash site", "ash"), ("elm site", "elm")]
+    upkeep.rekey_hospitals(warehouse, frame(spark, {"hospital_key": "string", "new_key": "string"}, moves))
+    held = [file for write in writes if write.name == "held" for file in write.files]
+    assert {key for file in held for key in file["hospital_key"].to_pylist()} == {"yew", "oak"}
+    traced = upkeep.traced_facts(warehouse.current()).select("hospital_key", "merged_rows", "moved_rows")
+    assert_same_rows(traced.collect(), [("ash", 1, 0), ("elm", 1, 0), ("oak", 2, 1)] * 16)

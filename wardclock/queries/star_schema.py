@@ -87,8 +87,7 @@ def hospital_rekey(spark: SparkSession, folder: str) -> DataFrame:
 
     _, corrections = side_by_side(spark, store_start, lambda: key_corrections(tables.export, tables.aliases))
     upkeep.rekey_hospitals(warehouse, corrections)
-    traced = warehouse.read(schema.FACT_TABLE).join(warehouse.read(schema.REKEYED_ROWS), [*schema.NATURAL_KEY], "left")
-    return traced.fillna({"merged_rows": 1, "moved_rows": 0}).select(*schema.FACT, "merged_rows", "moved_rows")
+    return upkeep.traced_facts(warehouse.current())
 
 
 def mart_month_backfill(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,8 +100,8 @@ def mart_month_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _fact(tables: Tables) -> DataFrame:
-    rows = staging.submissions(tables.export_to_clean, staging.aliases_with_names(tables.aliases))
-    return star.fact(star.best_submissions(rows), tables.labels)
+    best = star.best_of_raw(tables.export_to_clean, staging.aliases_with_names(tables.aliases))
+    return star.fact(best, tables.labels)
 
 
 def _mart(tables: Tables) -> DataFrame:
