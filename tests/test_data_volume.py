@@ -1,5 +1,6 @@
 """What jobs shuffle and write on the way to their results. All hospitals and figures are made up for the tests."""
 
+import gzip
 import re
 from datetime import datetime
 from pathlib import Path
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrameWriter
 from tests.compare import assert_same_rows
 from tests.rows import arrow_table, frame, raw
 from wardclock import schema
-from wardclock.jobs import upkeep
+from wardclock.jobs import intake, upkeep
 from wardclock.operators.narrowing import narrow_down
 from wardclock.plans import staging, star
 from wardclock.queries import refreshes
@@ -106,3 +107,22 @@ def test_corrections_of_keys_that_are_not_stored_put_no_rows_in_contest(spark, t
     assert {key for file in held for key in file["hospital_key"].to_pylist()} == {"yew", "oak"}
     traced = upkeep.traced_facts(warehouse.current()).select("hospital_key", "merged_rows", "moved_rows")
     assert_same_rows(traced.collect(), [("ash", 1, 0), ("elm", 1, 0), ("oak", 2, 1)] * 16)
+
+
+def first_extract(query, tables, monkeypatch):
+    """The records in the gzipped files from which a query starts its first refresh. The query is stopped there."""
+    records = []
+
+    def read(spark, path):
+        for file in Path(path).glob("part-*"):
+            records.extend(gzip.decompress(file.read_bytes()).splitlines()[1:])
+        raise InterruptedError
+
+    monkeypatch.setattr(intake, "read_raw_csv", read)
+    with pytest.raises(InterruptedError):
+        query(tables.spark, tables.folder)
+    return records
+
+
+def test_the_handoff_refreshes_from_a_whole_compressed_extract(tables, monkeypatch):
+    assert len(first_extract(refreshes.fixed_path_handoff, tables, monkeypatch)) == tables.export.count()
