@@ -126,3 +126,7 @@ def first_extract(query, tables, monkeypatch):
 
 def test_the_handoff_refreshes_from_a_whole_compressed_extract(tables, monkeypatch):
     assert len(first_extract(refreshes.fixed_path_handoff, tables, monkeypatch)) == tables.export.count()
+
+
+def test_the_csv_refresh_starts_from_a_whole_compressed_extract(tables, monkeypatch):
+    assert len(first_extract(refreshes.refresh_from_csv, tables, monkeypatch)) == tables.export.count()
