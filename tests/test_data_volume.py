@@ -17,7 +17,7 @@ from wardclock import schema
 from wardclock.jobs import intake, upkeep
 from wardclock.operators.narrowing import narrow_down
 from wardclock.plans import staging, star
-from wardclock.queries import refreshes
+from wardclock.queries import refreshes, star_schema
 from wardclock.sources.tables import Tables
 
 HOSPITALS = ("ash", "elm", "oak", "yew")
@@ -130,3 +130,11 @@ def test_the_handoff_refreshes_from_a_whole_compressed_extract(tables, monkeypat
 
 def test_the_csv_refresh_starts_from_a_whole_compressed_extract(tables, monkeypatch):
     assert len(first_extract(refreshes.refresh_from_csv, tables, monkeypatch)) == tables.export.count()
+
+
+def test_a_large_feed_meets_the_stored_facts_by_hospital_and_without_a_join(spark, tables, writes, as_if_large):
+    merged = star_schema.fact_merge_resubmissions(spark, tables.folder)
+    (contest,) = (write.plan for write in writes if "to_beat" in write.plan)
+    assert "Join" not in contest and last_shuffle(contest) == last_shuffle(plan_of(merged)) == ["hospital_key"]
+    changed = merged.where("change_type != 'unchanged'").select("hospital_key", "patient_volume", "change_type")
+    assert changed.collect() == [("elm", 300, "updated")]

@@ -41,8 +41,11 @@ class ChangeLog:
         update.replace(self.name, self.latest(update.read(self.name)))
 
     def changes_since(self, outputs: Outputs, version: int) -> DataFrame:
-        """The one current row of each key, marked as inserted, updated or unchanged since `version`."""
-        entries = outputs.read(self.name)
+        """The one current row of each key, marked as inserted, updated or unchanged since `version`.
+
+        Entries are shuffled by the key's first column alone, so that neighbours stay together and compress well.
+        """
+        entries = outputs.read(self.name).repartition(self.key[0])
         columns = entries.drop(VERSION).columns
         values, number = F.struct(*(name for name in columns if name not in self.key)), F.col(VERSION)
         compared = entries.groupBy(*self.key).agg(

@@ -8,6 +8,7 @@ from wardclock.functions import periods
 from wardclock.functions.columns import named
 from wardclock.functions.numbers import or_zero
 from wardclock.jobs.change_log import VERSION, ChangeLog
+from wardclock.operators.tuning import fits_broadcast
 from wardclock.plans import staging, star
 from wardclock.rules import DEFAULT_RULES, Rules
 from wardclock.schema import FACT_TABLE, HOSPITAL_MONTH, MART_MEASURES, MART_TABLE, NATURAL_KEY
@@ -27,10 +28,13 @@ def merge_feed_into_fact(
     merged again. To keep the plain tables of a refresh current instead, see `upkeep.merge_feed`.
     """
     sent = feed.withColumn("batch", periods.month_number("submitted_at"))
-    best = star.best_submissions(staging.submissions(sent, aliases, rules), per=["batch"])
+    best = star.best_of_raw(sent, aliases, rules, per=["batch"])
     with held(star.fact(best, labels, rules)) as (challengers, _):
         # The stored table is by far the largest input, so it is consulted once for all batches.
-        stored = warehouse.read(FACT_LOG.name).drop(VERSION).join(challengers, list(NATURAL_KEY), "left_semi")
+        stored = warehouse.read(FACT_LOG.name).drop(VERSION, "hospital_name", "indicator_label", "over_target_flag")
+        if fits_broadcast(challengers):
+            # With more challengers, picking out their rivals would shuffle more than it spares.
+            stored = stored.join(F.broadcast(challengers), list(NATURAL_KEY), "left_semi")
         wins, seen = materialize_observing(_wins_in_turn(stored, challengers), batches=F.collect_set("batch"))
     for batch in sorted(seen["batches"]):
         with warehouse.update() as update:
@@ -82,10 +86,11 @@ def _wins_in_turn(stored: DataFrame, challengers: DataFrame) -> DataFrame:
     in_turn = Window.partitionBy(*NATURAL_KEY).orderBy(F.asc_nulls_first("batch"))
     return (
         challengers.unionByName(stored, allowMissingColumns=True)
+        .repartition("hospital_key")
         .withColumn("to_beat", F.min(star.precedence()).over(in_turn.rowsBetween(Window.unboundedPreceding, -1)))
         .where(F.isnotnull("batch") & (F.isnull("to_beat") | (star.precedence() < F.col("to_beat"))))
         .drop("to_beat")
-        .sortWithinPartitions("batch")
+        .sortWithinPartitions("batch", *NATURAL_KEY)
     )
 
 
