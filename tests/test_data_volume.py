@@ -3,6 +3,7 @@
 import gzip
 import re
 from datetime import datetime
+from itertools import groupby
 from pathlib import Path
 from typing import NamedTuple
 
@@ -138,3 +139,15 @@ def test_a_large_feed_meets_the_stored_facts_by_hospital_and_without_a_join(spar
     assert "Join" not in contest and last_shuffle(contest) == last_shuffle(plan_of(merged)) == ["hospital_key"]
     changed = merged.where("change_type != 'unchanged'").select("hospital_key", "patient_volume", "change_type")
     assert changed.collect() == [("elm", 300, "updated")]
+
+
+def hospital_runs(write):
+    """One key for each run of neighbouring rows of a hospital."""
+    return sorted(key for file in write.files for key, _ in groupby(file["hospital_key"].to_pylist()))
+
+
+def test_the_fact_export_is_sorted_from_rows_that_lie_by_hospital(spark, tables, writes, as_if_large):
+    exported = star_schema.fact_csv_export(spark, tables.folder)
+    assert hospital_runs(writes[0]) == sorted(HOSPITALS)
+    in_order = sorted(exported.select("period_date", "hospital_name", "indicator_code", "position").collect())
+    assert [row.position for row in in_order] == list(range(1, 65))
