@@ -13,11 +13,11 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.compare import assert_same_rows
-from tests.rows import arrow_table, frame, raw
+from tests.rows import arrow_table, fixed_width_line, frame, raw
 from wardclock import schema
 from wardclock.jobs import intake, upkeep
 from wardclock.operators.narrowing import narrow_down
-from wardclock.plans import staging, star
+from wardclock.plans import legacy, staging, star
 from wardclock.queries import refreshes, star_schema
 from wardclock.sources.tables import Tables
 
@@ -151,3 +151,15 @@ def test_the_fact_export_is_sorted_from_rows_that_lie_by_hospital(spark, tables,
     assert hospital_runs(writes[0]) == sorted(HOSPITALS)
     in_order = sorted(exported.select("period_date", "hospital_name", "indicator_code", "position").collect())
     assert [row.position for row in in_order] == list(range(1, 65))
+
+
+def test_sources_are_compared_where_their_facts_lie(spark, tables, as_if_large):
+    export = [raw("Ash"), raw("Ash", "202408"), raw("Ash", "202409"), raw("Elm"), raw("Yew")]
+    dump = [raw("Ash Site"), raw("Ash", "202408", hours=""), raw("Oak"), raw("Yew", "soon")]
+    lines = frame(spark, schema.DUMP_LINES, enumerate(map(fixed_width_line, dump)))
+    found = legacy.reconcile_sources(frame(spark, schema.RAW, export), lines, tables.aliases)
+    assert last_shuffle(plan_of(found)) == ["hospital_key"] and plan_of(found).count("Join") == 1
+    assert_same_rows(
+        found.select("hospital_key", "reporting_period", "finding").collect(),
+        [("ash", "202408", "differs"), ("ash", "202409", "only_csv"), ("oak", "202407", "only_dump")],
+    )

@@ -4,7 +4,7 @@ The old job cleans nothing: case and period format tell keys apart, '85%' is no
 checked, and a missing value sorts below every number.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardclock.functions import numbers
@@ -12,7 +12,7 @@ from wardclock.functions.columns import named, sums
 from wardclock.operators.lookup import lookup
 from wardclock.plans import staging, star
 from wardclock.rules import ANY_FINITE, DEFAULT_RULES, Rules
-from wardclock.schema import FIELD_WIDTHS, NATURAL_KEY, NUMBER_COLUMNS
+from wardclock.schema import FIELD_WIDTHS, NATURAL_KEY, NUMBER_COLUMNS, RAW_COLUMNS
 from wardclock.sources.fixed_width import cut_lines
 from wardclock.sources.scratch import materialize, materialize_if_large
 
@@ -57,21 +57,22 @@ def migration_diff(lines: DataFrame, aliases: DataFrame, rules: Rules = DEFAULT_
 def reconcile_sources(
     export: DataFrame, lines: DataFrame, aliases: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """The keys on which the facts of the CSV export and of the dump disagree, for the hospitals in the dump."""
-    compared = {"avg_hours": "avg_hours", "volume": "patient_volume", "pct": "pct_within_target"}
-
-    def facts(rows: DataFrame, side: str) -> DataFrame:
-        return star.best_submissions(rows).select(*NATURAL_KEY, F.struct(*named(**compared)).alias(side))
+    """The keys on which the facts of the CSV export and of the dump disagree, for the hospitals in the dump.
 
-    dump = materialize(facts(staging.submissions(cut_lines(lines), aliases, rules), "dump"))
-    hospitals = dump.select("hospital_key").distinct()
-    covered = lookup(staging.with_hospital_key(export, aliases), hospitals, "hospital_key", "left_semi")
+    The facts of both sources are built together, by hospital, and are compared where they then lie.
+    """
+    compared = {"avg_hours": "avg_hours", "volume": "patient_volume", "pct": "pct_within_target"}
+    sources = {"csv": export, "dump": cut_lines(lines)}
+    raw = DataFrame.union(*(rows.select(*RAW_COLUMNS, F.lit(side).alias("side")) for side, rows in sources.items()))
+    facts = {side: F.max(F.when(F.col("side") == side, F.struct(*named(**compared)))) for side in sources}
     finding = F.when(F.isnull("dump"), "only_csv").when(F.isnull("csv"), "only_dump").otherwise("differs")
     side_by_side = {f"{side}_{name}": f"{side}.{name}" for name in compared for side in ("csv", "dump")}
     return (
-        facts(staging.parse_fields(covered, rules), "csv")
-        .join(dump, list(NATURAL_KEY), "full")
-        .where("csv IS DISTINCT FROM dump")
+        star.best_of_raw(raw, aliases, rules, per=["side"])
+        .groupBy(*NATURAL_KEY)
+        .agg(*named(**facts))
+        .withColumn("dump_facts", F.count("dump").over(Window.partitionBy("hospital_key")))
+        .where("dump_facts > 0 AND csv IS DISTINCT FROM dump")
         .select(*NATURAL_KEY, *named(finding=finding, **side_by_side))
     )
 
