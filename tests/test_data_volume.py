@@ -19,6 +19,7 @@ from wardclock.jobs import intake, upkeep
 from wardclock.operators.narrowing import narrow_down
 from wardclock.plans import legacy, staging, star
 from wardclock.queries import refreshes, star_schema
+from wardclock.reports import bi
 from wardclock.sources.tables import Tables
 
 HOSPITALS = ("ash", "elm", "oak", "yew")
@@ -163,3 +164,13 @@ def test_sources_are_compared_where_their_facts_lie(spark, tables, as_if_large):
         found.select("hospital_key", "reporting_period", "finding").collect(),
         [("ash", "202408", "differs"), ("ash", "202409", "only_csv"), ("oak", "202407", "only_dump")],
     )
+
+
+def test_drilling_down_does_not_shuffle_the_export_to_meet_a_large_alias_list(spark, tables, setting, tmp_path):
+    setting("spark.sql.autoBroadcastJoinThreshold", "16k")
+    entries = [("old ash", "ash"), ("ash", "new ash"), *((f"site {number}", f"h{number}") for number in range(5000))]
+    pq.write_table(arrow_table(schema.ALIASES, entries), tmp_path / "hospital_aliases.parquet")
+    export = [raw("Old Ash", hours="9"), raw("Old Ash", code="LOS_ADMITTED"), raw("Ash", volume="500"), raw("Site 1")]
+    found = bi.drill_through(frame(spark, schema.RAW, export), tables.aliases, tables.labels, per_month=1)
+    assert "hashpartitioning(alias_key" not in plan_of(found)
+    assert_same_rows(found.select("hospital_key", "avg_hours").collect(), [("ash", 9), ("ash", 2.5)])

@@ -9,7 +9,7 @@ from wardclock import schema
 from wardclock.functions import measures
 from wardclock.functions.columns import named, sums
 from wardclock.operators.ranking import with_positions
-from wardclock.plans import monitoring, staging, star
+from wardclock.plans import staging, star
 from wardclock.reports.selection import select, totals
 from wardclock.rules import DEFAULT_RULES, Rules
 from wardclock.sources.scratch import materialize
@@ -98,17 +98,20 @@ def drill_through(
     """All fact rows behind each month's longest physician waits.
 
     The chosen hospital-months number at most `per_month` for each month of the accepted years. So they
-    are broadcast, and for the other indicators only their submissions are cleaned and shuffled.
+    are broadcast, and for the other indicators only their submissions are cleaned and shuffled. To find
+    those takes only the alias entries that lead to a chosen hospital or away from one.
     """
     longest_first = Window.partitionBy("reporting_period").orderBy(F.desc("avg_hours"), "hospital_key")
     longest = materialize(
-        star.best_submissions(monitoring.physician_waits(raw, aliases, rules))
+        star.best_of_raw(staging.only_indicators(raw, schema.PHYSICIAN_WAIT), aliases, rules)
         .where("avg_hours IS NOT NULL")
         .select(*schema.HOSPITAL_MONTH, F.row_number().over(longest_first).alias("wait_rank"))
         .where(F.col("wait_rank") <= per_month)
     )
     chosen = F.broadcast(longest)
-    their_hospitals = staging.with_hospital_key(raw, aliases).join(chosen, "hospital_key", "left_semi")
+    ends = aliases.withColumn("hospital_key", F.explode(F.array(*schema.ALIASES)))
+    their_aliases = materialize(ends.join(chosen, "hospital_key", "left_semi").drop("hospital_key").distinct())
+    their_hospitals = staging.with_hospital_key(raw, their_aliases).join(chosen, "hospital_key", "left_semi")
     behind = staging.dated(staging.parse_fields(their_hospitals, rules)).join(chosen, list(schema.HOSPITAL_MONTH))
     best = star.best_submissions(behind, per=["wait_rank"])
     return star.fact(best, labels, rules).selectExpr("wait_rank", *schema.FACT)
