@@ -174,3 +174,14 @@ def test_drilling_down_does_not_shuffle_the_export_to_meet_a_large_alias_list(sp
     found = bi.drill_through(frame(spark, schema.RAW, export), tables.aliases, tables.labels, per_month=1)
     assert "hashpartitioning(alias_key" not in plan_of(found)
     assert_same_rows(found.select("hospital_key", "avg_hours").collect(), [("ash", 9), ("ash", 2.5)])
+
+
+def is_widened_in_place(write):
+    return not re.search(r"Exchange hashpartitioning.*oh_region", write.plan)
+
+
+def test_backfilled_months_are_widened_without_a_shuffle(spark, tables, writes, as_if_large):
+    mart = star_schema.mart_month_backfill(spark, tables.folder)
+    assert [is_widened_in_place(write) for write in writes] == [True, True]
+    july = mart.where("rebuilt AND reporting_period = '202407'").select("hospital_key", "volume_physician_assess")
+    assert dict(july.collect()) == {"ash": 999, "elm": 300, "oak": 200, "yew": 200}

@@ -73,8 +73,8 @@ def rebuild_open_months(
     with warehouse.update() as update:
         stored = update.months(MART_TABLE)
         closed = stored[: max(len(stored) - open_months, 0)]
-        rows = staging.submissions(staging.only_months_after(raw, closed[-1]) if closed else raw, aliases, rules)
-        update.replace_months(MART_TABLE, star.mart(star.best_submissions(rows), rules), stored[len(closed) :])
+        best = star.best_of_raw(staging.only_months_after(raw, closed[-1]) if closed else raw, aliases, rules)
+        update.replace_months(MART_TABLE, star.mart(best, rules), stored[len(closed) :])
         return update.months(MART_TABLE)[len(closed) :]
 
 

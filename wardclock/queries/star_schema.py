@@ -105,7 +105,7 @@ def _fact(tables: Tables) -> DataFrame:
 
 
 def _mart(tables: Tables) -> DataFrame:
-    return star.mart(star.best_submissions(staging.submissions(tables.export_to_clean, tables.aliases)))
+    return star.mart(star.best_of_raw(tables.export_to_clean, tables.aliases))
 
 
 def _export_and_load(name: str, rows: DataFrame) -> DataFrame:
