@@ -185,3 +185,9 @@ def test_backfilled_months_are_widened_without_a_shuffle(spark, tables, writes,
     assert [is_widened_in_place(write) for write in writes] == [True, True]
     july = mart.where("rebuilt AND reporting_period = '202407'").select("hospital_key", "volume_physician_assess")
     assert dict(july.collect()) == {"ash": 999, "elm": 300, "oak": 200, "yew": 200}
+
+
+def test_the_dashboards_mart_is_widened_without_a_shuffle(spark, tables, writes, as_if_large):
+    cards = refreshes.refresh_to_dashboard(spark, tables.folder)
+    assert is_widened_in_place(writes[0])
+    assert dict(cards.select("region", "avg_wait_hrs").collect()) == {"All regions": 2.5, "North": 2.5}
