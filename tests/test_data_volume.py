@@ -191,3 +191,9 @@ def test_the_dashboards_mart_is_widened_without_a_shuffle(spark, tables, writes,
     cards = refreshes.refresh_to_dashboard(spark, tables.folder)
     assert is_widened_in_place(writes[0])
     assert dict(cards.select("region", "avg_wait_hrs").collect()) == {"All regions": 2.5, "North": 2.5}
+
+
+def test_the_fact_table_keeps_each_hospital_together_whatever_its_spellings(spark, tables, writes, as_if_large):
+    fact = star_schema.fact_table(spark, tables.folder)
+    assert hospital_runs(writes[0]) == sorted(HOSPITALS)
+    assert_same_rows(fact.collect(), plain_fact(tables).collect())
