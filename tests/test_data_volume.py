@@ -197,3 +197,9 @@ def test_the_fact_table_keeps_each_hospital_together_whatever_its_spellings(spar
     fact = star_schema.fact_table(spark, tables.folder)
     assert hospital_runs(writes[0]) == sorted(HOSPITALS)
     assert_same_rows(fact.collect(), plain_fact(tables).collect())
+
+
+def test_the_mart_takes_no_shuffle_after_the_one_by_hospital(spark, tables, writes, as_if_large):
+    mart = star_schema.mart_table(spark, tables.folder)
+    assert last_shuffle(writes[0].plan) == ["hospital_key"]
+    assert_same_rows(mart.collect(), star.mart(plain_fact(tables)).collect())
