@@ -1,4 +1,6 @@
-"""Texts that travel as numbers. All values are made up for the tests."""
+"""Texts and figures that travel as small numbers. All values are made up for the tests."""
+
+import math
 
 from tests.compare import assert_same_rows
 from tests.rows import frame
@@ -25,3 +27,16 @@ def test_common_texts_are_left_out_and_every_text_comes_back(spark):
 def test_texts_that_were_never_counted_come_back_too(spark):
     shorthand = Shorthand.of(frame(spark, LAYOUT, []), ["region", "code"])
     assert_same_rows(shorthand.expand(shorthand.shorten(frame(spark, LAYOUT, ROWS))).select(*LAYOUT).collect(), ROWS)
+
+
+def test_round_figures_are_left_out_and_every_figure_comes_back_to_the_bit(spark):
+    usual = [0.01, 0.07, 17.31, 100.0, 20971.51]
+    figures = [*usual, 20971.52, 0.1 + 0.2, 0.005, 0.0, -0.0, -1.0, 5e-324, 1.7e308, math.inf, math.nan, None]
+    layout = {"code": "string", **dict.fromkeys(("hours", "volume", "percent", "target"), "double")}
+    records = [("WAIT", *(2 * figures)[start : start + 4]) for start in range(len(figures))]
+    rows = frame(spark, layout, records).repartition(2)
+    shorthand = Shorthand.of(rows, ["code"])
+    short = shorthand.shorten(rows)
+    assert not {row.hours for row in short.collect()} & set(usual)
+    found = shorthand.expand(short.repartition(3)).select(*layout).collect()
+    assert sorted(repr(tuple(row)) for row in found) == sorted(map(repr, records))

@@ -6,10 +6,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.rows import arrow_table, raw
+from tests.rows import arrow_table, frame, mart_row, raw
 from wardclock import schema
+from wardclock.jobs import exports
 from wardclock.jobs.refresh import refresh
 from wardclock.operators import tuning
+from wardclock.queries import star_schema
 from wardclock.sources.csv_files import write_raw_csv
 from wardclock.sources.tables import Tables
 
@@ -60,3 +62,26 @@ def test_a_refresh_takes_more_tasks_for_more_rows(spark, tables, tmp_path):
         keys = [(record["period_date"], record["hospital_name"]) for part in parts for record in part]
         assert len(keys) == count and keys == sorted(keys) and max(map(len, parts)) < count / 4
     assert spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) is None
+
+
+def test_the_fact_export_takes_more_tasks_for_more_rows(spark, tables, monkeypatch):
+    shares, export = [], exports.export
+
+    def noted(update, name, rows):
+        shares.append(largest_share(rows))
+        return export(update, name, rows)
+
+    monkeypatch.setattr(exports, "export", noted)
+    records = sorted(star_schema.fact_csv_export(spark, tables.folder).collect())
+    keys = [(month, name, code) for month in MONTHS for name in HOSPITALS for code in schema.INDICATORS]
+    assert [(row.reporting_period, row.hospital_key, row.indicator_code) for row in records] == sorted(keys)
+    assert [row.position for row in records] == list(range(1, FACTS + 1)) and max(shares) < 0.25
+
+
+def test_an_export_keeps_and_orders_keys_that_differ_from_the_name(spark, warehouse):
+    pairs = [("a", "Elm"), ("elm", "Elm"), ("z", "Elm"), (None, "Elm"), ("oak", None), (None, None)]
+    mart = frame(spark, schema.MART, [mart_row(hospital_key=key, hospital_name=name) for key, name in reversed(pairs)])
+    with warehouse.update() as update:
+        exports.export(update, schema.MART_EXPORT, mart)
+    records = sorted(exports.load_with_positions(warehouse.current(), schema.MART_EXPORT).collect())
+    assert [(row.hospital_key, row.hospital_name) for row in records] == pairs
