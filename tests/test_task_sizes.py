@@ -85,3 +85,10 @@ def test_an_export_keeps_and_orders_keys_that_differ_from_the_name(spark, wareho
         exports.export(update, schema.MART_EXPORT, mart)
     records = sorted(exports.load_with_positions(warehouse.current(), schema.MART_EXPORT).collect())
     assert [(row.hospital_key, row.hospital_name) for row in records] == pairs
+
+
+def test_the_fact_table_takes_more_tasks_for_more_rows(spark, tables):
+    fact = star_schema.fact_table(spark, tables.folder)
+    assert largest_share(fact) < 0.25
+    winners = [(name, month, code, 200) for name in HOSPITALS for month in MONTHS for code in schema.INDICATORS]
+    assert sorted(fact.select(*schema.NATURAL_KEY, "patient_volume").collect()) == sorted(winners)
