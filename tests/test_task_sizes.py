@@ -92,3 +92,10 @@ def test_the_fact_table_takes_more_tasks_for_more_rows(spark, tables):
     assert largest_share(fact) < 0.25
     winners = [(name, month, code, 200) for name in HOSPITALS for month in MONTHS for code in schema.INDICATORS]
     assert sorted(fact.select(*schema.NATURAL_KEY, "patient_volume").collect()) == sorted(winners)
+
+
+def test_the_mart_takes_more_tasks_for_more_rows(spark, tables):
+    mart = star_schema.mart_table(spark, tables.folder)
+    assert largest_share(mart) < 0.25
+    winners = [(name, month, 200) for name in HOSPITALS for month in MONTHS]
+    assert sorted(mart.select(*schema.HOSPITAL_MONTH, "volume_admitted").collect()) == sorted(winners)
