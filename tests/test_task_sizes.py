@@ -5,6 +5,8 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.rows import arrow_table, frame, mart_row, raw
 from wardclock import schema
@@ -45,6 +47,23 @@ def tables(spark, tmp_path, setting, monkeypatch):
     return Tables(spark, str(tmp_path))
 
 
+@pytest.fixture
+def most_rows_read(tables, setting, monkeypatch):
+    """For each Parquet write, the most rows of the export that one task gets to read. It has small row groups."""
+    setting("spark.sql.files.openCostInBytes", "1")
+    monkeypatch.setattr(tuning, "FILE_BYTES_PER_TASK", 1000)
+    path = f"{tables.folder}/ed_export.parquet"
+    pq.write_table(pq.read_table(path), path, row_group_size=25)
+    found, write = [], DataFrameWriter.parquet
+
+    def noted(writer, path):
+        found.append(tables.export.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0])
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    return found
+
+
 def largest_share(stored):
     """The part of a table's rows that its busiest task wrote."""
     sizes = [pq.read_metadata(file).num_rows for file in stored.inputFiles()]
@@ -99,3 +118,10 @@ def test_the_mart_takes_more_tasks_for_more_rows(spark, tables):
     assert largest_share(mart) < 0.25
     winners = [(name, month, 200) for name in HOSPITALS for month in MONTHS]
     assert sorted(mart.select(*schema.HOSPITAL_MONTH, "volume_admitted").collect()) == sorted(winners)
+
+
+def test_the_fact_table_reads_a_large_export_in_small_parts(spark, tables, most_rows_read):
+    fact = star_schema.fact_table(spark, tables.folder)
+    assert max(most_rows_read) <= 150 and spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+    winners = [(name, month, code, 200) for name in HOSPITALS for month in MONTHS for code in schema.INDICATORS]
+    assert sorted(fact.select(*schema.NATURAL_KEY, "patient_volume").collect()) == sorted(winners)

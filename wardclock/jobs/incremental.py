@@ -8,7 +8,7 @@ from wardclock.functions import periods
 from wardclock.functions.columns import named
 from wardclock.functions.numbers import or_zero
 from wardclock.jobs.change_log import VERSION, ChangeLog
-from wardclock.operators.tuning import fits_broadcast
+from wardclock.operators.tuning import fits_broadcast, scans_sized_for
 from wardclock.plans import staging, star
 from wardclock.rules import DEFAULT_RULES, Rules
 from wardclock.schema import FACT_TABLE, HOSPITAL_MONTH, MART_MEASURES, MART_TABLE, NATURAL_KEY
@@ -29,7 +29,7 @@ def merge_feed_into_fact(
     """
     sent = feed.withColumn("batch", periods.month_number("submitted_at"))
     best = star.best_of_raw(sent, aliases, rules, per=["batch"])
-    with held(star.fact(best, labels, rules)) as (challengers, _):
+    with scans_sized_for(feed), held(star.fact(best, labels, rules)) as (challengers, _):
         # The stored table is by far the largest input, so it is consulted once for all batches.
         stored = warehouse.read(FACT_LOG.name).drop(VERSION, "hospital_name", "indicator_label", "over_target_flag")
         if fits_broadcast(challengers):

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardclock.jobs import intake
 from wardclock.jobs.legacy import run_legacy_extract
+from wardclock.operators.tuning import scans_sized_for
 from wardclock.plans import legacy, lineage
 from wardclock.schema import RAW_COLUMNS
 from wardclock.sources import csv_files, deliveries, fixed_width, folders
-from wardclock.sources.scratch import scratch_path, short_lived_path
+from wardclock.sources.scratch import materialize_if_large, scratch_path, short_lived_path
 from wardclock.sources.tables import Tables
 from wardclock.sources.warehouse import Warehouse
 
@@ -63,7 +64,8 @@ def legacy_migration_diff(spark: SparkSession, folder: str) -> DataFrame:
 def source_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Compare the facts from the CSV export with those from the dump, for the hospitals in the dump."""
     tables = Tables(spark, folder)
-    return legacy.reconcile_sources(tables.export_to_clean, tables.dump_lines, tables.aliases)
+    with scans_sized_for(tables.export):
+        return materialize_if_large(legacy.reconcile_sources(tables.export_to_clean, tables.dump_lines, tables.aliases))
 
 
 def _delivered_records(tables: Tables) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wardclock import schema
 from wardclock.jobs import exports, incremental, upkeep
 from wardclock.names.aliases import key_corrections
+from wardclock.operators.tuning import scans_sized_for
 from wardclock.plans import staging, star
 from wardclock.session import side_by_side
 from wardclock.sources.scratch import materialize
@@ -36,7 +37,9 @@ def dim_indicator(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_table(spark: SparkSession, folder: str) -> DataFrame:
     """Store the best submission per hospital, month and indicator, flagged if it is over target."""
-    return Warehouse.temporary(spark).replace(schema.FACT_TABLE, _fact(Tables(spark, folder)))
+    tables = Tables(spark, folder)
+    with scans_sized_for(tables.export):
+        return Warehouse.temporary(spark).replace(schema.FACT_TABLE, _fact(tables))
 
 
 def mart_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +49,10 @@ def mart_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export the fact table as ordered CSV; returns the records read back, with their positions."""
-    return _export_and_load(schema.FACT_EXPORT, materialize(_fact(Tables(spark, folder))))
+    tables = Tables(spark, folder)
+    with scans_sized_for(tables.export):
+        fact = materialize(_fact(tables))
+    return _export_and_load(schema.FACT_EXPORT, fact)
 
 
 def mart_csv_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,7 +63,7 @@ def mart_csv_export(spark: SparkSession, folder: str) -> DataFrame:
 def fact_merge_resubmissions(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the feed into the export's stored fact table, batch by batch, and show what that changed."""
     tables, warehouse = Tables(spark, folder), Warehouse.temporary(spark)
-    with warehouse.update() as start:
+    with scans_sized_for(tables.export), warehouse.update() as start:
         incremental.FACT_LOG.record(start, _fact(tables))
     incremental.merge_feed_into_fact(warehouse, tables.feed_to_clean, tables.aliases, tables.labels)
     return incremental.FACT_LOG.changes_since(warehouse.current(), start.version)
@@ -85,7 +91,8 @@ def hospital_rekey(spark: SparkSession, folder: str) -> DataFrame:
             counted = staging.counted_submissions(tables.export, tables.aliases, "oh_region", "peer_group")
             upkeep.store_hospitals(update, counted)
 
-    _, corrections = side_by_side(spark, store_start, lambda: key_corrections(tables.export, tables.aliases))
+    with scans_sized_for(tables.export):
+        _, corrections = side_by_side(spark, store_start, lambda: key_corrections(tables.export, tables.aliases))
     upkeep.rekey_hospitals(warehouse, corrections)
     return upkeep.traced_facts(warehouse.current())
 

@@ -9,6 +9,7 @@ from wardclock import schema
 from wardclock.functions import measures
 from wardclock.functions.columns import named, sums
 from wardclock.operators.ranking import with_positions
+from wardclock.operators.tuning import scans_sized_for
 from wardclock.plans import staging, star
 from wardclock.reports.selection import select, totals
 from wardclock.rules import DEFAULT_RULES, Rules
@@ -102,12 +103,13 @@ def drill_through(
     those takes only the alias entries that lead to a chosen hospital or away from one.
     """
     longest_first = Window.partitionBy("reporting_period").orderBy(F.desc("avg_hours"), "hospital_key")
-    longest = materialize(
-        star.best_of_raw(staging.only_indicators(raw, schema.PHYSICIAN_WAIT), aliases, rules)
-        .where("avg_hours IS NOT NULL")
-        .select(*schema.HOSPITAL_MONTH, F.row_number().over(longest_first).alias("wait_rank"))
-        .where(F.col("wait_rank") <= per_month)
-    )
+    with scans_sized_for(raw):
+        longest = materialize(
+            star.best_of_raw(staging.only_indicators(raw, schema.PHYSICIAN_WAIT), aliases, rules)
+            .where("avg_hours IS NOT NULL")
+            .select(*schema.HOSPITAL_MONTH, F.row_number().over(longest_first).alias("wait_rank"))
+            .where(F.col("wait_rank") <= per_month)
+        )
     chosen = F.broadcast(longest)
     ends = aliases.withColumn("hospital_key", F.explode(F.array(*schema.ALIASES)))
     their_aliases = materialize(ends.join(chosen, "hospital_key", "left_semi").drop("hospital_key").distinct())
