@@ -125,3 +125,10 @@ def test_the_fact_table_reads_a_large_export_in_small_parts(spark, tables, most_
     assert max(most_rows_read) <= 150 and spark.conf.get("spark.sql.files.minPartitionNum", None) is None
     winners = [(name, month, code, 200) for name in HOSPITALS for month in MONTHS for code in schema.INDICATORS]
     assert sorted(fact.select(*schema.NATURAL_KEY, "patient_volume").collect()) == sorted(winners)
+
+
+def test_the_mart_reads_a_large_export_in_small_parts(spark, tables, most_rows_read):
+    mart = star_schema.mart_table(spark, tables.folder)
+    assert max(most_rows_read) <= 150 and spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+    winners = [(name, month, 200) for name in HOSPITALS for month in MONTHS]
+    assert sorted(mart.select(*schema.HOSPITAL_MONTH, "volume_admitted").collect()) == sorted(winners)

@@ -70,7 +70,7 @@ def rebuild_open_months(
     All stored months except the latest `open_months` are closed. If the mart is stored by month, their files
     are not touched.
     """
-    with warehouse.update() as update:
+    with scans_sized_for(raw), warehouse.update() as update:
         stored = update.months(MART_TABLE)
         closed = stored[: max(len(stored) - open_months, 0)]
         best = star.best_of_raw(staging.only_months_after(raw, closed[-1]) if closed else raw, aliases, rules)

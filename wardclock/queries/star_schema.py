@@ -44,7 +44,9 @@ def fact_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def mart_table(spark: SparkSession, folder: str) -> DataFrame:
     """Store the wide hospital-by-month mart that dashboards read."""
-    return Warehouse.temporary(spark).replace(schema.MART_TABLE, _mart(Tables(spark, folder)))
+    tables = Tables(spark, folder)
+    with scans_sized_for(tables.export):
+        return Warehouse.temporary(spark).replace(schema.MART_TABLE, _mart(tables))
 
 
 def fact_csv_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,7 +102,8 @@ def hospital_rekey(spark: SparkSession, folder: str) -> DataFrame:
 def mart_month_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild only the open months of the export's stored mart, from the export and the feed together."""
     tables, warehouse = Tables(spark, folder), Warehouse.temporary(spark)
-    warehouse.replace(schema.MART_TABLE, _mart(tables), by_month=True)
+    with scans_sized_for(tables.export):
+        warehouse.replace(schema.MART_TABLE, _mart(tables), by_month=True)
     raw = tables.export.union(tables.feed.select(*schema.RAW_COLUMNS))
     rebuilt = incremental.rebuild_open_months(warehouse, raw, tables.aliases)
     return warehouse.read(schema.MART_TABLE).withColumn("rebuilt", F.col("reporting_period").isin(rebuilt))
